@@ -1,0 +1,91 @@
+"""A partitioned Parquet table that incremental jobs can change safely."""
+
+from collections.abc import Collection, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from roadgauge.session import small_table
+from roadgauge.sources import filesystem
+from roadgauge.sources.journal import Journal
+
+# Appending to a partition that is spread over this many folders rewrites it as one.
+MAX_FOLDERS_PER_PARTITION = 16
+
+
+class StoredTable:
+    """Parquet folders plus a journal that says which of them make up each partition.
+
+    A change reads and writes only the partitions that it touches, and takes effect all at once.
+    Making the same change twice leaves the same rows, so a job may simply redo an interrupted
+    step. ``partition`` gives each row a whole number with few values, such as its day.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column) -> None:
+        self._spark = spark
+        self._data = f"{path}/data"
+        self._schema = schema
+        self._partition = partition
+        self._journal = Journal(spark, f"{path}/journal")
+
+    def partitions(self) -> set[int]:
+        """The partitions that hold rows."""
+        return set(self._layout())
+
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        """The partitions that these rows belong to."""
+        return {number for (number,) in rows.select(self._partition).distinct().collect()}
+
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """A snapshot of the table or of some partitions, which later changes do not disturb."""
+        paths = [
+            f"{self._data}/{folder}/part={number}"
+            for number, folders in self._layout().items()
+            if partitions is None or number in partitions
+            for folder in folders
+        ]
+        if not paths:
+            return small_table(self._spark, [], self._schema)
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+    def replace(self, rows: DataFrame, partitions: Collection[int]) -> None:
+        """Empty the given partitions and add ``rows``, in one step."""
+        layout = {n: folders for n, folders in self._layout().items() if n not in partitions}
+        folder = filesystem.unique_name()
+        placed = self._conform(rows).withColumn("part", self._partition)
+        placed.hint("rebalance", "part").write.partitionBy("part").parquet(f"{self._data}/{folder}")
+        for name in filesystem.list_names(self._spark, f"{self._data}/{folder}"):
+            if name.startswith("part="):
+                layout.setdefault(int(name.removeprefix("part=")), []).append(folder)
+        self._journal.append(layout)
+
+    def insert_new(self, rows: DataFrame, key: Sequence[str]) -> set[int]:
+        """Add ``rows``, one per key, unless the key is stored already; returns their partitions."""
+        touched = self.partitions_of(rows)
+        if touched:
+            layout = self._layout()
+            scattered = {n for n in touched if len(layout.get(n, ())) >= MAX_FOLDERS_PER_PARTITION}
+            unseen = self._conform(rows).join(self.read(touched), list(key), "left_anti")
+            self.replace(unseen.unionByName(self.read(scattered)), scattered)
+        return touched
+
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Store ``rows``, one per key, over those with the same key. A key keeps its partition."""
+        touched = self.partitions_of(rows)
+        if touched:
+            unchanged = self.read(touched).join(rows, list(key), "left_anti")
+            self.replace(unchanged.unionByName(self._conform(rows)), touched)
+
+    def unused_folders(self) -> list[str]:
+        """Superseded or abandoned folders, for a retention job to remove while writers rest."""
+        used = {folder for folders in self._layout().values() for folder in folders}
+        names = filesystem.list_names(self._spark, self._data)
+        return [f"{self._data}/{name}" for name in names if name not in used]
+
+    def _layout(self) -> dict[int, list[str]]:
+        return {int(number): folders for number, folders in self._journal.latest().items()}
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        fields = StructType.fromDDL(self._schema)
+        return rows.select([F.col(field.name).cast(field.dataType) for field in fields])

@@ -24,7 +24,7 @@ from roadgauge.operators.joins import lookup
 from roadgauge.session import run_concurrently
 from roadgauge.sources.scratch import materialize
 
-GROVES = 16
+GROVES = 8
 # Every task builds a histogram for every open node, so tasks should be few and large.
 MIN_ROWS_PER_TASK = 500_000
 MAX_ROWS_PER_TASK = 4_000_000
@@ -138,6 +138,7 @@ def fit_forest(
             minInstancesPerNode=settings.min_leaf_rows,
             maxBins=min(span + 1, settings.max_bins),
             featureSubsetStrategy="all",
+            cacheNodeIds=True,
             seed=settings.seed + number * _SEED_STRIDE,
         ).fit(training)
 

@@ -11,7 +11,7 @@ from roadgauge.functions.columns import first_match
 from roadgauge.functions.volume import clamp_volume
 from roadgauge.operators.slots import SLOT, last_reports, placed_reports, slot_volumes
 from roadgauge.sources.journal import Journal
-from roadgauge.sources.loads import LOADS, Load, cut_loads
+from roadgauge.sources.loads import LOADS, Load, cut_loads, just_before
 from roadgauge.sources.schemas import SCHEMAS
 from roadgauge.sources.stored_table import StoredTable
 
@@ -84,7 +84,8 @@ class DailySummary:
         progress = self._loads.latest()
         pending = [Load(*bounds) for bounds in progress.get("pending", [])]
         done_until = progress.get("done_until")
-        planned_until = pending[-1].until if pending else done_until
+        # More reports may have come in the instant that ended the last run, so it is read again.
+        planned_until = pending[-1].until if pending else done_until and just_before(done_until)
         pending += cut_loads(feed, "received_at", loads, planned_until)
         if pending:
             self._loads.append({"done_until": done_until, "pending": pending})

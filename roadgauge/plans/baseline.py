@@ -33,7 +33,8 @@ def expected_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score and grade the baseline against observed volumes, overall and per location."""
-    groups = by_section(observed(_with_baseline(spark, data_dir)), {"location": F.col("location_id")})
+    readings = observed(_with_baseline(spark, data_dir))
+    groups = by_section(readings, {"location": F.col("location_id")})
     return _graded(groups).where("row_count > 0 OR section = 'all'")
 
 

@@ -14,9 +14,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadgauge.models.forest import Forest, assemble
+from roadgauge.models.forest import Forest, assemble, for_each_grove
 from roadgauge.operators.joins import lookup
-from roadgauge.session import run_concurrently
 from roadgauge.sources.scratch import materialize
 
 _LEAF = ["grove", "tree", "leaf"]
@@ -41,7 +40,7 @@ def explain(
         leaves = F.posexplode(vector_to_array(routed["leaves"]).cast("array<int>"))
         return routed.select(*features, F.lit(number).alias("grove"), leaves.alias("tree", "leaf"))
 
-    per_grove = run_concurrently(spark, leaves_reached, range(len(forest.groves)))
+    per_grove = for_each_grove(spark, leaves_reached, len(forest.groves))
     reached = materialize(reduce(DataFrame.union, per_grove))
     parts = lookup(reached, _leaf_effects(spark, grove_paths, features), _LEAF, features)
     means = [F.avg(name).alias(name) for name in effect_columns(features)]

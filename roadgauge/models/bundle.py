@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadgauge.errors import ModelNotFoundError
-from roadgauge.models.forest import Forest, ForestSettings, fit_forest
+from roadgauge.models.forest import Forest, ForestSettings, fit_forest, for_each_grove
 from roadgauge.operators.encoding import FEATURES, VOCABULARY_SCHEMA, encode_labels, fit_vocabulary
-from roadgauge.session import run_concurrently
 from roadgauge.sources import filesystem
 from roadgauge.sources.journal import Journal
 from roadgauge.sources.scratch import materialize
@@ -69,10 +68,10 @@ class ModelStore:
         """Store a bundle without serving it; returns its version."""
         version = filesystem.unique_name()
         forest = bundle.forest
-        run_concurrently(
+        for_each_grove(
             self._spark,
             lambda number: forest.groves[number].save(self._grove_path(version, number)),
-            range(len(forest.groves)),
+            len(forest.groves),
         )
         bundle.vocabulary.write.parquet(self._part(version, "encoders"))
         contents = json.dumps(
@@ -98,8 +97,10 @@ class ModelStore:
         """Read a bundle from storage; :class:`ModelNotFoundError` if it is absent."""
         version = version or self.version_in_service()
         contents = self._contents(version)
-        groves = run_concurrently(
-            self._spark, RandomForestRegressionModel.load, self.grove_paths(version)
+        groves = for_each_grove(
+            self._spark,
+            lambda number: RandomForestRegressionModel.load(self._grove_path(version, number)),
+            contents["groves"],
         )
         reader = self._spark.read.schema(VOCABULARY_SCHEMA)
         vocabulary = reader.parquet(self._part(version, "encoders"))

@@ -9,25 +9,28 @@ The model's size is bounded by ``trees * 2 ** (max_depth + 1)`` nodes, whatever
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadgauge.errors import NoObservationsError
 from roadgauge.operators.encoding import FEATURES, all_present
 from roadgauge.operators.joins import lookup
-from roadgauge.session import run_concurrently
+from roadgauge.session import Result, heap_mb, run_concurrently
 from roadgauge.sources.scratch import materialize
 
 GROVES = 8
+# Working memory for one grove that is being grown, saved, loaded or broadcast.
+HEAP_MB_PER_GROVE = 512
 # Every task builds a histogram for every open node, so tasks should be few and large.
 MIN_ROWS_PER_TASK = 500_000
 MAX_ROWS_PER_TASK = 4_000_000
+_HISTOGRAM_MB = 256
 # MLlib seeds a partition's bootstrap with seed + partition number, so groves' seeds lie far apart.
 _SEED_STRIDE = 1 << 32
 
@@ -90,9 +93,9 @@ class Forest:
             scored = self.groves[number].transform(vectors)
             return scored.select(*self.features, F.lit(number).alias("grove"), "estimate")
 
-        numbers = range(len(self.groves))
-        estimates = reduce(DataFrame.union, run_concurrently(spark, score, numbers))
-        parts = [F.max(F.when(F.col("grove") == number, F.col("estimate"))) for number in numbers]
+        groves = len(self.groves)
+        estimates = reduce(DataFrame.union, for_each_grove(spark, score, groves))
+        parts = [F.max(F.when(F.col("grove") == n, F.col("estimate"))) for n in range(groves)]
         return materialize(estimates.groupBy(*self.features).agg(self._mean(parts).alias(name)))
 
     def _mean(self, parts: Sequence[Column]) -> Column:
@@ -129,6 +132,9 @@ def fit_forest(
     ordered = usable.repartition(tasks, *keys).sortWithinPartitions(*features, "label")
     training = assemble(ordered, features).select("features", "label").persist()
     groves = min(GROVES, settings.trees)
+    # In a local session the tasks' histograms share one heap with the growing trees.
+    is_local = spark.sparkContext.master.startswith("local")
+    histogram_mb = min(_HISTOGRAM_MB, heap_mb(spark) // 64) if is_local else _HISTOGRAM_MB
 
     def fit_grove(number: int) -> RandomForestRegressionModel:
         return RandomForestRegressor(
@@ -139,18 +145,26 @@ def fit_forest(
             maxBins=min(span + 1, settings.max_bins),
             featureSubsetStrategy="all",
             cacheNodeIds=True,
+            maxMemoryInMB=histogram_mb,
             seed=settings.seed + number * _SEED_STRIDE,
         ).fit(training)
 
     # Each running fit caches its own bootstrap, so start only as many as keep the cores busy.
-    at_once = math.ceil(2 * cores / tasks)
     try:
-        fitted = run_concurrently(spark, fit_grove, range(groves), at_once)
+        fitted = for_each_grove(spark, fit_grove, groves, at_once=math.ceil(2 * cores / tasks))
     finally:
         training.unpersist()
     return Forest(fitted, list(features), label_range)
 
 
+def for_each_grove(
+    spark: SparkSession, action: Callable[[int], Result], groves: int, at_once: int = GROVES
+) -> list[Result]:
+    """Run an action on every grove number, on as many at once as there is memory for."""
+    affordable = max(1, heap_mb(spark) // HEAP_MB_PER_GROVE)
+    return run_concurrently(spark, action, range(groves), min(at_once, affordable))
+
+
 def assemble(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add the ``features`` vector that MLlib reads."""
     assembler = VectorAssembler(inputCols=[*features], outputCol="features", handleInvalid="keep")

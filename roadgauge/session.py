@@ -20,6 +20,7 @@ def build_session(app_name: str = "roadgauge") -> SparkSession:
         SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
 
@@ -29,6 +30,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def heap_mb(spark: SparkSession) -> int:
+    """The most memory that the session's own JVM may use."""
+    return spark._jvm.java.lang.Runtime.getRuntime().maxMemory() >> 20
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a handful of computed figures into a DataFrame without starting Python workers."""
     struct = StructType.fromDDL(schema)

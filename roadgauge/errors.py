@@ -22,4 +22,4 @@ class StageOrderError(RoadgaugeError):
 
 
 class StorageError(RoadgaugeError):
-    """Shared storage is not configured, or another writer got there first."""
+    """Shared storage is not configured, or a path cannot be written safely."""

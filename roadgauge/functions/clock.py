@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from roadgauge.functions.columns import ColumnOrName, as_column
 
 HOURS_PER_DAY = 24
+DAYS_PER_WEEK = 7
 SATURDAY = 5
 
 

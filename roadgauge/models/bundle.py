@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from roadgauge.errors import ModelNotFoundError
 from roadgauge.models.forest import Forest, ForestSettings, fit_forest, for_each_grove
-from roadgauge.operators.encoding import FEATURES, VOCABULARY_SCHEMA, encode_labels, fit_vocabulary
+from roadgauge.operators.encoding import (
+    FEATURES,
+    encode_labels,
+    fit_vocabulary,
+    read_vocabulary,
+    write_vocabulary,
+)
+from roadgauge.session import small_table
 from roadgauge.sources import filesystem
 from roadgauge.sources.journal import Journal
 from roadgauge.sources.scratch import materialize
@@ -30,6 +37,17 @@ class Bundle:
             encoded = materialize(encoded)
         return self.forest.predict(encoded, keys, name)
 
+    def describe(self) -> DataFrame:
+        """The inputs in order, the ``labels`` that each encoded one knows, and the tree sizes."""
+        size = self.forest.trees, sum(grove.totalNumNodes for grove in self.forest.groves)
+        inputs = small_table(
+            self.vocabulary.sparkSession,
+            [(name, position, *size) for position, name in enumerate(self.forest.features)],
+            "feature string, position int, trees int, nodes bigint",
+        )
+        encoded = self.vocabulary.groupBy(F.concat("encoder", F.lit("_code")).alias("feature"))
+        return inputs.join(encoded.agg(F.count("*").alias("labels")), "feature", "left")
+
 
 def teachable(readings: DataFrame) -> DataFrame:
     """The readings that a model can learn from: those with both weather and a volume."""
@@ -73,7 +91,7 @@ class ModelStore:
             lambda number: forest.groves[number].save(self._grove_path(version, number)),
             len(forest.groves),
         )
-        bundle.vocabulary.write.parquet(self._part(version, "encoders"))
+        write_vocabulary(bundle.vocabulary, self._part(version, "encoders"))
         contents = json.dumps(
             {
                 "groves": len(forest.groves),
@@ -102,8 +120,7 @@ class ModelStore:
             lambda number: RandomForestRegressionModel.load(self._grove_path(version, number)),
             contents["groves"],
         )
-        reader = self._spark.read.schema(VOCABULARY_SCHEMA)
-        vocabulary = reader.parquet(self._part(version, "encoders"))
+        vocabulary = read_vocabulary(self._spark, self._part(version, "encoders"))
         return Bundle(Forest(groves, contents["features"], contents["label_range"]), vocabulary)
 
     def grove_paths(self, version: str) -> list[str]:

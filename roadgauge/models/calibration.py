@@ -25,8 +25,8 @@ from roadgauge.sources.scratch import materialize
 LEVELS = {
     "band": [NORMAL_BAND.name, *[band.name for band in BANDS]],
     "weather": list(WEATHER_FACTORS),
-    "holiday": ["0", "1"],
-    "event": ["0", "1"],
+    "holiday": [0, 1],
+    "event": [0, 1],
 }
 TOLERANCE = 1e-9
 MAX_STEPS = 100
@@ -56,7 +56,7 @@ def calibrate(readings: DataFrame) -> DataFrame:
         logs[free] = _solve(sites, design[:, free], volume @ design[:, free])
 
     shared = [
-        (kind, level, int(count), float(np.exp(log)))
+        (kind, str(level), int(count), float(np.exp(log)))
         for (kind, level), count, log in zip(_SHARED, rows @ design, logs)
         if count
     ]
@@ -74,18 +74,20 @@ def _site_table(readings: DataFrame) -> DataFrame:
     columns = {
         "band": band_name("hour_of_day"),
         "weather": F.col("weather_condition"),
-        "holiday": F.col("is_holiday").cast("string"),
-        "event": F.col("is_major_event").cast("string"),
+        "holiday": F.col("is_holiday"),
+        "event": F.col("is_major_event"),
     }
+    usable = readings.where(F.col("traffic_volume") > 0).withColumns(columns)
+    for kind in ("weather", "holiday", "event"):
+        usable = usable.where(F.col(kind).isin(LEVELS[kind]))
     context = F.lit(0)
     for kind, levels in LEVELS.items():
-        position = first_match((columns[kind] == level, n) for n, level in enumerate(levels))
+        position = first_match((F.col(kind) == level, n) for n, level in enumerate(levels))
         context = context * len(levels) + position
     cells = (
-        readings.where(F.col("traffic_volume") > 0)
-        .groupBy("location_id", context.alias("context"))
+        usable.groupBy("location_id", *LEVELS)
         .agg(F.count("*").alias("rows"), F.sum(F.col("traffic_volume") * 1.0).alias("volume"))
-        .where(F.col("context").isNotNull())
+        .withColumn("context", context)
     )
     return materialize(
         cells.groupBy("location_id").agg(

@@ -4,15 +4,17 @@ The vocabulary is a table of ``(encoder, label, code)``. It grows with the road
 numbered and applied by Spark rather than held in memory.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadgauge.functions.columns import first_match
 from roadgauge.operators.joins import lookup
 from roadgauge.operators.ordering import number_rows
+from roadgauge.session import run_concurrently
 from roadgauge.sources.scratch import materialize
+from roadgauge.sources.tables import write_table
 
 # The model inputs, in training order.
 FEATURES = (
@@ -26,21 +28,27 @@ FEATURES = (
 )
 # Each encoder with the column that it reads. It writes ``<encoder>_code``.
 ENCODERS = {"location": "location_id", "weather": "weather_condition"}
-VOCABULARY_SCHEMA = "encoder string, label string, code int"
 
 
 def fit_vocabulary(rows: DataFrame) -> DataFrame:
     """Number the labels of the rows that have all of them, from 0 in code-point order."""
-    pairs = [
-        F.struct(F.lit(encoder).alias("encoder"), F.col(column).alias("label"))
-        for encoder, column in ENCODERS.items()
-    ]
-    labels = rows.where(all_present(ENCODERS.values())).select(F.inline(F.array(*pairs))).distinct()
-    numbered = number_rows(labels, ["encoder", "label"], "position")
-    starts = dict(numbered.groupBy("encoder").agg(F.min("position")).collect())
-    start = first_match((F.col("encoder") == name, starts.get(name, 0)) for name in ENCODERS)
-    code = (F.col("position") - start).cast("int")
-    return numbered.select("encoder", "label", code.alias("code"))
+    labelled = rows.where(all_present(ENCODERS.values()))
+
+    def number_labels(column: str) -> DataFrame:
+        return number_rows(labelled.select(column).toDF("label").distinct(), ["label"], "code")
+
+    return _stack(run_concurrently(rows.sparkSession, number_labels, ENCODERS.values()))
+
+
+def write_vocabulary(vocabulary: DataFrame, path: str) -> DataFrame:
+    """Store a vocabulary in place of an earlier one, and return the stored copy."""
+    return write_table(vocabulary, path, partition_by="encoder")
+
+
+def read_vocabulary(spark: SparkSession, path: str) -> DataFrame:
+    """Load a stored vocabulary for encoding."""
+    reader = spark.read.schema("label string, code int")
+    return _stack([reader.parquet(f"{path}/encoder={encoder}") for encoder in ENCODERS])
 
 
 def codes_of(vocabulary: DataFrame, encoder: str) -> DataFrame:
@@ -71,7 +79,7 @@ def encode_readings(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return materialize(narrow), vocabulary
 
 
-def all_present(columns: Sequence[str] = FEATURES) -> Column:
+def all_present(columns: Iterable[str] = FEATURES) -> Column:
     """True where none of the columns is null."""
     return F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
 
@@ -79,3 +87,15 @@ def all_present(columns: Sequence[str] = FEATURES) -> Column:
 def feature_array(features: Sequence[str] = FEATURES) -> Column:
     """The model inputs as one array of integers; null as a whole if any input is."""
     return F.when(all_present(features), F.array([F.col(name).cast("int") for name in features]))
+
+
+def _stack(tables: Sequence[DataFrame]) -> DataFrame:
+    """Unite the encoders' tables so that selecting one encoder leaves a scan of its own size.
+
+    The few weather codes are then broadcast however many locations there are.
+    """
+    named = [
+        table.select(F.lit(encoder).alias("encoder"), "label", F.col("code").cast("int"))
+        for encoder, table in zip(ENCODERS, tables)
+    ]
+    return reduce(DataFrame.union, named)

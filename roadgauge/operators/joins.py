@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from roadgauge.session import shuffle_partitions
 
+# A broadcast table may unpack to this multiple of the session's broadcast threshold.
+UNPACKED_ALLOWANCE = 8
+TINY_TABLE_BYTES = 1 << 18
 # Keys are counted in this many hash buckets, which bounds the count whatever the keys are.
 KEY_BUCKETS = 1 << 16
 # A hot bucket is cut into pieces of this fraction of an average shuffle partition.
@@ -17,9 +20,20 @@ STREAM_PIECES = 8
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the optimiser's size bound is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether a table is small enough to send to every executor.
+
+    Its stored size must be within ``spark.sql.autoBroadcastJoinThreshold``. Parquet can hide a
+    hundredfold in compression, so unless the table is tiny its unpacked size is measured as well.
+    """
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    stored = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if stored > limit:
+        return False
+    if stored <= TINY_TABLE_BYTES:
+        return True
+    texts = [F.octet_length(name) for name, kind in table.dtypes if kind == "string"]
+    row_bytes = sum(map(F.zeroifnull, texts), F.lit(8 * len(table.columns)))
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= UNPACKED_ALLOWANCE * limit
 
 
 def lookup(
@@ -41,12 +55,12 @@ def lookup(
 
     pieces = F.lit(STREAM_PIECES) if facts.isStreaming else _pieces_per_key(facts, on)
     if pieces is None:
-        return facts.join(table, on, how)
+        return facts.join(table.hint("merge"), on, how)
     # Both sides must hash a key alike, and the hash depends on the type.
     table = table.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in on})
     salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), pieces))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+    return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def _pieces_per_key(facts: DataFrame, on: Sequence[str]) -> Column | None:

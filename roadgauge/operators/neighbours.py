@@ -25,6 +25,7 @@ from roadgauge.sources.scratch import materialize
 NEIGHBOURS = 5
 
 SITES_PER_TILE = 16
+SILENT_SITES_PER_PARTY = 32
 FIRST_REACH = 3
 # Inside a task: cells that are looked up together, and donors tried first to get a distance bound.
 _CELLS_PER_BATCH = 128
@@ -66,11 +67,11 @@ class DonorIndex:
             .where((F.col("place") <= k) & (observed | (F.col("place") == 1)))
             .drop("place")
         )
-        lowest = [F.min(name).alias(f"min_{name}") for name in self._others]
-        highest = [F.max(name).alias(f"max_{name}") for name in self._others]
+        lowest = [F.min(F.when(observed, F.col(n))).alias(f"min_{n}") for n in self._others]
+        highest = [F.max(F.when(observed, F.col(n))).alias(f"max_{n}") for n in self._others]
         sites = cells.groupBy(axis).agg(F.bool_or(observed).alias("donates"), *lowest, *highest)
         sites = total_before(sites, [axis], F.col("donates"), "site_rank")
-        extents = [F.array(F.min(f"min_{name}"), F.max(f"max_{name}")) for name in self._others]
+        extents = [F.array(F.min(f"min_{n}"), F.max(f"max_{n}")) for n in self._others]
         self._last_rank, *self._extents = sites.agg(F.max("site_rank"), *extents).first()
         self._ranks = sites.select(axis, "site_rank")
         self._donors = cells.where(observed).join(self._ranks, axis)
@@ -86,48 +87,69 @@ class DonorIndex:
         """
         if slack < 1:
             raise ValueError(f"slack must be at least 1, not {slack}")
-        cells = self._gaps if cells is None else cells.select(*self._features).dropna().distinct()
         first_reach = int(FIRST_REACH / slack)
+        if cells is None:
+            cells, donors = self._gaps, self._donors
+        else:
+            cells = cells.select(*self._features).dropna().distinct()
+            donors = self._donors_around(cells, first_reach)
         probes = cells.join(self._ranks, self._axis).withColumn("reach", F.lit(first_reach))
-        nearby = materialize(self._search(probes).withColumn("reach", self._needed_reach(slack)))
-
-        settled = F.col("reach") <= first_reach
-        further = self._search(nearby.where(~settled))
-        columns = [*self._features, "neighbours"]
-        return nearby.where(settled).select(columns).unionByName(further.select(columns))
-
-    def _needed_reach(self, slack: float) -> Column:
+        nearby = materialize(self._search(probes, donors))
+
+        # Every donor that the first pass has not seen is at least first_reach + 1 away.
+        good_enough_sq = F.get("neighbours", self._k - 1)["distance_sq"] / slack**2
+        settled = F.coalesce(good_enough_sq < (first_reach + 1) ** 2, F.lit(False))
+        result, unsettled = nearby.where(settled), nearby.where(~settled)
+        if not unsettled.isEmpty():
+            reach = F.greatest(self._needed_reach(good_enough_sq), F.lit(first_reach))
+            probes = unsettled.withColumn("reach", reach)
+            result = result.unionByName(self._search(probes, self._donors))
+        return result.select(*self._features, "neighbours")
+
+    def _donors_around(self, cells: DataFrame, margin: int) -> DataFrame:
+        """The donors near the cells' bounding box; few, if the cells are one hour of a stream."""
+        ends = [F.array(F.min(name), F.max(name)) for name in self._others]
+        count, *box = cells.agg(F.count("*"), *ends).first()
+        donors = self._donors
+        for name, (low, high) in zip(self._others, box if count else []):
+            donors = donors.where(F.col(name).between(low - margin, high + margin))
+        return donors
+
+    def _needed_reach(self, good_enough_sq: Column) -> Column:
         """How many ranks to either side can hold one of the k nearest donors.
 
         A site j ranks away is at least j away on the axis, which the k-th distance found limits.
         Also, the k next sites on a side hold k donors that beat all those j ranks away once
-        j² - k² exceeds the most that the other features can add. That second limit keeps the
-        search short in a long stretch of silent sites.
+        j² - k² exceeds the difference that the other features can make. That second limit holds
+        where too few donors were found, and keeps the search short in a stretch of silent sites.
         """
-        kth = F.get("neighbours", self._k - 1)["distance_sq"]
-        most_added = sum(
-            F.greatest(*[F.pow(F.col(name).cast("double") - F.lit(end), 2) for end in extent])
-            for name, extent in zip(self._others, self._extents)
-        )
-        return F.floor(F.least(F.sqrt(kth) / slack, F.sqrt(F.lit(self._k**2) + most_added)))
-
-    def _search(self, probes: DataFrame) -> DataFrame:
+        least = most = F.lit(0.0)
+        for name, (low, high) in zip(self._others, self._extents):
+            value = F.col(name).cast("double")
+            least += F.greatest(F.lit(low) - value, value - F.lit(high), F.lit(0.0)) ** 2
+            most += F.greatest(value - F.lit(low), F.lit(high) - value, F.lit(0.0)) ** 2
+        limit_sq = F.least(good_enough_sq, most + self._k**2) - least
+        return F.floor(F.sqrt(F.greatest(limit_sq, F.lit(0.0))))
+
+    def _search(self, probes: DataFrame, donors: DataFrame) -> DataFrame:
         """Each probe's nearest donors among the sites within ``reach`` ranks of its own."""
         rank, reach = F.col("site_rank"), F.col("reach")
         first_tile = F.floor(F.greatest(rank - reach, F.lit(0)) / SITES_PER_TILE)
         last_tile = F.floor(F.least(rank + reach, F.lit(self._last_rank)) / SITES_PER_TILE)
-        visits = probes.select(
-            *self._features, rank, reach, F.explode(F.sequence(first_tile, last_tile)).alias("tile")
-        )
-        donors = self._donors.withColumn("tile", F.floor(rank / SITES_PER_TILE))
-        donors = donors.join(visits.select("tile").distinct(), "tile", "left_semi")
+        # A stretch of silent sites has one rank and would all descend on one task. It is cut into
+        # parties, and each party gets its own copy of the tile.
+        party = F.floor((F.col(self._axis) - rank) / SILENT_SITES_PER_PARTY).alias("party")
+        tiles = F.explode(F.sequence(first_tile, last_tile)).alias("tile")
+        visits = probes.select(*self._features, rank, reach, party, tiles)
+        parties = materialize(visits.select("tile", "party").distinct())
+        donors = donors.withColumn("tile", F.floor(rank / SITES_PER_TILE)).join(parties, "tile")
 
         neighbour = F.struct(F.lit(0.0).alias("distance_sq"), *self._keys, "value")
         layout = donors.select(*self._features, rank, F.array(neighbour).alias("neighbours"))
         search = partial(_search_tile, self._features, self._keys, self._k)
         per_tile = (
-            visits.groupBy("tile")
-            .cogroup(donors.toDF(*donors.columns).groupBy("tile"))
+            visits.groupBy("tile", "party")
+            .cogroup(donors.toDF(*donors.columns).groupBy("tile", "party"))
             .applyInArrow(lambda cells, tile: search(cells, tile), layout.schema.simpleString())
         )
         merged = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, self._k)
@@ -195,7 +217,8 @@ def _nearest_in_batch(
     point, donor = np.nonzero(distance_sq <= bound[:, None])
     distance_sq = distance_sq[point, donor]
     order = np.lexsort((distance_sq, point))
-    first_k = order[(np.searchsorted(point, np.arange(len(points)))[:, None] + np.arange(k)).ravel()]
+    starts = np.searchsorted(point, np.arange(len(points)))
+    first_k = order[(starts[:, None] + np.arange(k)).ravel()]
     return close[donor[first_k]], distance_sq[first_k]
 
 

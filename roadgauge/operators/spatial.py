@@ -57,7 +57,8 @@ def nearest_slots(
         .join(places, "location_id")
         .withColumn("place", F.row_number().over(on_spot))
         .where(F.col("place") <= k + 1)
-        .select("reading_ts", *_as_other("volume", *POSITION), F.col("location_id").alias("other_id"))
+        .withColumnRenamed("location_id", "other_id")
+        .select("reading_ts", "other_id", *_as_other("volume", *POSITION))
     )
 
     complete = []
@@ -92,7 +93,7 @@ def linked_zones(slots: DataFrame, locations: DataFrame, link_m: float) -> DataF
     )
     links = members.join(_cubes_in_reach(places, side, reach), "location_id")
     links = links.join(others, is_link, "left_semi")
-    edges = links.select("reading_ts", F.col("cube").alias("node"), F.col("near_cube").alias("other"))
+    edges = links.withColumnsRenamed({"cube": "node", "near_cube": "other"})
     components = connected_components(edges, ["reading_ts"]).withColumnRenamed("node", "cube")
 
     members = lookup(members, components, ["reading_ts", "cube"], ["location_id"])
@@ -119,9 +120,12 @@ def _nearest_within(seekers: DataFrame, offers: DataFrame, radius_m: float, k: i
     reach = radius_m + _MARGIN_M
     straight_sq = sum((F.col(a) - F.col(f"other_{a}")) ** 2 for a in AXES)
     by_distance = Window.partitionBy(SLOT).orderBy("distance_m", "other_id")
+    # A hash makes a lighter join key than the cube, and distance weeds out any collision.
+    offers = offers.withColumn("cube", F.xxhash64(_cube(2 * reach, "other_")))
     return (
         seekers.withColumn("cube", F.explode(_cubes_around(2 * reach)))
-        .join(offers.withColumn("cube", _cube(2 * reach, "other_")), ["reading_ts", "cube"])
+        .withColumn("cube", F.xxhash64("cube"))
+        .join(offers, ["cube", "reading_ts"])
         .where((straight_sq <= reach**2) & (F.col("location_id") != F.col("other_id")))
         .select(*SLOT, "other_id", "other_volume", _distance_m().alias("distance_m"))
         .where(F.col("distance_m") <= radius_m)
@@ -134,7 +138,8 @@ def _nearest_within(seekers: DataFrame, offers: DataFrame, radius_m: float, k: i
 def _cubes_in_reach(places: DataFrame, side: float, reach: float) -> DataFrame:
     """For each location, the later cubes (``near_cube``) whose locations' extent is in reach."""
     block_side = _CUBES_PER_BLOCK * side
-    extents = places.groupBy(F.col("cube").alias("near_cube"), _cube(block_side).alias("block")).agg(
+    cubes = places.groupBy(F.col("cube").alias("near_cube"), _cube(block_side).alias("block"))
+    extents = cubes.agg(
         *[F.min(a).alias(f"min_{a}") for a in AXES], *[F.max(a).alias(f"max_{a}") for a in AXES]
     )
     gap_sq = sum(

@@ -3,7 +3,7 @@
 from roadgauge.plans.common_sql import SLOT_VOLUMES, encoded, hours_of_days, imputed, with_context
 
 _GRID = f"""(
-    SELECT * FROM (SELECT l.*, hour_ts AS reading_ts FROM locations l, {hours_of_days(SLOT_VOLUMES)})
+    FROM (SELECT l.*, hour_ts AS reading_ts FROM locations l, {hours_of_days(SLOT_VOLUMES)})
     LEFT JOIN {SLOT_VOLUMES} USING (location_id, reading_ts)
 )"""
 

@@ -13,8 +13,8 @@ from roadgauge.sources.text_files import read_lines
 def write_readings_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the archive in the exchange layout and return what reads back from the files."""
     output = output_folder(spark, output, "export")
-    csv_exchange.write_export(load(spark, data_dir, "readings"), output)
-    return csv_exchange.read_export(spark, output)
+    csv_exchange.write_export(load(spark, data_dir, "readings"), f"{output}/readings")
+    return csv_exchange.read_export(spark, f"{output}/readings")
 
 
 def read_readings_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

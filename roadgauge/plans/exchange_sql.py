@@ -23,7 +23,8 @@ PARSED_LINES = rf"""(
                   IF regexp_full_match(n, '[+-]?\d+') AND try_cast(n AS INT) IS NOT NULL]) < 5
           OR len([n FOR n IN [f[4], f[5]]
                   IF NOT regexp_full_match(n, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')]) > 0
-          OR (f[12] <> 'NaN' AND (volume IS NULL OR NOT regexp_full_match(f[12], '[+-]?\d+(\.0+)?')))
+          OR (f[12] <> 'NaN'
+              AND (volume IS NULL OR NOT regexp_full_match(f[12], '[+-]?\d+(\.0+)?')))
             THEN 'bad_number'
         ELSE 'accepted' END AS verdict
     FROM split

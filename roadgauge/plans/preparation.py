@@ -10,7 +10,7 @@ from roadgauge.operators.imputation import missingness_measures, recovery_measur
 from roadgauge.operators.requests import as_readings
 from roadgauge.sources.schemas import READING, REQUEST
 from roadgauge.sources.scratch import output_folder
-from roadgauge.sources.tables import load, write_report, write_table
+from roadgauge.sources.tables import load, write_report
 
 _MASK_COLUMNS = ["reading_id", "traffic_volume", "masked", "masked_volume"]
 
@@ -41,7 +41,8 @@ def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_encoders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit the location and weather vocabularies and store them as a table of their own."""
     vocabulary = encoding.fit_vocabulary(load(spark, data_dir, "readings"))
-    return write_table(vocabulary, output_folder(spark, output, "encoders"))
+    output = output_folder(spark, output, "vocabulary")
+    return encoding.write_vocabulary(vocabulary, f"{output}/encoders")
 
 
 def encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -141,7 +141,8 @@ def approx_daily_coverage(
         F.count("*").alias("row_count"),
         *[F.hll_sketch_agg(item, SKETCH_PRECISION).alias(name) for name, item in items.items()],
     )
-    days = write_table(days, output_folder(spark, output, "daily-coverage"))
+    output = output_folder(spark, output, "coverage")
+    days = write_table(days, f"{output}/daily_sketches")
     overall = days.agg(
         F.lit("all").alias("period"),
         F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"),

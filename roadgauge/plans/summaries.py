@@ -48,7 +48,7 @@ def preview_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_volume_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated volume percentiles per location and overall, to judge the level thresholds."""
+    """Estimated volume percentiles per location and overall, to check the level thresholds."""
     readings = observed(load(spark, data_dir, "readings"))
     estimates = F.percentile_approx("traffic_volume", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return summaries.by_section(readings, {"location": F.col("location_id")}).agg(

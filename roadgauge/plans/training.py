@@ -12,7 +12,13 @@ from roadgauge.models.bundle import ModelStore, fit_bundle, teachable
 from roadgauge.models.forest import ForestSettings
 from roadgauge.models.location_forests import LOCAL_FEATURES, estimate_per_location
 from roadgauge.models.training import TrainingRun, TrainingSettings
-from roadgauge.operators.encoding import all_present, encode_labels, encode_readings, fit_vocabulary
+from roadgauge.operators.encoding import (
+    all_present,
+    encode_labels,
+    encode_readings,
+    fit_vocabulary,
+    write_vocabulary,
+)
 from roadgauge.operators.joins import lookup
 from roadgauge.operators.sampling import is_train, split_within_groups
 from roadgauge.operators.slots import SLOT, hour_span, observed
@@ -23,7 +29,7 @@ from roadgauge.sources import filesystem
 from roadgauge.sources.csv_exchange import read_export, with_reading_ids
 from roadgauge.sources.schemas import READING
 from roadgauge.sources.scratch import materialize, output_folder, run_folder
-from roadgauge.sources.tables import load, read_table, table_path, write_report, write_table
+from roadgauge.sources.tables import load, read_table, table_path, write_report
 
 # A retrained model is judged on this many of the newest days.
 TRIAL_DAYS = 7
@@ -110,6 +116,30 @@ def feature_importance(spark: SparkSession, data_dir: str, model: str | None = N
     return training.rank_importances(spark, forest.importances())
 
 
+def rank_importances(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """The factor that the saved forest relies on most, with its share as a percentage."""
+    forest = served_model(spark, data_dir, model).load().forest
+    top = training.rank_importances(spark, forest.importances(), top=1)
+    return top.select("feature", F.bround(F.col("importance") * 100, 1).alias("percent"))
+
+
+def save_model_bundle(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: ForestSettings = ForestSettings(),
+) -> DataFrame:
+    """Fit a model to all observed readings, none masked or held out, save it and describe it."""
+    bundle = fit_bundle(load(spark, data_dir, "readings"), READING, settings)
+    ModelStore(spark, output_folder(spark, output, "model")).save(bundle)
+    return bundle.describe()
+
+
+def load_model_bundle(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Load the bundle in service and describe it, as a check before scoring depends on it."""
+    return served_model(spark, data_dir, model).load().describe()
+
+
 def model_bundle_round_trip(
     spark: SparkSession,
     data_dir: str,
@@ -122,7 +152,8 @@ def model_bundle_round_trip(
     store = ModelStore(spark, output_folder(spark, output, "model"))
     store.save(run.bundle)
     before = run.bundle.forest.predict(run.rows, READING, "prediction_before")
-    after = store.load().predict(readings, READING, "prediction_after")
+    inputs = readings.drop("reading_ts", "location_name", "latitude", "longitude")
+    after = store.load().predict(inputs, READING, "prediction_after")
     return after.join(before.select("reading_id", "prediction_before"), READING).select(
         "reading_id", "location_code", "weather_code", "prediction_before", "prediction_after"
     )
@@ -157,7 +188,8 @@ def retrain_and_promote(
     extended = old.unionByName(new.where(~in_trial), allowMissingColumns=True)
     candidate = try_out("candidate", extended)
 
-    winner = candidate if candidate["row_count"] and candidate["rmse"] < current["rmse"] else current
+    is_better = candidate["row_count"] > 0 and candidate["rmse"] < current["rmse"]
+    winner = candidate if is_better else current
     store.promote(winner["version"])
     fields = ("name", "train_rows", "row_count", "mae", "rmse", "r2")
     return small_table(
@@ -171,7 +203,7 @@ def retrain_and_promote(
 def _save_run(run: TrainingRun, store: ModelStore) -> DataFrame:
     """Put the run's bundle in service, write its reports, and return its summary."""
     store.save(run.bundle)
-    write_table(run.bundle.vocabulary, f"{store.path}/encoders")
+    write_vocabulary(run.bundle.vocabulary, f"{store.path}/encoders")
     reports = f"{store.path}/reports"
     report_preparation(run.rows, reports)
     importances = training.rank_importances(run.rows.sparkSession, run.bundle.forest.importances())

@@ -31,10 +31,10 @@ class Workflow:
     ) -> None:
         self._spark = spark
         self._data_dir = data_dir
+        self._work_dir = work_dir
         self._settings = settings
         self._dataset = f"{work_dir}/dataset"
         self._model = f"{work_dir}/model"
-        self._scored = f"{work_dir}/scored"
         self._progress = Journal(spark, f"{work_dir}/progress")
 
     def finished(self) -> list[str]:
@@ -58,7 +58,8 @@ class Workflow:
 
     def scored_requests(self) -> DataFrame:
         """What the last stage wrote."""
-        return self._spark.read.schema(SCORED_SCHEMA).parquet(self._scored).select(SCORED_COLUMNS)
+        scored = self._spark.read.schema(SCORED_SCHEMA).parquet(f"{self._work_dir}/scored")
+        return scored.select(SCORED_COLUMNS)
 
     def _build(self) -> None:
         build_readings_dataset(self._spark, self._data_dir, self._dataset)
@@ -70,7 +71,7 @@ class Workflow:
     def _score(self) -> None:
         requests = table_path(self._data_dir, "scenarios")
         locations = table_path(self._data_dir, "locations")
-        score_and_save(self._spark, self._model, requests, locations, self._scored)
+        score_and_save(self._spark, self._model, requests, locations, self._work_dir)
 
 
 def feed_to_forecast(

@@ -8,6 +8,7 @@ from roadgauge.operators.joins import lookup
 from roadgauge.operators.ordering import number_rows
 from roadgauge.sources.schemas import READING_COLUMNS, READING_TYPES
 from roadgauge.sources.scratch import materialize
+from roadgauge.sources.tables import replacing
 
 # The first line of every export, and how its times are written.
 HEADER = (
@@ -39,8 +40,8 @@ _WHOLE_NUMBER = r"[+-]?\d++(\.0++)?"
 def write_export(readings: DataFrame, path: str) -> None:
     """Write readings as a folder of CSV files with headers, in place of earlier output."""
     exported = readings.select(*READING_COLUMNS).toDF(*HEADER.split(","))
-    writer = exported.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE)
-    writer.mode("overwrite").csv(path)
+    writer = replacing(exported, path).options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
+    writer.csv(path, emptyValue="")
 
 
 def read_export(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
@@ -80,31 +81,28 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     good_files = materialize(good_files.distinct().withColumn("header_ok", F.lit(True)))
     lines = lookup(lines, good_files, ["file_name"], ["line_no"]).fillna({"header_ok": False})
 
-    terminated = F.concat("line_text", F.lit(","))
-    well_formed = _matches(terminated, f"(?:{_FIELD_AND_COMMA}){{{len(READING_COLUMNS)}}}")
-    fields = F.when(well_formed, F.regexp_extract_all(terminated, F.lit(_FIELD_AND_COMMA)))
-    split = lines.withColumn("fields", F.transform(fields, _unquote))
-
-    text = {name: F.get("fields", position) for position, name in enumerate(READING_COLUMNS)}
+    split = lines.withColumn("fields", _split_fields(F.col("line_text")))
+    text = {name: _unquote(F.get("fields", n)) for n, name in enumerate(READING_COLUMNS)}
     text["traffic_volume"] = F.nullif(text["traffic_volume"], F.lit("NaN"))
-    typed = split.withColumns({n: _typed(text[n], kind) for n, kind in READING_TYPES.items()})
+    split = split.withColumns({f"_{name}": column for name, column in text.items()})
+    typed = split.withColumns({n: _typed(F.col(f"_{n}"), t) for n, t in READING_TYPES.items()})
 
     required = [F.col(n).isNull() for n, kind in READING_TYPES.items() if kind == "int"]
     optional = [
-        F.col(n).isNull() & text[n].isNotNull() for n in ("latitude", "longitude", "traffic_volume")
+        F.isnull(n) & F.isnotnull(f"_{n}") for n in ("latitude", "longitude", "traffic_volume")
     ]
     verdict = first_match(
         [
             (~F.col("header_ok"), "bad_header"),
             (is_first, "header"),
-            (F.col("fields").isNull(), "field_count"),
+            (~F.array_size("fields").eqNullSafe(len(READING_COLUMNS)), "field_count"),
             (F.col("reading_ts").isNull(), "bad_time"),
             (F.col("location_id").isNull(), "no_location"),
             (F.greatest(*required, *optional), "bad_number"),
         ],
         "accepted",
     )
-    return materialize(typed.withColumn("verdict", verdict).drop("fields"))
+    return materialize(typed.select(*lines.columns, *READING_COLUMNS, verdict.alias("verdict")))
 
 
 def is_accepted() -> Column:
@@ -121,6 +119,15 @@ def _matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
+def _split_fields(line: Column) -> Column:
+    """A line's fields, still quoted; null if its quoting is broken. Most lines need no pattern."""
+    terminated = F.concat(line, F.lit(","))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(
+        _matches(terminated, f"(?:{_FIELD_AND_COMMA})*+"),
+        F.regexp_extract_all(terminated, F.lit(_FIELD_AND_COMMA)),
+    )
+
+
 def _unquote(field: Column) -> Column:
     """A field's text without its quoting; null if it is empty."""
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))

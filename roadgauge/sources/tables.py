@@ -1,15 +1,21 @@
 """Parquet input tables and job outputs."""
 
 import logging
+import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from roadgauge.errors import StorageError
+from roadgauge.sources import filesystem
 from roadgauge.sources.schemas import SCHEMAS, check_schema
 
 log = logging.getLogger(__name__)
 
 LOGGED_REPORT_ROWS = 20
 
+# What Spark itself puts in an output folder: markers, data files and partitions.
+_WRITTEN_BY_SPARK = re.compile(r"_SUCCESS|_temporary|\.spark-staging-.+|part-\d+.*|\w+=.*")
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Where a data folder keeps a table, as one Parquet file or a folder of them."""
@@ -27,6 +33,14 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, table), table)
 
 
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces earlier output at ``path``, provided nothing else is kept there."""
+    for name in filesystem.list_names(rows.sparkSession, path):
+        if not _WRITTEN_BY_SPARK.fullmatch(name):
+            raise StorageError(f"{path} is not replaced, because {name} in it is no job's output")
+    return rows.write.mode("overwrite")
+
+
 def write_table(
     rows: DataFrame, path: str, partition_by: str | None = None, keep_other_partitions: bool = False
 ) -> DataFrame:
@@ -35,14 +49,14 @@ def write_table(
     With ``keep_other_partitions``, only the partitions that occur in ``rows`` are replaced.
     """
     scope = "dynamic" if keep_other_partitions else "static"
-    writer = rows.write.option("partitionOverwriteMode", scope)
-    writer.parquet(path, mode="overwrite", partitionBy=partition_by)
+    writer = replacing(rows, path).option("partitionOverwriteMode", scope)
+    writer.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
 def write_report(report: DataFrame, path: str) -> DataFrame:
     """Keep a job's figures as JSON beside its output, show them in the log and return them."""
-    report.write.mode("overwrite").json(path, ignoreNullFields=False)
+    replacing(report, path).json(path, ignoreNullFields=False)
     stored = report.sparkSession.read.schema(report.schema).json(path)
     if log.isEnabledFor(logging.INFO):
         for row in stored.take(LOGGED_REPORT_ROWS):

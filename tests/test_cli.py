@@ -29,8 +29,9 @@ def test_the_workflow_keeps_finished_stages_and_redoes_the_rest(spark, small_dir
     assert stages.finished() == ["build"]
 
     with mock.patch.object(workflow, "build_readings_dataset") as build:
-        scored = workflow.feed_to_forecast(spark, small_dir, str(tmp_path), QUICK_TRAINING).collect()
+        result = workflow.feed_to_forecast(spark, small_dir, str(tmp_path), QUICK_TRAINING)
     build.assert_not_called()
+    scored = result.collect()
     assert len(scored) == load(spark, small_dir, "scenarios").distinct().count()
     assert all((row.status == "ok") == (row.predicted_volume is not None) for row in scored)
 
@@ -42,8 +43,9 @@ def test_the_three_commands_pass_files_along(spark, awkward_dir, tmp_path, capsy
     assert run(f"build --data {awkward_dir} --output {tmp_path}/set") == 0
     assert run(f"train --csv --readings {tmp_path}/set/readings --model {tmp_path}/m {QUICK}") == 0
     assert ModelStore(spark, f"{tmp_path}/m").load().forest.trees == 3
-    tables = f"--requests {awkward_dir}/scenarios.parquet --locations {awkward_dir}/locations.parquet"
-    assert run(f"score --model {tmp_path}/m {tables} --output {tmp_path}/scored") == 0
+    requests = f"--requests {awkward_dir}/scenarios.parquet"
+    locations = f"--locations {awkward_dir}/locations.parquet"
+    assert run(f"score --model {tmp_path}/m {requests} {locations} --output {tmp_path}") == 0
     assert (tmp_path / "scored" / "status=ok").is_dir()
     assert (tmp_path / "scored" / "status=bad_time").is_dir()
     assert "predicted_volume" in capsys.readouterr().out

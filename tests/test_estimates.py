@@ -53,7 +53,7 @@ def test_coverage_is_close_to_the_exact_counts(spark, data_dir, tmp_path):
     assert [row[:2] for row in estimated] == [row[:2] for row in exact]
     for got, wanted in zip(estimated, exact):
         assert got[2:] == pytest.approx(wanted[2:], rel=0.05, abs=2)
-    assert spark.read.parquet(str(tmp_path)).count() == len(exact) - 1
+    assert spark.read.parquet(f"{tmp_path}/daily_sketches").count() == len(exact) - 1
 
 
 def test_estimates_of_nothing(spark, empty_dir):
@@ -68,7 +68,8 @@ def assert_totals_agree(readings: list, factors: list) -> None:
     totals = defaultdict(lambda: np.zeros(3))
     for row in readings:
         flags_known = {row.is_holiday, row.is_major_event} <= {0, 1}
-        if (row.traffic_volume or 0) > 0 and flags_known and row.weather_condition in WEATHER_FACTORS:
+        weather_known = row.weather_condition in WEATHER_FACTORS
+        if (row.traffic_volume or 0) > 0 and flags_known and weather_known:
             levels = {
                 "location": row.location_id,
                 "band": next((b.name for b in BANDS if row.hour_of_day in b.hours), "normal"),

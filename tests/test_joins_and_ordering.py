@@ -7,9 +7,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from roadgauge.operators import encoding, ordering
-from roadgauge.operators.joins import lookup
+from roadgauge.operators.joins import fits_broadcast, lookup
 from roadgauge.plans.feed import enrich_locations
 from roadgauge.session import small_table
+from roadgauge.sources.scratch import materialize
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +42,21 @@ def test_a_hot_key_is_spread_over_the_partitions(uncoalesced):
     assert max(row.rows for row in sizes) < 40_000 / 4
 
 
+def test_a_table_that_is_only_small_when_compressed_is_not_broadcast(spark):
+    described = materialize(spark.range(200_000).withColumn("description", F.lit("x" * 1_000)))
+    assert not fits_broadcast(described)
+    assert fits_broadcast(described.select("id"))
+
+
+def test_weather_codes_are_broadcast_however_many_locations_there_are(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    rows = session.range(5_000).selectExpr("md5(string(id))", "'Clear'")
+    vocabulary = encoding.fit_vocabulary(rows.toDF(*encoding.ENCODERS.values()))
+    assert fits_broadcast(encoding.codes_of(vocabulary, "weather"))
+    assert not fits_broadcast(encoding.codes_of(vocabulary, "location"))
+
+
 def test_running_totals_carry_over_between_partitions(uncoalesced):
     totals = ordering.total_before(uncoalesced.range(500), ["id"], F.col("id"), "before")
     assert sorted(totals.collect()) == [(n, n * (n - 1) // 2) for n in range(500)]

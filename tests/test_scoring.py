@@ -74,7 +74,7 @@ def test_the_stream_equals_the_batch(shuffling_spark, awkward_dir, awkward_model
     assert_same_rows(result.collect(), scored)
 
 
-def test_retries_and_a_stop_score_nothing_twice(spark, awkward_dir, awkward_model, scored, tmp_path):
+def test_no_request_is_scored_twice(spark, awkward_dir, awkward_model, scored, tmp_path):
     locations, rows = load(spark, awkward_dir, "locations"), awkward_tables()["scenarios"]
     store = ModelStore(spark, awkward_model)
     job = requests.RequestScoring(spark, f"{tmp_path}/job", locations, store)
@@ -86,7 +86,7 @@ def test_retries_and_a_stop_score_nothing_twice(spark, awkward_dir, awkward_mode
     assert_same_rows(job.result().drop("model_version").collect(), scored)
 
 
-def test_a_running_stream_switches_to_a_new_model(spark, awkward_dir, awkward_model, scored, tmp_path):
+def test_a_stream_switches_models(spark, awkward_dir, awkward_model, scored, tmp_path):
     rows = requests.stream_model_refresh(
         spark, awkward_dir, str(tmp_path), awkward_model, QUICK_FOREST
     ).collect()
@@ -114,7 +114,7 @@ def test_the_calendar_can_decide_the_holiday_flag(spark, awkward_dir):
     assert sorted(days_off) == [(date(2024, 3, 9),), (date(2024, 3, 10),)]
 
 
-def test_what_if_changes_only_the_event_flag(spark, awkward_dir, awkward_model, features, volume_of):
+def test_what_if_changes_only_the_flag(spark, awkward_dir, awkward_model, features, volume_of):
     expected = []
     for request, values in features.items():
         calm, crowd = (volume_of(*values[:-1], flag) for flag in (0, 1))
@@ -124,14 +124,15 @@ def test_what_if_changes_only_the_event_flag(spark, awkward_dir, awkward_model,
     assert_same_rows(result.collect(), expected)
 
 
-def test_the_best_hour_is_the_quietest_nearby(spark, awkward_dir, awkward_model, features, volume_of):
+def test_the_best_hour_is_the_quietest(spark, awkward_dir, awkward_model, features, volume_of):
     expected = []
     for request, (own, *others) in features.items():
         volumes = {hour: volume_of(hour, *others) for hour in range(24) if abs(hour - own) <= 2}
         best = min(volumes, key=lambda hour: (volumes[hour], abs(hour - own), hour))
         saved = volumes[own] - volumes[best]
         expected.append((request, list(volumes), list(volumes.values()), best, saved))
-    assert_same_rows(scoring.best_travel_hour(spark, awkward_dir, awkward_model).collect(), expected)
+    result = scoring.best_travel_hour(spark, awkward_dir, awkward_model)
+    assert_same_rows(result.collect(), expected)
 
 
 def test_markers_lie_over_one_gray_layer(spark, awkward_dir, awkward_model, scored, tmp_path):
@@ -145,7 +146,7 @@ def test_markers_lie_over_one_gray_layer(spark, awkward_dir, awkward_model, scor
             if status == "ok"
         ],
     )
-    gray = spark.read.parquet(str(tmp_path)).select("location_id", "location_name", "marker")
+    gray = spark.read.parquet(f"{tmp_path}/gray_layer").drop("latitude", "longitude")
     assert_same_rows(gray.collect(), [(*item, "gray") for item in names.items()])
 
 
@@ -159,10 +160,11 @@ def test_effects_add_up_to_the_prediction(spark, awkward_dir, awkward_model, fea
 
 
 def test_only_the_input_that_matters_gets_the_credit(spark, tmp_path):
+    rows = [reading(n, "A", at(n), 100 + n % 2 * 700, is_major_event=n % 2) for n in range(99)]
     data_dir = write_folder(
         tmp_path / "data",
         locations=[{"location_id": "A", "location_name": "A Road"}],
-        readings=[reading(n, "A", at(n), 100 + n % 2 * 700, is_major_event=n % 2) for n in range(99)],
+        readings=rows,
         scenarios=[(1, at(0), date(2024, 1, 2), 9, "A Road", "Clear", False, True)],
     )
     bundle = fit_bundle(load(spark, data_dir, "readings"), ["reading_id"], QUICK_FOREST)
@@ -172,7 +174,7 @@ def test_only_the_input_that_matters_gets_the_credit(spark, tmp_path):
     assert row.base_volume + row.is_major_event_effect == pytest.approx(800)
 
 
-def test_a_forecast_replaces_only_its_own_date(spark, awkward_dir, awkward_model, volume_of, tmp_path):
+def test_a_forecast_replaces_one_date(spark, awkward_dir, awkward_model, volume_of, tmp_path):
     earlier_dir = write_folder(tmp_path / "data", readings=[reading(1, "HUB", at(0), 1)])
     for data_dir in (awkward_dir, earlier_dir, awkward_dir):
         rows = scoring.network_day_forecast(spark, data_dir, f"{tmp_path}/out", awkward_model)
@@ -188,7 +190,7 @@ def test_a_forecast_replaces_only_its_own_date(spark, awkward_dir, awkward_model
         for volume in [volume_of(hour, 0, 3, code, weathers[weather], 1, 0)]
     ]
     assert_same_rows(rows.collect(), expected)
-    assert spark.read.parquet(f"{tmp_path}/out").count() == 2 * len(expected)
+    assert spark.read.parquet(f"{tmp_path}/out/forecast").count() == 2 * len(expected)
 
 
 def test_monitoring_accounts_for_every_measured_slot(spark, awkward_dir, awkward_model):

@@ -16,7 +16,7 @@ from roadgauge.sources import csv_exchange, filesystem, scratch, stored_table, t
 from roadgauge.sources.csv_exchange import HEADER
 from roadgauge.sources.journal import Journal
 from roadgauge.sources.stored_table import StoredTable
-from roadgauge.sources.tables import load, read_table
+from roadgauge.sources.tables import load, read_table, write_table
 from tests.awkward import CSV_BODY
 from tests.compare import assert_same_rows
 
@@ -75,7 +75,7 @@ def test_an_export_is_standard_csv_and_replaces_the_last(spark, awkward_dir, sma
     exchange.write_readings_csv(spark, small_dir, str(tmp_path))
     exchange.write_readings_csv(spark, awkward_dir, str(tmp_path))
     names = []
-    for path in tmp_path.glob("*.csv"):
+    for path in tmp_path.glob("readings/*.csv"):
         with path.open(encoding="utf-8", newline="") as file:
             header, *records = csv.reader(file)
         assert header == HEADER.split(",")
@@ -87,8 +87,8 @@ def test_an_export_is_standard_csv_and_replaces_the_last(spark, awkward_dir, sma
 def test_a_trusted_export_may_write_volumes_as_floats(spark, tmp_path):
     lines = [HEADER, *[GOOD_LINE + volume for volume in ("412", "412.0", "NaN", "")]]
     (tmp_path / "a.csv").write_text("\r\n".join(lines))
-    volumes = [row.traffic_volume for row in csv_exchange.read_export(spark, str(tmp_path)).collect()]
-    assert volumes == [412, 412, None, None]
+    rows = csv_exchange.read_export(spark, str(tmp_path)).collect()
+    assert [row.traffic_volume for row in rows] == [412, 412, None, None]
 
 
 # These files are damaged on purpose.
@@ -137,6 +137,13 @@ def test_a_schema_error_names_every_problem(spark, tmp_path):
         read_table(spark, f"{tmp_path}/t", "holidays")
 
 
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(StorageError, match="notes.txt"):
+        write_table(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_a_journal_returns_its_newest_record(spark, tmp_path):
     journal = Journal(spark, f"{tmp_path}/journal")
     assert journal.latest() == {}

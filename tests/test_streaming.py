@@ -36,7 +36,7 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("kind", STREAMS)
-def test_shuffled_deliveries_and_a_repeated_batch_change_nothing(spark, awkward_dir, tmp_path, kind):
+def test_disorder_and_a_repeated_batch_change_nothing(spark, awkward_dir, tmp_path, kind):
     needs, sql = STREAMS[kind]
     static = {
         "locations": load(spark, awkward_dir, "locations"),
@@ -94,6 +94,6 @@ def test_each_csv_file_is_loaded_once_despite_a_stop(spark, tmp_path):
         ("first.csv", True, 2, 1, 0, 824),
         ("second.csv", False, 0, 1, 0, 0),
     ]
-    assert job.readings.read().count() == 2
-    rejected = job.rejected.read().select("file_name", "line_no", "reason").collect()
+    assert job.stored("readings").count() == 2
+    rejected = job.stored("rejected").select("file_name", "line_no", "reason").collect()
     assert sorted(rejected) == [("first.csv", 4, "field_count"), ("second.csv", 1, "bad_header")]

@@ -69,7 +69,22 @@ def test_a_loaded_bundle_predicts_exactly_as_the_saved_one(shuffling_spark, awkw
     rows = training.model_bundle_round_trip(shuffling_spark, awkward_dir, settings=QUICK_TRAINING)
     codes = rows.select("reading_id", "location_code", "weather_code")
     assert_matches_sql(codes, preparation_sql.ENCODE_LABELS, awkward_dir)
-    assert all(-1 <= row.prediction_before == row.prediction_after < 2_000 for row in rows.collect())
+    for row in rows.collect():
+        assert -1 <= row.prediction_before == row.prediction_after < 2_000
+
+
+def test_a_saved_bundle_replaces_the_last_and_describes_itself(spark, tmp_path):
+    for sites in ("A", "ABC"):
+        rows = [reading(n, site, at(0), ord(site)) for n, site in enumerate(sites * 9)]
+        data_dir = write_folder(tmp_path / sites, readings=rows)
+        saved = training.save_model_bundle(spark, data_dir, f"{tmp_path}/model", QUICK_FOREST)
+    loaded = training.load_model_bundle(spark, data_dir, f"{tmp_path}/model")
+    assert sorted(loaded.collect()) == sorted(saved.collect())
+    assert [(row.feature, row.labels) for row in loaded.orderBy("position").collect()] == [
+        (name, {"location_code": 3, "weather_code": 1}.get(name)) for name in FEATURES
+    ]
+    top = training.rank_importances(spark, data_dir, f"{tmp_path}/model")
+    assert top.collect() == [("location_code", 100)]
 
 
 def test_an_absent_model_is_a_clear_error(spark, tmp_path):
@@ -113,7 +128,7 @@ def test_importance_ties_go_by_name(spark):
 )
 def test_held_out_volumes_influence_nothing(spark, awkward_dir, tmp_path, job, options):
     def outcome(data_dir: str) -> list:
-        return job(spark, data_dir, **options).drop("traffic_volume").orderBy("reading_id").collect()
+        return sorted(job(spark, data_dir, **options).drop("traffic_volume").collect())
 
     rows = outcome(awkward_dir)
     held_out = {row.reading_id for row in rows if row.split == "test"}
@@ -134,7 +149,7 @@ def test_each_location_has_an_accurate_forest_of_its_own(spark, medium_dir):
 
 
 def test_a_location_without_training_rows_gets_no_prediction(spark, tmp_path):
-    rows = [reading(0, "once", at(0), 9), reading(1, "twice", at(0), 7), reading(2, "twice", at(1), 7)]
+    rows = [reading(0, "once", at(0), 9), *[reading(n, "twice", at(n), 7) for n in (1, 2)]]
     result = training.fit_forest_per_location(spark, write_folder(tmp_path, readings=rows))
     tested = result.where("split = 'test'").select("location_id", "prediction").collect()
     assert sorted(tested) == [("once", None), ("twice", 7)]

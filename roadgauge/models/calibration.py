@@ -28,7 +28,7 @@ LEVELS = {
     "holiday": [0, 1],
     "event": [0, 1],
 }
-TOLERANCE = 1e-9
+TOLERANCE = 1e-11
 MAX_STEPS = 100
 # No step changes the logarithm of a factor by more than this.
 _LONGEST_STEP = 2.0

@@ -22,7 +22,7 @@ from roadgauge.operators.encoding import (
 from roadgauge.operators.joins import lookup
 from roadgauge.operators.sampling import is_train, split_within_groups
 from roadgauge.operators.slots import SLOT, hour_span, observed
-from roadgauge.plans.dataset import feed_readings
+from roadgauge.plans.dataset import Feed
 from roadgauge.plans.preparation import report_preparation
 from roadgauge.session import small_table
 from roadgauge.sources import filesystem
@@ -169,7 +169,7 @@ def retrain_and_promote(
     archive = load(spark, data_dir, "readings")
     is_newer = hour_number("reading_ts") >= hour_span(archive).stop
     old = teachable(archive)
-    new = materialize(teachable(feed_readings(spark, data_dir)).where(is_newer))
+    new = materialize(teachable(Feed.from_folder(spark, data_dir).readings()).where(is_newer))
     last_day = new.agg(F.max(day_number("reading_ts"))).first()[0]
     in_trial = day_number("reading_ts") > F.lit(last_day) - TRIAL_DAYS
     comparable = encode_labels(new.where(in_trial), fit_vocabulary(old), SLOT).where(all_present())

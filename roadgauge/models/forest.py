@@ -128,7 +128,7 @@ def fit_forest(
         raise NoObservationsError("there is no observed volume to fit a forest to")
 
     cores = spark.sparkContext.defaultParallelism
-    tasks = min(math.ceil(count / MIN_ROWS_PER_TASK), max(cores, count // MAX_ROWS_PER_TASK))
+    tasks = max(2, min(cores, count // MIN_ROWS_PER_TASK), count // MAX_ROWS_PER_TASK)
     ordered = usable.repartition(tasks, *keys).sortWithinPartitions(*features, "label")
     training = assemble(ordered, features).select("features", "label").persist()
     groves = min(GROVES, settings.trees)

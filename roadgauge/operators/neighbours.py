@@ -30,6 +30,7 @@ FIRST_REACH = 3
 # Inside a task: cells that are looked up together, and donors tried first to get a distance bound.
 _CELLS_PER_BATCH = 128
 _TRIAL_DONORS = 256
+_LARGEST_EXACT_FACTOR = 1 << 23
 
 
 class DonorIndex:
@@ -177,7 +178,7 @@ def _search_tile(
         if len(in_reach) == 0:
             continue
         lengths[members] = count = min(k, len(in_reach))
-        # Measuring from the site keeps all products small enough to be exact in floating point.
+        # Measuring from the site keeps the numbers small however large the location codes are.
         origin = np.floor(np.median(points[members], axis=0))
         candidates = np.ascontiguousarray((sources[in_reach] - origin).T)
         for start in range(0, len(members), _CELLS_PER_BATCH):
@@ -211,6 +212,8 @@ def _nearest_in_batch(
     trial_size = min(max(k, _TRIAL_DONORS), len(from_box))
     trial = np.argpartition(from_box, trial_size - 1)[:trial_size]
     bound = np.partition(_distances_sq(points, donors[:, trial]), k - 1, axis=1)[:, k - 1]
+    # Distances too large to be exact may come out a little different the second time.
+    bound *= 1 + 1e-12
 
     close = np.flatnonzero(from_box <= bound.max())
     distance_sq = _distances_sq(points, donors[:, close])
@@ -223,6 +226,9 @@ def _nearest_in_batch(
 
 
 def _distances_sq(points: np.ndarray, donors: np.ndarray) -> np.ndarray:
+    """Squared distances as a matrix product, unless a wild value would make that inexact."""
+    if np.abs(points).max() > _LARGEST_EXACT_FACTOR:
+        return np.square(points[:, :, None] - donors).sum(axis=1)
     result = (-2 * points) @ donors
     result += np.einsum("ij,ij->j", donors, donors)
     result += np.einsum("ij,ij->i", points, points)[:, None]

@@ -1,6 +1,5 @@
 """Running totals, row numbers and medians without gathering a table in one partition."""
 
-import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,28 +10,17 @@ from roadgauge.sources.scratch import materialize
 
 
 def total_before(rows: DataFrame, order_by: Sequence[str], amount: Column, name: str) -> DataFrame:
-    """Add the sum of the whole number ``amount`` over all rows that sort before each row.
-
-    Every range partition sums by itself, and is then shifted by the totals of the ranges before
-    it. Only those totals, one per partition, are collected.
-    """
+    """Add the sum of the whole number ``amount`` over all rows that sort before each row."""
+    ranged = _in_ranges(rows.withColumn("_amount", amount.cast("long")), order_by)
     earlier = Window.partitionBy("_range").orderBy(*order_by)
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    ranged = materialize(
-        rows.withColumn("_amount", amount.cast("long"))
-        .repartitionByRange(*order_by)
-        .withColumn("_range", F.spark_partition_id())
-        .withColumn(name, F.coalesce(F.sum("_amount").over(earlier), F.lit(0)))
-    )
-    totals = dict(ranged.groupBy("_range").agg(F.sum("_amount")).collect())
-    in_order = (totals.get(number, 0) for number in range(max(totals, default=0)))
-    offsets = long_array(itertools.accumulate(in_order, initial=0))
-    return ranged.withColumn(name, F.col(name) + offsets[F.col("_range")]).drop("_range", "_amount")
+    within = F.sum("_amount").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    return _chain_ranges(ranged.withColumn(name, F.zeroifnull(within)), name)
 
 
 def number_rows(rows: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
     """Number the rows from 0, without gaps, in the order of columns that tell them apart."""
-    return total_before(rows, order_by, F.lit(1), name)
+    within = {"_amount": F.lit(1), name: F.monotonically_increasing_id()}
+    return _chain_ranges(_in_ranges(rows, order_by).withColumns(within), name)
 
 
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -65,3 +53,25 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
         (F.sum(number * F.col("count")) / F.sum("count")).alias("mean"),
         ((value_at((F.col("size") - 1) / 2) + value_at(F.col("size") / 2)) / 2).alias("median"),
     )
+
+
+def _in_ranges(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """Sort the rows over range partitions, and note each row's partition as ``_range``."""
+    ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    return ordered.withColumn("_range", F.spark_partition_id())
+
+
+def _chain_ranges(ranged: DataFrame, name: str) -> DataFrame:
+    """Shift each range's own running total so that it starts where the range before it ends.
+
+    Only two numbers per partition are collected.
+    """
+    ranged = materialize(ranged)
+    extents = sorted(ranged.groupBy("_range").agg(F.min(name), F.sum("_amount")).collect())
+    shifts, reached = {}, 0
+    for number, start, total in extents:
+        shifts[number] = reached - start
+        reached += total
+    by_range = long_array(shifts.get(number, 0) for number in range(max(shifts, default=0) + 1))
+    shifted = ranged.withColumn(name, F.col(name) + by_range[F.col("_range")])
+    return shifted.drop("_range", "_amount")

@@ -27,7 +27,7 @@ from roadgauge.plans.preparation import report_preparation
 from roadgauge.session import small_table
 from roadgauge.sources import filesystem
 from roadgauge.sources.csv_exchange import read_export, with_reading_ids
-from roadgauge.sources.schemas import READING
+from roadgauge.sources.schemas import DISPLAY_COLUMNS, READING
 from roadgauge.sources.scratch import materialize, output_folder, run_folder
 from roadgauge.sources.tables import load, read_table, table_path, write_report
 
@@ -48,7 +48,7 @@ def train_and_save(
     masking, imputation, feature importance and accuracy.
     """
     if csv:
-        readings = with_reading_ids(read_export(spark, readings_path))
+        readings = with_reading_ids(read_export(spark, readings_path).drop(*DISPLAY_COLUMNS))
     else:
         readings = read_table(spark, readings_path, "readings")
     return _save_run(training.train(readings, settings), ModelStore(spark, model_path))
@@ -152,7 +152,7 @@ def model_bundle_round_trip(
     store = ModelStore(spark, output_folder(spark, output, "model"))
     store.save(run.bundle)
     before = run.bundle.forest.predict(run.rows, READING, "prediction_before")
-    inputs = readings.drop("reading_ts", "location_name", "latitude", "longitude")
+    inputs = readings.drop("reading_ts", *DISPLAY_COLUMNS)
     after = store.load().predict(inputs, READING, "prediction_after")
     return after.join(before.select("reading_id", "prediction_before"), READING).select(
         "reading_id", "location_code", "weather_code", "prediction_before", "prediction_after"

@@ -17,8 +17,10 @@ HEADER = (
 )
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-# A field may hold line breaks, so a file cannot be split for reading. This keeps files small.
+# A file whose fields may hold line breaks cannot be split for reading, so exports are written in
+# small files. Files far beyond that size come from other tools and are split at line ends.
 ROWS_PER_FILE = 1_000_000
+UNSPLIT_FILE_BYTES = 1 << 29
 
 _DIALECT = {
     "header": True,
@@ -44,12 +46,13 @@ def write_export(readings: DataFrame, path: str) -> None:
     writer.csv(path, emptyValue="")
 
 
-def read_export(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_export(spark: SparkSession, path: str) -> DataFrame:
     """Read trusted exports with the declared schema; a wrong header or field is an error.
 
-    Turn ``multiline`` off for very large files whose fields hold no line breaks, so that Spark can
-    split them. For files of unknown quality use :func:`parse_lines`.
+    For files of unknown quality use :func:`parse_lines`.
     """
+    largest = spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0]
+    multiline = (largest or 0) <= UNSPLIT_FILE_BYTES
     # Volumes are read as text, because other tools write them as 412.0 or NaN.
     types = {**READING_TYPES, "traffic_volume": "string"}
     schema = ", ".join(f"{name} {kind}" for name, kind in zip(HEADER.split(","), types.values()))
@@ -63,11 +66,10 @@ def read_export(spark: SparkSession, path: str, multiline: bool = True) -> DataF
 
 
 def with_reading_ids(readings: DataFrame) -> DataFrame:
-    """Number exported readings by time and location, the same however the files are divided."""
+    """Number exported readings in sorted order, the same however the files are divided."""
     # The stored copy number keeps equal rows apart, so that any amount of them can be split up.
     apart = materialize(readings.withColumn("copy", F.monotonically_increasing_id()))
-    numbered = number_rows(apart, [*READING_COLUMNS, "copy"], "reading_id")
-    return numbered.select("reading_id", *READING_COLUMNS)
+    return number_rows(apart, apart.columns, "reading_id").select("reading_id", *readings.columns)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

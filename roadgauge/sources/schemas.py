@@ -12,6 +12,8 @@ READING_FIELDS = (
 )
 READING_TYPES = dict(field.split() for field in READING_FIELDS.split(", "))
 READING_COLUMNS = tuple(READING_TYPES)
+# Those that only describe the location, and play no part in filling or learning.
+DISPLAY_COLUMNS = ("location_name", "latitude", "longitude")
 
 SCHEMAS = {
     "readings": f"reading_id bigint, {READING_FIELDS}",

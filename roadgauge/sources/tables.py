@@ -4,6 +4,7 @@ import logging
 import re
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from roadgauge.errors import StorageError
 from roadgauge.sources import filesystem
@@ -33,6 +34,11 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, table), table)
 
 
+def arriving_files(spark: SparkSession) -> DataStreamReader:
+    """A reader of new files. Spark would skip one whose timestamp is a week behind the newest."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces earlier output at ``path``, provided nothing else is kept there."""
     for name in filesystem.list_names(rows.sparkSession, path):

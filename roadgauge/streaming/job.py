@@ -12,10 +12,12 @@ from roadgauge.sources.loads import cut_loads
 from roadgauge.sources.schemas import SCHEMAS
 from roadgauge.sources.scratch import materialize, scratch_scope
 from roadgauge.sources.stored_table import StoredTable
-from roadgauge.sources.tables import load
+from roadgauge.sources.tables import arriving_files, load
 
 # The column that tells when a row of each streamed table arrived.
 ARRIVAL = {"sensor_feed": "received_at", "scenarios": "requested_at"}
+# A backlog is worked off in batches of this size, so that a stop costs at most one of them.
+BYTES_PER_BATCH = 256 << 30
 
 
 class StreamJob(ABC):
@@ -72,7 +74,8 @@ class StreamJob(ABC):
 
     def read_stream(self, table: str, folder: str) -> DataFrame:
         """New Parquet files in a folder, with the table's declared schema."""
-        return self.spark.readStream.schema(SCHEMAS[table]).parquet(folder)
+        reader = arriving_files(self.spark).option("maxBytesPerTrigger", BYTES_PER_BATCH)
+        return reader.schema(SCHEMAS[table]).parquet(folder)
 
     def capture(self, batch: DataFrame) -> DataFrame:
         """Evaluate a batch once and fold its copies, so that :meth:`apply` can read it freely."""

@@ -77,6 +77,14 @@ def test_pruning_inside_a_task_loses_no_neighbour(seed, count, k, spread):
     assert nearest.tolist() == all_pairs.argsort(kind="stable")[:, :k].ravel().tolist()
 
 
+def test_a_wild_feature_value_still_finds_its_twin():
+    wild = 2.0**31 - 1
+    points, donors = np.array([[wild, 1], [0, 0]]), np.array([[wild, 3], [0, 1], [wild, 1]])
+    nearest, distance_sq = neighbours._nearest_in_batch(points, donors.T, 2)
+    assert nearest[:3].tolist() == [2, 0, 1]
+    assert distance_sq[:3].tolist() == [0, 4, 1]
+
+
 def test_the_approximate_fill_follows_from_donors_that_are_near_enough(spark, awkward_dir):
     encoded, _ = encode_readings(load(spark, awkward_dir, "readings"))
     readings = {row.reading_id: row for row in encoded.collect()}

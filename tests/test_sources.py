@@ -91,6 +91,16 @@ def test_a_trusted_export_may_write_volumes_as_floats(spark, tmp_path):
     assert [row.traffic_volume for row in rows] == [412, 412, None, None]
 
 
+def test_a_very_large_export_is_read_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_exchange, "UNSPLIT_FILE_BYTES", 1_000)
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, *[f"{GOOD_LINE}{n}" for n in range(100)]]))
+    splitting = spark.newSession()
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    rows = csv_exchange.read_export(splitting, str(tmp_path))
+    volumes, tasks = zip(*rows.select("traffic_volume", F.spark_partition_id()).collect())
+    assert sorted(volumes) == list(range(100)) and len(set(tasks)) > 4
+
+
 # These files are damaged on purpose.
 @pytest.mark.parametrize(
     ("text", "message"),

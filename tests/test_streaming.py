@@ -1,5 +1,6 @@
 """Streams reach the same result under any order of arrival, redeliveries and stops."""
 
+import os
 import random
 from pathlib import Path
 
@@ -7,7 +8,6 @@ import pytest
 
 from roadgauge.operators.context import Calendars
 from roadgauge.sources.csv_exchange import HEADER
-from roadgauge.sources.stored_table import StoredTable
 from roadgauge.sources.tables import load
 from roadgauge.streaming import (
     alerts,
@@ -80,14 +80,15 @@ def test_outage_alerts_are_current_after_each_batch(spark, tmp_path):
     ]
 
 
-def test_each_csv_file_is_loaded_once_despite_a_stop(spark, tmp_path):
+def test_each_csv_file_is_loaded_once_whatever_its_age_and_despite_a_stop(spark, tmp_path):
     exports = Path(tmp_path, "landing", "exports")
     exports.mkdir(parents=True)
     job = ingest.CsvIngest(spark, f"{tmp_path}/job")
     (exports / "first.csv").write_text("\n".join([HEADER, CSV_BODY[0], CSV_BODY[0], "", ""]))
-    with stopping_at(StoredTable, "replace", call=2):
+    with stopping_at(ingest, "write_table", call=2):
         job.catch_up(str(exports.parent))
     (exports / "second.csv").write_text(CSV_BODY[0])
+    os.utime(exports / "second.csv", (at(0).timestamp(),) * 2)
     job.catch_up(str(exports.parent))
 
     assert sorted(job.result().collect()) == [

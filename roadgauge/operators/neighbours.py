@@ -28,8 +28,8 @@ SITES_PER_TILE = 16
 SILENT_SITES_PER_PARTY = 32
 FIRST_REACH = 3
 # Inside a task: cells that are looked up together, and donors tried first to get a distance bound.
-_CELLS_PER_BATCH = 128
-_TRIAL_DONORS = 256
+_CELLS_PER_BATCH = 64
+_TRIAL_DONORS = 128
 _LARGEST_EXACT_FACTOR = 1 << 23
 
 
@@ -217,7 +217,7 @@ def _nearest_in_batch(
 
     close = np.flatnonzero(from_box <= bound.max())
     distance_sq = _distances_sq(points, donors[:, close])
-    point, donor = np.nonzero(distance_sq <= bound[:, None])
+    point, donor = np.divmod(np.flatnonzero(distance_sq <= bound[:, None]), len(close))
     distance_sq = distance_sq[point, donor]
     order = np.lexsort((distance_sq, point))
     starts = np.searchsorted(point, np.arange(len(points)))

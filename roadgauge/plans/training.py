@@ -24,7 +24,7 @@ from roadgauge.operators.sampling import is_train, split_within_groups
 from roadgauge.operators.slots import SLOT, hour_span, observed
 from roadgauge.plans.dataset import Feed
 from roadgauge.plans.preparation import report_preparation
-from roadgauge.session import small_table
+from roadgauge.session import run_together, small_table
 from roadgauge.sources import filesystem
 from roadgauge.sources.csv_exchange import read_export, with_reading_ids
 from roadgauge.sources.schemas import DISPLAY_COLUMNS, READING
@@ -202,14 +202,17 @@ def retrain_and_promote(
 
 def _save_run(run: TrainingRun, store: ModelStore) -> DataFrame:
     """Put the run's bundle in service, write its reports, and return its summary."""
+    spark, reports = run.rows.sparkSession, f"{store.path}/reports"
     store.save(run.bundle)
-    write_vocabulary(run.bundle.vocabulary, f"{store.path}/encoders")
-    reports = f"{store.path}/reports"
-    report_preparation(run.rows, reports)
-    importances = training.rank_importances(run.rows.sparkSession, run.bundle.forest.importances())
-    write_report(importances, f"{reports}/importances")
+    importances = training.rank_importances(spark, run.bundle.forest.importances())
     summary = materialize(run.summary())
-    write_report(summary, f"{reports}/summary")
+    run_together(
+        spark,
+        lambda: write_vocabulary(run.bundle.vocabulary, f"{store.path}/encoders"),
+        lambda: report_preparation(run.rows, reports),
+        lambda: write_report(importances, f"{reports}/importances"),
+        lambda: write_report(summary, f"{reports}/summary"),
+    )
     return summary
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from roadgauge.plans.training import train_volume_model
+from roadgauge.session import SETTINGS
 from tests.awkward import awkward_tables
 from tests.tables import QUICK_TRAINING, write_folder
 
@@ -20,8 +21,7 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.driver.memory", "6g")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=SETTINGS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

@@ -47,9 +47,11 @@ def lookup(
 
     A table that passes the size check is broadcast. Otherwise the facts are counted by key, the
     rows of hot keys are salted with a hash of ``spread_by`` (columns that tell one fact from
-    another), and only the table rows of those keys are repeated for each salt.
+    another), and only the table rows of those keys are repeated for each salt. The table's
+    columns replace those of the same name.
     """
     on = list(on)
+    facts = facts.drop(*[name for name in table.columns if name not in on])
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), on, how)
 

@@ -78,8 +78,11 @@ def map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     # The calendar bounds this list, at 8,784 numbers for a year of reports.
     reported = current.select(clock.hour_number("reading_ts")).distinct().collect()
     hours = long_array(sorted(hour for (hour,) in reported))
+    # Descriptions can be long, so they join last and are never shuffled once per hour.
+    locations = load(spark, data_dir, "locations")
+    grid = slots.lay_on_grid(current, locations.select("location_id"), hours)
     markers = volume.marker_columns("location_name", "traffic_volume")
-    return slots.lay_on_grid(current, load(spark, data_dir, "locations"), hours).select(
+    return grid.join(locations, "location_id", "left").select(
         "reading_ts",
         "location_id",
         "latitude",

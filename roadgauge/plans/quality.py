@@ -1,35 +1,22 @@
 """How complete and how trustworthy the archive and the live feed are."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadgauge.functions.clock import calendar_columns, hour_number, plus_hours
 from roadgauge.functions.columns import is_finite, positive_ratio
 from roadgauge.operators import slots
-from roadgauge.operators.context import Calendars, enrich_locations
-from roadgauge.operators.joins import lookup
+from roadgauge.operators.audit import audit_readings
+from roadgauge.operators.context import Calendars
 from roadgauge.operators.runs import lost_runs
 from roadgauge.operators.slots import SLOT
-from roadgauge.session import small_table
-from roadgauge.sources.schemas import READING
-from roadgauge.sources.scratch import materialize, output_folder
+from roadgauge.sources.scratch import output_folder
 from roadgauge.sources.tables import load, write_table
 
 LATE_AFTER_HOURS = 2
 # HyperLogLog sketches with 2 ** 14 registers, for a standard error of 0.8%.
 SKETCH_PRECISION = 14
 
-# Columns that a reading stores although they follow from its time and location.
-_DERIVED = (
-    "hour_of_day",
-    "day_of_week",
-    "month_of_year",
-    "is_holiday",
-    "is_major_event",
-    "weather_condition",
-    "location_name",
-)
-
 
 def hourly_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive on a complete grid of hours and locations, so that silent hours show as rows."""
@@ -50,41 +37,8 @@ def outage_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readings_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the readings that contradict their time, the register, calendars or weather record."""
-    readings = load(spark, data_dir, "readings")
-    copies = readings.groupBy(SLOT).agg(
-        F.min("reading_id").alias("first_id"), F.count("*").alias("copies")
-    )
-    rows = lookup(readings, materialize(copies.where("copies > 1").drop("copies")), SLOT, READING)
-    rows = rows.withColumnsRenamed({name: f"stored_{name}" for name in _DERIVED})
-    register = load(spark, data_dir, "locations").select("location_id", "location_name")
-    rows = enrich_locations(rows, register, READING)
-    rows = Calendars.from_folder(spark, data_dir).attach(rows, READING)
-
-    def differs(name: str) -> Column:
-        return ~F.col(name).eqNullSafe(F.col(f"stored_{name}"))
-
-    checks = {
-        "calendar": differs("hour_of_day") | differs("day_of_week") | differs("month_of_year"),
-        "holiday": differs("is_holiday"),
-        "event": differs("is_major_event"),
-        "weather": differs("weather_condition"),
-        "unregistered": ~F.col("registered"),
-        "name": F.col("registered") & differs("location_name"),
-        "negative": F.col("traffic_volume") < 0,
-        "repeated": F.col("reading_id") > F.col("first_id"),
-    }
-    failed = F.explode(F.array([F.when(fails, name) for name, fails in checks.items()]))
-    failures = rows.select(failed.alias("check_name"), "location_id", "reading_id").dropna()
-    every_check = small_table(spark, [[name] for name in checks], "check_name string")
-    return (
-        failures.unionByName(every_check, allowMissingColumns=True)
-        .groupBy("check_name")
-        .agg(
-            F.count("reading_id").alias("failed_rows"),
-            F.count_distinct("location_id").alias("failed_locations"),
-            F.min("reading_id").alias("first_reading_id"),
-        )
-    )
+    readings, locations = load(spark, data_dir, "readings"), load(spark, data_dir, "locations")
+    return audit_readings(readings, locations, Calendars.from_folder(spark, data_dir))
 
 
 def sensor_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from roadgauge.functions.accuracy import error_measures
 from roadgauge.models.bundle import ModelStore, teachable
 from roadgauge.models.forest import fit_forest
 from roadgauge.models.training import rank_importances
-from roadgauge.operators.encoding import FEATURES
+from roadgauge.operators.encoding import FEATURES, read_vocabulary
 from roadgauge.plans import evaluation, preparation_sql, training
 from roadgauge.sources.tables import load
 from tests.awkward import awkward_tables
@@ -56,7 +56,7 @@ def test_the_full_model_is_excellent_despite_losing_two_fifths(spark, medium_dir
 
 
 def test_training_leaves_its_encoders_and_reports(spark, awkward_dir, awkward_model):
-    encoders = spark.read.parquet(f"{awkward_model}/encoders")
+    encoders = read_vocabulary(spark, f"{awkward_model}/encoders")
     assert_matches_sql(encoders, preparation_sql.EXPORT_ENCODERS, awkward_dir)
     [masking], [imputation] = report(awkward_model, "masking"), report(awkward_model, "imputation")
     [summary] = report(awkward_model, "summary")

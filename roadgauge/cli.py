@@ -20,7 +20,7 @@ from roadgauge.plans.scoring import score_and_save
 from roadgauge.plans.training import train_and_save
 from roadgauge.plans.workflow import STAGES, Workflow
 from roadgauge.session import build_session
-from roadgauge.sources.tables import load, write_table
+from roadgauge.sources.tables import load
 from roadgauge.streaming import alerts, ingest, live, requests
 
 # Each stream with what it needs beside its landing folder.
@@ -47,7 +47,7 @@ PATHS = {
     "work": "folder for the data set, the model and the scored requests",
     "input": "CSV file, or folder of CSV files",
     "landing": "folder with one subfolder of arriving files per input",
-    "result": "store the returned rows here as Parquet",
+    "result": "new folder for the returned rows, as Parquet",
 }
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
@@ -110,10 +110,13 @@ def _job(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Run any job or report by name."""
     job = catalog.jobs()[arguments.name]
     options = {name: path for name in ("output", "model") if (path := getattr(arguments, name))}
-    for name in options.keys() - inspect.signature(job).parameters.keys():
-        raise RoadgaugeError(f"{arguments.name} takes no --{name}")
+    if unknown := sorted(options.keys() - inspect.signature(job).parameters.keys()):
+        raise RoadgaugeError(f"{arguments.name} takes no --{unknown[0]}")
     result = job(spark, arguments.data, **options)
-    return write_table(result, arguments.result) if arguments.result else result
+    if not arguments.result:
+        return result
+    result.write.parquet(arguments.result)
+    return spark.read.parquet(arguments.result)
 
 
 def _stream(spark: SparkSession, arguments: Namespace) -> DataFrame:

@@ -5,6 +5,10 @@ class RoadgaugeError(Exception):
     """Base class of every error that this package raises on purpose."""
 
 
+class InputNotFoundError(RoadgaugeError):
+    """An input table is not at the given path."""
+
+
 class SchemaError(RoadgaugeError):
     """An input lacks a column or holds it with the wrong type."""
 

@@ -70,12 +70,15 @@ def encode_labels(
     return rows
 
 
-def encode_readings(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The readings with known weather, cut down to ids, features and volume, and their codes."""
+def encode_readings(readings: DataFrame, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """The encoded readings with known weather, and their vocabulary.
+
+    The readings are cut down to their ids, features, volume and the columns in ``keep``.
+    """
     known = readings.where(F.col("weather_condition").isNotNull())
     vocabulary = fit_vocabulary(known)
     encoded = encode_labels(known, vocabulary, ["reading_id"])
-    narrow = encoded.select("reading_id", "location_id", *FEATURES, "traffic_volume")
+    narrow = encoded.select("reading_id", "location_id", *FEATURES, "traffic_volume", *keep)
     return materialize(narrow), vocabulary
 
 

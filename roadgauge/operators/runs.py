@@ -1,6 +1,8 @@
-"""Unbroken runs of hours at a location: congestion episodes and outages."""
+"""Unbroken runs of hours at a location: congestion episodes, stuck sensors and outages."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadgauge.functions.clock import hour_from_number, hour_number
@@ -9,22 +11,19 @@ from roadgauge.functions.volume import HIGH_FROM
 
 def high_traffic_runs(slots: DataFrame, threshold: float = HIGH_FROM) -> DataFrame:
     """Each run of consecutive slots whose ``volume`` reaches the threshold, with its peak."""
-    high = slots.where(F.col("volume") >= threshold).withColumn("hour", hour_number("reading_ts"))
-    position = F.row_number().over(Window.partitionBy("location_id").orderBy("hour"))
-    return (
-        high.withColumn("run", F.col("hour") - position)
-        .groupBy("location_id", "run")
-        .agg(
-            F.min("reading_ts").alias("first_ts"),
-            F.max("reading_ts").alias("last_ts"),
-            F.count("*").cast("int").alias("duration_hours"),
-            F.max("volume").alias("peak_volume"),
-            F.max_by("reading_ts", F.struct("volume", -F.col("hour"))).alias("peak_ts"),
-        )
-        .drop("run")
+    return _runs(
+        slots.where(F.col("volume") >= threshold),
+        ["location_id"],
+        F.max("volume").alias("peak_volume"),
+        F.min_by("reading_ts", F.struct(-F.col("volume"), "reading_ts")).alias("peak_ts"),
     )
 
 
+def constant_runs(slots: DataFrame, min_hours: int) -> DataFrame:
+    """Each run of at least so many consecutive slots that all have the same ``volume``."""
+    return _runs(slots, ["location_id", "volume"]).where(F.col("duration_hours") >= min_hours)
+
+
 def lost_runs(slots: DataFrame, locations: DataFrame, hours: range) -> DataFrame:
     """Each run of the given hours in which a registered location has no ``volume``.
 
@@ -58,3 +57,19 @@ def lost_runs(slots: DataFrame, locations: DataFrame, hours: range) -> DataFrame
             (F.col("lost") - F.col("heard")).cast("int").alias("silent_hours"),
         )
     )
+
+
+def _runs(slots: DataFrame, alike: Sequence[str], *measures: Column) -> DataFrame:
+    """One row per run of consecutive hours among the slots that agree in the ``alike`` columns."""
+    position = F.row_number().over(Window.partitionBy(*alike).orderBy("reading_ts"))
+    return (
+        slots.withColumn("run", hour_number("reading_ts") - position)
+        .groupBy(*alike, "run")
+        .agg(
+            F.min("reading_ts").alias("first_ts"),
+            F.max("reading_ts").alias("last_ts"),
+            F.count("*").cast("int").alias("duration_hours"),
+            *measures,
+        )
+        .drop("run")
+    )

@@ -84,3 +84,22 @@ IMPUTATION_SWEEP = " UNION ALL ".join(
     )"""
     for percent in (30, 40, 50)
 )
+
+
+def _hidden_in_periods(hours: int) -> str:
+    return f"""(
+        SELECT *, floor(epoch(reading_ts) / 3600 / {hours})::BIGINT AS period,
+               ('0x' || md5('mask|42|' || location_id || '|' || period)[1:8])::BIGINT / 4294967296
+                   < 0.4 AS masked,
+               CASE WHEN NOT masked THEN traffic_volume END AS masked_volume
+        FROM {_OBSERVED}
+    )"""
+
+
+IMPUTATION_BY_OUTAGE_LENGTH = " UNION ALL ".join(
+    f"""
+    SELECT {hours} AS outage_hours, {_HOLD_OUT_ERRORS}
+    FROM (SELECT traffic_volume, filled_volume AS estimate
+          FROM {imputed(_hidden_in_periods(hours), "masked_volume")} WHERE masked)"""
+    for hours in (1, 24, 168)
+)

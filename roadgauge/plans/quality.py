@@ -8,12 +8,20 @@ from roadgauge.functions.columns import is_finite, positive_ratio
 from roadgauge.operators import slots
 from roadgauge.operators.audit import audit_readings
 from roadgauge.operators.context import Calendars
-from roadgauge.operators.runs import lost_runs
+from roadgauge.operators.joins import lookup
+from roadgauge.operators.ordering import exact_medians
+from roadgauge.operators.runs import constant_runs, lost_runs
 from roadgauge.operators.slots import SLOT
-from roadgauge.sources.scratch import output_folder
+from roadgauge.sources.schemas import READING
+from roadgauge.sources.scratch import materialize, output_folder
 from roadgauge.sources.tables import load, write_table
 
 LATE_AFTER_HOURS = 2
+STUCK_AFTER_HOURS = 4
+# A spike is this many times the median of at least so many like readings. The ratio is beyond
+# what an unlisted event could explain.
+SPIKE_FROM_RATIO = 3
+MIN_COMPARABLE_ROWS = 5
 # HyperLogLog sketches with 2 ** 14 registers, for a standard error of 0.8%.
 SKETCH_PRECISION = 14
 
@@ -35,6 +43,26 @@ def outage_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return lost_runs(slots.slot_means(readings), locations, slots.hour_span(readings))
 
 
+def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every period of four hours or more in which a location repeated the very same volume."""
+    hourly = slots.slot_means(slots.observed(load(spark, data_dir, "readings")))
+    return constant_runs(hourly, STUCK_AFTER_HOURS)
+
+
+def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings far above the median of their location in like hours, as likely miscounts."""
+    readings = slots.observed(load(spark, data_dir, "readings"))
+    alike = ["location_id", "hour_of_day", "is_holiday", "is_major_event"]
+    typical = exact_medians(readings, alike, "traffic_volume")
+    typical = typical.where(F.col("observed_rows") >= MIN_COMPARABLE_ROWS)
+    typical = materialize(typical.select(*alike, F.col("median").alias("typical_volume")))
+    ratio = positive_ratio("traffic_volume", "typical_volume").alias("ratio")
+    compared = lookup(readings, typical, alike, READING, "inner").select(
+        "reading_id", *SLOT, "traffic_volume", "typical_volume", ratio
+    )
+    return compared.where(F.col("ratio") >= SPIKE_FROM_RATIO)
+
+
 def readings_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the readings that contradict their time, the register, calendars or weather record."""
     readings, locations = load(spark, data_dir, "readings"), load(spark, data_dir, "locations")

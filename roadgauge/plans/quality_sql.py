@@ -1,6 +1,6 @@
 """The completeness and consistency reports in DuckDB SQL."""
 
-from roadgauge.plans.common_sql import SLOT_VOLUMES, hours_of_days, with_context
+from roadgauge.plans.common_sql import HOURLY_VOLUMES, SLOT_VOLUMES, hours_of_days, with_context
 
 HOURLY_GRID = f"""
 SELECT g.location_id, hour_ts AS reading_ts, count(reading_id) AS row_count,
@@ -22,6 +22,27 @@ SELECT location_id, min(reading_ts) AS first_ts, max(reading_ts) AS last_ts,
 FROM hours WHERE mean_volume IS NULL GROUP BY location_id, run
 """
 
+STUCK_SENSOR_RUNS = f"""
+WITH starts AS (
+    SELECT *, lag((hour_ts + INTERVAL 1 HOUR, volume)) OVER by_hour
+              IS DISTINCT FROM (hour_ts, volume) AS is_start
+    FROM {HOURLY_VOLUMES} WINDOW by_hour AS (PARTITION BY location_id ORDER BY hour_ts)
+)
+SELECT location_id, volume, min(hour_ts) AS first_ts, max(hour_ts) AS last_ts,
+       count(*)::INT AS duration_hours
+FROM (SELECT *, sum(is_start::INT) OVER (PARTITION BY location_id ORDER BY hour_ts) AS run
+      FROM starts)
+GROUP BY location_id, volume, run HAVING count(*) >= 4
+"""
+
+VOLUME_SPIKES = """
+SELECT reading_id, location_id, reading_ts, traffic_volume,
+       median(traffic_volume) OVER alike AS typical_volume, traffic_volume / typical_volume AS ratio
+FROM readings WHERE traffic_volume IS NOT NULL
+WINDOW alike AS (PARTITION BY location_id, hour_of_day, is_holiday, is_major_event)
+QUALIFY count(*) OVER alike >= 5 AND typical_volume > 0 AND ratio >= 3
+"""
+
 READINGS_CONSISTENCY_AUDIT = f"""
 WITH judged AS (
     SELECT r.reading_id, r.location_id, MAP {{

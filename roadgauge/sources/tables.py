@@ -3,10 +3,11 @@
 import logging
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from roadgauge.errors import StorageError
+from roadgauge.errors import InputNotFoundError, StorageError
 from roadgauge.sources import filesystem
 from roadgauge.sources.schemas import SCHEMAS, check_schema
 
@@ -25,7 +26,13 @@ def table_path(data_dir: str, table: str) -> str:
 
 def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read the Parquet data at ``path`` after checking it against the schema of ``table``."""
-    check_schema(spark.read.parquet(path).schema, table)
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise InputNotFoundError(f"there is no {table} table at {path}") from error
+    check_schema(stored.schema, table)
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
@@ -60,11 +67,10 @@ def write_table(
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
-def write_report(report: DataFrame, path: str) -> DataFrame:
-    """Keep a job's figures as JSON beside its output, show them in the log and return them."""
+def write_report(report: DataFrame, path: str) -> None:
+    """Keep a job's figures as JSON beside its output, and show them in the log."""
     replacing(report, path).json(path, ignoreNullFields=False)
-    stored = report.sparkSession.read.schema(report.schema).json(path)
     if log.isEnabledFor(logging.INFO):
-        for row in stored.take(LOGGED_REPORT_ROWS):
-            log.info("%s: %s", path, row.asDict())
-    return stored
+        lines = report.sparkSession.read.text(path).orderBy("_metadata.file_name")
+        for (line,) in lines.take(LOGGED_REPORT_ROWS):
+            log.info("%s: %s", path, line)

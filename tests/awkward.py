@@ -115,6 +115,8 @@ def _readings(draw: random.Random) -> list[dict]:
             **(draw.choice(oddities) if draw.random() < 0.05 else {}),
         }
         rows.append(reading(number, location, _some_time(draw, days), volume, **changes))
+    for hour in (21, 22, 23, 24, 25, 26, 28, 29, 30):
+        rows.append(reading(hour, "stuck", days[1] + timedelta(hours=hour), 77))
     return rows
 
 

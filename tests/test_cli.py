@@ -54,8 +54,8 @@ def test_the_three_commands_pass_files_along(spark, awkward_dir, tmp_path, capsy
 def test_a_report_runs_by_name(spark, small_dir, tmp_path, capsys):
     assert run("list") == 0
     assert "peak_hours" in capsys.readouterr().out
-    assert run(f"job peak_hours --data {small_dir} --result {tmp_path}") == 0
-    assert_matches_sql(spark.read.parquet(str(tmp_path)), congestion_sql.PEAK_HOURS, small_dir)
+    assert run(f"job peak_hours --data {small_dir} --result {tmp_path}/r") == 0
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/r"), congestion_sql.PEAK_HOURS, small_dir)
 
 
 def test_a_stream_runs_by_name(awkward_dir, tmp_path, capsys):
@@ -69,6 +69,7 @@ def test_a_stream_runs_by_name(awkward_dir, tmp_path, capsys):
     [
         ("score --model {0} --requests r --locations l --output {0}/o", "no saved model"),
         ("run --data d --work {0} --stage score", "run the train stage before"),
+        ("build --data {0} --output {0}/o", "there is no"),
         ("job peak_hours --data d --model {0}", "takes no --model"),
         ("stream live --landing {0} --output {0}/o", "needs --data"),
     ],

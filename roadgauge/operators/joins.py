@@ -13,8 +13,10 @@ UNPACKED_ALLOWANCE = 8
 TINY_TABLE_BYTES = 1 << 18
 # Keys are counted in this many hash buckets, which bounds the count whatever the keys are.
 KEY_BUCKETS = 1 << 16
-# A hot bucket is cut into pieces of this fraction of an average shuffle partition.
+# A hot bucket is cut into pieces of this fraction of an average shuffle partition. Pieces stay
+# much larger than an average bucket, so that only truly hot keys are salted.
 PIECES_PER_PARTITION = 4
+MAX_PIECES = KEY_BUCKETS // 8
 # A stream cannot be counted in advance, so all of its keys are spread this many ways.
 STREAM_PIECES = 8
 
@@ -68,7 +70,7 @@ def lookup(
 def _pieces_per_key(facts: DataFrame, on: Sequence[str]) -> Column | None:
     """Into how many pieces each key is cut, in step with its share; None if no key is hot."""
     bucket = F.pmod(F.xxhash64(*on), F.lit(KEY_BUCKETS))
-    all_pieces = PIECES_PER_PARTITION * shuffle_partitions(facts.sparkSession)
+    all_pieces = min(PIECES_PER_PARTITION * shuffle_partitions(facts.sparkSession), MAX_PIECES)
     # The rollup's total sorts first. Fewer than half as many buckets as pieces can be hot.
     largest = (
         facts.select(bucket.alias("bucket"))

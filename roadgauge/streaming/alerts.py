@@ -8,8 +8,10 @@ from roadgauge.functions.columns import first_match
 from roadgauge.functions.volume import clamp_volume
 from roadgauge.operators.context import Calendars, attach_baseline
 from roadgauge.operators.slots import measured_reports
+from roadgauge.session import run_together
 from roadgauge.sources.schemas import REPORT
 from roadgauge.sources.scratch import materialize, output_folder
+from roadgauge.sources.stored_table import StoredTable
 from roadgauge.sources.tables import load
 from roadgauge.streaming.job import StreamJob
 
@@ -49,23 +51,29 @@ class BaselineAlerts(StreamJob):
 
 
 class OutageAlerts(StreamJob):
-    """An alert for every three or more hours in which a location gave no volume.
+    """A table of alerts, one for every three or more hours in which a location gave no volume.
 
-    The stored table holds *silences*, each between two live hours of a location: ``live_before``
+    Behind it is a table of *silences*, each between two live hours of a location: ``live_before``
     and ``live_after``. Every location also has two open silences, before its first live hour and
     after its last. Reports only ever cut silences, so those too short for an alert are forgotten,
-    and a batch revisits only the silences that end after its earliest hour.
+    and a batch revisits only the silences that reach its earliest hour.
     """
 
-    SCHEMA = "location_id string, live_before bigint, live_after bigint, lost_hours int"
-    # Silences are partitioned by the day on which they end. Open ones sort after every day.
+    SILENCES_SCHEMA = "location_id string, live_before bigint, live_after bigint"
+    SCHEMA = (
+        "location_id string, first_ts timestamp_ntz, last_ts timestamp_ntz, lost_hours int, "
+        "ongoing boolean"
+    )
+    # Both tables are partitioned by the day of the last lost hour. Open ends sort after every day.
     OPEN = 2**31 - 1
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        closed = F.isnotnull("live_before") & F.isnotnull("live_after")
-        day = F.when(closed, F.floor(F.col("live_after") / HOURS_PER_DAY)).otherwise(self.OPEN)
-        self._silences = self.table("silences", self.SCHEMA, day)
+        last_day = F.floor((F.col("live_after") - 1) / HOURS_PER_DAY)
+        silence_day = F.when(_is_open(), self.OPEN).otherwise(last_day)
+        alert_day = F.when(F.col("ongoing"), self.OPEN).otherwise(day_number("last_ts"))
+        self._silences = self.table("silences", self.SILENCES_SCHEMA, silence_day)
+        self._alerts = self.table("alerts", self.SCHEMA, alert_day)
 
     def plan(self, reports: DataFrame) -> DataFrame:
         hour = hour_number("reading_ts").alias("hour")
@@ -77,23 +85,30 @@ class OutageAlerts(StreamJob):
             return
         newest = F.greatest(F.max("live_before"), F.lit(latest))
         latest = self._silences.read([self.OPEN]).agg(newest).first()[0]
-        revisited = {day for day in self._silences.partitions() if day >= earliest // HOURS_PER_DAY}
 
-        silences = _cut_silences(self._silences.read(revisited), batch)
-        lost = F.coalesce("live_after", F.lit(latest + 1)) - F.col("live_before") - 1
-        is_open = F.isnull("live_before") | F.isnull("live_after")
-        kept = silences.withColumn("lost_hours", lost).where(is_open | (lost >= ALERT_AFTER_HOURS))
-        self._silences.replace(kept, revisited)
+        def revisited(table: StoredTable) -> set[int]:
+            return {day for day in table.partitions() if day >= (earliest - 1) // HOURS_PER_DAY}
+
+        end = F.coalesce("live_after", F.lit(latest + 1))
+        lost = end - F.col("live_before") - 1
+        silences = _cut_silences(self._silences.read(revisited(self._silences)), batch)
+        silences = materialize(silences.where(_is_open() | (lost >= ALERT_AFTER_HOURS)))
+        alerts = silences.where(lost >= ALERT_AFTER_HOURS).withColumns(
+            {
+                "first_ts": hour_from_number(F.col("live_before") + 1),
+                "last_ts": hour_from_number(end - 1),
+                "lost_hours": lost,
+                "ongoing": F.isnull("live_after"),
+            }
+        )
+        run_together(
+            self.spark,
+            lambda: self._silences.replace(silences, revisited(self._silences)),
+            lambda: self._alerts.replace(alerts, revisited(self._alerts)),
+        )
 
     def result(self) -> DataFrame:
-        alerts = self._silences.read().where(F.col("lost_hours") >= ALERT_AFTER_HOURS)
-        return alerts.select(
-            "location_id",
-            hour_from_number(F.col("live_before") + 1).alias("first_ts"),
-            hour_from_number(F.col("live_before") + F.col("lost_hours")).alias("last_ts"),
-            "lost_hours",
-            F.isnull("live_after").alias("ongoing"),
-        )
+        return self._alerts.read()
 
 
 def stream_baseline_alerts(
@@ -113,6 +128,10 @@ def stream_outage_alerts(
     return OutageAlerts(spark, output_folder(spark, output, "outages")).replay(data_dir)
 
 
+def _is_open() -> Column:
+    return F.isnull("live_before") | F.isnull("live_after")
+
+
 def _cut_silences(silences: DataFrame, live_hours: DataFrame) -> DataFrame:
     """What is left of the silences once the given hours are live, by one sweep per location.
 

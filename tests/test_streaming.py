@@ -80,6 +80,18 @@ def test_outage_alerts_are_current_after_each_batch(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("failing_table", ["_silences", "_alerts"])
+def test_a_stop_between_the_outage_tables_repeats_no_alert(spark, tmp_path, failing_table):
+    job = alerts.OutageAlerts(spark, f"{tmp_path}/job")
+    land(tmp_path, "sensor_feed", [(1, "A", at(5), 1.0, at(6))])
+    job.catch_up(str(tmp_path))
+    land(tmp_path, "sensor_feed", [(2, "A", at(24), 1.0, at(25))])
+    with stopping_at(getattr(job, failing_table), "replace"):
+        job.catch_up(str(tmp_path))
+    job.catch_up(str(tmp_path))
+    assert job.result().collect() == [("A", at(6), at(23), 18, False)]
+
+
 def test_each_csv_file_is_loaded_once_whatever_its_age_and_despite_a_stop(spark, tmp_path):
     exports = Path(tmp_path, "landing", "exports")
     exports.mkdir(parents=True)

@@ -5,12 +5,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from roadgauge.session import shuffle_partitions
 
 # A broadcast table may unpack to this multiple of the session's broadcast threshold.
 UNPACKED_ALLOWANCE = 8
-TINY_TABLE_BYTES = 1 << 18
 # Keys are counted in this many hash buckets, which bounds the count whatever the keys are.
 KEY_BUCKETS = 1 << 16
 # A hot bucket is cut into pieces of this fraction of an average shuffle partition. Pieces stay
@@ -25,17 +25,22 @@ def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table is small enough to send to every executor.
 
     Its stored size must be within ``spark.sql.autoBroadcastJoinThreshold``. Parquet can hide a
-    hundredfold in compression, so unless the table is tiny its unpacked size is measured as well.
+    thousandfold in compression, so its unpacked size is measured as well.
     """
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     stored = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if stored > limit:
-        return False
-    if stored <= TINY_TABLE_BYTES:
-        return True
-    texts = [F.octet_length(name) for name, kind in table.dtypes if kind == "string"]
-    row_bytes = sum(map(F.zeroifnull, texts), F.lit(8 * len(table.columns)))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= UNPACKED_ALLOWANCE * limit
+    return stored <= limit and unpacked_bytes(table) <= UNPACKED_ALLOWANCE * limit
+
+
+def unpacked_bytes(table: DataFrame) -> int:
+    """About how much memory the rows of a table take, from a scan of its variable-size columns."""
+    row_bytes = F.lit(8 * len(table.columns)).cast("long")
+    for field in table.schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            row_bytes += F.zeroifnull(F.octet_length(field.name))
+        elif isinstance(field.dataType, ArrayType | MapType | StructType):
+            row_bytes += F.zeroifnull(F.octet_length(F.to_json(field.name)))
+    return table.agg(F.sum(row_bytes)).first()[0] or 0
 
 
 def lookup(

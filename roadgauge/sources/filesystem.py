@@ -59,12 +59,17 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file that readers see whole or not at all."""
+    publish_bytes(spark, path, text.encode())
+
+
+def publish_bytes(spark: SparkSession, path: str, contents: bytes) -> None:
     """Create a small file that readers see whole or not at all."""
     files, location = resolve(spark, path)
     _, draft = resolve(spark, f"{path}.{unique_name()}.draft")
     stream = files.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(contents)
     finally:
         stream.close()
     if files.exists(location) or not files.rename(draft, location):

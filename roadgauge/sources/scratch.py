@@ -6,9 +6,10 @@ executor, and gives the optimiser their true size and column pruning when they a
 
 import tempfile
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,25 +54,38 @@ def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, and return them as a plain scan in ``spark`` or their own session."""
     spark = spark or rows.sparkSession
-    path = _new_intermediate(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(spark, _current_folder(spark), rows)
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Drop whatever is materialised inside the block on leaving it, as endless streams must."""
-    folder = _new_intermediate(spark)
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Drop whatever is materialised inside the block on leaving it.
+
+    Yields a function that materialises a result outside the block, so that it outlives the steps
+    that led to it.
+    """
+    outer = _current_folder(spark)
+    folder = f"{outer}/{filesystem.unique_name()}"
     files, location = filesystem.resolve(spark, folder)
     files.mkdirs(location)
     token = _scope_folder.set(folder)
     try:
-        yield
+        yield partial(_store, spark, outer)
     finally:
         _scope_folder.reset(token)
         files.delete(location, True)
 
 
-def _new_intermediate(spark: SparkSession) -> str:
-    parent = _scope_folder.get() or f"{run_folder(spark)}/intermediate"
-    return f"{parent}/{filesystem.unique_name()}"
+def intermediate_folder(spark: SparkSession) -> str:
+    """The shared folder for files that are needed until the application ends, and no longer."""
+    return f"{run_folder(spark)}/intermediate"
+
+
+def _current_folder(spark: SparkSession) -> str:
+    return _scope_folder.get() or intermediate_folder(spark)
+
+
+def _store(spark: SparkSession, folder: str, rows: DataFrame) -> DataFrame:
+    path = f"{folder}/{filesystem.unique_name()}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

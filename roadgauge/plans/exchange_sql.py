@@ -2,14 +2,17 @@
 
 from roadgauge.sources.csv_exchange import HEADER
 
-_TWELVE_FIELDS = ",".join(['("(?:[^"]|"")*"|[^,"]*)'] * 12)
+_QUOTED = '"((?:[^"]|"")*)"'
+_FIELD = f'((?:{_QUOTED})?(?:[^,"][^,]*)?)'
+_TWELVE_FIELDS = ",".join([_FIELD] * 12)
 
 PARSED_LINES = rf"""(
     WITH split AS (
         SELECT *, bool_or(line_no = 1 AND line_text = '{HEADER}') OVER (PARTITION BY file_name)
                   AS header_ok,
-               [nullif(if(raw[1] = '"', replace(raw[2:-2], '""', '"'), raw), '')
-                FOR raw IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,"]*),', 1)] AS f
+               [nullif(replace(regexp_extract(raw, '^{_QUOTED}', 1), '""', '"')
+                       || regexp_replace(raw, '^{_QUOTED}', ''), '')
+                FOR raw IN regexp_extract_all(line_text || ',', '{_FIELD},', 1)] AS f
         FROM csv_lines
     )
     SELECT *, try_cast(split_part(f[12], '.', 1) AS BIGINT) AS volume, CASE

@@ -18,9 +18,8 @@ HEADER = (
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 # A file whose fields may hold line breaks cannot be split for reading, so exports are written in
-# small files. Files far beyond that size come from other tools and are split at line ends.
+# small files.
 ROWS_PER_FILE = 1_000_000
-UNSPLIT_FILE_BYTES = 1 << 29
 
 _DIALECT = {
     "header": True,
@@ -32,7 +31,9 @@ _DIALECT = {
 }
 
 # Possessive repeats keep matching linear in time and flat on the stack for lines of any length.
-_FIELD_AND_COMMA = r'("[^"]*+(?:""[^"]*+)*+"|[^,"]*+),'
+# Only a field's first character can open quotes. Any other quote outside them is plain text.
+_INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD_AND_COMMA = rf'((?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+),'
 _TIME = r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _INTEGER = r"[+-]?\d++"
 _NUMBER = r"[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?"
@@ -46,18 +47,18 @@ def write_export(readings: DataFrame, path: str) -> None:
     writer.csv(path, emptyValue="")
 
 
-def read_export(spark: SparkSession, path: str) -> DataFrame:
+def read_export(spark: SparkSession, path: str, one_record_per_line: bool = False) -> DataFrame:
     """Read trusted exports with the declared schema; a wrong header or field is an error.
 
-    For files of unknown quality use :func:`parse_lines`.
+    Quoted fields may hold line breaks, so each file is read by one task. If none does, say so with
+    ``one_record_per_line``, and large files are split. For files of unknown quality use
+    :func:`parse_lines`.
     """
-    largest = spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0]
-    multiline = (largest or 0) <= UNSPLIT_FILE_BYTES
     # Volumes are read as text, because other tools write them as 412.0 or NaN.
     types = {**READING_TYPES, "traffic_volume": "string"}
     schema = ", ".join(f"{name} {kind}" for name, kind in zip(HEADER.split(","), types.values()))
     reader = spark.read.schema(schema).options(**_DIALECT)
-    rows = reader.csv(path, mode="FAILFAST", enforceSchema=False, multiLine=multiline)
+    rows = reader.csv(path, mode="FAILFAST", enforceSchema=False, multiLine=not one_record_per_line)
 
     text = F.col("traffic_volume")
     refusal = F.raise_error(F.format_string("Traffic_Volume is not a whole number: %s", text))
@@ -122,7 +123,7 @@ def _matches(text: Column, pattern: str) -> Column:
 
 
 def _split_fields(line: Column) -> Column:
-    """A line's fields, still quoted; null if its quoting is broken. Most lines need no pattern."""
+    """A line's fields, still quoted; null if a quote is left open. Most lines need no pattern."""
     terminated = F.concat(line, F.lit(","))
     return F.when(~line.contains('"'), F.split(line, ",")).when(
         _matches(terminated, f"(?:{_FIELD_AND_COMMA})*+"),
@@ -132,8 +133,10 @@ def _split_fields(line: Column) -> Column:
 
 def _unquote(field: Column) -> Column:
     """A field's text without its quoting; null if it is empty."""
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    quoted = F.regexp_extract(field, rf'\A"({_INSIDE_QUOTES})', 1)
+    after = F.substr(field, F.length(quoted) + 3)
+    text = F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), after)
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), text).otherwise(field)
 
 
 def _typed(text: Column, kind: str) -> Column:

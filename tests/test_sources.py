@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadgauge.errors import SchemaError, StorageError
-from roadgauge.plans import exchange
+from roadgauge.plans import exchange, exchange_sql
 from roadgauge.plans.dataset import build_readings_dataset
 from roadgauge.session import small_table
 from roadgauge.sources import csv_exchange, filesystem, scratch, stored_table, text_files
@@ -17,8 +17,10 @@ from roadgauge.sources.csv_exchange import HEADER
 from roadgauge.sources.journal import Journal
 from roadgauge.sources.stored_table import StoredTable
 from roadgauge.sources.tables import load, read_table, write_table
+from roadgauge.streaming.ingest import stream_csv_ingest
 from tests.awkward import CSV_BODY
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
+from tests.tables import at, reading, write_folder
 
 GOOD_LINE = "2024-01-01 09:00:00,A,Name,1.5,2.5,9,0,1,Clear,0,0,"
 
@@ -91,16 +93,46 @@ def test_a_trusted_export_may_write_volumes_as_floats(spark, tmp_path):
     assert [row.traffic_volume for row in rows] == [412, 412, None, None]
 
 
-def test_a_very_large_export_is_read_by_many_tasks(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_exchange, "UNSPLIT_FILE_BYTES", 1_000)
+@pytest.fixture
+def splitting(spark):
+    """A session that cuts even small files into many splits."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    return session
+
+
+def test_line_breaks_in_names_read_back_whatever_the_split_size(splitting, tmp_path):
+    rows = [reading(n, "A", at(n), n, location_name=f'Ring\n"{n}",\nNorth') for n in range(100)]
+    stored = load(splitting, write_folder(tmp_path, readings=rows), "readings")
+    csv_exchange.write_export(stored, f"{tmp_path}/export")
+    restored = csv_exchange.read_export(splitting, f"{tmp_path}/export")
+    assert_same_rows(restored.collect(), stored.drop("reading_id").collect())
+
+
+def test_a_file_with_one_record_per_line_can_be_read_by_many_tasks(splitting, tmp_path):
     (tmp_path / "a.csv").write_text("\n".join([HEADER, *[f"{GOOD_LINE}{n}" for n in range(100)]]))
-    splitting = spark.newSession()
-    splitting.conf.set("spark.sql.files.maxPartitionBytes", "1k")
-    rows = csv_exchange.read_export(splitting, str(tmp_path))
+    rows = csv_exchange.read_export(splitting, str(tmp_path), one_record_per_line=True)
     volumes, tasks = zip(*rows.select("traffic_volume", F.spark_partition_id()).collect())
     assert sorted(volumes) == list(range(100)) and len(set(tasks)) > 4
 
 
+def test_only_the_first_character_of_a_field_opens_quotes(spark, tmp_path):
+    fields = ['Main "Old" Road', '12" Lane', '"Old, ""New""" Road']
+    lines = [HEADER, *[GOOD_LINE.replace("Name", field) for field in fields]]
+    names = [record[2] for record in csv.reader(lines[1:])]
+    numbered = [(n, "a.csv", n, line) for n, line in enumerate(lines, start=1)]
+    data_dir = write_folder(tmp_path / "data", csv_lines=numbered)
+
+    loaded = exchange.read_readings_csv(spark, data_dir)
+    assert sorted(row.location_name for row in loaded.collect()) == sorted(names)
+    assert_matches_sql(loaded, exchange_sql.READ_READINGS_CSV, data_dir)
+    assert exchange.csv_quarantine(spark, data_dir).isEmpty()
+    assert stream_csv_ingest(spark, data_dir).first().accepted_rows == 3
+    (tmp_path / "a.csv").write_text("\n".join(lines[:3]))
+    trusted = csv_exchange.read_export(spark, f"{tmp_path}/a.csv").collect()
+    assert [row.location_name for row in trusted] == names[:2]
+
+
 # These files are damaged on purpose.
 @pytest.mark.parametrize(
     ("text", "message"),

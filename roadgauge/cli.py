@@ -92,7 +92,7 @@ def _score(spark: SparkSession, arguments: Namespace) -> DataFrame:
 
 
 def _run(spark: SparkSession, arguments: Namespace) -> DataFrame | None:
-    """Build, train and score in order, resuming after a stop."""
+    """Build, train and score in order, redoing only what is unfinished or out of date."""
     workflow = Workflow(spark, arguments.data, arguments.work, _training_settings(arguments))
     if arguments.stage:
         workflow.run_stage(arguments.stage)
@@ -145,7 +145,9 @@ def _training_settings(arguments: Namespace) -> TrainingSettings:
         neighbours=arguments.neighbours,
         seed=arguments.seed,
         split_first=arguments.split_first,
-        forest=ForestSettings(arguments.trees, arguments.max_depth, seed=arguments.seed),
+        forest=ForestSettings(
+            arguments.trees, arguments.max_depth, seed=arguments.seed, max_bins=arguments.max_bins
+        ),
     )
 
 
@@ -194,6 +196,9 @@ def _add_training_options(command: ArgumentParser) -> None:
         command.add_argument(
             f"--{name}", type=type(default), default=default, help=f"{text} (default {default})"
         )
+    command.add_argument(
+        "--max-bins", type=int, help="let the trees tell only so many locations apart (default all)"
+    )
     command.add_argument(
         "--split-first", action="store_true", help="keep test rows out of masking and refilling"
     )

@@ -20,7 +20,7 @@ from roadgauge.operators.encoding import (
 from roadgauge.session import small_table
 from roadgauge.sources import filesystem
 from roadgauge.sources.journal import Journal
-from roadgauge.sources.scratch import materialize
+from roadgauge.sources.scratch import materialize, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -32,10 +32,7 @@ class Bundle:
 
     def predict(self, rows: DataFrame, keys: Sequence[str], name: str = "prediction") -> DataFrame:
         """Add the label codes and the estimate, which is null for unseen labels or null inputs."""
-        encoded = encode_labels(rows, self.vocabulary, keys)
-        if not encoded.isStreaming:
-            encoded = materialize(encoded)
-        return self.forest.predict(encoded, keys, name)
+        return self.forest.predict(encode_labels(rows, self.vocabulary, keys), name)
 
     def describe(self) -> DataFrame:
         """The inputs in order, the ``labels`` that each encoded one knows, and the tree sizes."""
@@ -57,11 +54,12 @@ def teachable(readings: DataFrame) -> DataFrame:
 def fit_bundle(
     readings: DataFrame, keys: Sequence[str], settings: ForestSettings = ForestSettings()
 ) -> Bundle:
-    """Fit encoders and a forest to the :func:`teachable` readings."""
-    usable = teachable(readings)
-    vocabulary = fit_vocabulary(usable)
-    encoded = encode_labels(usable, vocabulary, keys).select(*keys, *FEATURES, "traffic_volume")
-    return Bundle(fit_forest(materialize(encoded), "traffic_volume", keys, settings), vocabulary)
+    """Fit a forest to the :func:`teachable` readings. Those without a volume get codes too."""
+    vocabulary = fit_vocabulary(readings)
+    encoded = encode_labels(teachable(readings), vocabulary, keys)
+    with scratch_scope(readings.sparkSession):
+        encoded = materialize(encoded.select(*keys, *FEATURES, "traffic_volume"))
+        return Bundle(fit_forest(encoded, "traffic_volume", keys, settings), vocabulary)
 
 
 class ModelStore:
@@ -97,6 +95,7 @@ class ModelStore:
                 "groves": len(forest.groves),
                 "features": list(forest.features),
                 "label_range": list(forest.label_range),
+                "importances": forest.importances(),
             }
         )
         filesystem.publish_text(self._spark, self._part(version, "bundle.json"), contents)
@@ -123,6 +122,11 @@ class ModelStore:
         vocabulary = read_vocabulary(self._spark, self._part(version, "encoders"))
         return Bundle(Forest(groves, contents["features"], contents["label_range"]), vocabulary)
 
+    def importances(self) -> dict[str, float]:
+        """The feature importances of the bundle in service, without loading its trees."""
+        contents = self._contents(self.version_in_service())
+        return contents.get("importances") or self.load().forest.importances()
+
     def grove_paths(self, version: str) -> list[str]:
         """The folders of a version's MLlib models."""
         return [self._grove_path(version, n) for n in range(self._contents(version)["groves"])]

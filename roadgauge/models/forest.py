@@ -1,9 +1,9 @@
 """The volume forest, fitted with MLlib.
 
-The trees of a random forest are independent, so it is fitted as several smaller MLlib forests,
-called *groves*, whose jobs run side by side. One large MLlib forest leaves the cluster idle while
-it ships and rebuilds millions of nodes between tree levels; groves overlap that work, and they
-are saved, loaded and broadcast in parallel too.
+The trees of a random forest are independent. A training set that fills only a few tasks is
+therefore fitted as several smaller MLlib forests, called *groves*, whose jobs run side by side and
+keep the cluster busy. A large one fills the cluster by itself, and is fitted in one go. That layout
+follows from the rows and the settings alone, so every cluster grows the same forest.
 
 The model's size is bounded by ``trees * 2 ** (max_depth + 1)`` nodes, whatever the data.
 """
@@ -11,7 +11,7 @@ The model's size is bounded by ``trees * 2 ** (max_depth + 1)`` nodes, whatever
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -20,16 +20,14 @@ from pyspark.sql import functions as F
 
 from roadgauge.errors import NoObservationsError
 from roadgauge.operators.encoding import FEATURES, all_present
-from roadgauge.operators.joins import lookup
 from roadgauge.session import Result, heap_mb, run_concurrently
-from roadgauge.sources.scratch import materialize
 
 GROVES = 8
 # Working memory for one grove that is being grown, saved, loaded or broadcast.
 HEAP_MB_PER_GROVE = 512
 # Every task builds a histogram for every open node, so tasks should be few and large.
-MIN_ROWS_PER_TASK = 500_000
-MAX_ROWS_PER_TASK = 4_000_000
+ROWS_PER_TASK = 1_000_000
+MIN_TASKS = 2
 _HISTOGRAM_MB = 256
 # MLlib seeds a partition's bootstrap with seed + partition number, so groves' seeds lie far apart.
 _SEED_STRIDE = 1 << 32
@@ -37,13 +35,17 @@ _SEED_STRIDE = 1 << 32
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """How a forest is grown. Trees can tell up to ``max_bins`` values of a feature apart."""
+    """How a forest is grown.
+
+    Trees can split between any two values of a feature. On a very large network, ``max_bins`` saves
+    time and memory by letting neighbouring location codes share a bin.
+    """
 
     trees: int = 100
     max_depth: int = 15
     min_leaf_rows: int = 2
     seed: int = 42
-    max_bins: int = 512
+    max_bins: int | None = None
 
 
 @dataclass(frozen=True)
@@ -59,48 +61,31 @@ class Forest:
         """The number of trees in all groves."""
         return sum(grove.getNumTrees for grove in self.groves)
 
+    @property
+    def bins(self) -> int:
+        """How many values of a feature the trees can tell apart."""
+        return self.groves[0].getMaxBins()
+
     def importances(self) -> dict[str, float]:
         """Each feature's share of the squared error that a tree's splits remove, tree average."""
         total = sum(grove.getNumTrees * grove.featureImportances.toArray() for grove in self.groves)
         return dict(zip(self.features, (total / (total.sum() or 1)).tolist()))
 
-    def predict(self, rows: DataFrame, keys: Sequence[str], name: str = "prediction") -> DataFrame:
-        """Add the mean of the trees' estimates; null where a feature is null.
-
-        A table is scored once per distinct combination of features, and is read twice. A stream
-        is scored row by row.
-        """
-        if rows.isStreaming:
-            return self._predict_rows(rows, name)
-        cells = materialize(rows.select(*self.features).dropna().distinct())
-        return lookup(rows, self._predict_cells(cells, name), self.features, keys)
-
-    def _predict_rows(self, rows: DataFrame, name: str) -> DataFrame:
-        scored = assemble(rows, self.features)
-        parts = [f"_grove_{number}" for number in range(len(self.groves))]
-        for grove, part in zip(self.groves, parts):
-            scored = grove.transform(scored).withColumnRenamed("estimate", part)
-        estimate = F.when(all_present(self.features), self._mean([F.col(part) for part in parts]))
-        return scored.select(*rows.columns, estimate.alias(name))
-
-    def _predict_cells(self, cells: DataFrame, name: str) -> DataFrame:
-        """Score the cells with each grove. All share one partitioning, so a task gets them all."""
-        spark = cells.sparkSession
-        tasks = max(spark.sparkContext.defaultParallelism, cells.count() // MIN_ROWS_PER_TASK)
-        vectors = assemble(cells.repartition(tasks, *self.features), self.features)
-
-        def score(number: int) -> DataFrame:
-            scored = self.groves[number].transform(vectors)
-            return scored.select(*self.features, F.lit(number).alias("grove"), "estimate")
-
-        groves = len(self.groves)
-        estimates = reduce(DataFrame.union, for_each_grove(spark, score, groves))
-        parts = [F.max(F.when(F.col("grove") == n, F.col("estimate"))) for n in range(groves)]
-        return materialize(estimates.groupBy(*self.features).agg(self._mean(parts).alias(name)))
-
-    def _mean(self, parts: Sequence[Column]) -> Column:
-        """Combine the groves' estimates in a fixed order, so that results repeat to the bit."""
-        mean = sum(part * grove.getNumTrees for part, grove in zip(parts, self.groves)) / self.trees
+    def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
+        """Add the mean of the trees' estimates, without a shuffle; null where a feature is null."""
+        estimate = F.when(all_present(self.features), self._estimate)
+        return assemble(rows, self.features).select(*rows.columns, estimate.alias(name))
+
+    @cached_property
+    def _estimate(self) -> Column:
+        """The estimate for the ``features`` vector. Groves add up in order, so results repeat."""
+        spark = SparkSession.active()
+
+        def weighted(number: int) -> Column:
+            grove = self.groves[number]
+            return _scoring_column(spark, grove) * grove.getNumTrees
+
+        mean = sum(for_each_grove(spark, weighted, len(self.groves))) / self.trees
         lowest, highest = self.label_range
         return F.least(F.greatest(mean, F.lit(lowest)), F.lit(highest))
 
@@ -127,11 +112,9 @@ def fit_forest(
     if count == 0:
         raise NoObservationsError("there is no observed volume to fit a forest to")
 
-    cores = spark.sparkContext.defaultParallelism
-    tasks = max(2, min(cores, count // MIN_ROWS_PER_TASK), count // MAX_ROWS_PER_TASK)
+    tasks, groves = fit_layout(count, settings)
     ordered = usable.repartition(tasks, *keys).sortWithinPartitions(*features, "label")
     training = assemble(ordered, features).select("features", "label").persist()
-    groves = min(GROVES, settings.trees)
     # In a local session the tasks' histograms share one heap with the growing trees.
     is_local = spark.sparkContext.master.startswith("local")
     histogram_mb = min(_HISTOGRAM_MB, heap_mb(spark) // 64) if is_local else _HISTOGRAM_MB
@@ -142,30 +125,48 @@ def fit_forest(
             numTrees=len(range(number, settings.trees, groves)),
             maxDepth=settings.max_depth,
             minInstancesPerNode=settings.min_leaf_rows,
-            maxBins=min(span + 1, settings.max_bins),
+            maxBins=min(span + 1, settings.max_bins or math.inf),
             featureSubsetStrategy="all",
             cacheNodeIds=True,
             maxMemoryInMB=histogram_mb,
             seed=settings.seed + number * _SEED_STRIDE,
         ).fit(training)
 
-    # Each running fit caches its own bootstrap, so start only as many as keep the cores busy.
     try:
-        fitted = for_each_grove(spark, fit_grove, groves, at_once=math.ceil(2 * cores / tasks))
+        fitted = for_each_grove(spark, fit_grove, groves)
     finally:
         training.unpersist()
     return Forest(fitted, list(features), label_range)
 
 
+def fit_layout(rows: int, settings: ForestSettings) -> tuple[int, int]:
+    """The number of tasks per fit and the number of groves, for so many training rows."""
+    tasks = max(MIN_TASKS, math.ceil(rows / ROWS_PER_TASK))
+    return tasks, min(max(GROVES * MIN_TASKS // tasks, 1), settings.trees)
+
+
 def for_each_grove(
-    spark: SparkSession, action: Callable[[int], Result], groves: int, at_once: int = GROVES
+    spark: SparkSession, action: Callable[[int], Result], groves: int
 ) -> list[Result]:
     """Run an action on every grove number, on as many at once as there is memory for."""
     affordable = max(1, heap_mb(spark) // HEAP_MB_PER_GROVE)
-    return run_concurrently(spark, action, range(groves), min(at_once, affordable))
+    return run_concurrently(spark, action, range(groves), min(GROVES, affordable))
 
 
 def assemble(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add the ``features`` vector that MLlib reads."""
     assembler = VectorAssembler(inputCols=[*features], outputCol="features", handleInvalid="keep")
     return assembler.transform(rows)
+
+
+def _scoring_column(spark: SparkSession, grove: RandomForestRegressionModel) -> Column:
+    """MLlib's own scoring expression, as a column that any table with ``features`` can use.
+
+    ``transform`` broadcasts the trees anew on every call, which a stream would pay per batch.
+    """
+    scored = grove.transform(assemble(spark.range(0), ["id"]))
+    call = scored._jdf.queryExecution().analyzed().projectList().last().child()
+    sql = spark._jvm.org.apache.spark.sql
+    vector = sql.catalyst.analysis.UnresolvedAttribute.quoted("features")
+    unbound = call.withNewChildren(spark._jvm.PythonUtils.toSeq([vector]))
+    return Column(sql.classic.ExpressionUtils.column(unbound))

@@ -18,7 +18,7 @@ from roadgauge.operators.sampling import is_train
 from roadgauge.operators.slots import observed
 from roadgauge.session import small_table
 from roadgauge.sources.schemas import READING
-from roadgauge.sources.scratch import materialize
+from roadgauge.sources.scratch import materialize, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -68,17 +68,18 @@ def prepare_training_set(
 
     With ``split_first``, test rows are left unmasked and get no label.
     """
-    rows = sampling.split_train_test(encoded, READING, settings.test_share, settings.seed)
-    exposed = rows.where(is_train()) if settings.split_first else rows
-    sparse = sampling.mask_exact(
-        exposed, "traffic_volume", READING, settings.missing_rate, settings.seed
-    )
-    refilled = knn_impute(materialize(sparse), "masked_volume", READING, k=settings.neighbours)
-    labelled = refilled.withColumnRenamed("filled_volume", "label").drop("donor_distance")
-    if settings.split_first:
-        held_out = sampling.apply_mask(rows.where(~is_train()), "traffic_volume", F.lit(False))
-        labelled = labelled.unionByName(held_out, allowMissingColumns=True)
-    return materialize(labelled)
+    with scratch_scope(encoded.sparkSession) as keep:
+        rows = sampling.split_train_test(encoded, READING, settings.test_share, settings.seed)
+        exposed = rows.where(is_train()) if settings.split_first else rows
+        sparse = sampling.mask_exact(
+            exposed, "traffic_volume", READING, settings.missing_rate, settings.seed
+        )
+        refilled = knn_impute(sparse, "masked_volume", READING, k=settings.neighbours)
+        labelled = refilled.withColumnRenamed("filled_volume", "label").drop("donor_distance")
+        if settings.split_first:
+            held_out = sampling.apply_mask(rows.where(~is_train()), "traffic_volume", F.lit(False))
+            labelled = labelled.unionByName(held_out, allowMissingColumns=True)
+        return keep(labelled)
 
 
 def train(readings: DataFrame, settings: TrainingSettings = TrainingSettings()) -> TrainingRun:
@@ -114,7 +115,7 @@ def rank_importances(
 
 
 def _predict_test_rows(forest: Forest, rows: DataFrame) -> DataFrame:
-    predicted = forest.predict(rows.where(~is_train()), READING)
+    predicted = forest.predict(rows.where(~is_train()))
     return predicted.unionByName(rows.where(is_train()), allowMissingColumns=True)
 
 

@@ -45,7 +45,7 @@ def train_and_save(
     """Train on a Parquet table or a CSV export, put the model in service and return the summary.
 
     Beside the bundle, ``model_path`` receives the ``encoders`` on their own and ``reports`` on
-    masking, imputation, feature importance and accuracy.
+    masking, imputation, feature importance, accuracy, and the bins that the labels share.
     """
     if csv:
         readings = with_reading_ids(read_export(spark, readings_path).drop(*DISPLAY_COLUMNS))
@@ -112,14 +112,13 @@ def fit_forest_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Rank the seven features by how much the saved forest relies on them."""
-    forest = served_model(spark, data_dir, model).load().forest
-    return training.rank_importances(spark, forest.importances())
+    return training.rank_importances(spark, served_model(spark, data_dir, model).importances())
 
 
 def rank_importances(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """The factor that the saved forest relies on most, with its share as a percentage."""
-    forest = served_model(spark, data_dir, model).load().forest
-    top = training.rank_importances(spark, forest.importances(), top=1)
+    importances = served_model(spark, data_dir, model).importances()
+    top = training.rank_importances(spark, importances, top=1)
     return top.select("feature", F.bround(F.col("importance") * 100, 1).alias("percent"))
 
 
@@ -151,7 +150,7 @@ def model_bundle_round_trip(
     run = training.train(readings, settings)
     store = ModelStore(spark, output_folder(spark, output, "model"))
     store.save(run.bundle)
-    before = run.bundle.forest.predict(run.rows, READING, "prediction_before")
+    before = run.bundle.forest.predict(run.rows, "prediction_before")
     inputs = readings.drop("reading_ts", *DISPLAY_COLUMNS)
     after = store.load().predict(inputs, READING, "prediction_after")
     return after.join(before.select("reading_id", "prediction_before"), READING).select(
@@ -166,20 +165,19 @@ def retrain_and_promote(
     settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Retrain with newer sensor data, and serve that model only if it wins on the latest week."""
-    archive = load(spark, data_dir, "readings")
-    is_newer = hour_number("reading_ts") >= hour_span(archive).stop
-    old = teachable(archive)
+    old = load(spark, data_dir, "readings")
+    is_newer = hour_number("reading_ts") >= hour_span(old).stop
     new = materialize(teachable(Feed.from_folder(spark, data_dir).readings()).where(is_newer))
     last_day = new.agg(F.max(day_number("reading_ts"))).first()[0]
     in_trial = day_number("reading_ts") > F.lit(last_day) - TRIAL_DAYS
-    comparable = encode_labels(new.where(in_trial), fit_vocabulary(old), SLOT).where(all_present())
-    trial = materialize(comparable.select(new.columns))
+    comparable = encode_labels(new.where(in_trial), fit_vocabulary(teachable(old)), SLOT)
+    trial = materialize(comparable.where(all_present()).select(new.columns))
     store = ModelStore(spark, output_folder(spark, output, "model"))
 
     def try_out(name: str, rows: DataFrame) -> dict:
         bundle = fit_bundle(rows, [*READING, *SLOT], settings)
         errors = bundle.predict(trial, SLOT).agg(*error_measures("traffic_volume", "prediction"))
-        figures = {"name": name, "train_rows": rows.count(), **errors.first().asDict()}
+        figures = {"name": name, "train_rows": teachable(rows).count(), **errors.first().asDict()}
         return {**figures, "version": store.add(bundle)}
 
     current = try_out("current", old)
@@ -206,12 +204,14 @@ def _save_run(run: TrainingRun, store: ModelStore) -> DataFrame:
     store.save(run.bundle)
     importances = training.rank_importances(spark, run.bundle.forest.importances())
     summary = materialize(run.summary())
+    inputs = run.bundle.describe().withColumn("bins", F.lit(run.bundle.forest.bins))
     run_together(
         spark,
         lambda: write_vocabulary(run.bundle.vocabulary, f"{store.path}/encoders"),
         lambda: report_preparation(run.rows, reports),
         lambda: write_report(importances, f"{reports}/importances"),
         lambda: write_report(summary, f"{reports}/summary"),
+        lambda: write_report(inputs, f"{reports}/inputs"),
     )
     return summary
 

@@ -48,6 +48,11 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
         assert _close(got, wanted), f"{got} instead of {wanted}"
 
 
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan, as it ran if the rows have been collected."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]

@@ -97,6 +97,7 @@ def test_a_stream_switches_models(spark, awkward_dir, awkward_model, scored, tmp
     late = {row[:-1] for row in rows if row.model_version == newest}
     assert early and early <= set(scored)
     assert late - set(scored)
+    assert {row[:3] for row in late} <= {row[:3] for row in scored}
     asked_at = {request[0]: request[1] for request in awkward_tables()["scenarios"]}
     assert max(asked_at[row[0]] for row in early) < min(asked_at[row[0]] for row in late)
 

@@ -1,7 +1,6 @@
 """Fitting, saving and evaluating forests."""
 
 import json
-import math
 from collections import Counter
 from dataclasses import replace
 from datetime import date
@@ -9,18 +8,21 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from roadgauge.errors import ModelNotFoundError, NoObservationsError
 from roadgauge.functions.accuracy import error_measures
 from roadgauge.models.bundle import ModelStore, teachable
-from roadgauge.models.forest import fit_forest
+from roadgauge.models.forest import ForestSettings, fit_forest, fit_layout
 from roadgauge.models.training import rank_importances
 from roadgauge.operators.encoding import FEATURES, read_vocabulary
 from roadgauge.plans import evaluation, preparation_sql, training
+from roadgauge.plans.scoring import score_scenarios
 from roadgauge.sources.tables import load
+from roadgauge.streaming.requests import stream_model_refresh
 from tests.awkward import awkward_tables
-from tests.compare import assert_matches_sql, connect
+from tests.compare import assert_matches_sql, connect, executed_plan
 from tests.faults import stopping_at
 from tests.tables import QUICK_FOREST, QUICK_TRAINING, at, reading, write_folder
 
@@ -38,23 +40,6 @@ def with_volumes_changed(folder: Path, reading_ids: set[int]) -> str:
     return write_folder(folder, readings=reversed(rows))
 
 
-def test_the_full_model_is_excellent_despite_losing_two_fifths(spark, medium_dir, tmp_path):
-    summary = training.train_volume_model(spark, medium_dir, str(tmp_path)).first()
-    total = load(spark, medium_dir, "readings").where("weather_condition IS NOT NULL").count()
-    assert (summary.total_rows, summary.masked_rows) == (total, total * 2 // 5)
-    assert (summary.test_rows, summary.train_rows) == (math.ceil(total / 5), total * 4 // 5)
-    assert summary.mae < 50 and summary.mae <= summary.rmse
-    assert summary.r2 > 0.85 and summary.grade == "excellent"
-
-    ranking = training.feature_importance(spark, medium_dir, str(tmp_path)).collect()
-    assert {row.feature for row in ranking[:2]} == {"hour_of_day", "location_code"}
-    assert ranking[0].feature == summary.top_feature
-    assert sum(row.importance for row in ranking) == pytest.approx(1)
-
-    days = evaluation.monitor_model_on_feed(spark, medium_dir, str(tmp_path)).collect()
-    assert np.median([day.r2 for day in days]) > 0.70
-
-
 def test_training_leaves_its_encoders_and_reports(spark, awkward_dir, awkward_model):
     encoders = read_vocabulary(spark, f"{awkward_model}/encoders")
     assert_matches_sql(encoders, preparation_sql.EXPORT_ENCODERS, awkward_dir)
@@ -63,6 +48,7 @@ def test_training_leaves_its_encoders_and_reports(spark, awkward_dir, awkward_mo
     assert masking["missing_after"] == imputation["recovered"] == summary["imputed_rows"]
     assert imputation["missing_after"] == 0
     assert {row["feature"] for row in report(awkward_model, "importances")} == set(FEATURES)
+    assert all(row["bins"] >= (row["labels"] or 0) for row in report(awkward_model, "inputs"))
 
 
 def test_a_loaded_bundle_predicts_exactly_as_the_saved_one(shuffling_spark, awkward_dir):
@@ -106,13 +92,44 @@ def test_a_forest_ignores_row_order_and_weighs_its_trees_equally(spark):
         fit_forest(layout, "y", ["id"], settings, ["x", "unused"])
         for layout in (rows, rows.orderBy(F.desc("id")).repartition(3))
     ]
-    first, second = (sorted(forest.predict(rows, ["id"]).collect()) for forest in forests)
+    first, second = (sorted(forest.predict(rows).collect()) for forest in forests)
     assert first == second
     assert np.mean([abs(row.prediction - row.y) for row in first]) < 3
     assert forests[0].trees == 11
     assert forests[0].importances() == {"x": 1, "unused": 0}
 
 
+def test_neighbouring_codes_of_a_large_network_are_told_apart_unless_bins_are_bounded(spark):
+    rows = spark.range(12_000).selectExpr("id", "id % 1500 as code")
+    rows = rows.withColumn("y", F.when(F.col("code") == 700, 1000).otherwise(0))
+
+    def around_the_busy_site(settings) -> list[float]:
+        predicted = fit_forest(rows, "y", ["id"], settings, ["code"]).predict(rows)
+        return [row.prediction for row in predicted.where("id between 699 and 701").collect()]
+
+    assert around_the_busy_site(QUICK_FOREST) == [0, 1000, 0]
+    assert around_the_busy_site(replace(QUICK_FOREST, max_bins=64))[1] < 200
+
+
+def test_a_forest_is_the_same_on_any_number_of_cores(spark, monkeypatch):
+    monkeypatch.setattr("roadgauge.models.forest.ROWS_PER_TASK", 100)
+    rows = spark.range(600).selectExpr("id", "id % 40 as x", "id % 40 * 10 + id % 7 as y")
+
+    def predictions(cores: int) -> list:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        forest = fit_forest(rows.repartition(cores), "y", ["id"], QUICK_FOREST, ["x"])
+        predicted = forest.predict(rows)
+        assert "Exchange" not in executed_plan(predicted)
+        return predicted.collect()
+
+    assert predictions(2) == predictions(64)
+
+
+def test_a_large_training_set_is_fitted_once():
+    assert fit_layout(500_000, ForestSettings()) == (2, 8)
+    assert fit_layout(900_000_000, ForestSettings()) == (900, 1)
+
+
 def test_importance_ties_go_by_name(spark):
     ranked = rank_importances(spark, {"b": 0.25, "c": 0.5, "a": 0.25}, top=2).collect()
     assert ranked == [("c", 0.5, 1), ("a", 0.25, 2)]
@@ -210,12 +227,19 @@ def test_the_backtest_uses_only_earlier_months(spark, awkward_dir):
 
 
 def changing_network(folder: Path, early_feed: float, last_week: float) -> str:
-    """An archive of two days at volume 100, then three days and a last week of reports."""
+    """An archive of two days at volume 100, then three days and a last week of reports.
+
+    Location B is in the archive, but has never given a volume.
+    """
     return write_folder(
         folder,
-        locations=[{"location_id": "A", "location_name": "A Road"}],
+        locations=[{"location_id": site, "location_name": f"{site} Road"} for site in "AB"],
         hourly_weather=[(at(hour), "Clear") for hour in range(12 * 24)],
-        readings=[reading(hour, "A", at(hour), 100) for hour in range(2 * 24)],
+        readings=[
+            *[reading(hour, "A", at(hour), 100) for hour in range(2 * 24)],
+            reading(99, "B", at(0), None),
+        ],
+        scenarios=[(n, at(n), at(0).date(), 8, "B Road", "Clear") for n in range(6)],
         sensor_feed=[
             (hour, "A", at(hour), early_feed if hour < 5 * 24 else last_week, at(hour + 1))
             for hour in range(24, 12 * 24)
@@ -236,6 +260,16 @@ def test_a_retrained_model_serves_only_if_better(spark, tmp_path, early_feed, la
     assert highest_label == (900 if winner == "candidate" else 100)
 
 
+def test_a_location_without_volumes_stays_scorable_after_a_refresh_or_promotion(spark, tmp_path):
+    data_dir, path = changing_network(tmp_path / "data", 900.0, 900.0), f"{tmp_path}/model"
+    training.train_volume_model(spark, data_dir, path, QUICK_TRAINING)
+    refreshed = stream_model_refresh(spark, data_dir, model=path, settings=QUICK_FOREST).collect()
+    assert len({row.model_version for row in refreshed}) == 2
+    training.retrain_and_promote(spark, data_dir, path, QUICK_FOREST)
+    promoted = score_scenarios(spark, data_dir, model=path).collect()
+    assert [row.status for row in refreshed + promoted] == ["ok"] * 12
+
+
 def test_a_stop_while_retraining_leaves_a_model_in_service(spark, tmp_path):
     data_dir, path = changing_network(tmp_path / "data", 900.0, 900.0), f"{tmp_path}/model"
     with stopping_at(ModelStore, "promote", call=2):

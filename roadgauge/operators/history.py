@@ -1,40 +1,52 @@
 """Stored tables that follow the feed as late reports and corrections arrive.
 
-All are partitioned by the day that was counted, so a load rewrites only the days that it touches.
+All are partitioned by the day that was counted, so a load reads only the days that it touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roadgauge.functions.clock import day_number, hour_start
 from roadgauge.functions.columns import first_match
 from roadgauge.functions.volume import clamp_volume
-from roadgauge.operators.slots import SLOT, last_reports, placed_reports, slot_volumes
+from roadgauge.operators.slots import SLOT, last_reports, placed_reports
 from roadgauge.sources.journal import Journal
-from roadgauge.sources.loads import LOADS, Load, cut_loads, just_before
+from roadgauge.sources.loads import LOADS, Load, arrived_on, cut_loads, daily_tallies
 from roadgauge.sources.schemas import SCHEMAS
 from roadgauge.sources.stored_table import StoredTable
 
+# Of a slot's reports, the one that is highest in these columns counts.
+REPORT_ORDER = ["received_at", "report_id"]
+
 
 class LastReports:
     """The last report of every slot, over all loads so far."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = StoredTable(spark, path, SCHEMAS["sensor_feed"], day_number("reading_ts"))
+        day = day_number("reading_ts")
+        self.table = StoredTable(spark, path, SCHEMAS["sensor_feed"], day, SLOT, REPORT_ORDER)
 
     def merge(self, reports: DataFrame) -> set[int]:
         """Take in reports, in any order and any number of times; returns the days touched."""
-        reports = placed_reports(reports)
-        days = self.table.partitions_of(reports)
+        days = self.table.partitions_of(placed_reports(reports))
         if days:
-            self.table.replace(last_reports(self.table.read(days).unionByName(reports)), days)
+            self.table.append(last_reports(reports))
         return days
 
 
 class VolumeHistory:
-    """One volume per slot, started from the archive and amended by the feed."""
+    """One volume per slot, started from the archive and amended by the feed.
+
+    A row keeps the archive's volume and the report that has won so far. The table is therefore the
+    same however the feed is cut into loads, and whichever of them are merged again.
+    """
 
-    SCHEMA = "location_id string, reading_ts timestamp_ntz, traffic_volume bigint, outcome string"
+    SCHEMA = (
+        "location_id string, reading_ts timestamp_ntz, traffic_volume bigint, outcome string, "
+        "archived struct<volume: bigint>, "
+        "report struct<received_at: timestamp_ntz, report_id: bigint, volume: bigint>"
+    )
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = StoredTable(spark, path, self.SCHEMA, day_number("reading_ts"))
@@ -43,27 +55,35 @@ class VolumeHistory:
         """Fill the table with the last reading of each slot, unless it has been started before."""
         if not self.table.partitions():
             slots = readings.withColumn("reading_ts", hour_start("reading_ts")).groupBy(SLOT)
-            latest = slots.agg(F.max_by("traffic_volume", "reading_id").alias("traffic_volume"))
-            self.table.replace(latest.withColumn("outcome", F.lit("kept")), [])
+            latest = slots.agg(F.struct(F.max_by("traffic_volume", "reading_id").alias("volume")))
+            self._store(latest.toDF(*SLOT, "archived").withColumn("report", F.lit(None)), set())
 
     def merge(self, reports: DataFrame) -> None:
-        """Insert new slots and update those that the reports give another volume.
+        """Insert new slots and update those whose last report gives another volume.
 
-        A missing volume never erases a stored one. ``outcome`` tells how a row last changed, so
-        merging the same reports again leaves every row as it is.
+        A missing volume never erases the archive's. ``outcome`` tells how a row differs from it.
         """
         days = self.table.partitions_of(placed_reports(reports))
-        reported = slot_volumes(reports).withColumnRenamed("traffic_volume", "reported")
-        volume = F.coalesce("reported", "traffic_volume")
+        newest = F.struct(*REPORT_ORDER, clamp_volume("raw_volume").alias("volume"))
+        reported = last_reports(reports).select(*SLOT, newest.alias("newest"))
+        merged = self.table.read(days).join(reported, SLOT, "full")
+        self._store(merged.withColumn("report", F.greatest("report", "newest")), days)
+
+    def volumes(self) -> DataFrame:
+        """Each slot's current volume and ``outcome``."""
+        return self.table.read().drop("archived", "report")
+
+    def _store(self, rows: DataFrame, days: set[int]) -> None:
+        report = F.col("report").cast(StructType.fromDDL(self.SCHEMA)["report"].dataType)
+        volume = F.coalesce(report["volume"], "archived.volume")
         outcome = first_match(
             [
-                (F.col("outcome").isNull(), "inserted"),
-                (~volume.eqNullSafe(F.col("traffic_volume")), "updated"),
+                (F.isnull("archived"), "inserted"),
+                (~volume.eqNullSafe(F.col("archived.volume")), "updated"),
             ],
-            F.col("outcome"),
+            "kept",
         )
-        merged = self.table.read(days).join(reported, SLOT, "full")
-        self.table.replace(merged.withColumns({"traffic_volume": volume, "outcome": outcome}), days)
+        self.table.replace(rows.withColumns({"traffic_volume": volume, "outcome": outcome}), days)
 
 
 class DailySummary:
@@ -80,19 +100,25 @@ class DailySummary:
         self._loads = Journal(spark, f"{path}/loads")
 
     def catch_up(self, feed: DataFrame, loads: int = LOADS) -> None:
-        """Finish the loads that a stop interrupted, then take what has arrived since in loads."""
+        """Finish the loads that a stop interrupted, then take what is new in loads.
+
+        What is new shows in each arrival day's tally, so a delayed file is taken in whatever its
+        ``received_at``.
+        """
         progress = self._loads.latest()
-        pending = [Load(*bounds) for bounds in progress.get("pending", [])]
-        done_until = progress.get("done_until")
-        # More reports may have come in the instant that ended the last run, so it is read again.
-        planned_until = pending[-1].until if pending else done_until and just_before(done_until)
-        pending += cut_loads(feed, "received_at", loads, planned_until)
-        if pending:
-            self._loads.append({"done_until": done_until, "pending": pending})
-        while pending:
-            load = pending.pop(0)
-            self.apply(load.select(feed, "received_at"))
-            self._loads.append({"done_until": load.until, "pending": pending})
+        self._finish(feed, progress)
+        tallies, seen = daily_tallies(feed, "received_at", "report_id"), progress.get("tallies", {})
+        if days := [day for day, tally in tallies.items() if tally != seen.get(day)]:
+            pending = cut_loads(arrived_on(feed, "received_at", days), "received_at", loads)
+            progress = {"tallies": tallies, "days": days, "pending": pending}
+            self._loads.append(progress)
+            self._finish(feed, progress)
+
+    def _finish(self, feed: DataFrame, progress: dict) -> None:
+        while progress.get("pending"):
+            changed = arrived_on(feed, "received_at", progress["days"])
+            self.apply(Load(*progress["pending"].pop(0)).select(changed, "received_at"))
+            self._loads.append(progress)
 
     def apply(self, reports: DataFrame) -> None:
         """Bring the days that these reports touch up to date."""

@@ -14,7 +14,7 @@ def upsert_feed_into_history(
     history = VolumeHistory(spark, output_folder(spark, output, "history"))
     history.start_from(load(spark, data_dir, "readings"))
     history.merge(load(spark, data_dir, "sensor_feed"))
-    return history.table.read()
+    return history.volumes()
 
 
 def incremental_daily_summary(

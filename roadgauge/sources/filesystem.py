@@ -1,10 +1,10 @@
 """Small metadata operations on any file system that Spark can reach."""
 
-import hashlib
 import uuid
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from roadgauge.errors import StorageError
 
@@ -32,12 +32,20 @@ def make_folder(spark: SparkSession, path: str) -> None:
     files.mkdirs(location)
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """A digest that changes when a file or folder is rewritten, from its path, age and size."""
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
     files, location = resolve(spark, path)
-    status, size = files.getFileStatus(location), files.getContentSummary(location).getLength()
-    state = f"{status.getPath().toString()} {status.getModificationTime()} {size}"
-    return hashlib.sha256(state.encode()).hexdigest()
+    return files.getContentSummary(location).getLength()
+
+
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A digest of the name, age and size of every file under those of the paths that exist."""
+    present = [path for path in paths if exists(spark, path)]
+    if not present:
+        return "absent"
+    files = spark.read.format("binaryFile").load(present, recursiveFileLookup=True)
+    state = F.bit_xor(F.xxhash64("path", "modificationTime", "length"))
+    return files.agg(F.hex(F.zeroifnull(state))).first()[0]
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

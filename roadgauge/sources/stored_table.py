@@ -1,5 +1,6 @@
 """A partitioned Parquet table that incremental jobs can change safely."""
 
+from collections import deque
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,24 +11,37 @@ from roadgauge.session import small_table
 from roadgauge.sources import filesystem
 from roadgauge.sources.journal import Journal
 
-# Appending to a partition that is spread over this many folders rewrites it as one.
+# Appending to a partition that is spread over this many folders merges its small ones.
 MAX_FOLDERS_PER_PARTITION = 16
+# A snapshot stays readable for this many changes.
+KEPT_SNAPSHOTS = 8
+
+Layout = dict[int, list[str]]
 
 
 class StoredTable:
     """Parquet folders plus a journal that says which of them make up each partition.
 
-    A change reads and writes only the partitions that it touches, and takes effect all at once.
-    Making the same change twice leaves the same rows, so a job may simply redo an interrupted
-    step. ``partition`` gives each row a whole number with few values, such as its day.
+    A change takes effect all at once. Making it twice leaves the same rows, so a job may simply
+    redo an interrupted step. ``partition`` gives each row a whole number with few values, such as
+    its day. With a ``key`` and ``version`` columns, only each key's highest version is visible, so
+    a row is changed by appending a newer one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column) -> None:
-        self._spark = spark
-        self._data = f"{path}/data"
-        self._schema = schema
-        self._partition = partition
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition: Column,
+        key: Sequence[str] = (),
+        version: Sequence[str] = (),
+    ) -> None:
+        self._spark, self._data, self._schema = spark, f"{path}/data", schema
+        self._partition, self._key, self._version = partition, list(key), list(version)
         self._journal = Journal(spark, f"{path}/journal")
+        self._written: set[str] = set()
+        self._snapshots: deque[list[str]] = deque(maxlen=KEPT_SNAPSHOTS)
 
     def partitions(self) -> set[int]:
         """The partitions that hold rows."""
@@ -37,45 +51,34 @@ class StoredTable:
         """The partitions that these rows belong to."""
         return {number for (number,) in rows.select(self._partition).distinct().collect()}
 
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """A snapshot of the table or of some partitions, which later changes do not disturb."""
-        paths = [
-            f"{self._data}/{folder}/part={number}"
-            for number, folders in self._layout().items()
-            if partitions is None or number in partitions
-            for folder in folders
-        ]
-        if not paths:
-            return small_table(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+    def read(
+        self, partitions: Collection[int] | None = None, keys: DataFrame | None = None
+    ) -> DataFrame:
+        """A snapshot of the table, or of some partitions and the rows that match ``keys``."""
+        layout = self._layout()
+        chosen = layout.keys() if partitions is None else layout.keys() & partitions
+        return self._scan({number: layout[number] for number in chosen}, keys)
 
     def replace(self, rows: DataFrame, partitions: Collection[int]) -> None:
         """Empty the given partitions and add ``rows``, in one step."""
-        layout = {n: folders for n, folders in self._layout().items() if n not in partitions}
-        folder = filesystem.unique_name()
-        placed = self._conform(rows).withColumn("part", self._partition)
-        placed.hint("rebalance", "part").write.partitionBy("part").parquet(f"{self._data}/{folder}")
-        for name in filesystem.list_names(self._spark, f"{self._data}/{folder}"):
-            if name.startswith("part="):
-                layout.setdefault(int(name.removeprefix("part=")), []).append(folder)
-        self._journal.append(layout)
+        self._write(rows, {n: kept for n, kept in self._layout().items() if n not in partitions})
+
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows``, and merge the small folders of partitions that have too many."""
+        layout = self._layout()
+        merged = {n: self._take_small(n, folders) for n, folders in layout.items()}
+        self._write(self._conform(rows).unionByName(self._scan(merged)), layout)
 
     def insert_new(self, rows: DataFrame, key: Sequence[str]) -> set[int]:
         """Add ``rows``, one per key, unless the key is stored already; returns their partitions."""
-        touched = self.partitions_of(rows)
-        if touched:
-            layout = self._layout()
-            scattered = {n for n in touched if len(layout.get(n, ())) >= MAX_FOLDERS_PER_PARTITION}
-            unseen = self._conform(rows).join(self.read(touched), list(key), "left_anti")
-            self.replace(unseen.unionByName(self.read(scattered)), scattered)
-        return touched
-
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Store ``rows``, one per key, over those with the same key. A key keeps its partition."""
-        touched = self.partitions_of(rows)
+        lead = F.col(key[0])
+        extent = rows.agg(F.collect_set(self._partition), F.min(lead), F.max(lead))
+        touched, low, high = extent.first()
         if touched:
-            unchanged = self.read(touched).join(rows, list(key), "left_anti")
-            self.replace(unchanged.unionByName(self._conform(rows)), touched)
+            # Ids rise with time, so this filter lets the scan skip most of what is stored.
+            stored = self.read(touched).where(lead.between(low, high))
+            self.append(rows.join(stored, list(key), "left_anti"))
+        return set(touched)
 
     def unused_folders(self) -> list[str]:
         """Superseded or abandoned folders, for a retention job to remove while writers rest."""
@@ -83,9 +86,53 @@ class StoredTable:
         names = filesystem.list_names(self._spark, self._data)
         return [f"{self._data}/{name}" for name in names if name not in used]
 
-    def _layout(self) -> dict[int, list[str]]:
+    def _take_small(self, number: int, folders: list[str]) -> list[str]:
+        """Take the newest folders off a long list, up to one that outweighs them all."""
+        if len(folders) < MAX_FOLDERS_PER_PARTITION:
+            return []
+        sizes = [filesystem.size(self._spark, path) for path in self._paths({number: folders})]
+        count = 2
+        while count < len(folders) and sizes[-count - 1] <= sum(sizes[-count:]):
+            count += 1
+        return [folders.pop() for _ in range(count)]
+
+    def _write(self, rows: DataFrame, layout: Layout) -> None:
+        """Store rows beside ``layout``, and drop what this writer made and no snapshot needs."""
+        folder = filesystem.unique_name()
+        placed = self._conform(rows).withColumn("part", self._partition)
+        placed.hint("rebalance", "part").write.partitionBy("part").parquet(f"{self._data}/{folder}")
+        self._written.add(f"{self._data}/{folder}")
+        for name in filesystem.list_names(self._spark, f"{self._data}/{folder}"):
+            if name.startswith("part="):
+                layout.setdefault(int(name.removeprefix("part=")), []).append(folder)
+                self._written.add(f"{self._data}/{folder}/{name}")
+        self._journal.append(layout)
+
+        paths = self._paths(layout)
+        self._snapshots.append([*paths, *(path.rpartition("/")[0] for path in paths)])
+        for path in self._written.difference(*self._snapshots):
+            files, location = filesystem.resolve(self._spark, path)
+            files.delete(location, True)
+            self._written.remove(path)
+
+    def _scan(self, layout: Layout, keys: DataFrame | None = None) -> DataFrame:
+        if not (paths := self._paths(layout)):
+            return small_table(self._spark, [], self._schema)
+        rows = self._spark.read.schema(self._schema).parquet(*paths)
+        if keys is not None:
+            rows = rows.join(keys, keys.columns, "left_semi")
+        if self._key:
+            others = [name for name in rows.columns if name not in [*self._key, *self._version]]
+            newest = F.max(F.struct(*self._version, *others)).alias("newest")
+            rows = rows.groupBy(self._key).agg(newest).select(*self._key, "newest.*")
+        return self._conform(rows)
+
+    def _layout(self) -> Layout:
         return {int(number): folders for number, folders in self._journal.latest().items()}
 
+    def _paths(self, layout: Layout) -> list[str]:
+        return [f"{self._data}/{name}/part={n}" for n, names in layout.items() for name in names]
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         fields = StructType.fromDDL(self._schema)
         return rows.select([F.col(field.name).cast(field.dataType) for field in fields])

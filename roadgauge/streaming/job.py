@@ -2,7 +2,7 @@
 
 import itertools
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -81,9 +81,11 @@ class StreamJob(ABC):
         """Evaluate a batch once and fold its copies, so that :meth:`apply` can read it freely."""
         return materialize(batch.distinct(), self.spark)
 
-    def table(self, name: str, schema: str, partition: Column) -> StoredTable:
-        """One of the job's stored tables."""
-        return StoredTable(self.spark, f"{self.path}/{name}", schema, partition)
+    def table(
+        self, name: str, schema: str, partition: Column, **versioning: Sequence[str]
+    ) -> StoredTable:
+        """One of the job's stored tables, with its ``key`` and ``version`` if it has them."""
+        return StoredTable(self.spark, f"{self.path}/{name}", schema, partition, **versioning)
 
     def _open(self, landing: str) -> DataFrame:
         for table in self.inputs:

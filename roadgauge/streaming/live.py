@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from roadgauge.functions.clock import day_number, hour_start, plus_hours
 from roadgauge.functions.volume import clamp_volume, traffic_level
+from roadgauge.operators.history import REPORT_ORDER
 from roadgauge.operators.slots import measured_reports
 from roadgauge.sources.schemas import REPORT, SCHEMAS
-from roadgauge.sources.scratch import output_folder
+from roadgauge.sources.scratch import materialize, output_folder
 from roadgauge.sources.tables import load
 from roadgauge.streaming.job import StreamJob
 
 WINDOW_HOURS = 3
+WINDOW = ["location_id", "window_start"]
 STATUS_BUCKETS = 8
 
 
@@ -25,14 +27,15 @@ class LiveCongestion(StreamJob):
 
     SCHEMA = (
         "location_id string, location_name string, hour_ts timestamp_ntz, report_id bigint, "
-        "traffic_volume bigint, traffic_level string"
+        "traffic_volume bigint, traffic_level string, received_at timestamp_ntz"
     )
 
     def __init__(self, spark: SparkSession, path: str, locations: DataFrame) -> None:
         super().__init__(spark, path)
         self._locations = locations
         bucket = F.pmod(F.hash("location_id"), F.lit(STATUS_BUCKETS))
-        self._status = self.table("status", self.SCHEMA, bucket)
+        order = ["hour_ts", *REPORT_ORDER]
+        self._status = self.table("status", self.SCHEMA, bucket, key=["location_id"], version=order)
 
     def plan(self, reports: DataFrame) -> DataFrame:
         report = F.struct(
@@ -45,16 +48,19 @@ class LiveCongestion(StreamJob):
         return latest.select("location_id", "latest.*")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changed = batch.join(self._locations, "location_id")
-        changed = changed.withColumn("traffic_level", traffic_level("traffic_volume"))
-        self._status.upsert(changed, ["location_id"])
+        changed = batch.join(self._locations.select("location_id", "location_name"), "location_id")
+        self._status.append(changed.withColumn("traffic_level", traffic_level("traffic_volume")))
 
     def result(self) -> DataFrame:
-        return self._status.read()
+        return self._status.read().drop("received_at")
 
 
 class RollingCongestion(StreamJob):
-    """Three-hour windows of each location's reports, revised however late a report comes."""
+    """Three-hour windows of each location's reports, revised however late a report comes.
+
+    A batch stores new versions of the windows that it touches and of no others. Windows only gain
+    reports, so the version with the most is the newest.
+    """
 
     SCHEMA = (
         "location_id string, window_start timestamp_ntz, reports bigint, mean_volume double, "
@@ -64,7 +70,9 @@ class RollingCongestion(StreamJob):
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
         self._reports = self.table("reports", SCHEMAS["sensor_feed"], day_number("reading_ts"))
-        self._windows = self.table("windows", self.SCHEMA, day_number("window_start"))
+        self._windows = self.table(
+            "windows", self.SCHEMA, day_number("window_start"), key=WINDOW, version=["reports"]
+        )
 
     def plan(self, reports: DataFrame) -> DataFrame:
         return measured_reports(reports)
@@ -73,11 +81,13 @@ class RollingCongestion(StreamJob):
         reported = self._reports.insert_new(batch, REPORT)
         if not reported:
             return
-        # A window that starts late in the evening reaches into the next day.
-        revised = reported | {day - 1 for day in reported}
-        reports = self._reports.read(revised | {day + 1 for day in revised})
-        windows = _rolling_windows(reports).where(day_number("window_start").isin(*revised))
-        self._windows.replace(windows, revised)
+        touched = materialize(_in_windows(_with_hour(batch)).select(WINDOW).distinct())
+        hours = F.array([plus_hours("window_start", ahead) for ahead in range(WINDOW_HOURS)])
+        needed = touched.select("location_id", F.explode(hours).alias("hour_ts"))
+        # A window near midnight reaches into the neighbouring day.
+        stored = self._reports.read({day + step for day in reported for step in (-1, 0, 1)})
+        reports = _with_hour(stored).join(needed, needed.columns, "left_semi")
+        self._windows.append(_rolling_windows(reports).join(touched, WINDOW, "left_semi"))
 
     def result(self) -> DataFrame:
         return self._windows.read()
@@ -98,18 +108,26 @@ def stream_rolling_congestion(
     return RollingCongestion(spark, output_folder(spark, output, "rolling")).replay(data_dir)
 
 
+def _with_hour(reports: DataFrame) -> DataFrame:
+    return reports.withColumn("hour_ts", hour_start("reading_ts"))
+
+
+def _in_windows(hours: DataFrame) -> DataFrame:
+    starts = F.array([plus_hours("hour_ts", -back) for back in range(WINDOW_HOURS)])
+    return hours.withColumn("window_start", F.explode(starts))
+
+
 def _rolling_windows(reports: DataFrame) -> DataFrame:
     """Sum up each hour once, then let it count in the windows that contain it."""
     volume = clamp_volume("raw_volume")
-    hours = reports.groupBy("location_id", hour_start("reading_ts").alias("hour_ts")).agg(
+    hours = reports.groupBy("location_id", "hour_ts").agg(
         F.count("*").alias("reports"),
         F.sum(volume.cast("double")).alias("total"),
         F.max(volume).alias("peak"),
     )
-    starts = F.array([plus_hours("hour_ts", -back) for back in range(WINDOW_HOURS)])
     windows = (
-        hours.withColumn("window_start", F.explode(starts))
-        .groupBy("location_id", "window_start")
+        _in_windows(hours)
+        .groupBy(WINDOW)
         .agg(
             F.sum("reports").alias("reports"),
             (F.sum("total") / F.sum("reports")).alias("mean_volume"),

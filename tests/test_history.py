@@ -9,7 +9,7 @@ from roadgauge.sources.stored_table import StoredTable
 from roadgauge.sources.tables import load
 from tests.compare import assert_matches_sql
 from tests.faults import stopping_at
-from tests.tables import at, write_folder
+from tests.tables import at, reading, write_folder
 
 
 def test_a_stopped_or_repeated_merge_gives_the_same_table(spark, awkward_dir, tmp_path):
@@ -21,7 +21,7 @@ def test_a_stopped_or_repeated_merge_gives_the_same_table(spark, awkward_dir, tm
 
 
 def test_the_summary_resumes_with_the_first_unfinished_load(spark, awkward_dir, tmp_path):
-    with stopping_at(StoredTable, "replace", call=4):
+    with stopping_at(StoredTable, "replace", call=2):
         history.incremental_daily_summary(spark, awkward_dir, str(tmp_path))
 
     summary = DailySummary(spark, str(tmp_path))
@@ -40,3 +40,29 @@ def test_a_later_run_takes_in_corrections_and_withdrawals(spark, tmp_path):
     same_second, withdrawal = (3, "A", at(1), 50.0, at(2)), (4, "A", at(0), None, at(90))
     assert summarise(first) == [("A", at(0).date(), 2, 2, 300, 200)]
     assert summarise([*first, same_second, withdrawal]) == [("A", at(0).date(), 2, 1, 50, 50)]
+
+
+def test_a_delayed_file_counts_even_if_it_was_received_before_the_last_run(spark, tmp_path):
+    def total(reports: list) -> int:
+        data_dir = write_folder(tmp_path / f"data-{len(reports)}", sensor_feed=reports)
+        summary = history.incremental_daily_summary(spark, data_dir, f"{tmp_path}/out")
+        return summary.first().total_volume
+
+    first, delayed = (1, "A", at(0), 100.0, at(70)), (2, "A", at(1), 50.0, at(2))
+    assert total([first]) == 100
+    assert total([first, delayed]) == 150
+    with mock.patch.object(DailySummary, "apply") as applied:
+        assert total([first, delayed]) == 150
+    applied.assert_not_called()
+
+
+def test_an_old_load_that_comes_again_does_not_undo_its_correction(spark, tmp_path):
+    def merged(report: tuple) -> tuple:
+        tables = {"readings": [reading(0, "A", at(0), 7)], "sensor_feed": [report]}
+        data_dir = write_folder(tmp_path / f"data-{report[0]}", **tables)
+        return history.upsert_feed_into_history(spark, data_dir, f"{tmp_path}/out").first()[2:]
+
+    original, correction = (1, "A", at(0), 100.0, at(1)), (2, "A", at(0), 500.0, at(5))
+    assert merged(original) == (100, "updated")
+    assert merged(correction) == merged(original) == (500, "updated")
+    assert merged((3, "A", at(0), None, at(5))) == merged(correction) == (7, "kept")

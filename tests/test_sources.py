@@ -214,13 +214,33 @@ def test_a_change_leaves_other_partitions_and_snapshots_alone(spark, table):
     table.insert_new(notes(spark, (-1, "a"), (11, "a"), (12, "a")), ["id"])
     snapshot, untouched = table.read(), table.read([-1]).inputFiles()
     table.insert_new(notes(spark, (11, "copy"), (13, "b")), ["id"])
-    table.upsert(notes(spark, (12, "c")), ["id"])
-    assert sorted(table.read().collect()) == [(-1, "a"), (11, "a"), (12, "c"), (13, "b")]
+    assert sorted(table.read().collect()) == [(-1, "a"), (11, "a"), (12, "a"), (13, "b")]
+    table.replace(notes(spark, (12, "c")), [1])
+    assert sorted(table.read().collect()) == [(-1, "a"), (12, "c")]
     assert table.read([-1]).inputFiles() == untouched
     assert snapshot.count() == 3
     assert len(table.unused_folders()) == 1
 
 
+def test_only_the_highest_version_of_a_key_shows_also_after_merging(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_FOLDERS_PER_PARTITION", 2)
+    table = StoredTable(spark, str(tmp_path), "id bigint, note string", F.lit(0), ["id"], ["note"])
+    for rows in ([(1, "a"), (2, "a")], [(1, "c")], [(1, "b")], [(1, "c")]):
+        table.append(notes(spark, *rows))
+    assert sorted(table.read().collect()) == [(1, "c"), (2, "a")]
+    assert table.read(keys=spark.range(2)).collect() == [(1, "c")]
+
+
+def test_a_writer_expires_its_own_superseded_folders_and_no_others(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "KEPT_SNAPSHOTS", 2)
+    for changes in (1, 5):
+        table = StoredTable(spark, str(tmp_path), "id bigint, note string", F.lit(0))
+        for number in range(changes):
+            table.replace(notes(spark, (number, "a")), [0])
+    assert table.read().collect() == [(4, "a")]
+    assert len(list(tmp_path.glob("data/*"))) == 1 + 2
+
+
 def test_a_failed_change_has_no_effect(spark, table):
     table.insert_new(notes(spark, (1, "a")), ["id"])
     note = F.when(F.col("id") < 25, "b").otherwise(F.raise_error("disk full"))
@@ -229,20 +249,25 @@ def test_a_failed_change_has_no_effect(spark, table):
     assert table.read().collect() == [(1, "a")]
 
 
-def test_many_appends_are_compacted(spark, table, monkeypatch):
-    monkeypatch.setattr(stored_table, "MAX_FOLDERS_PER_PARTITION", 2)
+def test_many_appends_merge_the_small_folders_and_leave_the_large_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_FOLDERS_PER_PARTITION", 3)
+    table = StoredTable(spark, str(tmp_path), "id bigint, note string", F.lit(0))
+    table.append(spark.range(10, 5_000).selectExpr("id", "md5(string(id)) as note"))
+    [large] = table.read().inputFiles()
     for number in range(3):
         table.insert_new(notes(spark, (number, "a")), ["id"])
-    assert (table.read().count(), len(table.read().inputFiles())) == (3, 1)
+    assert (table.read().count(), len(table.read().inputFiles())) == (4_993, 2)
+    assert large in table.read().inputFiles()
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):
     def file_of(rows) -> Path:
         return Path(scratch.materialize(rows).inputFiles()[0].removeprefix("file:"))
 
-    with scratch.scratch_scope(spark):
-        passing = file_of(spark.range(1))
+    with scratch.scratch_scope(spark) as keep:
+        passing, kept = file_of(spark.range(1)), keep(spark.range(2))
         assert passing.exists()
+    assert kept.count() == 2
     lasting = file_of(spark.range(1))
     assert lasting.exists() and not passing.exists()
     assert lasting.is_relative_to(scratch.shared_root(spark).removeprefix("file:"))

@@ -4,6 +4,7 @@ import os
 import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from roadgauge.operators.context import Calendars
@@ -22,7 +23,7 @@ from roadgauge.streaming import (
 from tests.awkward import CSV_BODY, awkward_tables
 from tests.compare import assert_matches_sql
 from tests.faults import stopping_after, stopping_at
-from tests.tables import at, land
+from tests.tables import at, land, write_folder
 
 STREAMS = {
     ingest.FeedIngest: (["locations"], ingest_sql.STREAM_INGEST_FEED),
@@ -110,3 +111,21 @@ def test_each_csv_file_is_loaded_once_whatever_its_age_and_despite_a_stop(spark,
     assert job.stored("readings").count() == 2
     rejected = job.stored("rejected").select("file_name", "line_no", "reason").collect()
     assert sorted(rejected) == [("first.csv", 4, "field_count"), ("second.csv", 1, "bad_header")]
+
+
+@pytest.mark.parametrize("kind", [live.RollingCongestion, requests.RequestOutcomes])
+def test_one_late_report_writes_a_few_rows_of_its_own_location(spark, tmp_path, kind):
+    register = [{"location_id": site, "location_name": site} for site in "ABC"]
+    locations = load(spark, write_folder(tmp_path / "data", locations=register), "locations")
+    job = kind(spark, f"{tmp_path}/job", *[locations for _ in STREAMS[kind][0]])
+    slots = list(enumerate((site, hour) for site in "ABC" for hour in range(48)))
+    land(tmp_path, "sensor_feed", [(n, site, at(h), 1.0, at(h + 1)) for n, (site, h) in slots])
+    land(tmp_path, "scenarios", [(n, at(0), at(h).date(), h % 24, site) for n, (site, h) in slots])
+    job.catch_up(str(tmp_path))
+    before = set(tmp_path.glob("job/*/data/**/*.parquet"))
+
+    land(tmp_path, "sensor_feed", [(999, "B", at(24), 900.0, at(200))])
+    job.catch_up(str(tmp_path))
+    written = set(tmp_path.glob("job/*/data/**/*.parquet")) - before
+    sites = [site for file in written for site in pq.read_table(file)["location_id"].to_pylist()]
+    assert set(sites) == {"B"} and len(sites) <= 1 + live.WINDOW_HOURS

@@ -17,8 +17,6 @@ KEY_BUCKETS = 1 << 16
 # much larger than an average bucket, so that only truly hot keys are salted.
 PIECES_PER_PARTITION = 4
 MAX_PIECES = KEY_BUCKETS // 8
-# A stream cannot be counted in advance, so all of its keys are spread this many ways.
-STREAM_PIECES = 8
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -55,14 +53,14 @@ def lookup(
     A table that passes the size check is broadcast. Otherwise the facts are counted by key, the
     rows of hot keys are salted with a hash of ``spread_by`` (columns that tell one fact from
     another), and only the table rows of those keys are repeated for each salt. The table's
-    columns replace those of the same name.
+    columns replace those of the same name. A stream is joined batch by batch.
     """
     on = list(on)
     facts = facts.drop(*[name for name in table.columns if name not in on])
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), on, how)
 
-    pieces = F.lit(STREAM_PIECES) if facts.isStreaming else _pieces_per_key(facts, on)
+    pieces = _pieces_per_key(facts, on)
     if pieces is None:
         return facts.join(table.hint("merge"), on, how)
     # Both sides must hash a key alike, and the hash depends on the type.

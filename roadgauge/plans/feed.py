@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from roadgauge.functions import clock, volume
 from roadgauge.functions.columns import long_array
 from roadgauge.operators import context, slots
+from roadgauge.operators.joins import lookup
 from roadgauge.operators.slots import SLOT
 from roadgauge.sources.schemas import REPORT
 from roadgauge.sources.scratch import materialize
@@ -82,7 +83,7 @@ def map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     locations = load(spark, data_dir, "locations")
     grid = slots.lay_on_grid(current, locations.select("location_id"), hours)
     markers = volume.marker_columns("location_name", "traffic_volume")
-    return grid.join(locations, "location_id", "left").select(
+    return lookup(grid, locations, ["location_id"], ["reading_ts"]).select(
         "reading_ts",
         "location_id",
         "latitude",

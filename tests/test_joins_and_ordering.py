@@ -1,5 +1,6 @@
 """Skew-proof lookups, running totals, medians and label codes."""
 
+import re
 import statistics
 
 import pytest
@@ -8,9 +9,11 @@ from pyspark.sql import functions as F
 
 from roadgauge.operators import encoding, ordering
 from roadgauge.operators.joins import fits_broadcast, lookup
-from roadgauge.plans.feed import enrich_locations
+from roadgauge.plans.feed import enrich_locations, map_layer
 from roadgauge.session import small_table
 from roadgauge.sources.scratch import materialize
+from tests.compare import executed_plan
+from tests.tables import at, write_folder
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +51,19 @@ def test_a_table_that_is_only_small_when_compressed_is_not_broadcast(spark):
     assert fits_broadcast(described.select("id"))
 
 
+def test_a_register_that_is_tiny_on_disk_is_still_measured(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    register = [(f"L{n}", "Road", 0.0, 0.0, 1, "x" * 10_000) for n in range(500)]
+    reports = [(1, "L1", at(0), 5.0, at(1))]
+    data_dir = write_folder(tmp_path, locations=register, sensor_feed=reports)
+    assert (tmp_path / "locations.parquet").stat().st_size < 10_000
+    for job in (enrich_locations, map_layer):
+        result = job(session, data_dir)
+        assert result.collect()
+        assert not re.search(r"BroadcastHashJoin \[location_id#\d+\]", executed_plan(result))
+
+
 def test_weather_codes_are_broadcast_however_many_locations_there_are(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")

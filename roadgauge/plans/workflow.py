@@ -1,6 +1,7 @@
 """Build, train and score in order, passing files from one stage to the next."""
 
 import logging
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,17 +11,24 @@ from roadgauge.models.training import TrainingSettings
 from roadgauge.plans.dataset import build_readings_dataset
 from roadgauge.plans.scoring import score_and_save
 from roadgauge.plans.training import train_and_save
+from roadgauge.sources import filesystem
 from roadgauge.sources.journal import Journal
-from roadgauge.sources.scratch import output_folder
+from roadgauge.sources.scratch import output_folder, scratch_scope
 from roadgauge.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
-STAGES = ("build", "train", "score")
+# Each stage with the input tables that it reads beside the output of the stage before it.
+STAGE_INPUTS = {
+    "build": ("sensor_feed", "locations", "holidays", "event_days", "hourly_weather"),
+    "train": (),
+    "score": ("scenarios",),
+}
+STAGES = tuple(STAGE_INPUTS)
 
 
 class Workflow:
-    """The three stages over one work folder, with a journal of those that have finished."""
+    """The three stages over one work folder, with a journal of what each was last run on."""
 
     def __init__(
         self,
@@ -38,29 +46,41 @@ class Workflow:
         self._progress = Journal(spark, f"{work_dir}/progress")
 
     def finished(self) -> list[str]:
-        """The stages whose output is complete and up to date."""
-        return self._progress.latest().get("finished", [])
-
-    def resume(self) -> None:
-        """Run every stage that has not finished, starting with one that a stop interrupted."""
-        for stage in STAGES[len(self.finished()) :]:
+        """The stages whose output is complete and comes from the present inputs and settings."""
+        recorded = self._progress.latest()
+        return list(takewhile(lambda stage: recorded.get(stage) == self._condition(stage), STAGES))
+
+    def resume(self) -> list[str]:
+        """Run the first stage that is unfinished or out of date and all after it; returns those."""
+        due = list(STAGES[len(self.finished()) :])
+        for stage in due:
             self.run_stage(stage)
+        return due
 
     def run_stage(self, stage: str) -> None:
-        """Run one stage, even if it has run before. The stages after it become due again."""
-        position = STAGES.index(stage)
-        if len(self.finished()) < position:
+        """Run one stage, even if it is up to date. The stages after it become due again."""
+        position, recorded = STAGES.index(stage), self._progress.latest()
+        if not recorded.keys() >= set(STAGES[:position]):
             raise StageOrderError(f"run the {STAGES[position - 1]} stage before the {stage} stage")
         log.info("starting the %s stage", stage)
-        self._progress.append({"finished": STAGES[:position]})
-        (self._build, self._train, self._score)[position]()
-        self._progress.append({"finished": STAGES[: position + 1]})
+        # Inputs are noted before they are read, so that a change meanwhile shows next time.
+        condition = self._condition(stage)
+        earlier = {name: recorded[name] for name in STAGES[:position]}
+        self._progress.append(earlier)
+        with scratch_scope(self._spark):
+            (self._build, self._train, self._score)[position]()
+        self._progress.append({**earlier, stage: condition})
 
     def scored_requests(self) -> DataFrame:
         """What the last stage wrote."""
         scored = self._spark.read.schema(SCORED_SCHEMA).parquet(f"{self._work_dir}/scored")
         return scored.select(SCORED_COLUMNS)
 
+    def _condition(self, stage: str) -> dict[str, str | None]:
+        paths = [table_path(self._data_dir, table) for table in STAGE_INPUTS[stage]]
+        settings = repr(self._settings) if stage == "train" else None
+        return {"inputs": filesystem.fingerprint(self._spark, *paths), "settings": settings}
+
     def _build(self) -> None:
         build_readings_dataset(self._spark, self._data_dir, self._dataset)
 
@@ -80,7 +100,7 @@ def feed_to_forecast(
     output: str | None = None,
     settings: TrainingSettings = TrainingSettings(),
 ) -> DataFrame:
-    """Go from raw reports to scored requests, resuming whatever ``output`` already holds."""
+    """Go from raw reports to scored requests, keeping what in ``output`` is up to date."""
     workflow = Workflow(spark, data_dir, output_folder(spark, output, "workflow"), settings)
     workflow.resume()
     return workflow.scored_requests()

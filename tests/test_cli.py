@@ -1,5 +1,6 @@
 """The command line, and the workflow that it runs from raw reports to scored requests."""
 
+from dataclasses import replace
 from unittest import mock
 
 import pytest
@@ -11,7 +12,7 @@ from roadgauge.plans.workflow import Workflow
 from roadgauge.sources.tables import load
 from tests.compare import assert_matches_sql
 from tests.faults import stopping_at
-from tests.tables import QUICK_TRAINING, at, land
+from tests.tables import QUICK_TRAINING, at, land, write_file, write_folder
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -23,7 +24,7 @@ def run(command: str) -> int:
 
 
 def test_the_workflow_keeps_finished_stages_and_redoes_the_rest(spark, small_dir, tmp_path):
-    stages = Workflow(spark, small_dir, str(tmp_path))
+    stages = Workflow(spark, small_dir, str(tmp_path), QUICK_TRAINING)
     with stopping_at(workflow, "train_and_save"):
         run(f"run --data {small_dir} --work {tmp_path} {QUICK}")
     assert stages.finished() == ["build"]
@@ -39,6 +40,24 @@ def test_the_workflow_keeps_finished_stages_and_redoes_the_rest(spark, small_dir
     assert stages.finished() == ["build"]
 
 
+def test_the_workflow_redoes_the_stages_whose_inputs_or_settings_changed(spark, tmp_path):
+    data_dir = write_folder(tmp_path / "data")
+
+    def redone(folder: str = data_dir, settings=QUICK_TRAINING) -> list[str]:
+        jobs = ["build_readings_dataset", "train_and_save", "score_and_save"]
+        with mock.patch.multiple(workflow, **dict.fromkeys(jobs, mock.DEFAULT)) as stubs:
+            Workflow(spark, folder, f"{tmp_path}/work", settings).resume()
+        return [stage for stage, job in zip(workflow.STAGES, jobs) if stubs[job].called]
+
+    assert redone() == ["build", "train", "score"]
+    assert redone() == []
+    write_file(tmp_path / "data/scenarios.parquet", "scenarios", [(1, at(0))])
+    assert redone() == ["score"]
+    assert redone(settings=replace(QUICK_TRAINING, neighbours=3)) == redone() == ["train", "score"]
+    write_file(tmp_path / "data/sensor_feed.parquet", "sensor_feed", [(1, "A", at(0), 1.0, at(1))])
+    assert redone() == redone(write_folder(tmp_path / "other")) == ["build", "train", "score"]
+
+
 def test_the_three_commands_pass_files_along(spark, awkward_dir, tmp_path, capsys):
     assert run(f"build --data {awkward_dir} --output {tmp_path}/set") == 0
     assert run(f"train --csv --readings {tmp_path}/set/readings --model {tmp_path}/m {QUICK}") == 0

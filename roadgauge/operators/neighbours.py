@@ -8,6 +8,8 @@ others. The axis values that have donors, called *sites*, are ranked and cut int
 cell is sent only to the tiles within a few ranks of its own. The distances found there show how
 many ranks away a nearer donor could still be. The few cells that must look further do so in a
 second pass, which is always the last.
+
+:func:`near_donors` is the cheaper, approximate form. It needs no ranks and usually one pass.
 """
 
 from collections.abc import Sequence
@@ -27,6 +29,7 @@ NEIGHBOURS = 5
 SITES_PER_TILE = 16
 SILENT_SITES_PER_PARTY = 32
 FIRST_REACH = 3
+NEAR_REACH = 2
 # Inside a task: cells that are looked up together, and donors tried first to get a distance bound.
 _CELLS_PER_BATCH = 64
 _TRIAL_DONORS = 128
@@ -60,14 +63,7 @@ class DonorIndex:
         self._k = k
 
         observed = F.col("value").isNotNull()
-        place = F.row_number().over(Window.partitionBy(*features, observed).orderBy(*keys))
-        cells = materialize(
-            rows.where(all_present(features))
-            .select(*dict.fromkeys([*features, *keys]), F.col(target).cast("double").alias("value"))
-            .withColumn("place", place)
-            .where((F.col("place") <= k) & (observed | (F.col("place") == 1)))
-            .drop("place")
-        )
+        cells = materialize(_cells(rows, features, target, keys, k))
         lowest = [F.min(F.when(observed, F.col(n))).alias(f"min_{n}") for n in self._others]
         highest = [F.max(F.when(observed, F.col(n))).alias(f"max_{n}") for n in self._others]
         sites = cells.groupBy(axis).agg(F.bool_or(observed).alias("donates"), *lowest, *highest)
@@ -78,31 +74,27 @@ class DonorIndex:
         self._donors = cells.where(observed).join(self._ranks, axis)
         self._gaps = cells.where(~observed).select(*features)
 
-    def nearest(self, cells: DataFrame | None = None, slack: float = 1.0) -> DataFrame:
+    def nearest(self, cells: DataFrame | None = None) -> DataFrame:
         """The features of each distinct cell with its ``neighbours``, nearest first.
 
         A neighbour is a struct of ``distance_sq``, the donor's keys and its ``value``. ``cells``
         may use any axis value of the indexed table, and defaults to that table's cells with a
-        missing target. With a ``slack`` above 1 the search stops earlier, and the i-th neighbour
-        is at most that many times as far away as the true i-th nearest.
+        missing target.
         """
-        if slack < 1:
-            raise ValueError(f"slack must be at least 1, not {slack}")
-        first_reach = int(FIRST_REACH / slack)
         if cells is None:
             cells, donors = self._gaps, self._donors
         else:
             cells = cells.select(*self._features).dropna().distinct()
-            donors = self._donors_around(cells, first_reach)
-        probes = cells.join(self._ranks, self._axis).withColumn("reach", F.lit(first_reach))
+            donors = self._donors_around(cells, FIRST_REACH)
+        probes = cells.join(self._ranks, self._axis).withColumn("reach", F.lit(FIRST_REACH))
         nearby = materialize(self._search(probes, donors))
 
-        # Every donor that the first pass has not seen is at least first_reach + 1 away.
-        good_enough_sq = F.get("neighbours", self._k - 1)["distance_sq"] / slack**2
-        settled = F.coalesce(good_enough_sq < (first_reach + 1) ** 2, F.lit(False))
+        # Every donor that the first pass has not seen is at least FIRST_REACH + 1 away.
+        farthest_sq = F.get("neighbours", self._k - 1)["distance_sq"]
+        settled = F.coalesce(farthest_sq < (FIRST_REACH + 1) ** 2, F.lit(False))
         result, unsettled = nearby.where(settled), nearby.where(~settled)
         if not unsettled.isEmpty():
-            reach = F.greatest(self._needed_reach(good_enough_sq), F.lit(first_reach))
+            reach = F.greatest(self._needed_reach(farthest_sq), F.lit(FIRST_REACH))
             probes = unsettled.withColumn("reach", reach)
             result = result.unionByName(self._search(probes, self._donors))
         return result.select(*self._features, "neighbours")
@@ -116,7 +108,7 @@ class DonorIndex:
             donors = donors.where(F.col(name).between(low - margin, high + margin))
         return donors
 
-    def _needed_reach(self, good_enough_sq: Column) -> Column:
+    def _needed_reach(self, farthest_sq: Column) -> Column:
         """How many ranks to either side can hold one of the k nearest donors.
 
         A site j ranks away is at least j away on the axis, which the k-th distance found limits.
@@ -129,7 +121,7 @@ class DonorIndex:
             value = F.col(name).cast("double")
             least += F.greatest(F.lit(low) - value, value - F.lit(high), F.lit(0.0)) ** 2
             most += F.greatest(value - F.lit(low), F.lit(high) - value, F.lit(0.0)) ** 2
-        limit_sq = F.least(good_enough_sq, most + self._k**2) - least
+        limit_sq = F.least(farthest_sq, most + self._k**2) - least
         return F.floor(F.sqrt(F.greatest(limit_sq, F.lit(0.0))))
 
     def _search(self, probes: DataFrame, donors: DataFrame) -> DataFrame:
@@ -145,18 +137,79 @@ class DonorIndex:
         parties = materialize(visits.select("tile", "party").distinct())
         donors = donors.withColumn("tile", F.floor(rank / SITES_PER_TILE)).join(parties, "tile")
 
-        neighbour = F.struct(F.lit(0.0).alias("distance_sq"), *self._keys, "value")
-        layout = donors.select(*self._features, rank, F.array(neighbour).alias("neighbours"))
-        search = partial(_search_tile, self._features, self._keys, self._k)
-        per_tile = (
-            visits.groupBy("tile", "party")
-            .cogroup(donors.toDF(*donors.columns).groupBy("tile", "party"))
-            .applyInArrow(lambda cells, tile: search(cells, tile), layout.schema.simpleString())
+        per_tile = _search_tiles(
+            visits, donors, ["tile", "party"], self._features, self._keys, self._k
         )
         merged = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, self._k)
         return per_tile.groupBy(*self._features, rank).agg(merged.alias("neighbours"))
 
 
+def near_donors(
+    rows: DataFrame,
+    features: Sequence[str],
+    target: str,
+    keys: Sequence[str],
+    slack: float,
+    k: int = NEIGHBOURS,
+    axis: str = "location_code",
+) -> DataFrame:
+    """Like :meth:`DonorIndex.nearest`, but a donor may be ``slack`` times as far as the true one.
+
+    A cell looks only at its own axis value and the ``NEAR_REACH`` next ones on either side. Every
+    other donor is known to be further away, which proves the result good enough for nearly all
+    cells. The exact index is built only if some are left.
+    """
+    if slack < 1:
+        raise ValueError(f"slack must be at least 1, not {slack}")
+    features = [axis, *[name for name in features if name != axis]]
+    site = F.col(axis).cast("long")
+    cells = materialize(_cells(rows, features, target, keys, k)).withColumn("site_rank", site)
+    tiles = [F.floor((site + step) / SITES_PER_TILE) for step in (-NEAR_REACH, 0, NEAR_REACH)]
+    gaps = cells.where("value is null").withColumns({"tile": tiles[1], "reach": F.lit(NEAR_REACH)})
+    donors = cells.where("value is not null").withColumn("tile", F.explode(F.sequence(*tiles[::2])))
+    found = materialize(_search_tiles(gaps, donors, ["tile"], features, keys, k).drop("site_rank"))
+
+    farthest_sq = F.get("neighbours", k - 1)["distance_sq"]
+    proven = F.coalesce(farthest_sq <= (slack * (NEAR_REACH + 1)) ** 2, F.lit(False))
+    if found.where(~proven).isEmpty():
+        return found
+    rest = DonorIndex(cells.drop("site_rank"), features, "value", keys, k, axis)
+    return found.where(proven).unionByName(rest.nearest(found.where(~proven)))
+
+
+def _cells(
+    rows: DataFrame, features: Sequence[str], target: str, keys: Sequence[str], k: int
+) -> DataFrame:
+    """Of each cell, the first k donors with their ``value``, and one row without if it has any."""
+    observed = F.col("value").isNotNull()
+    place = F.row_number().over(Window.partitionBy(*features, observed).orderBy(*keys))
+    return (
+        rows.where(all_present(features))
+        .select(*dict.fromkeys([*features, *keys]), F.col(target).cast("double").alias("value"))
+        .withColumn("place", place)
+        .where((F.col("place") <= k) & (observed | (F.col("place") == 1)))
+        .drop("place")
+    )
+
+
+def _search_tiles(
+    cells: DataFrame,
+    donors: DataFrame,
+    tile: Sequence[str],
+    features: Sequence[str],
+    keys: Sequence[str],
+    k: int,
+) -> DataFrame:
+    neighbour = F.struct(F.lit(0.0).alias("distance_sq"), *keys, "value")
+    layout = donors.select(*features, "site_rank", F.array(neighbour).alias("neighbours"))
+    search = partial(_search_tile, features, keys, k)
+    return (
+        cells.groupBy(*tile)
+        .cogroup(donors.toDF(*donors.columns).groupBy(*tile))
+        .applyInArrow(lambda left, right: search(left, right), layout.schema.simpleString())
+    )
+
+
 def _search_tile(
     features: Sequence[str], keys: Sequence[str], k: int, cells: pa.Table, donors: pa.Table
 ) -> pa.Table:

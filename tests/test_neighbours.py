@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from roadgauge.operators import neighbours
 from roadgauge.operators.encoding import FEATURES, encode_readings
 from roadgauge.operators.imputation import knn_impute
-from roadgauge.operators.neighbours import DonorIndex
+from roadgauge.operators.neighbours import DonorIndex, near_donors
 from roadgauge.plans.imputation import approx_knn_impute
 from roadgauge.session import small_table
 from roadgauge.sources.tables import load
@@ -53,7 +53,10 @@ def test_far_donors_and_long_silent_stretches(shuffling_spark, k, slack):
         hour = draw.choice([draw.randrange(24), draw.randrange(24), draw.randrange(-300, 900)])
         rows.append((number, site, hour, None if silent else number))
     table = small_table(shuffling_spark, rows, SCHEMA)
-    found = DonorIndex(table, ["site", "hour"], "value", ["id"], k, "site").nearest(slack=slack)
+    if slack == 1:
+        found = DonorIndex(table, ["site", "hour"], "value", ["id"], k, "site").nearest()
+    else:
+        found = near_donors(table, ["site", "hour"], "value", ["id"], slack, k, "site")
     found = {(row.site, row.hour): row.neighbours for row in found.collect()}
 
     assert found.keys() == {row[1:3] for row in rows if row[3] is None}

@@ -13,6 +13,12 @@ from tests.awkward import awkward_tables
 from tests.tables import QUICK_TRAINING, write_folder
 
 
+def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     """A local session in a zone whose clocks jump during the data, which must never show."""
@@ -41,12 +47,12 @@ def shuffling_spark(spark: SparkSession) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

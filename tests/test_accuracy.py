@@ -1,4 +1,10 @@
-"""Held-out accuracy of every job that uses a forest, at the default forest size."""
+"""Held-out accuracy of every job that uses a forest, at the default depth.
+
+Jobs that use the saved model share one of full size. Those that fit their own get a tenth of the
+trees, which only makes their floors harder to reach.
+"""
+
+import math
 
 import numpy as np
 import pytest
@@ -6,14 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadgauge.functions.accuracy import error_measures
+from roadgauge.models.forest import ForestSettings
+from roadgauge.models.training import TrainingSettings
 from roadgauge.operators.requests import as_readings
 from roadgauge.plans import dataset, evaluation, scoring, training, workflow
 from roadgauge.sources.tables import load
 from roadgauge.streaming.requests import score_stream
 from tests.compare import assert_same_rows
 
-pytestmark = pytest.mark.full_size
-
+THIN_FOREST = ForestSettings(trees=10)
+THIN_TRAINING = TrainingSettings(forest=THIN_FOREST)
 ALIKE = ["location_id", "hour_of_day", "weather_condition", "is_holiday", "is_major_event"]
 
 
@@ -33,46 +41,66 @@ def with_inputs(scored: DataFrame, data_dir: str) -> DataFrame:
     return inputs.join(scored.select("request_id", "predicted_volume"), "request_id")
 
 
+def test_the_full_model_is_excellent_despite_losing_two_fifths(spark, medium_dir):
+    summary = training.train_volume_model(spark, medium_dir).first()
+    total = load(spark, medium_dir, "readings").where("weather_condition IS NOT NULL").count()
+    assert (summary.total_rows, summary.masked_rows) == (total, total * 2 // 5)
+    assert (summary.test_rows, summary.train_rows) == (math.ceil(total / 5), total * 4 // 5)
+    assert summary.mae < 50 and summary.mae <= summary.rmse
+    assert summary.r2 > 0.85 and summary.grade == "excellent"
+
+    ranking = training.feature_importance(spark, medium_dir).collect()
+    assert {row.feature for row in ranking[:2]} == {"hour_of_day", "location_code"}
+    assert ranking[0].feature == summary.top_feature
+    assert sum(row.importance for row in ranking) == pytest.approx(1)
+
+    days = evaluation.monitor_model_on_feed(spark, medium_dir).collect()
+    assert np.median([day.r2 for day in days]) > 0.70
+
+
 def test_a_forest_of_observed_readings(spark, medium_dir):
-    assert r2(training.fit_forest(spark, medium_dir)) > 0.85
+    assert r2(training.fit_forest(spark, medium_dir, THIN_FOREST)) > 0.85
 
 
 def test_training_under_loss_without_leakage(spark, medium_dir):
-    assert r2(training.train_volume_model_split_first(spark, medium_dir)) > 0.80
+    rows = training.train_volume_model_split_first(spark, medium_dir, settings=THIN_TRAINING)
+    assert r2(rows) > 0.80
 
 
 def test_a_reloaded_bundle(spark, medium_dir):
-    rows = training.model_bundle_round_trip(spark, medium_dir)
+    rows = training.model_bundle_round_trip(spark, medium_dir, settings=THIN_TRAINING)
     assert rows.where("NOT prediction_before <=> prediction_after").isEmpty()
     readings = load(spark, medium_dir, "readings")
     assert r2(rows.join(readings, "reading_id"), "prediction_after") > 0.85
 
 
 def test_levels_mostly_agree(spark, medium_dir):
-    pairs = evaluation.congestion_level_confusion(spark, medium_dir).collect()
+    pairs = evaluation.congestion_level_confusion(spark, medium_dir, THIN_FOREST).collect()
     agreeing = sum(row.row_count for row in pairs if row.actual_level == row.predicted_level)
     assert agreeing >= 0.8 * sum(row.row_count for row in pairs)
 
 
 def test_the_forest_survives_losing_half_its_volumes(spark, medium_dir):
-    runs = sorted(evaluation.forest_sparsity_robustness(spark, medium_dir).collect())
+    runs = sorted(evaluation.forest_sparsity_robustness(spark, medium_dir, THIN_FOREST).collect())
     assert all(run.r2 > 0.80 for run in runs)
     assert runs[0].mae < runs[-1].mae
 
 
 def test_shallow_trees_lose_the_cross_validation(spark, medium_dir):
-    best, *_, worst = evaluation.tune_forest(spark, medium_dir).orderBy("rmse").collect()
+    depths = evaluation.tune_forest(spark, medium_dir, settings=THIN_FOREST)
+    best, *_, worst = depths.orderBy("rmse").collect()
     assert best.is_best and best.r2 > 0.85
     assert worst.max_depth == 5
 
 
 def test_unseen_months(spark, medium_dir):
-    months = evaluation.forest_time_backtest(spark, medium_dir).collect()
+    months = evaluation.forest_time_backtest(spark, medium_dir, THIN_FOREST).collect()
     assert len(months) == 2 and all(month.forest_r2 > 0.60 for month in months)
 
 
 def test_old_and_retrained_models_on_the_latest_week(spark, medium_dir):
-    assert all(row.r2 > 0.70 for row in training.retrain_and_promote(spark, medium_dir).collect())
+    models = training.retrain_and_promote(spark, medium_dir, settings=THIN_FOREST).collect()
+    assert all(model.r2 > 0.70 for model in models)
 
 
 def test_scores_follow_the_archive_in_batch_and_stream(spark, medium_dir):
@@ -94,6 +122,7 @@ def test_events_raise_predicted_traffic(spark, medium_dir):
 
 
 def test_scores_from_the_feed_follow_the_feed(spark, medium_dir):
-    scored = with_inputs(workflow.feed_to_forecast(spark, medium_dir), medium_dir)
+    scored = workflow.feed_to_forecast(spark, medium_dir, settings=THIN_TRAINING)
+    scored = with_inputs(scored, medium_dir)
     built = dataset.build_readings_dataset(spark, medium_dir)
     assert correlation_with_history(scored, built) >= 0.8

@@ -4,11 +4,15 @@ import importlib
 import importlib.util
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import AbstractContextManager
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from roadgauge import catalog
-from tests.compare import assert_matches_sql
+from roadgauge.sources.scratch import materialize
+from tests.compare import assert_matches_sql, executed_plan
 
 # Each data folder with the session that reads it, so that both kinds of join are covered.
 SESSION_FOR = {"small_dir": "spark", "awkward_dir": "shuffling_spark", "empty_dir": "spark"}
@@ -25,18 +29,39 @@ def statement_of(job: catalog.Job) -> str | None:
 JOBS = {name: job for name, job in catalog.jobs().items() if statement_of(job)}
 
 
+def assert_scalable(rows: DataFrame) -> None:
+    plan = executed_plan(rows)
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
+
+def checking_written_plans() -> AbstractContextManager:
+    """Check every plan that is written inside the block, since a job returns only a scan of it."""
+    start_writing = DataFrameWriter.__init__
+
+    def checked(writer: DataFrameWriter, rows: DataFrame) -> None:
+        assert_scalable(rows)
+        start_writing(writer, rows)
+
+    return mock.patch.object(DataFrameWriter, "__init__", checked)
+
+
 def compare(job: catalog.Job, spark, data_dir: str) -> None:
     result = job(spark, data_dir)
     assert_matches_sql(result, statement_of(job), data_dir)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    assert_scalable(result)
+
+
+def test_a_cross_join_is_noticed_behind_a_written_table(spark):
+    with checking_written_plans(), pytest.raises(AssertionError):
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))
 
 
 @pytest.fixture(scope="module")
 def comparisons(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Future]]:
     """Start all selected comparisons side by side, since one alone leaves most cores idle."""
-    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
-    with ThreadPoolExecutor(6) as pool:
+    items = request.session.items
+    selected = [item.callspec.params for item in items if "comparisons" in item.fixturenames]
+    with checking_written_plans(), ThreadPoolExecutor(6) as pool:
         yield {
             (case["name"], case["folder"]): pool.submit(
                 compare,

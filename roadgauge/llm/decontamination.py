@@ -10,7 +10,6 @@ The benchmark is taken in blocks of bounded size, each in one pass over the docu
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil
 

@@ -27,7 +27,8 @@ def tokens_of(text: str | None) -> list[str]:
 
 
 def test_scores_equal_plain_python(shuffling_spark):
-    training = [*ODD_TEXTS, "X" * 200, *(prose(n, 80, lang) for n in range(9) for lang in ("aa", "bb"))]
+    training = [prose(n, 80, lang) for n in range(9) for lang in ("aa", "bb")]
+    training += [*ODD_TEXTS, "X" * 200]
     texts = [*training, "never seen", prose("long", 30_000, "cc")]
     model = fit_class_model(documents(shuffling_spark, training), SMALL)
     rows = score_documents(documents(shuffling_spark, texts), model).orderBy("doc_id").collect()
@@ -50,7 +51,7 @@ def test_scores_equal_plain_python(shuffling_spark):
         tokens = tokens_of(text)
         base = sum(log10((counts[token] + 1) / (len(stream) + len(counts) + 1)) for token in tokens)
         score = sum(log10(probability(*pair)) for pair in pairwise(["", *tokens]))
-        assert (row.n_tokens, row.n_known) == (len(tokens), sum(token in counts for token in tokens))
+        assert (row.n_tokens, row.n_known) == (len(tokens), sum(word in counts for word in tokens))
         assert (row.base_score, row.score) == pytest.approx((base, score), rel=1e-9)
         assert row.perplexity == pytest.approx(10 ** (-score / len(tokens)))
 

@@ -27,8 +27,8 @@ def plain(seed: object, words: int) -> str:
 ITEMS = [*(plain(f"item {n}", 6 + 3 * n) for n in range(30)), plain("dense", 40).replace(" ", "字")]
 
 
-def benchmark(spark, rows=None):
-    return small_table(spark, enumerate(ITEMS) if rows is None else rows, "item_id long, text string")
+def benchmark(spark, rows=tuple(enumerate(ITEMS))):
+    return small_table(spark, rows, "item_id long, text string")
 
 
 def table_distance(pattern: bytes, text: bytes) -> int:
@@ -65,10 +65,11 @@ def test_the_walk_turns_an_insertion_into_a_small_hamming_distance():
 
 @pytest.mark.parametrize("block_bytes", [1 << 20, 4000])
 def test_exact_copies_are_found_at_every_offset_and_clean_texts_are_not(spark, block_bytes):
-    planted = [(n, f"{'z' * (7 * n + step)}{item}") for n, item in enumerate(ITEMS) for step in range(20)]
+    planted = [(n, "z" * (7 * n + at) + item) for n, item in enumerate(ITEMS) for at in range(20)]
     planted.append((9, f"{prose('long', 30_000)} {ITEMS[9].upper().replace(' ', '!! ')} end"))
     texts = [*(text for _, text in planted), *ODD_TEXTS, *(prose(n, 200) for n in range(50))]
-    found = find_leaks(documents(spark, texts), benchmark(spark), LeakSearch(block_bytes=block_bytes))
+    search = LeakSearch(block_bytes=block_bytes)
+    found = find_leaks(documents(spark, texts), benchmark(spark), search)
     leaks = [list(map(tuple, row.leaks)) for row in found.orderBy("doc_id").collect()]
     assert leaks == [[(n, 0)] for n, _ in planted] + [[]] * (len(texts) - len(planted))
 

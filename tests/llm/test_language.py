@@ -38,7 +38,8 @@ def kernel(left: list[str], right: list[str]) -> np.ndarray:
 def test_spectrum_lists_each_short_string_of_each_text_once(texts):
     owners, codes = spectrum(pa.array(texts))
     found = [(owner, int(code).to_bytes(4).rstrip(b"\xff")) for owner, code in zip(owners, codes)]
-    assert sorted(found) == sorted((n, gram) for n, text in enumerate(texts) for gram in grams_of(text))
+    expected = [(n, gram) for n, text in enumerate(texts) for gram in grams_of(text)]
+    assert sorted(found) == sorted(expected)
 
 
 def test_with_every_example_as_a_landmark_it_is_exact_kernel_ridge_regression(spark):
@@ -50,8 +51,8 @@ def test_with_every_example_as_a_landmark_it_is_exact_kernel_ridge_regression(sp
     targets = np.array([[lang == name for name in SYLLABLES] for _, lang in EXAMPLES], float)
     alphas = np.linalg.solve(kernel(examples, examples) + 0.01 * np.eye(len(examples)), targets)
     odds = np.exp(8 * kernel(texts, examples) @ alphas)
-    assert [row.lang_pred for row in rows] == [list(SYLLABLES)[best] for best in odds.argmax(axis=1)]
-    assert [row.score for row in rows] == pytest.approx(odds.max(axis=1) / odds.sum(axis=1), abs=1e-4)
+    assert [row.lang_pred for row in rows] == [list(SYLLABLES)[n] for n in odds.argmax(axis=1)]
+    assert [row.score for row in rows] == pytest.approx(odds.max(1) / odds.sum(1), abs=1e-4)
 
 
 def test_few_landmarks_tell_held_out_texts_apart_and_odd_rows_are_undetermined(spark):
@@ -73,5 +74,6 @@ def test_few_landmarks_tell_held_out_texts_apart_and_odd_rows_are_undetermined(s
 
 
 def test_without_labels_every_text_is_undetermined(spark):
-    row = identify_languages(documents(spark, ["words"]), fit_language_model(labelled(spark, []))).first()
+    model = fit_language_model(labelled(spark, []))
+    row = identify_languages(documents(spark, ["words"]), model).first()
     assert (row.lang_pred, row.score) == ("und", 0)

@@ -91,7 +91,7 @@ def test_pairs_at_the_threshold_survive_and_distant_ones_do_not(shared, fewest,
 
 def test_components_of_a_shuffled_chain_and_a_star(shuffling_spark):
     chain = random.Random(0).sample(range(1, 60), 59)
-    links = [*(sorted(two, reverse=True) for two in pairwise(chain)), *((99, n) for n in range(70, 80))]
+    links = [(max(two), min(two)) for two in pairwise(chain)] + [(99, n) for n in range(70, 80)]
     found = smallest_reachable(small_table(shuffling_spark, links, "node long, root long"))
     expected = dict.fromkeys(range(2, 60), 1) | dict.fromkeys([*range(71, 80), 99], 70)
     assert sorted(map(tuple, found.collect())) == sorted(expected.items())

@@ -79,7 +79,7 @@ def test_sequences_hold_every_id_once_and_in_order(spark, tokenizer):
     assert max(map(len, filled.values())) <= 256
     assert len({number >> 32 for number in filled}) > 1
 
-    padded = {row[0]: unpacked(row.token_ids) for row in padded_sequences(packed, packing).collect()}
+    padded = {row[0]: unpacked(row[-1]) for row in padded_sequences(packed, packing).collect()}
     assert padded == {number: ids + [0] * (256 - len(ids)) for number, ids in filled.items()}
     elsewhere = pack_documents(documents(spark, texts).repartition(7), packing)
     assert elsewhere.orderBy("sequence_id", "offset").collect() == pieces
@@ -97,7 +97,7 @@ def test_cuts_fall_between_sentences_and_leave_little_padding(spark, tokenizer):
 def test_null_ids_and_repeated_rows_are_each_packed(spark):
     docs = documents(spark, ["a", "a", "b c", None], [5, 5, None, None])
     pieces = pack_documents(docs).orderBy("sequence_id", "offset").collect()
-    assert [(piece.doc_id, piece.length) for piece in pieces] == [(None, 1), (None, 3), (5, 2), (5, 2)]
+    assert [(row.doc_id, row.length) for row in pieces] == [(None, 1), (None, 3), (5, 2), (5, 2)]
 
 
 def test_empty_table(spark):

@@ -38,7 +38,9 @@ def folder(spark, tmp_path) -> str:
     return str(tmp_path)
 
 
-@pytest.mark.parametrize(("name", "table"), [("quality_verdicts", "documents"), ("url_verdicts", "pages")])
+@pytest.mark.parametrize(
+    ("name", "table"), [("quality_verdicts", "documents"), ("url_verdicts", "pages")]
+)
 def test_result_matches_sql(spark, medium_dir, name, table):
     result = getattr(queries, name)(spark, medium_dir)
     with duckdb.connect() as connection:
@@ -50,10 +52,10 @@ def test_result_matches_sql(spark, medium_dir, name, table):
 
 def test_repeated_passages_equal_brute_force(shuffling_spark, small_dir):
     texts = texts_of(shuffling_spark, small_dir)
-    expected = [
-        (n, len(texts[n].encode()), sum(b - a for a, b in spans), len(spans), hashlib.sha256(kept).hexdigest())
-        for n, (spans, kept) in enumerate(brute_force(texts, 400))
-    ]
+    expected = []
+    for n, (spans, kept) in enumerate(brute_force(texts, 400)):
+        sizes = len(texts[n].encode()), sum(stop - start for start, stop in spans), len(spans)
+        expected.append((n, *sizes, hashlib.sha256(kept).hexdigest()))
     assert_same_rows(queries.repeated_passages(shuffling_spark, small_dir).collect(), expected)
 
 
@@ -74,7 +76,7 @@ def test_sequences_and_shards_are_well_filled(spark, medium_dir):
 def test_every_literal_benchmark_item_is_reported(spark, medium_dir):
     items = read_corpus_table(spark, medium_dir, "benchmark").collect()
     texts = texts_of(spark, medium_dir)
-    literal = {(n, item.item_id) for n, text in enumerate(texts) for item in items if item.text in text}
+    literal = {(n, key) for n, text in enumerate(texts) for key, item in items if item in text}
     leaks = queries.benchmark_leaks(spark, medium_dir).select("doc_id", F.explode("item_ids"))
     found = set(map(tuple, leaks.collect()))
     assert literal and literal <= found and len(found) <= 1.1 * len(literal)

@@ -82,7 +82,8 @@ def test_odd_ids_split_characters_and_extra_columns(spark):
     texts = [f"aé{shared}öb", f"c©{shared}üd", twice, twice, single, None]
     docs = with_clashing_columns(documents(spark, texts, [None, None, 1, 1, 1, 2]), "kept_text")
     result = remove_repeats(docs)
-    assert sorted(row.kept_text for row in result.collect()) == sorted(["ab", "cd", "", "", single, ""])
+    kept = [row.kept_text for row in result.collect()]
+    assert sorted(kept) == sorted(["ab", "cd", "", "", single, ""])
     assert_extra_columns_survive(result)
 
 

@@ -53,7 +53,7 @@ def test_sources_of_one_row_are_spread_over_the_shards(spark):
 
 @pytest.mark.parametrize("size", [0, 1, 9])
 def test_few_repeated_and_null_rows_each_get_a_place(spark, size):
-    docs = documents(spark, [None] * size, [None] * size).withColumn("source", F.lit(None).cast("string"))
+    docs = documents(spark, [None] * size, [None] * size).withColumn("source", F.col("text"))
     rows = interleave_shards(docs, 4).collect()
     assert len(rows) == size
     assert_equal_and_gapless(rows, 4)
@@ -64,5 +64,6 @@ def test_written_shards_hold_all_columns(spark, tmp_path):
     placed = interleave_shards(with_clashing_columns(docs, "shard"), 2)
     assert_extra_columns_survive(placed)
     plain = placed.select("doc_id", "text", "shard", "slot")
-    assert sorted(write_shards(plain, str(tmp_path / "shards")).collect()) == sorted(plain.collect())
+    stored = write_shards(plain, str(tmp_path / "shards"))
+    assert sorted(stored.collect()) == sorted(plain.collect())
     assert {path.name for path in tmp_path.glob("shards/shard=*")} == {"shard=0", "shard=1"}

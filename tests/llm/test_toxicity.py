@@ -54,7 +54,7 @@ def test_held_out_texts_are_told_apart_with_evidence(spark, model):
     clean = [prose(n, 150) for n in range(2000, 2030)]
     rows = score_toxicity(documents(spark, texts + clean), model).orderBy("doc_id").collect()
     assert [row.score >= 0.5 for row in rows] == [True] * len(texts) + [False] * len(clean)
-    assert (sorted(rows[30].terms), rows[31].terms, rows[-1].terms) == (["blarg", "zorp"], ["grobn*"], [])
+    assert [sorted(row.terms) for row in rows[30:33]] == [["blarg", "zorp"], ["grobn*"], []]
     assert all(row.neighbours[0].doc_id % 5 == 0 for row in rows[:30])
     assert rows[-1].neighbours == [(1, 1.0, 240, 0)]
 
@@ -64,7 +64,8 @@ def test_similarity_is_the_cosine_with_frequencies_of_the_whole_corpus(spark, mo
     weight = 1 + np.log(401 / (1 + holding))
     query, example = np.array([1 + np.log(200), weight]), np.array([1 + np.log(150), weight])
     nearest = score_toxicity(documents(spark, ["ta " * 200 + "zorp"]), model).first().neighbours[0]
-    assert nearest.similarity == pytest.approx(query @ example / np.hypot(*query) / np.hypot(*example))
+    cosine = query @ example / np.hypot(*query) / np.hypot(*example)
+    assert nearest.similarity == pytest.approx(cosine)
 
 
 def test_odd_rows_extra_columns_and_an_empty_table(spark, model):

@@ -15,7 +15,7 @@ from roadgauge.functions.accuracy import error_measures
 from roadgauge.models.forest import ForestSettings
 from roadgauge.models.training import TrainingSettings
 from roadgauge.operators.requests import as_readings
-from roadgauge.plans import dataset, evaluation, scoring, training, workflow
+from roadgauge.plans import dataset, evaluation, outlook, scoring, training, workflow
 from roadgauge.sources.tables import load
 from roadgauge.streaming.requests import score_stream
 from tests.compare import assert_same_rows
@@ -126,3 +126,32 @@ def test_scores_from_the_feed_follow_the_feed(spark, medium_dir):
     scored = with_inputs(scored, medium_dir)
     built = dataset.build_readings_dataset(spark, medium_dir)
     assert correlation_with_history(scored, built) >= 0.8
+
+
+def test_the_audit_shows_predictions_that_follow_each_location(spark, medium_dir):
+    rows = evaluation.location_bias_audit(spark, medium_dir).collect()
+    assert all((row.observed_rows == 0) == (row.mae is None) for row in rows)
+    actual, predicted, mae = np.array([row[2:5] for row in rows if row.observed_rows]).T
+    assert np.corrcoef(actual, predicted)[0, 1] >= 0.85 and (mae >= abs(actual - predicted)).all()
+    days = [row.day_volumes for row in rows]
+    assert {len(day) for day in days} == {24}
+    assert [row.lookalikes for row in rows] == [days.count(day) - 1 for day in days]
+
+
+def test_ranges_hold_nine_volumes_in_ten(spark, medium_dir):
+    rows = outlook.prediction_intervals(spark, medium_dir, THIN_FOREST).drop("reading_id")
+    actual, predicted, lower, upper, certain = np.array(rows.collect()).T
+    held = (lower <= actual) & (actual <= upper)
+    assert 0.87 <= held.mean() <= 0.93
+    assert all(held[np.digitize(predicted, [300, 600]) == n].mean() >= 0.8 for n in range(3))
+    assert (upper - lower).mean() < 0.6 * actual.mean() and r2(rows) > 0.85
+    assert (0 <= lower).all() and (lower <= predicted.clip(0)).all() and (predicted <= upper).all()
+    assert (certain == (np.digitize(lower, [300, 600]) == np.digitize(upper, [300, 600]))).all()
+
+
+def test_forecasts_beat_repeating_the_last_volume(spark, medium_dir, tmp_path):
+    outlook.next_hours_forecast(spark, medium_dir, str(tmp_path))
+    horizons = spark.read.json(f"{tmp_path}/errors").collect()
+    assert sorted(row.horizon_hours for row in horizons) == [1, 2, 3]
+    for row in horizons:
+        assert row.forecast.r2 > 0.70 and row.forecast.mae < 0.75 * row.repeating.mae

@@ -17,7 +17,7 @@ from roadgauge.models.bundle import ModelStore, teachable
 from roadgauge.models.forest import ForestSettings, fit_forest, fit_layout
 from roadgauge.models.training import rank_importances
 from roadgauge.operators.encoding import FEATURES, read_vocabulary
-from roadgauge.plans import evaluation, preparation_sql, training
+from roadgauge.plans import evaluation, outlook, preparation_sql, training
 from roadgauge.plans.scoring import score_scenarios
 from roadgauge.sources.tables import load
 from roadgauge.streaming.requests import stream_model_refresh
@@ -226,6 +226,22 @@ def test_the_backtest_uses_only_earlier_months(spark, awkward_dir):
     assert march[1:4] == pytest.approx(expected)
 
 
+def test_later_counts_never_change_a_forecast(spark, tmp_path):
+    def forecasts(last_volume: float) -> list:
+        reports = [(hour, "A", at(hour), 100.0 + hour % 24, at(hour)) for hour in range(215)]
+        reports += [(215, "A", at(215), last_volume, at(215)), (216, "new", at(214), 7.0, at(215))]
+        data_dir = write_folder(tmp_path / str(last_volume), sensor_feed=reports)
+        rows = outlook.next_hours_forecast(spark, data_dir).drop("actual_volume").collect()
+        assert len(rows) == 3 * (7 * 24 + 1)
+        return sorted(row for row in rows if row.origin_ts < at(215))
+
+    rows = forecasts(123.0)
+    assert rows == forecasts(9_000.0)
+    for _, origin, horizon, _, predicted in rows[:-3]:
+        assert predicted == pytest.approx(100 + (origin.hour + horizon) % 24, rel=0.001)
+    assert all(5 < row.predicted_volume < 8 for row in rows[-3:])
+
+
 def changing_network(folder: Path, early_feed: float, last_week: float) -> str:
     """An archive of two days at volume 100, then three days and a last week of reports.
 

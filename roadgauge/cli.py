@@ -97,7 +97,7 @@ def _run(spark: SparkSession, arguments: Namespace) -> DataFrame | None:
     if arguments.stage:
         workflow.run_stage(arguments.stage)
     else:
-        workflow.resume()
+        workflow.log_run(workflow.resume())
     return workflow.scored_requests() if STAGES[-1] in workflow.finished() else None
 
 

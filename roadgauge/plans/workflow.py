@@ -1,9 +1,11 @@
 """Build, train and score in order, passing files from one stage to the next."""
 
 import logging
+from collections.abc import Sequence
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadgauge.errors import StageOrderError
 from roadgauge.models.scoring import SCORED_COLUMNS, SCORED_SCHEMA
@@ -11,7 +13,9 @@ from roadgauge.models.training import TrainingSettings
 from roadgauge.plans.dataset import build_readings_dataset
 from roadgauge.plans.scoring import score_and_save
 from roadgauge.plans.training import train_and_save
+from roadgauge.session import small_table
 from roadgauge.sources import filesystem
+from roadgauge.sources.csv_exchange import read_export
 from roadgauge.sources.journal import Journal
 from roadgauge.sources.scratch import output_folder, scratch_scope
 from roadgauge.sources.tables import table_path
@@ -25,6 +29,9 @@ STAGE_INPUTS = {
     "score": ("scenarios",),
 }
 STAGES = tuple(STAGE_INPUTS)
+LOG_SCHEMA = (
+    "run_no int, stage string, redone boolean, row_count bigint, usable_rows bigint, r2 double"
+)
 
 
 class Workflow:
@@ -76,6 +83,25 @@ class Workflow:
         scored = self._spark.read.schema(SCORED_SCHEMA).parquet(f"{self._work_dir}/scored")
         return scored.select(SCORED_COLUMNS)
 
+    def log_run(self, redone: Sequence[str]) -> None:
+        """Add a run to the log: which stages it redid, and what each has stored after it."""
+        spark, folder = self._spark, f"{self._work_dir}/runs"
+        volume, weather = F.isnotnull("traffic_volume"), F.isnotnull("weather_condition")
+        counts = map(F.count_if, [F.lit(True), volume, weather, weather & volume])
+        built = read_export(spark, f"{self._dataset}/readings").agg(*counts).first()
+        summary = spark.read.schema("r2 double").json(f"{self._model}/reports/summary").first()
+        scored = self.scored_requests().agg(F.count("*"), F.expr("count_if(status = 'ok')")).first()
+        figures = [(*built[:2], None), (*built[2:], summary.r2), (*scored, None)]
+
+        number = self.run_log().agg(F.zeroifnull(F.max("run_no"))).first()[0] + 1
+        rows = [(number, stage, stage in redone, *own) for stage, own in zip(STAGES, figures)]
+        small_table(spark, rows, LOG_SCHEMA).coalesce(1).write.parquet(folder, "append")
+
+    def run_log(self) -> DataFrame:
+        """One row per logged run and stage."""
+        filesystem.make_folder(self._spark, f"{self._work_dir}/runs")
+        return self._spark.read.schema(LOG_SCHEMA).parquet(f"{self._work_dir}/runs")
+
     def _condition(self, stage: str) -> dict[str, str | None]:
         paths = [table_path(self._data_dir, table) for table in STAGE_INPUTS[stage]]
         settings = repr(self._settings) if stage == "train" else None

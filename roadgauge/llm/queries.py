@@ -109,16 +109,10 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 40 shards with equal row counts and the same mixture of sources."""
     text = F.coalesce("text", F.lit(""))
-    rows = read_corpus_table(spark, data_dir).select(
+    return interleave_shards(read_corpus_table(spark, data_dir), SHARDS).select(
         "doc_id",
-        "source",
         (F.octet_length(text) + 16).cast("long").alias("size"),
         F.crc32(text).alias("text_crc32"),
-    )
-    return interleave_shards(rows, SHARDS, identity=("doc_id", "text_crc32")).select(
-        "doc_id",
-        "size",
-        "text_crc32",
         F.lit("rows").alias("law"),
         "shard",
         "slot",

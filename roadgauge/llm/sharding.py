@@ -65,9 +65,11 @@ def interleave_shards(
 
 
 def write_shards(placed: DataFrame, path: str) -> DataFrame:
-    """Write one folder per shard, whose files hold rising slots, and return the stored table."""
-    in_order = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    return write_table(in_order, path, partition_by="shard")
+    """Write one folder per shard, whose files hold rising slots, and return the stored table.
+
+    Rows leave ``interleave_shards`` in long runs of one shard, so they need no further shuffle.
+    """
+    return write_table(placed.sortWithinPartitions("shard", "slot"), path, partition_by="shard")
 
 
 def _with_fraction(drawn: DataFrame, bits: int, seed: int) -> DataFrame:

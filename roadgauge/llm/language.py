@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from roadgauge.llm.arrays import run_starts, text_bytes, text_slices
 from roadgauge.llm.frames import whole_text, with_fields, workspace
+from roadgauge.operators.joins import lookup
 from roadgauge.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -162,10 +163,14 @@ def _sample(docs: DataFrame, settings: KernelSettings) -> DataFrame:
     labelled = docs.where(F.col("lang").isNotNull() & _has_letter()).select(
         "lang", whole_text(), F.xxhash64(F.lit(settings.seed), "text").alias("draw")
     )
-    turn = F.dense_rank().over(Window.partitionBy("lang").orderBy("draw"))
-    chosen = (
-        labelled.select("lang", "draw")
-        .distinct()
+    draws = materialize(labelled.select("lang", "draw").distinct())
+    sized = lookup(draws, materialize(draws.groupBy("lang").count()), ["lang"], ["draw"])
+    # Draws are uniform, so only those in this low range can be among a language's lowest. However
+    # large the language, just these few meet in one task.
+    expected_turn = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    chosen = materialize(
+        sized.where(expected_turn <= 1.2 * settings.examples_per_language + 50)
         .withColumn("turn", turn)
         .where(F.col("turn") <= settings.examples_per_language)
         .orderBy("turn", "lang")

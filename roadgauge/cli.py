@@ -5,6 +5,7 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,15 +13,17 @@ from roadgauge import catalog
 from roadgauge.errors import RoadgaugeError
 from roadgauge.models.bundle import ModelStore
 from roadgauge.models.forest import ForestSettings
+from roadgauge.models.scoring import SCORED_COLUMNS, score_requests
 from roadgauge.models.training import TrainingSettings
 from roadgauge.operators.context import Calendars
+from roadgauge.operators.requests import single_request
 from roadgauge.plans.dataset import build_readings_dataset
 from roadgauge.plans.exchange import load_csv_folder
 from roadgauge.plans.scoring import score_and_save
 from roadgauge.plans.training import train_and_save
 from roadgauge.plans.workflow import STAGES, Workflow
 from roadgauge.session import build_session
-from roadgauge.sources.tables import load
+from roadgauge.sources.tables import load, read_table
 from roadgauge.streaming import alerts, ingest, live, requests
 
 # Each stream with what it needs beside its landing folder.
@@ -91,6 +94,15 @@ def _score(spark: SparkSession, arguments: Namespace) -> DataFrame:
     )
 
 
+def _predict(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Predict the volume at one place and hour with the model in service."""
+    bundle = ModelStore(spark, arguments.model).load()
+    asked = arguments.date, arguments.hour, arguments.place, arguments.weather
+    request = single_request(spark, *asked, arguments.holiday, arguments.event)
+    locations = read_table(spark, arguments.locations, "locations")
+    return score_requests(bundle, request, locations).select(SCORED_COLUMNS).drop("request_id")
+
+
 def _run(spark: SparkSession, arguments: Namespace) -> DataFrame | None:
     """Build, train and score in order, redoing only what is unfinished or out of date."""
     workflow = Workflow(spark, arguments.data, arguments.work, _training_settings(arguments))
@@ -168,6 +180,7 @@ def _parser() -> ArgumentParser:
     train = add("train", _train, ["readings", "model"])
     train.add_argument("--csv", action="store_true", help="the readings are a CSV export")
     add("score", _score, ["model", "requests", "locations", "output"])
+    _add_request_options(add("predict", _predict, ["model", "locations"]))
     run = add("run", _run, ["data", "work"])
     run.add_argument("--stage", choices=STAGES, help="run only this stage")
     for command in (train, run):
@@ -183,6 +196,15 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _add_request_options(command: ArgumentParser) -> None:
+    command.add_argument("--place", required=True, help="name of a location in the register")
+    command.add_argument("--date", required=True, type=date.fromisoformat, help="as YYYY-MM-DD")
+    command.add_argument("--hour", required=True, type=int, help="from 0 to 23")
+    command.add_argument("--weather", default="Clear", help="expected weather (default Clear)")
+    command.add_argument("--holiday", action="store_true", help="it is a weekend or a holiday")
+    command.add_argument("--event", action="store_true", help="a major event takes place")
+
+
 def _add_training_options(command: ArgumentParser) -> None:
     usual = TrainingSettings()
     numbers = {

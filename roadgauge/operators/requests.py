@@ -1,13 +1,30 @@
 """Requests for a prediction: resolving, checking and displaying what the user asked."""
 
-from pyspark.sql import Column, DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadgauge.functions.clock import calendar_columns, is_clock_hour, plus_hours
 from roadgauge.functions.columns import as_flag
 from roadgauge.operators.context import flag_holiday
 from roadgauge.operators.joins import lookup
-from roadgauge.sources.schemas import REQUEST
+from roadgauge.session import small_table
+from roadgauge.sources.schemas import REQUEST, SCHEMAS
+
+
+def single_request(
+    spark: SparkSession,
+    day: date,
+    hour: int,
+    location_name: str,
+    weather: str,
+    is_holiday: bool = False,
+    is_major_event: bool = False,
+) -> DataFrame:
+    """One request from plain values, as a table that is scored like any other. Its id is 0."""
+    row = 0, None, day, hour, location_name, weather, is_holiday, is_major_event
+    return small_table(spark, [row], SCHEMAS["scenarios"])
 
 
 def resolve_location_names(requests: DataFrame, locations: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 
 from roadgauge.cli import main
 from roadgauge.models.bundle import ModelStore
+from roadgauge.models.scoring import score_requests
 from roadgauge.plans import congestion_sql, workflow
 from roadgauge.plans.workflow import Workflow
 from roadgauge.sources.tables import load
@@ -70,6 +71,26 @@ def test_the_three_commands_pass_files_along(spark, awkward_dir, tmp_path, capsy
     assert "predicted_volume" in capsys.readouterr().out
 
 
+def test_one_request_is_answered_as_in_a_table(spark, awkward_dir, awkward_model, capsys):
+    tables = [load(spark, awkward_dir, name) for name in ("scenarios", "locations")]
+    scored = score_requests(ModelStore(spark, awkward_model).load(), *tables)
+    row = scored.where("status = 'ok' and is_holiday <> is_major_event").first()
+
+    def answer(place: str, hour: int) -> list[str]:
+        paths = f"--model {awkward_model} --locations {awkward_dir}/locations.parquet"
+        time = f"--date {row.request_date} --hour {hour}"
+        flag = "--holiday" if row.is_holiday else "--event"
+        names = ["--place", place, "--weather", row.weather_condition]
+        assert main([*f"predict {paths} {time} {flag}".split(), *names]) == 0
+        shown = capsys.readouterr().out.splitlines()[3]
+        return [cell.strip() for cell in shown.split("|")[2:-1]]
+
+    expected = ["ok", str(row.predicted_volume), row.traffic_level]
+    assert answer(row.location_name, row.hour_of_day) == expected
+    assert answer(row.location_name, 24) == ["bad_time", "NULL", "NULL"]
+    assert answer("No Such Road", 8) == ["unknown_location", "NULL", "NULL"]
+
+
 def test_a_report_runs_by_name(spark, small_dir, tmp_path, capsys):
     assert run("list") == 0
     assert "peak_hours" in capsys.readouterr().out

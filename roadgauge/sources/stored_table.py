@@ -1,7 +1,7 @@
 """A partitioned Parquet table that incremental jobs can change safely."""
 
 from collections import deque
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,15 +69,23 @@ class StoredTable:
         merged = {n: self._take_small(n, folders) for n, folders in layout.items()}
         self._write(self._conform(rows).unionByName(self._scan(merged)), layout)
 
-    def insert_new(self, rows: DataFrame, key: Sequence[str]) -> set[int]:
-        """Add ``rows``, one per key, unless the key is stored already; returns their partitions."""
+    def insert_new(
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        complete: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> set[int]:
+        """Add ``rows``, one per key, unless the key is stored already; returns their partitions.
+
+        ``complete`` adds the columns that are costly to compute, and sees only the new rows.
+        """
         lead = F.col(key[0])
         extent = rows.agg(F.collect_set(self._partition), F.min(lead), F.max(lead))
         touched, low, high = extent.first()
         if touched:
             # Ids rise with time, so this filter lets the scan skip most of what is stored.
             stored = self.read(touched).where(lead.between(low, high))
-            self.append(rows.join(stored, list(key), "left_anti"))
+            self.append(complete(rows.join(stored, list(key), "left_anti")))
         return set(touched)
 
     def unused_folders(self) -> list[str]:

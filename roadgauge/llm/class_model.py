@@ -47,7 +47,7 @@ class ClassSettings:
     single_words: int = 4096
     word_groups: int = 512
     exchange_steps: int = 10
-    # So many counts travel with each task. Scores do not depend on it.
+    # At most so many counts travel with each task. Scores do not depend on it.
     carried_words: int = 1 << 18
 
 
@@ -167,10 +167,13 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
 
 
 def _lexicon(vocabulary: DataFrame, settings: ClassSettings) -> Lexicon:
+    words = vocabulary.where(F.octet_length("word") <= MAX_CARRIED_WORD_BYTES)
+    is_end = F.col("word") == END
+    size, least_count = _lexicon_cut(words.where(~is_end), settings)
     frequent = (
-        vocabulary.where(F.octet_length("word") <= MAX_CARRIED_WORD_BYTES)
-        .orderBy(F.col("word") != END, F.desc("count"), "word")
-        .limit(1 + max(settings.carried_words, settings.single_words))
+        words.where(is_end | (F.col("count") >= least_count))
+        .orderBy(~is_end, F.desc("count"), "word")
+        .limit(1 + size)
         .toArrow()
     )
     if not len(frequent):
@@ -178,6 +181,22 @@ def _lexicon(vocabulary: DataFrame, settings: ClassSettings) -> Lexicon:
     return Lexicon(frequent["word"].combine_chunks(), frequent["count"].to_numpy(), settings)
 
 
+def _lexicon_cut(words: DataFrame, settings: ClassSettings) -> tuple[int, int]:
+    """How many words the lexicon holds, and their least count, from a histogram of the counts.
+
+    A plain top-k would send k words from every partition to one task. Words of equal count are
+    carried all or none, unless some of them are needed as single words.
+    """
+    most = max(settings.carried_words, settings.single_words)
+    histogram = words.groupBy("count").agg(F.count("*").alias("words"))
+    histogram = histogram.orderBy(F.desc("count")).limit(most).toArrow()
+    if not len(histogram):
+        return 0, 0
+    reached = histogram["words"].to_numpy().cumsum()
+    size = min(max(reached[reached <= most].max(initial=0), settings.single_words), reached[-1])
+    return int(size), histogram["count"][np.searchsorted(reached, size)].as_py()
+
+
 def _classified(vocabulary: DataFrame, lexicon: Lexicon, classes: np.ndarray) -> DataFrame:
     @F.arrow_udf("long")
     def class_of(words: pa.Array) -> pa.Array:

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
 from itertools import pairwise
 from math import log10
 
@@ -72,6 +73,15 @@ def test_exchange_finds_the_parts_of_speech_and_prefers_their_order(spark):
     assert good.base_score < good.score
 
 
+@pytest.mark.parametrize(
+    ("single", "carried", "expected"), [(1, 5, "abc"), (4, 5, "abcd"), (1, 99, "abcdefg")]
+)
+def test_the_lexicon_splits_a_tie_only_for_single_words(spark, single, carried, expected):
+    settings = replace(SMALL, single_words=single, carried_words=carried, exchange_steps=1)
+    model = fit_class_model(documents(spark, ["g f e d c c b b a a a"]), settings)
+    assert model.lexicon.words.to_pylist() == ["", *expected]
+
+
 def test_a_model_of_nothing_scores_odd_rows_and_empty_tables(spark):
     model = fit_class_model(documents(spark, []), SMALL)
     docs = documents(spark, ["a b", "a b", "c", None], [1, 1, 1, None])

@@ -23,6 +23,9 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line of every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Growing a forest shuffles a histogram for every node, and scoring broadcasts all nodes.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    "spark.kryoserializer.buffer.max": "1g",
 }
 
 

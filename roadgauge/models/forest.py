@@ -74,7 +74,8 @@ class Forest:
     def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the mean of the trees' estimates, without a shuffle; null where a feature is null."""
         estimate = F.when(all_present(self.features), self._estimate)
-        return assemble(rows, self.features).select(*rows.columns, estimate.alias(name))
+        ordered = rows.sortWithinPartitions(*_path_order(self.features))
+        return assemble(ordered, self.features).select(*rows.columns, estimate.alias(name))
 
     @cached_property
     def _estimate(self) -> Column:
@@ -159,6 +160,14 @@ def assemble(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return assembler.transform(rows)
 
 
+def _path_order(features: Sequence[str]) -> list[str]:
+    """A sort order in which neighbouring rows take nearly the same path through each tree.
+
+    The forest is far larger than a processor's cache, but the part that one location uses is not.
+    """
+    return sorted(features, key=lambda name: name != "location_code")
+
+
 def _scoring_column(spark: SparkSession, grove: RandomForestRegressionModel) -> Column:
     """MLlib's own scoring expression, as a column that any table with ``features`` can use.
 

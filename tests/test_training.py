@@ -125,6 +125,17 @@ def test_a_forest_is_the_same_on_any_number_of_cores(spark, monkeypatch):
     assert predictions(2) == predictions(64)
 
 
+def test_a_partition_is_predicted_location_by_location_without_losing_a_row(spark):
+    features = ["hour_of_day", "location_code"]
+    rows = spark.range(0, 600, 1, 1).selectExpr(
+        "id", "id % 24 as hour_of_day", "nullif(id % 5, 4) as location_code", "id % 5 * 100 as y"
+    )
+    predicted = fit_forest(rows, "y", ["id"], QUICK_FOREST, features).predict(rows).collect()
+    runs = [(None, None), (0, 0), (1, 100), (2, 200), (3, 300)]
+    expected = [run for run in runs for _ in range(120)]
+    assert [(row.location_code, row.prediction) for row in predicted] == expected
+
+
 def test_a_large_training_set_is_fitted_once():
     assert fit_layout(500_000, ForestSettings()) == (2, 8)
     assert fit_layout(900_000_000, ForestSettings()) == (900, 1)

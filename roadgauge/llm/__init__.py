@@ -3,7 +3,7 @@
 ========================  ======================================================================
 ``repeats``               cut passages that occur more than once, by sorting suffixes
 ``near_duplicates``       group documents with nearly the same word shingles
-``decontamination``       find benchmark items in documents, also after light edits
+``decontamination``       find benchmark items in documents, also after edits
 ``quality``               clean documents line by line and reject those that lose too much
 ``class_model``           score documents with a class-based language model
 ``language``              identify languages with a string kernel

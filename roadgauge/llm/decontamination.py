@@ -1,10 +1,12 @@
 """Find benchmark items in documents, word for word or after edits.
 
-Items are sorted into classes by length, and each class has its own window width: the widest for
-which a copy of the item is sure to hold a whole window of the document, wherever it lies. The
-items' windows are indexed by random walks (see ``cgk``), and walks are added until edited copies
-of the items themselves are found at the target recall. A collision points at an item-sized stretch
-of the document, whose exact edit distance decides.
+Every copy within the allowed edits holds a piece of its item nearly unchanged (see ``pigeonhole``).
+Such a piece points at an item-sized stretch of the document, whose exact edit distance decides.
+
+On request, random walks (see ``cgk``) point at the stretches instead, and miss some edited copies.
+Items are then sorted into classes by length, and each class has its own window width: the widest
+for which a copy of the item is sure to hold a whole window of the document, wherever it lies. Walks
+are added until lightly edited copies of the items themselves are found at the target recall.
 
 The benchmark is taken in blocks of bounded size, each in one pass over the documents.
 """
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 from roadgauge.llm.arrays import plain_texts, text_bytes, text_slices
 from roadgauge.llm.cgk import WalkIndex, cut_windows, substring_distance, window_starts
 from roadgauge.llm.frames import ROW_KEY, attach, row_key, whole_text
+from roadgauge.llm.pigeonhole import PieceIndex, seed_bytes
 from roadgauge.sources.scratch import materialize
 
 WINDOW_WIDTHS = (8, 16, 32, 64, 128)
@@ -39,15 +42,20 @@ class LeakSearch:
     """What counts as a leak. Edits are counted in bytes, as a share of the item's length."""
 
     max_edit_share: float = 0.2
-    # Of the copies with this share of scattered edits, at least ``recall`` are found. Copies with
-    # fewer edits, or with edits that lie together, are found more often; exact ones always.
+    # Only for an ``approximate`` search: of the copies with this share of scattered edits, at least
+    # ``recall`` are found. Exact copies are always found, and those with more edits often missed.
     design_edit_share: float = 0.05
     recall: float = 0.95
     # A shorter item is a common phrase rather than evidence, and is not searched for.
     min_item_bytes: int = 18
-    # The benchmark text of one pass. Its index takes about 100 times as much memory.
+    # The benchmark text of one pass. Its index takes about 160 times as much memory.
     block_bytes: int = 1 << 20
     seed: int = 42
+    approximate: bool = False
+
+    def allowed_edits(self, item: bytes) -> int:
+        """The greatest edit distance at which a stretch of text is a copy of the item."""
+        return int(self.max_edit_share * len(item))
 
 
 def find_leaks(
@@ -97,12 +105,11 @@ def _leak_finder(items: pa.Table, search: LeakSearch) -> Column:
     item_ids = items["item_id"].to_pylist()
     plain = plain_texts(items["text"].combine_chunks())
     texts = [text.encode().rstrip(b" ") for text in plain.to_pylist()]
-    by_width = defaultdict(list)
+    kind, by_width = _SizeClass if search.approximate else _SeedClass, defaultdict(list)
     for number, text in enumerate(texts):
         if len(text) >= search.min_item_bytes:
-            fitting = [width for width in WINDOW_WIDTHS if WIDTHS_PER_ITEM * width <= len(text)]
-            by_width[fitting[-1]].append(number)
-    classes = [_SizeClass(width, numbers, texts, search) for width, numbers in by_width.items()]
+            by_width[kind.width_for(text, search)].append(number)
+    classes = [kind(width, numbers, texts, search) for width, numbers in by_width.items()]
 
     def leaks_in(documents: pa.Array) -> list[list[tuple[int, int]]]:
         data, offsets = text_bytes(plain_texts(documents))
@@ -110,7 +117,7 @@ def _leak_finder(items: pa.Table, search: LeakSearch) -> Column:
         for size_class in classes:
             for (owner, number), starts in size_class.candidates(data, offsets).items():
                 document = data[offsets[owner] : offsets[owner + 1]]
-                allowed = int(search.max_edit_share * len(texts[number]))
+                allowed = search.allowed_edits(texts[number])
                 distance = _least_distance(texts[number], document, sorted(starts), allowed)
                 if distance <= allowed:
                     leaks[owner].append((item_ids[number], distance))
@@ -135,9 +142,36 @@ def _least_distance(item: bytes, document: np.ndarray, starts: list[int], allowe
     return min(substring_distance(item, document[low:high].tobytes()) for low, high in stretches)
 
 
+class _SeedClass:
+    """The items that share a seed width, indexed so that none of their copies is missed."""
+
+    @staticmethod
+    def width_for(item: bytes, search: LeakSearch) -> int:
+        return seed_bytes(len(item), search.allowed_edits(item))
+
+    def __init__(self, width: int, numbers: list[int], texts: list[bytes], search: LeakSearch):
+        members = [texts[number] for number in numbers]
+        self.numbers = np.array(numbers)
+        self.index = PieceIndex(members, list(map(search.allowed_edits, members)), width)
+
+    def candidates(self, data: np.ndarray, offsets: np.ndarray) -> dict[tuple[int, int], set[int]]:
+        """For pairs of a text and an item, the places in the text where the item may start."""
+        places = defaultdict(set)
+        for starts, members, leads in self.index.search(data):
+            texts = np.searchsorted(offsets, starts, "right") - 1
+            hits = np.column_stack([texts, self.numbers[members], starts - offsets[texts] - leads])
+            for text, number, origin in hits.tolist():
+                places[text, number].add(origin)
+        return places
+
+
 class _SizeClass:
     """The items that share a window width, with as many walks as the target recall needs."""
 
+    @staticmethod
+    def width_for(item: bytes, search: LeakSearch) -> int:
+        return max(width for width in WINDOW_WIDTHS if WIDTHS_PER_ITEM * width <= len(item))
+
     def __init__(self, width: int, numbers: list[int], texts: list[bytes], search: LeakSearch):
         random = np.random.default_rng([search.seed, width])
         members = [texts[number] for number in numbers]

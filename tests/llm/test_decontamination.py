@@ -87,6 +87,52 @@ def test_edited_copies_reach_the_target_recall_with_exact_distances(spark):
         assert row.leaks == [(item, table_distance(ITEMS[item].encode(), row.text.encode()))]
 
 
+@pytest.mark.parametrize("share", [0.1, 0.15, 0.2, 0.25])
+def test_every_copy_within_the_allowed_edits_is_found_and_no_other(spark, share):
+    texts = [f"{plain(n, 9)} {misspelt(ITEMS[n % 30], share, n)} {plain(-n, 9)}" for n in range(90)]
+    docs, expected = documents(spark, texts), []
+    for n, text in enumerate(texts):
+        distance = table_distance(ITEMS[n % 30].encode(), text.encode())
+        expected.append([(n % 30, distance)] if distance <= len(ITEMS[n % 30]) // 5 else [])
+    rows = find_leaks(docs, benchmark(spark)).orderBy("doc_id").collect()
+    assert [row.leaks for row in rows] == expected
+    kept = {row.doc_id for row in drop_contaminated(docs, benchmark(spark)).collect()}
+    assert kept == {n for n, leaks in enumerate(expected) if not leaks}
+
+
+@pytest.mark.parametrize("share", [0, 0.05, 0.2, 0.3])
+def test_evenly_spread_edits_give_the_same_leaks_as_comparing_all_pairs(spark, share):
+    # Made-up items, and copies deliberately edited so that hardly any long piece stays whole.
+    draw, texts = random.Random(1), []
+    items = ["".join(draw.choices("abcdef", k=length)) for length in [*range(18, 46), 80, 81, 150]]
+    for item in items * 6:
+        copy, edits, phase = list(item), int(share * len(item)), draw.random()
+        for step in range(edits):
+            at = int((step + phase) * len(item) / edits)
+            copy[at] = draw.choice(["q", "", "x" + copy[at]])
+        texts.append("z" * draw.randrange(2) + "".join(copy) + "z" * draw.randrange(2))
+    search = LeakSearch(max_edit_share=share)
+    found = find_leaks(documents(spark, texts), benchmark(spark, list(enumerate(items))), search)
+    for row in found.collect():
+        distances = enumerate(substring_distance(i.encode(), row.text.encode()) for i in items)
+        expected = [(n, edits) for n, edits in distances if edits <= int(share * len(items[n]))]
+        assert expected and row.leaks == expected
+
+
+def test_a_piece_that_many_items_share_loses_no_copy(spark):
+    items = [f"which of these is {plain(f'question {n}', 25)}" for n in range(60)]
+    text = f"{'which of these is ' * 4000}{misspelt(items[7], 0.15, 0)}"
+    found = find_leaks(documents(spark, [text]), benchmark(spark, list(enumerate(items))))
+    assert found.first().leaks == [(7, table_distance(items[7].encode(), text.encode()))]
+
+
+def test_the_approximate_search_finds_lightly_edited_copies(spark):
+    copies = [misspelt(ITEMS[n % 30], 0.05, n) for n in range(450)]
+    texts = [f"{plain(n, 20 + n % 9)} {copy} {plain(-n, 30)}" for n, copy in enumerate(copies)]
+    found = find_leaks(documents(spark, texts), benchmark(spark), LeakSearch(approximate=True))
+    assert found.where("contaminated").count() >= 0.93 * len(texts)
+
+
 def test_a_shared_window_alone_is_no_leak(spark):
     docs = documents(spark, [prose(1, 50) + ITEMS[29][:300] + prose(2, 50)])
     assert not find_leaks(docs, benchmark(spark)).first().contaminated

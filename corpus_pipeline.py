@@ -16,7 +16,8 @@ from roadgauge.llm.repeats import remove_repeats
 from roadgauge.sources.scratch import materialize, scratch_scope
 
 MIN_LANGUAGE_SCORE = 0.5
-# Fifty words of four letters and a space.
+# A passage has over fifty words, or so many bytes, which also serves scripts without spaces.
+MIN_PASSAGE_WORDS = 51
 MIN_PASSAGE_BYTES = 250
 
 
@@ -48,7 +49,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
         n_chars = F.length("kept_text").cast(docs.schema["n_chars"].dataType)
         shortened = shortened.withField("n_chars", n_chars)
     return (
-        remove_repeats(wrapped, MIN_PASSAGE_BYTES)
+        remove_repeats(wrapped, MIN_PASSAGE_BYTES, min_words=MIN_PASSAGE_WORDS)
         .where(uncut | F.col("kept_text").rlike(r"\S"))
         .select(F.inline(F.array(F.when(uncut, F.col("row")).otherwise(shortened))))
     )

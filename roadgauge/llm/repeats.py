@@ -11,8 +11,12 @@ stretch of text whose windows all chose it.
    say so on both sides, so hashes only route the work and never decide a match.
 4. Before that, an anchor with too many different contexts has them sliced. The windows of a narrow
    slice share far more than the anchor, which gives a finer key, down to the window itself.
+
+A run of words that is shorter than a window holds none. If such runs count too, each is listed by
+its SHA-256 digest, as contexts are, and those that occur twice are cut with the windows.
 """
 
+import hashlib
 import math
 from collections import defaultdict
 from collections.abc import Iterator
@@ -24,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadgauge.llm.arrays import MIXER, run_starts, small_batches, text_bytes
+from roadgauge.llm.arrays import MIXER, SPACE, run_starts, small_batches, text_bytes
 from roadgauge.llm.frames import ROW_KEY, ROW_KEY_SCHEMA, attach, let, row_key, workspace
 from roadgauge.llm.suffix_sort import deep_shallow_sort
 from roadgauge.operators.joins import lookup
@@ -51,9 +55,14 @@ class _Anchors(NamedTuple):
     stops: np.ndarray
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_group: int = 2000) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 400, max_group: int = 2000, min_words: int | None = None
+) -> DataFrame:
     """Cut every byte that lies in a string of ``min_bytes`` bytes which also starts elsewhere.
 
+    With ``min_words``, every repeated run of so many whole words goes too, however few its bytes.
+    Words lie between ASCII white space.
+
     Texts are read as UTF-8 bytes. Matches never cross documents, may overlap or lie in the same
     document, and are all judged on the input, so every copy goes. Adds:
 
@@ -67,9 +76,17 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_group: int = 2000)
     """
     if min_bytes < 16:
         raise ValueError("min_bytes must be at least 16")
+    if min_words is not None and min_words < 1:
+        raise ValueError("min_words must be at least 1")
     with workspace(docs.sparkSession) as keep:
         contexts = _split_crowded(_shared_contexts(docs, min_bytes), min_bytes, max_group)
-        spans = keep(_merged_spans(contexts, _repeated_parts(contexts, min_bytes)))
+        places = contexts.select(*ROW_KEY, "digest", "starts")
+        parts = _repeated_parts(contexts, min_bytes)
+        if min_words:
+            runs = _short_runs(docs, min_words, min_bytes)
+            places = places.unionByName(runs.drop("length"))
+            parts = parts.unionByName(_repeated_runs(runs))
+        spans = keep(_merged_spans(places, parts))
 
     docs = attach(docs, spans)
     docs = docs.withColumn("removed_spans", F.coalesce("removed_spans", F.array().cast(_SPANS)))
@@ -171,8 +188,23 @@ def _repeated_parts(contexts: DataFrame, min_bytes: int) -> DataFrame:
     return materialize(grouped.mapInArrow(partial(_match_groups, min_bytes), schema))
 
 
-def _merged_spans(contexts: DataFrame, parts: DataFrame) -> DataFrame:
-    places = contexts.select(*ROW_KEY, "digest", "starts")
+def _short_runs(docs: DataFrame, min_words: int, min_bytes: int) -> DataFrame:
+    """The runs of ``min_words`` words that hold no window, with their ``starts`` in each text."""
+    runs = docs.select(*row_key(), _raw_text()).mapInArrow(
+        partial(_cut_short_runs, min_words, min_bytes),
+        f"{ROW_KEY_SCHEMA}, digest binary, length long, starts array<long>",
+    )
+    return materialize(runs)
+
+
+def _repeated_runs(runs: DataFrame) -> DataFrame:
+    """The runs that occur more than once, each as a part from its first byte to its last."""
+    totals = runs.groupBy("digest", "length").agg(F.sum(F.size("starts")).alias("times"))
+    repeated = totals.where("times > 1")
+    return materialize(repeated.selectExpr("digest", "0L as first", "length as stop"))
+
+
+def _merged_spans(places: DataFrame, parts: DataFrame) -> DataFrame:
     spans = (
         lookup(places, parts, ["digest"], ROW_KEY, "inner")
         .withColumn("at", F.explode("starts"))
@@ -264,6 +296,36 @@ def _cut_contexts(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator
         )
 
 
+def _cut_short_runs(
+    min_words: int, min_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        data, offsets = text_bytes(batch["text"])
+        # A space around each text keeps its words apart from those of the next.
+        data, origins = np.insert(data, offsets, SPACE), offsets + np.arange(1, len(offsets) + 1)
+        blank = (data == SPACE) | ((data >= ord("\t")) & (data <= ord("\r")))
+        edges = np.flatnonzero(blank[1:] != blank[:-1]) + 1
+        stops = edges[2 * min_words - 1 :: 2]
+        starts = edges[: 2 * len(stops) : 2]
+        short = np.flatnonzero(stops - starts < min_bytes)
+        owners = np.searchsorted(origins, starts[short], "right") - 1
+        runs = np.column_stack([owners, origins[owners], starts[short], stops[short]])
+        text, places = data.tobytes(), defaultdict(list)
+        for owner, origin, start, stop in runs[stops[short] < origins[owners + 1]].tolist():
+            digest = hashlib.sha256(text[start:stop]).digest()
+            places[owner, digest, stop - start].append(start - origin)
+        if places:
+            owners, digests, lengths = zip(*places, strict=True)
+            yield pa.record_batch(
+                {
+                    **{name: batch[name].take(list(owners)) for name in ROW_KEY},
+                    "digest": pa.array(digests, pa.binary()),
+                    "length": pa.array(lengths, pa.int64()),
+                    "starts": pa.array(places.values(), pa.list_(pa.int64())),
+                }
+            )
+
+
 def _match_groups(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Match contexts that arrive in order of their groups, many whole groups at a time."""
     waiting = []

@@ -106,6 +106,15 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, folder):
     assert sorted(corpus_pipeline.run(spark, folder).collect()) == sorted(expected.collect())
 
 
+def test_a_passage_of_over_fifty_words_is_cut_however_short_they_are(spark, folder):
+    fifty, over_fifty = " ".join("abcde" * 10), " ".join("xyz" * 17)
+    passages = [fifty, fifty, over_fifty, over_fifty]
+    texts = [f"before{n} {passage} {n}after" for n, passage in enumerate(passages)]
+    result = corpus_pipeline.cut_repeated_passages(spark, corpus(spark, texts), folder)
+    expected = [*texts[:2], "before2  2after", "before3  3after"]
+    assert [row.text for row in result.orderBy("doc_id").collect()] == expected
+
+
 @pytest.mark.parametrize(("number", "kept"), [(0, 7), (1, 16), (2, 21), (3, 21)])
 def test_stages_keep_their_columns_on_odd_rows(spark, folder, number, kept):
     texts, ids = [*ODD_TEXTS * 2, prose("long", 30_000)], [*range(10), *range(5), *[None] * 5, 99]

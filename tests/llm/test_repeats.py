@@ -1,7 +1,8 @@
 """Suffix sorting and the removal of repeated passages, against brute force."""
 
 import os
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 from itertools import groupby, pairwise
 
 import pytest
@@ -89,3 +90,18 @@ def test_odd_ids_split_characters_and_extra_columns(spark):
 
 def test_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
+
+
+def test_repeated_runs_of_words_go_with_the_windows_as_by_brute_force(shuffling_spark):
+    short = "a é\tb\nc  d e"
+    texts = [*corpus(), short, f"x {short}", f"y{short}", "1 2 3", "4 5 6", "1 2 3 4 5 6", "o " * 7]
+    runs = defaultdict(list)
+    for n, text in enumerate(texts):
+        words = list(re.finditer(rb"\S+", data := (text or "").encode()))
+        for first, last in zip(words, words[5:]):
+            runs[data[first.start() : last.end()]].append((n, first.start(), last.end()))
+    spans = [(n, *span) for n, (found, _) in enumerate(brute_force(texts, 250)) for span in found]
+    spans += [span for copies in runs.values() if len(copies) > 1 for span in copies]
+    rows = remove_repeats(documents(shuffling_spark, texts), 250, min_words=6).collect()
+    cut = [(row.doc_id, at) for row in rows for span in row.removed_spans for at in range(*span)]
+    assert sorted(cut) == sorted({(n, at) for n, *span in spans for at in range(*span)})

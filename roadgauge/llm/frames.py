@@ -3,6 +3,8 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,6 +67,22 @@ def attach(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame
     return keyed.join(renamed, keys, how).drop(*keys)
 
 
+def sum_counts(
+    rows: DataFrame, count: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
+    """Add up whole-number arrays of one ``shape``, which ``count`` makes of each batch of rows."""
+
+    def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(map(count, batches), np.zeros(shape, np.int64)).ravel()
+        yield pa.record_batch({"cell": np.flatnonzero(total), "count": total[total != 0]})
+
+    parts = rows.mapInArrow(of_partition, "cell long, count long")
+    cells, counts = parts.groupBy("cell").sum("count").toArrow().columns
+    total = np.zeros(shape, np.int64)
+    total.ravel()[cells.to_numpy()] = counts.to_numpy()
+    return total
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Scratch space for an operator's steps, which yields the function that keeps its result.

@@ -3,12 +3,15 @@
 ========================  ======================================================================
 ``repeats``               cut passages that occur more than once, by sorting suffixes
 ``near_duplicates``       group documents with nearly the same word shingles
+``simhash``               group documents whose fingerprints differ in a few bits
 ``decontamination``       find benchmark items in documents, also after edits
 ``quality``               clean documents line by line and reject those that lose too much
 ``class_model``           score documents with a class-based language model
 ``language``              identify languages with a string kernel
 ``toxicity``              score toxicity from the nearest labelled examples
 ``urls``                  allow or block addresses by a memory-mapped rule list
+``clustering``            cluster embeddings around centroids, in exact arithmetic
+``importance``            draw the documents that resemble a target corpus
 ``packing``               pack token ids into sequences of a fixed length, in order
 ``sharding``              deal rows into shards that each hold the mixture of the whole
 ========================  ======================================================================

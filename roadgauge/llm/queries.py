@@ -1,21 +1,24 @@
 """Each corpus operator applied to the whole tables of a data folder, with a compact result.
 
-The folder holds ``documents``, ``benchmark``, ``labels`` and ``pages`` as ``<table>.parquet``.
-Texts, spans and token ids are reduced to counts and digests, so that runs can be compared. Where a
-model is learned, a fold of the documents is held out so that its accuracy can be read off.
+The folder holds ``documents``, ``benchmark``, ``labels``, ``pages`` and ``embeddings`` as
+``<table>.parquet``. Results carry counts and digests, so that runs can be compared. Where a model
+is learned, a fold of the documents is held out so that its accuracy can be read off.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadgauge.llm.class_model import fit_class_model, score_documents
+from roadgauge.llm.clustering import cluster_vectors
 from roadgauge.llm.decontamination import find_leaks
+from roadgauge.llm.importance import Resampling, resample_towards
 from roadgauge.llm.language import fit_language_model, identify_languages
 from roadgauge.llm.near_duplicates import Likeness, group_near_duplicates
 from roadgauge.llm.packing import pack_documents
 from roadgauge.llm.quality import clean_documents
 from roadgauge.llm.repeats import remove_repeats
 from roadgauge.llm.sharding import interleave_shards
+from roadgauge.llm.simhash import SimHashSettings, group_by_simhash
 from roadgauge.llm.toxicity import fit_toxicity_model, score_toxicity
 from roadgauge.llm.urls import build_rule_index, judge_urls
 from roadgauge.session import small_table
@@ -158,3 +161,34 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "terms",
         "neighbours",
     )
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash of three-word shingles and its group, linking within three bits."""
+    settings = SimHashSettings(shingle_words=3, max_distance=3)
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return group_by_simhash(read_corpus_table(spark, data_dir), settings).select(
+        "doc_id", digits.alias("fingerprint"), "component_id", "kept"
+    )
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable embedding's place among 16 centroids, and how tight the clusters are."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    clustering = cluster_vectors(vectors)
+    digest = F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256")
+    return clustering.members_with("cluster_inertia", digest).select(
+        "vec_id",
+        "cluster",
+        "distance",
+        "cluster_inertia",
+        F.lit(clustering.inertia()).cast("long").alias("inertia"),
+        "centroid_sha256",
+    )
+
+
+def importance_draws(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness in words to the benchmark, and its rank if in the tenth drawn."""
+    docs, target = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    drawn = resample_towards(docs, target, Resampling(share=0.1, longest_run=1))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")

@@ -64,3 +64,40 @@ FROM addresses
 LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY length(rule_host || rule_path) DESC) = 1
 """
+
+_ASSIGNMENT = """
+members_{step} AS (
+    SELECT vec_id, cluster, sum((value - centre) * (value - centre))::BIGINT AS distance
+    FROM components JOIN centroids_{step} USING (place) GROUP BY vec_id, cluster
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1),"""
+_MOVE = """
+centroids_{following} AS (
+    SELECT cluster, place,
+           coalesce((total - (total % size + size) % size) // size, centre) AS centre
+    FROM centroids_{step} LEFT JOIN (
+        SELECT cluster, place, sum(value) AS total, count(*) AS size
+        FROM members_{step} JOIN components USING (vec_id) GROUP BY cluster, place
+    ) USING (cluster, place)),"""
+
+EMBEDDING_CLUSTERS = f"""
+WITH usable AS (
+    SELECT vec_id, embedding FROM embeddings
+    WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64),
+components AS (
+    SELECT vec_id, generate_subscripts(embedding, 1) AS place,
+           floor(64 * unnest(embedding)::DOUBLE)::HUGEINT AS value
+    FROM usable),
+seeds AS (
+    SELECT vec_id, (row_number() OVER (ORDER BY sha256('1:' || vec_id)) - 1)::INTEGER AS cluster
+    FROM usable QUALIFY cluster < 16),
+centroids_0 AS (SELECT cluster, place, value AS centre FROM seeds JOIN components USING (vec_id)),
+{"".join((_ASSIGNMENT + _MOVE).format(step=step, following=step + 1) for step in range(3))}
+{_ASSIGNMENT.format(step=3)}
+digests AS (
+    SELECT cluster, sha256(string_agg(centre::VARCHAR, ',' ORDER BY place)) AS centroid_sha256
+    FROM centroids_3 GROUP BY cluster)
+SELECT vec_id, cluster, distance,
+       sum(distance) OVER (PARTITION BY cluster)::BIGINT AS cluster_inertia,
+       sum(distance) OVER ()::BIGINT AS inertia, centroid_sha256
+FROM members_3 JOIN digests USING (cluster)
+"""

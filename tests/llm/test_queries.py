@@ -12,8 +12,10 @@ from roadgauge.llm import queries, queries_sql
 from roadgauge.llm.queries import read_corpus_table
 from roadgauge.session import small_table
 from tests.compare import assert_same_rows
+from tests.llm.test_importance import plain_resampling
 from tests.llm.test_near_duplicates import all_pairs
 from tests.llm.test_repeats import brute_force
+from tests.llm.test_simhash import plain_components, plain_fingerprint
 from tests.llm.texts import ODD_TEXTS, prose, reworded, with_clashing_columns
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -39,7 +41,12 @@ def folder(spark, tmp_path) -> str:
 
 
 @pytest.mark.parametrize(
-    ("name", "table"), [("quality_verdicts", "documents"), ("url_verdicts", "pages")]
+    ("name", "table"),
+    [
+        ("quality_verdicts", "documents"),
+        ("url_verdicts", "pages"),
+        ("embedding_clusters", "embeddings"),
+    ],
 )
 def test_result_matches_sql(spark, medium_dir, name, table):
     result = getattr(queries, name)(spark, medium_dir)
@@ -65,6 +72,21 @@ def test_near_duplicate_groups_equal_all_pairs(shuffling_spark, small_dir):
     assert_same_rows(queries.near_duplicate_groups(shuffling_spark, small_dir).collect(), expected)
 
 
+def test_simhash_groups_equal_all_pairs(spark, small_dir):
+    prints = list(map(plain_fingerprint, texts_of(spark, small_dir)))
+    roots = plain_components(prints)
+    expected = [(n, f"{prints[n]:016x}", root, n == root) for n, root in enumerate(roots)]
+    assert_same_rows(queries.simhash_groups(spark, small_dir).collect(), expected)
+
+
+def test_importance_draws_equal_a_plain_count(spark, medium_dir):
+    items = [row.text for row in read_corpus_table(spark, medium_dir, "benchmark").collect()]
+    expected = plain_resampling(texts_of(spark, medium_dir), items, 1, 10)
+    result = queries.importance_draws(spark, medium_dir)
+    assert {kind for _, kind in result.dtypes} == {"bigint"}
+    assert_same_rows(result.collect(), expected)
+
+
 def test_sequences_and_shards_are_well_filled(spark, medium_dir):
     filled = queries.packed_pieces(spark, medium_dir).groupBy("sequence_id").sum("length")
     most, mean = filled.agg(F.max("sum(length)"), F.avg("sum(length)")).first()

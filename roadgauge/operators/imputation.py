@@ -4,9 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from roadgauge.functions.columns import ColumnOrName, as_column
-from roadgauge.operators.encoding import FEATURES
+from roadgauge.operators.blocks import BLOCK_ROWS, BlockSearch, coordinates
+from roadgauge.operators.encoding import FEATURES, all_present
 from roadgauge.operators.joins import lookup
 from roadgauge.operators.neighbours import NEIGHBOURS, DonorIndex
 from roadgauge.sources.scratch import materialize
@@ -53,14 +55,51 @@ def knn_impute(
 
     Filled rows also get ``donor_distance``, and never donate. A row with a null feature neither
     donates nor is filled. ``rows`` is read more than once, so it should be cheap to scan.
+
+    Whole-number features are searched along ``axis``, the one of them that grows with the data.
+    Fractional features, or none by that name, take the search of :func:`numeric_knn_impute`.
     """
-    known = F.nanvl(F.col(target).cast("double"), F.lit(None))
+    is_whole = all(isinstance(rows.schema[name].dataType, IntegralType) for name in features)
+    if not (is_whole and axis in features):
+        filled = numeric_knn_impute(rows.where(all_present(features)), target, keys, features, k)
+        passed_over = rows.where(~all_present(features)).withColumn("filled_volume", _known(target))
+        return filled.drop("donors").unionByName(passed_over, allowMissingColumns=True)
+
+    known = _known(target)
     rows = rows.withColumn("filled_volume", known)
     fills = cell_fills(DonorIndex(rows, features, "filled_volume", keys, k, axis))
     filled = lookup(rows.where(known.isNull()).drop("filled_volume"), fills, features, keys)
     return rows.where(known.isNotNull()).unionByName(filled, allowMissingColumns=True)
 
 
+def numeric_knn_impute(
+    rows: DataFrame,
+    target: str,
+    keys: Sequence[str],
+    features: Sequence[str],
+    k: int = NEIGHBOURS,
+    block_rows: int = BLOCK_ROWS,
+) -> DataFrame:
+    """Like :func:`knn_impute`, over any numeric features, and with the ``donors``' keys in order.
+
+    A null or non-finite feature is absent. Only rows with all features donate, and a row is filled
+    by its distance over the features that it has. ``block_rows`` never changes the result.
+    """
+    place, known = coordinates(features), _known(target)
+    rows = rows.withColumn("filled_volume", known)
+    nearest = BlockSearch(features, keys, k, block_rows).nearest(rows, "filled_volume")
+    fills = nearest.select(
+        *place,
+        weighted_fill("neighbours").alias("filled_volume"),
+        F.sqrt(F.get("neighbours", 0)["distance_sq"]).alias("donor_distance"),
+        F.col("neighbours.donor").alias("donors"),
+    )
+    filled = lookup(rows.where(known.isNull()).withColumns(place), fills, list(place), keys)
+    kept = rows.where(known.isNotNull()).drop("donor_distance", "donors")
+    result = kept.unionByName(filled.drop(*place), allowMissingColumns=True)
+    return result.withColumn("donors", F.coalesce("donors", F.array()))
+
+
 def missingness_measures(before: str, after: str) -> list[Column]:
     """Aggregates: how many values there were before a mask, and are missing and left after it."""
     total = F.count("*")
@@ -74,10 +113,14 @@ def missingness_measures(before: str, after: str) -> list[Column]:
     ]
 
 
-def recovery_measures(before: str, after: str) -> list[Column]:
+def recovery_measures(before: ColumnOrName, after: ColumnOrName) -> list[Column]:
     """Aggregates: how many values were missing before a fill, still are, and were recovered."""
     return [
         (F.count("*") - F.count(before)).alias("missing_before"),
         (F.count("*") - F.count(after)).alias("missing_after"),
         (F.count(after) - F.count(before)).alias("recovered"),
     ]
+
+
+def _known(target: str) -> Column:
+    return F.nanvl(F.col(target).cast("double"), F.lit(None))

@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from roadgauge.operators.encoding import all_present
 from roadgauge.operators.ordering import total_before
@@ -181,6 +182,9 @@ def _cells(
     rows: DataFrame, features: Sequence[str], target: str, keys: Sequence[str], k: int
 ) -> DataFrame:
     """Of each cell, the first k donors with their ``value``, and one row without if it has any."""
+    for name in features:
+        if not isinstance(rows.schema[name].dataType, IntegralType):
+            raise TypeError(f"{name} is not a whole number; search it with blocks.BlockSearch")
     observed = F.col("value").isNotNull()
     place = F.row_number().over(Window.partitionBy(*features, observed).orderBy(*keys))
     return (

@@ -103,3 +103,34 @@ IMPUTATION_BY_OUTAGE_LENGTH = " UNION ALL ".join(
           FROM {imputed(_hidden_in_periods(hours), "masked_volume")} WHERE masked)"""
     for hours in (1, 24, 168)
 )
+
+_SPACETIME = (
+    "hour_of_day day_of_week month_of_year is_holiday is_major_event weather_code north east"
+).split()
+_SPACETIME_DISTANCE = " + ".join(f"coalesce(pow(g.{n}::DOUBLE - d.{n}, 2), 0)" for n in _SPACETIME)
+
+SPACETIME_KNN_IMPUTE = f"""
+WITH placed AS MATERIALIZED (
+    SELECT r.*, weather_code, if(isfinite(latitude), latitude * 100, NULL) AS north,
+           if(isfinite(longitude), longitude * 100, NULL) AS east
+    FROM readings r
+    LEFT JOIN (SELECT reading_id, weather_code FROM {ENCODED_READINGS}) USING (reading_id)
+), closest AS (
+    SELECT g.reading_id, unnest(min({{
+               distance_sq: round({_SPACETIME_DISTANCE}, 9), id: d.reading_id,
+               volume: d.traffic_volume
+           }}, 5), recursive := true)
+    FROM placed g, placed d
+    WHERE g.traffic_volume IS NULL
+      AND d.traffic_volume + d.weather_code + d.north + d.east IS NOT NULL
+    GROUP BY g.reading_id
+), fills AS (
+    SELECT reading_id, list(id ORDER BY distance_sq, id) AS donor_ids,
+           coalesce(avg(volume) FILTER (distance_sq = 0),
+                    sum(volume / sqrt(distance_sq)) / sum(1 / sqrt(distance_sq))) AS fill
+    FROM closest GROUP BY reading_id
+)
+SELECT reading_id, coalesce(donor_ids, []) AS donor_ids,
+       coalesce(traffic_volume, fill) AS filled_volume
+FROM readings LEFT JOIN fills USING (reading_id)
+"""

@@ -13,6 +13,7 @@ SPARK_TYPE_OF = {
     "BIGINT": "bigint",
     "INTEGER": "int",
     "INTEGER[]": "array<int>",
+    "BIGINT[]": "array<bigint>",
     "DOUBLE": "double",
     "VARCHAR": "string",
     "BOOLEAN": "boolean",

@@ -23,6 +23,7 @@ from roadgauge.plans.scoring import score_and_save
 from roadgauge.plans.training import train_and_save
 from roadgauge.plans.workflow import STAGES, Workflow
 from roadgauge.session import build_session
+from roadgauge.sources.revisions import compact
 from roadgauge.sources.tables import load, read_table
 from roadgauge.streaming import alerts, ingest, live, requests
 
@@ -36,6 +37,7 @@ STREAMS = {
     "baseline-alerts": (alerts.BaselineAlerts, ["locations", "calendars"]),
     "outage-alerts": (alerts.OutageAlerts, []),
     "score": (requests.RequestScoring, ["locations", "model"]),
+    "score-deliveries": (requests.DeliveryScoring, ["locations", "model"]),
     "score-refreshing": (requests.RefreshingScoring, ["locations", "model"]),
     "outcomes": (requests.RequestOutcomes, ["locations"]),
 }
@@ -50,6 +52,7 @@ PATHS = {
     "work": "folder for the data set, the model and the scored requests",
     "input": "CSV file, or folder of CSV files",
     "landing": "folder with one subfolder of arriving files per input",
+    "table": "folder of revisions that a stream or an incremental job has stored",
     "result": "new folder for the returned rows, as Parquet",
 }
 
@@ -83,8 +86,8 @@ def _build(spark: SparkSession, arguments: Namespace) -> DataFrame:
 
 def _train(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Train the volume model and put it in service."""
-    settings = _training_settings(arguments)
-    return train_and_save(spark, arguments.readings, arguments.model, settings, arguments.csv)
+    options = _training_settings(arguments), arguments.csv, arguments.one_record_per_line
+    return train_and_save(spark, arguments.readings, arguments.model, *options)
 
 
 def _score(spark: SparkSession, arguments: Namespace) -> DataFrame:
@@ -147,10 +150,15 @@ def _stream(spark: SparkSession, arguments: Namespace) -> DataFrame:
 
     kind, needs = STREAMS[arguments.name]
     job = kind(spark, arguments.output, *map(provide, needs))
-    job.start(arguments.landing, arguments.every).awaitTermination()
+    job.run(arguments.landing, arguments.every)
     return job.result()
 
 
+def _compact(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Copy the current rows of a table of revisions to a new folder."""
+    return compact(spark, arguments.table, arguments.result, arguments.key, arguments.version)
+
+
 def _training_settings(arguments: Namespace) -> TrainingSettings:
     return TrainingSettings(
         missing_rate=arguments.missing_rate,
@@ -179,6 +187,11 @@ def _parser() -> ArgumentParser:
     add("build", _build, ["data", "output"])
     train = add("train", _train, ["readings", "model"])
     train.add_argument("--csv", action="store_true", help="the readings are a CSV export")
+    train.add_argument(
+        "--one-record-per-line",
+        action="store_true",
+        help="no CSV field holds a line break, so a large file can be read by many tasks",
+    )
     add("score", _score, ["model", "requests", "locations", "output"])
     _add_request_options(add("predict", _predict, ["model", "locations"]))
     run = add("run", _run, ["data", "work"])
@@ -192,6 +205,9 @@ def _parser() -> ArgumentParser:
     stream = add("stream", _stream, ["landing", "output"], ["data", "model"])
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    compaction = add("compact", _compact, ["table", "result"])
+    compaction.add_argument("--key", nargs="+", required=True, help="columns that identify a row")
+    compaction.add_argument("--version", nargs="+", required=True, help="columns that order them")
     commands.add_parser("list", help="Name and describe every job and report.")
     return parser
 

@@ -17,6 +17,10 @@ class ModelNotFoundError(RoadgaugeError):
     """No model has been saved at the given path."""
 
 
+class ModelTooLargeError(RoadgaugeError):
+    """A model is too large to send to every task."""
+
+
 class NoObservationsError(RoadgaugeError):
     """There is no measured volume to learn from."""
 

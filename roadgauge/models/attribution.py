@@ -11,7 +11,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadgauge.models.forest import Forest, assemble, for_each_grove
@@ -26,45 +26,27 @@ def effect_columns(features: Sequence[str]) -> list[str]:
     return ["base_volume", *[f"{name}_effect" for name in features]]
 
 
-def explain(
-    forest: Forest, grove_paths: Sequence[str], rows: DataFrame, keys: Sequence[str]
-) -> DataFrame:
-    """Add the :func:`effect_columns` to encoded rows, given where the forest's groves are saved."""
+def explain(forest: Forest, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the :func:`effect_columns` to encoded rows."""
     spark = rows.sparkSession
-    features = list(forest.features)
+    features, groves = forest.features, forest.load_groves()
     vectors = assemble(materialize(rows.select(features).dropna().distinct()), features)
 
     def leaves_reached(number: int) -> DataFrame:
-        grove = forest.groves[number]
+        grove = groves[number]
         routed = grove.transform(vectors, {grove.leafCol: "leaves"})
         leaves = F.posexplode(vector_to_array(routed["leaves"]).cast("array<int>"))
         return routed.select(*features, F.lit(number).alias("grove"), leaves.alias("tree", "leaf"))
 
-    per_grove = for_each_grove(spark, leaves_reached, len(forest.groves))
+    per_grove = for_each_grove(spark, leaves_reached, len(groves))
     reached = materialize(reduce(DataFrame.union, per_grove))
-    parts = lookup(reached, _leaf_effects(spark, grove_paths, features), _LEAF, features)
+    parts = lookup(reached, _leaf_effects(forest.nodes(), features), _LEAF, features)
     means = [F.avg(name).alias(name) for name in effect_columns(features)]
     return lookup(rows, materialize(parts.groupBy(features).agg(*means)), features, keys)
 
 
-def _leaf_effects(
-    spark: SparkSession, grove_paths: Sequence[str], features: Sequence[str]
-) -> DataFrame:
-    """The parts of every leaf's estimate, from the node tables that MLlib saves."""
-    schema = spark.read.parquet(f"{grove_paths[0]}/data").schema
-    tables = [
-        spark.read.schema(schema).parquet(f"{path}/data").withColumn("grove", F.lit(number))
-        for number, path in enumerate(grove_paths)
-    ]
-    nodes = reduce(DataFrame.union, tables).select(
-        "grove",
-        F.col("treeID").alias("tree"),
-        F.col("nodeData.id").alias("node"),
-        F.col("nodeData.prediction").alias("estimate"),
-        F.col("nodeData.split.featureIndex").alias("feature"),
-        F.col("nodeData.leftChild").alias("left"),
-        F.col("nodeData.rightChild").alias("right"),
-    )
+def _leaf_effects(nodes: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The parts of every leaf's estimate."""
     names = effect_columns(features)
     layout = ", ".join([*[f"{key} int" for key in _LEAF], *[f"{name} double" for name in names]])
     trees = nodes.groupBy("grove", "tree")

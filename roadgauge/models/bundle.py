@@ -1,26 +1,19 @@
 """A forest with its encoders and feature order, and the folder in which such bundles are kept."""
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadgauge.errors import ModelNotFoundError
-from roadgauge.models.forest import Forest, ForestSettings, fit_forest, for_each_grove
-from roadgauge.operators.encoding import (
-    FEATURES,
-    encode_labels,
-    fit_vocabulary,
-    read_vocabulary,
-    write_vocabulary,
-)
+from roadgauge.models.forest import Forest, ForestSettings, fit_forest
+from roadgauge.models.stages import LabelCodes
+from roadgauge.operators.encoding import encode_labels, fit_vocabulary
 from roadgauge.session import small_table
 from roadgauge.sources import filesystem
 from roadgauge.sources.journal import Journal
-from roadgauge.sources.scratch import materialize, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -30,13 +23,18 @@ class Bundle:
     forest: Forest
     vocabulary: DataFrame
 
+    def pipeline(self, keys: Sequence[str] = (), name: str = "prediction") -> PipelineModel:
+        """The bundle as a Spark ML pipeline, for tables and streams alike."""
+        forest = self.forest.copy({self.forest.predictionCol: name})
+        return PipelineModel([LabelCodes(self.vocabulary, keys), forest])
+
     def predict(self, rows: DataFrame, keys: Sequence[str], name: str = "prediction") -> DataFrame:
         """Add the label codes and the estimate, which is null for unseen labels or null inputs."""
-        return self.forest.predict(encode_labels(rows, self.vocabulary, keys), name)
+        return self.pipeline(keys, name).transform(rows)
 
     def describe(self) -> DataFrame:
         """The inputs in order, the ``labels`` that each encoded one knows, and the tree sizes."""
-        size = self.forest.trees, sum(grove.totalNumNodes for grove in self.forest.groves)
+        size = self.forest.facts.trees, self.forest.facts.nodes
         inputs = small_table(
             self.vocabulary.sparkSession,
             [(name, position, *size) for position, name in enumerate(self.forest.features)],
@@ -57,9 +55,7 @@ def fit_bundle(
     """Fit a forest to the :func:`teachable` readings. Those without a volume get codes too."""
     vocabulary = fit_vocabulary(readings)
     encoded = encode_labels(teachable(readings), vocabulary, keys)
-    with scratch_scope(readings.sparkSession):
-        encoded = materialize(encoded.select(*keys, *FEATURES, "traffic_volume"))
-        return Bundle(fit_forest(encoded, "traffic_volume", keys, settings), vocabulary)
+    return Bundle(fit_forest(encoded, "traffic_volume", settings), vocabulary)
 
 
 class ModelStore:
@@ -67,6 +63,7 @@ class ModelStore:
 
     A bundle is written in full under a new version before a journal record puts it in service, so
     a stop at any point leaves a complete bundle to load, and earlier versions can be served again.
+    Each version is a saved pipeline, which ``PipelineModel.load`` reads from :meth:`version_path`.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -83,61 +80,39 @@ class ModelStore:
     def add(self, bundle: Bundle) -> str:
         """Store a bundle without serving it; returns its version."""
         version = filesystem.unique_name()
-        forest = bundle.forest
-        for_each_grove(
-            self._spark,
-            lambda number: forest.groves[number].save(self._grove_path(version, number)),
-            len(forest.groves),
-        )
-        write_vocabulary(bundle.vocabulary, self._part(version, "encoders"))
-        contents = json.dumps(
-            {
-                "groves": len(forest.groves),
-                "features": list(forest.features),
-                "label_range": list(forest.label_range),
-                "importances": forest.importances(),
-            }
-        )
-        filesystem.publish_text(self._spark, self._part(version, "bundle.json"), contents)
+        bundle.pipeline().write().session(self._spark).save(self.version_path(version))
+        filesystem.publish_text(self._spark, f"{self.version_path(version)}/_SUCCESS", "")
         return version
 
     def promote(self, version: str) -> None:
         """Put a stored version in service."""
-        self._contents(version)
+        self._check_complete(version)
         self._journal.append({"version": version})
 
     def version_in_service(self) -> str | None:
         """The version that :meth:`load` returns by default, if there is one."""
         return self._journal.latest().get("version")
 
+    def version_path(self, version: str) -> str:
+        """The folder of a version's saved pipeline."""
+        return f"{self.path}/versions/{version}"
+
     def load(self, version: str | None = None) -> Bundle:
         """Read a bundle from storage; :class:`ModelNotFoundError` if it is absent."""
         version = version or self.version_in_service()
-        contents = self._contents(version)
-        groves = for_each_grove(
-            self._spark,
-            lambda number: RandomForestRegressionModel.load(self._grove_path(version, number)),
-            contents["groves"],
+        self._check_complete(version)
+        folder = f"{self.version_path(version)}/stages"
+        codes, forest = (
+            kind.read().session(self._spark).load(f"{folder}/{name}")
+            for kind, name in zip([LabelCodes, Forest], filesystem.list_names(self._spark, folder))
         )
-        vocabulary = read_vocabulary(self._spark, self._part(version, "encoders"))
-        return Bundle(Forest(groves, contents["features"], contents["label_range"]), vocabulary)
+        return Bundle(forest, codes.vocabulary)
 
     def importances(self) -> dict[str, float]:
-        """The feature importances of the bundle in service, without loading its trees."""
-        contents = self._contents(self.version_in_service())
-        return contents.get("importances") or self.load().forest.importances()
+        """The feature importances of the bundle in service. Its trees are not read."""
+        return self.load().forest.facts.importances
 
-    def grove_paths(self, version: str) -> list[str]:
-        """The folders of a version's MLlib models."""
-        return [self._grove_path(version, n) for n in range(self._contents(version)["groves"])]
-
-    def _contents(self, version: str | None) -> dict:
-        if not version or not filesystem.exists(self._spark, self._part(version, "bundle.json")):
+    def _check_complete(self, version: str | None) -> None:
+        marker = f"{self.version_path(version)}/_SUCCESS"
+        if not version or not filesystem.exists(self._spark, marker):
             raise ModelNotFoundError(f"no saved model at {self.path}; train one first")
-        return json.loads(filesystem.read_text(self._spark, self._part(version, "bundle.json")))
-
-    def _grove_path(self, version: str, number: int) -> str:
-        return self._part(version, f"forest/grove-{number:02d}")
-
-    def _part(self, version: str, name: str) -> str:
-        return f"{self.path}/versions/{version}/{name}"

@@ -10,25 +10,35 @@ The model's size is bounded by ``trees * 2 ** (max_depth + 1)`` nodes, whatever
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import asdict, dataclass
+from functools import cache
+from typing import Self
 
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.param.shared import HasPredictionCol
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadgauge.errors import NoObservationsError
+from roadgauge.errors import ModelTooLargeError, NoObservationsError
+from roadgauge.models.cells import bootstrap_units, cover_thresholds, feature_cells
+from roadgauge.models.stages import StoredStage
+from roadgauge.models.trees import MAX_NODES, Trees, read_nodes
 from roadgauge.operators.encoding import FEATURES, all_present
-from roadgauge.session import Result, heap_mb, run_concurrently
+from roadgauge.session import Result, heap_mb, run_concurrently, task_heap_mb
+from roadgauge.sources import filesystem
+from roadgauge.sources.scratch import intermediate_folder, materialize, scratch_scope
 
 GROVES = 8
-# Working memory for one grove that is being grown, saved, loaded or broadcast.
+# Working memory for one grove that is being grown, saved or loaded.
 HEAP_MB_PER_GROVE = 512
 # Every task builds a histogram for every open node, so tasks should be few and large.
 ROWS_PER_TASK = 1_000_000
-MIN_TASKS = 2
-_HISTOGRAM_MB = 256
+# The histograms of one pass may fill this share of a task's memory. Each pass reads all cells.
+HISTOGRAM_SHARE = 1 / 8
 # MLlib seeds a partition's bootstrap with seed + partition number, so groves' seeds lie far apart.
 _SEED_STRIDE = 1 << 32
 
@@ -49,101 +59,121 @@ class ForestSettings:
 
 
 @dataclass(frozen=True)
-class Forest:
-    """A fitted forest with its ordered features and the range of the labels that it has seen."""
+class ForestFacts:
+    """What can be told about a fitted forest without reading its trees."""
+
+    features: list[str]
+    # The lowest and the highest label that it has seen.
+    label_range: list[float]
+    # Each feature's share of the squared error that a tree's splits remove, as a tree average.
+    importances: dict[str, float]
+    groves: int
+    trees: int
+    nodes: int
+    # How many values of a feature the trees can tell apart.
+    bins: int
+
+
+class Forest(StoredStage, HasPredictionCol):
+    """A fitted forest, whose groves lie as saved MLlib models in the shared folder ``path``.
+
+    ``transform`` adds the mean of the trees' estimates to a table or a stream, without a shuffle or
+    a sort. It is null where a feature is null. The trees are sent to the executors only once.
+    """
 
-    groves: Sequence[RandomForestRegressionModel]
-    features: Sequence[str]
-    label_range: Sequence[float]
+    def __init__(self, spark: SparkSession, path: str, facts: ForestFacts) -> None:
+        super().__init__()
+        self.facts, self._spark = facts, spark
+        self._paths = [_grove_path(path, number) for number in range(facts.groves)]
+        # Spark ML copies a stage to change a parameter, and all copies share this one broadcast.
+        self._sent_trees = cache(self._send_trees)
 
     @property
-    def trees(self) -> int:
-        """The number of trees in all groves."""
-        return sum(grove.getNumTrees for grove in self.groves)
+    def features(self) -> list[str]:
+        """The inputs in order."""
+        return self.facts.features
 
-    @property
-    def bins(self) -> int:
-        """How many values of a feature the trees can tell apart."""
-        return self.groves[0].getMaxBins()
+    def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
+        """Transform the rows, with the estimate in the column ``name``."""
+        return self.transform(rows, {self.predictionCol: name})
 
-    def importances(self) -> dict[str, float]:
-        """Each feature's share of the squared error that a tree's splits remove, tree average."""
-        total = sum(grove.getNumTrees * grove.featureImportances.toArray() for grove in self.groves)
-        return dict(zip(self.features, (total / (total.sum() or 1)).tolist()))
+    def nodes(self) -> DataFrame:
+        """The trees as a table."""
+        return read_nodes(self._spark, self._paths)
 
-    def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
-        """Add the mean of the trees' estimates, without a shuffle; null where a feature is null."""
-        estimate = F.when(all_present(self.features), self._estimate)
-        ordered = rows.sortWithinPartitions(*_path_order(self.features))
-        return assemble(ordered, self.features).select(*rows.columns, estimate.alias(name))
+    def load_groves(self) -> list[RandomForestRegressionModel]:
+        """The trees as MLlib's own models."""
+        load, paths = RandomForestRegressionModel.load, self._paths
+        return for_each_grove(self._spark, lambda number: load(paths[number]), len(paths))
+
+    def save_parts(self, spark: SparkSession, path: str) -> dict:
+        for number, source in enumerate(self._paths):
+            filesystem.copy(spark, source, _grove_path(path, number))
+        return asdict(self.facts)
+
+    @classmethod
+    def load_parts(cls, spark: SparkSession, path: str, details: dict) -> Self:
+        return cls(spark, path, ForestFacts(**details))
 
-    @cached_property
-    def _estimate(self) -> Column:
-        """The estimate for the ``features`` vector. Groves add up in order, so results repeat."""
-        spark = SparkSession.active()
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        trees, label_range = self._sent_trees(), self.facts.label_range
 
-        def weighted(number: int) -> Column:
-            grove = self.groves[number]
-            return _scoring_column(spark, grove) * grove.getNumTrees
+        @F.arrow_udf("double")
+        def estimate(*features: pa.Array) -> pa.Array:
+            inputs = np.column_stack([feature.fill_null(0).to_numpy() for feature in features])
+            return pa.array(trees.value.mean_estimates(inputs).clip(*label_range))
 
-        mean = sum(for_each_grove(spark, weighted, len(self.groves))) / self.trees
-        lowest, highest = self.label_range
-        return F.least(F.greatest(mean, F.lit(lowest)), F.lit(highest))
+        inputs = [F.col(name).cast("double") for name in self.features]
+        known = F.when(all_present(self.features), estimate(*inputs))
+        return dataset.withColumn(self.getPredictionCol(), known)
+
+    def _send_trees(self) -> Broadcast:
+        if self.facts.nodes > MAX_NODES:
+            raise ModelTooLargeError(f"the forest has {self.facts.nodes} nodes; grow a smaller one")
+        return self._spark.sparkContext.broadcast(Trees.collect(self.nodes()))
 
 
 def fit_forest(
     rows: DataFrame,
     label: str,
-    keys: Sequence[str],
     settings: ForestSettings = ForestSettings(),
     features: Sequence[str] = FEATURES,
 ) -> Forest:
-    """Fit a regression forest to the rows that have a label and all features.
+    """Fit a regression forest to the rows that have a label and all of the whole-number features.
 
-    Trees learn from bootstrap samples and may split on any feature; codes count as ordered
-    numbers. Rows are spread by ``keys`` and sorted, so the forest does not depend on input order.
+    Trees learn from bootstrap samples of weighted cells (see ``cells``) and may split on any
+    feature; codes count as ordered numbers. The forest does not depend on the order of the rows.
     """
     spark = rows.sparkSession
-    usable = rows.where(all_present([*features, label]))
-    usable = usable.withColumn("label", F.col(label).cast("double"))
-    widest = F.greatest(F.lit(1), *[F.max(name).cast("long") - F.min(name) for name in features])
-    count, span, *label_range = usable.agg(
-        F.count("*"), widest, F.min("label"), F.max("label")
-    ).first()
-    if count == 0:
-        raise NoObservationsError("there is no observed volume to fit a forest to")
-
-    tasks, groves = fit_layout(count, settings)
-    ordered = usable.repartition(tasks, *keys).sortWithinPartitions(*features, "label")
-    training = assemble(ordered, features).select("features", "label").persist()
-    # In a local session the tasks' histograms share one heap with the growing trees.
-    is_local = spark.sparkContext.master.startswith("local")
-    histogram_mb = min(_HISTOGRAM_MB, heap_mb(spark) // 64) if is_local else _HISTOGRAM_MB
-
-    def fit_grove(number: int) -> RandomForestRegressionModel:
-        return RandomForestRegressor(
-            predictionCol="estimate",
-            numTrees=len(range(number, settings.trees, groves)),
-            maxDepth=settings.max_depth,
-            minInstancesPerNode=settings.min_leaf_rows,
-            maxBins=min(span + 1, settings.max_bins or math.inf),
-            featureSubsetStrategy="all",
-            cacheNodeIds=True,
-            maxMemoryInMB=histogram_mb,
-            seed=settings.seed + number * _SEED_STRIDE,
-        ).fit(training)
-
-    try:
-        fitted = for_each_grove(spark, fit_grove, groves)
-    finally:
-        training.unpersist()
-    return Forest(fitted, list(features), label_range)
+    path = f"{intermediate_folder(spark)}/forest-{filesystem.unique_name()}"
+    with scratch_scope(spark):
+        cells = materialize(feature_cells(rows, label, features))
+        widths = F.array([F.max(name).cast("long") - F.min(name) + 1 for name in features])
+        weight, widths, *label_range = cells.agg(
+            F.sum("weight"), widths, F.min("lowest"), F.max("highest")
+        ).first()
+        if not weight:
+            raise NoObservationsError("there is no observed volume to fit a forest to")
+
+        values, widest = max(zip(widths, features))
+        axis = "location_code" if "location_code" in features else widest
+        units = materialize(bootstrap_units(cells.drop("lowest", "highest"), axis))
+        count = units.count()
+        if settings.max_bins and settings.max_bins < values:
+            bins = settings.max_bins
+        else:
+            units, bins = cover_thresholds(units, axis, count, values)
+        regressor = _regressor(spark, settings, bins, weight)
+        sizes, shares = zip(*_fit_groves(regressor, units, count, features, settings, path))
+    importances = dict(zip(features, (sum(shares) / (np.sum(shares) or 1)).tolist()))
+    size = len(sizes), settings.trees, sum(sizes), bins
+    return Forest(spark, path, ForestFacts(list(features), label_range, importances, *size))
 
 
 def fit_layout(rows: int, settings: ForestSettings) -> tuple[int, int]:
-    """The number of tasks per fit and the number of groves, for so many training rows."""
-    tasks = max(MIN_TASKS, math.ceil(rows / ROWS_PER_TASK))
-    return tasks, min(max(GROVES * MIN_TASKS // tasks, 1), settings.trees)
+    """The number of tasks per fit and the number of groves, for so many rows of MLlib's input."""
+    tasks = math.ceil(rows / ROWS_PER_TASK)
+    return tasks, min(math.ceil(GROVES / tasks), settings.trees)
 
 
 def for_each_grove(
@@ -160,22 +190,49 @@ def assemble(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return assembler.transform(rows)
 
 
-def _path_order(features: Sequence[str]) -> list[str]:
-    """A sort order in which neighbouring rows take nearly the same path through each tree.
-
-    The forest is far larger than a processor's cache, but the part that one location uses is not.
-    """
-    return sorted(features, key=lambda name: name != "location_code")
-
-
-def _scoring_column(spark: SparkSession, grove: RandomForestRegressionModel) -> Column:
-    """MLlib's own scoring expression, as a column that any table with ``features`` can use.
+def _grove_path(path: str, number: int) -> str:
+    return f"{path}/grove-{number:02d}"
+
+
+def _regressor(
+    spark: SparkSession, settings: ForestSettings, bins: int, weight: int
+) -> RandomForestRegressor:
+    """The settings that all groves share. A leaf's size is its weight, which counts rows."""
+    can_split = weight >= 2 * settings.min_leaf_rows
+    return RandomForestRegressor(
+        weightCol="weight",
+        maxDepth=settings.max_depth if can_split else 0,
+        minWeightFractionPerNode=(settings.min_leaf_rows - 0.5) / weight if can_split else 0.0,
+        maxBins=bins,
+        featureSubsetStrategy="all",
+        cacheNodeIds=True,
+        maxMemoryInMB=max(int(HISTOGRAM_SHARE * task_heap_mb(spark)), 1),
+    )
+
+
+def _fit_groves(
+    regressor: RandomForestRegressor,
+    units: DataFrame,
+    count: int,
+    features: Sequence[str],
+    settings: ForestSettings,
+    path: str,
+) -> list[tuple[int, np.ndarray]]:
+    """Fit and save the groves; returns each one's number of nodes and its trees' importances."""
+    tasks, groves = fit_layout(count, settings)
+    # Sorted by location first, neighbouring units update the same few histograms.
+    order = sorted(features, key=lambda name: name != "location_code")
+    ordered = units.repartition(tasks, *features).sortWithinPartitions(*order, "weight")
+    training = assemble(ordered, features).select("features", "label", "weight").persist()
+
+    def fit_grove(number: int) -> tuple[int, np.ndarray]:
+        trees = len(range(number, settings.trees, groves))
+        own = {regressor.numTrees: trees, regressor.seed: settings.seed + number * _SEED_STRIDE}
+        grove = regressor.fit(training, own)
+        grove.save(_grove_path(path, number))
+        return grove.totalNumNodes, trees * grove.featureImportances.toArray()
 
-    ``transform`` broadcasts the trees anew on every call, which a stream would pay per batch.
-    """
-    scored = grove.transform(assemble(spark.range(0), ["id"]))
-    call = scored._jdf.queryExecution().analyzed().projectList().last().child()
-    sql = spark._jvm.org.apache.spark.sql
-    vector = sql.catalyst.analysis.UnresolvedAttribute.quoted("features")
-    unbound = call.withNewChildren(spark._jvm.PythonUtils.toSeq([vector]))
-    return Column(sql.classic.ExpressionUtils.column(unbound))
+    try:
+        return for_each_grove(units.sparkSession, fit_grove, groves)
+    finally:
+        training.unpersist()

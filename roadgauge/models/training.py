@@ -12,8 +12,9 @@ from roadgauge.models.bundle import Bundle
 from roadgauge.models.forest import Forest, ForestSettings, fit_forest
 from roadgauge.operators import sampling
 from roadgauge.operators.encoding import encode_readings
-from roadgauge.operators.imputation import knn_impute
+from roadgauge.operators.imputation import knn_impute, missingness_measures, recovery_measures
 from roadgauge.operators.neighbours import NEIGHBOURS
+from roadgauge.operators.observing import Tally
 from roadgauge.operators.sampling import is_train
 from roadgauge.operators.slots import observed
 from roadgauge.session import small_table
@@ -39,11 +40,18 @@ class TrainingSettings:
 
 
 @dataclass(frozen=True)
-class TrainingRun:
-    """A fitted bundle with its training set, whose test rows have a ``prediction``."""
+class TrainingSet:
+    """The prepared rows, with one-row ``reports`` on their ``masking`` and ``imputation``."""
 
-    bundle: Bundle
     rows: DataFrame
+    reports: Mapping[str, DataFrame]
+
+
+@dataclass(frozen=True)
+class TrainingRun(TrainingSet):
+    """A training set, whose test rows have a ``prediction``, with the bundle fitted to it."""
+
+    bundle: Bundle
 
     def summary(self) -> DataFrame:
         """One row of counts, held-out error, grade and the most important feature."""
@@ -56,17 +64,18 @@ class TrainingRun:
             F.count_if(~is_train()).alias("test_rows"),
             *error_measures(actual, "prediction"),
         )
-        top_feature, _ = _by_importance(self.bundle.forest.importances())[0]
+        top_feature, _ = _by_importance(self.bundle.forest.facts.importances)[0]
         verdict = {"grade": grade("r2"), "top_feature": F.lit(top_feature)}
         return figures.drop("row_count").withColumns(verdict)
 
 
 def prepare_training_set(
     encoded: DataFrame, settings: TrainingSettings = TrainingSettings()
-) -> DataFrame:
+) -> TrainingSet:
     """Add ``split``, ``masked``, ``masked_volume`` and the refilled ``label`` to encoded readings.
 
-    With ``split_first``, test rows are left unmasked and get no label.
+    With ``split_first``, test rows are left unmasked and get no label. The reports are counted by
+    the pass that writes the rows.
     """
     with scratch_scope(encoded.sparkSession) as keep:
         rows = sampling.split_train_test(encoded, READING, settings.test_share, settings.seed)
@@ -79,7 +88,15 @@ def prepare_training_set(
         if settings.split_first:
             held_out = sampling.apply_mask(rows.where(~is_train()), "traffic_volume", F.lit(False))
             labelled = labelled.unionByName(held_out, allowMissingColumns=True)
-        return keep(labelled)
+        refill = F.coalesce("label", "masked_volume")
+        tallies = {
+            "masking": Tally(missingness_measures("traffic_volume", "masked_volume")),
+            "imputation": Tally(recovery_measures("masked_volume", refill)),
+        }
+        for tally in tallies.values():
+            labelled = tally.watch(labelled)
+        stored = keep(labelled)
+    return TrainingSet(stored, {name: tally.report() for name, tally in tallies.items()})
 
 
 def train(readings: DataFrame, settings: TrainingSettings = TrainingSettings()) -> TrainingRun:
@@ -94,15 +111,16 @@ def train_encoded(
     """Run the training on readings that ``vocabulary`` has already encoded."""
     if observed(encoded).isEmpty():
         raise NoObservationsError("no reading has both a weather condition and a volume")
-    rows = prepare_training_set(encoded, settings)
-    forest = fit_forest(rows.where(is_train()), "label", READING, settings.forest)
-    return TrainingRun(Bundle(forest, vocabulary), _predict_test_rows(forest, rows))
+    prepared = prepare_training_set(encoded, settings)
+    forest = fit_forest(prepared.rows.where(is_train()), "label", settings.forest)
+    tested = _predict_test_rows(forest, prepared.rows)
+    return TrainingRun(tested, prepared.reports, Bundle(forest, vocabulary))
 
 
 def hold_out(encoded: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """Split the observed readings, fit to the training rows and predict the test rows."""
     rows = materialize(sampling.split_train_test(observed(encoded), READING))
-    forest = fit_forest(rows.where(is_train()), "traffic_volume", READING, settings)
+    forest = fit_forest(rows.where(is_train()), "traffic_volume", settings)
     return _predict_test_rows(forest, rows)
 
 

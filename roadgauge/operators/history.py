@@ -1,6 +1,7 @@
 """Stored tables that follow the feed as late reports and corrections arrive.
 
 All are partitioned by the day that was counted, so a load reads only the days that it touches.
+It appends the rows that it changes, and never rewrites any.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,11 @@ from roadgauge.functions.clock import day_number, hour_start
 from roadgauge.functions.columns import first_match
 from roadgauge.functions.volume import clamp_volume
 from roadgauge.operators.slots import SLOT, last_reports, placed_reports
+from roadgauge.sources import filesystem
 from roadgauge.sources.journal import Journal
 from roadgauge.sources.loads import LOADS, Load, arrived_on, cut_loads, daily_tallies
+from roadgauge.sources.revisions import Revisions
 from roadgauge.sources.schemas import SCHEMAS
-from roadgauge.sources.stored_table import StoredTable
 
 # Of a slot's reports, the one that is highest in these columns counts.
 REPORT_ORDER = ["received_at", "report_id"]
@@ -25,11 +27,11 @@ class LastReports:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         day = day_number("reading_ts")
-        self.table = StoredTable(spark, path, SCHEMAS["sensor_feed"], day, SLOT, REPORT_ORDER)
+        self.table = Revisions(spark, path, SCHEMAS["sensor_feed"], day, SLOT, REPORT_ORDER)
 
     def merge(self, reports: DataFrame) -> set[int]:
         """Take in reports, in any order and any number of times; returns the days touched."""
-        days = self.table.partitions_of(placed_reports(reports))
+        days = self.table.days_of(placed_reports(reports))
         if days:
             self.table.append(last_reports(reports))
         return days
@@ -49,31 +51,32 @@ class VolumeHistory:
     )
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = StoredTable(spark, path, self.SCHEMA, day_number("reading_ts"))
+        self.table = Revisions(spark, path, self.SCHEMA, day_number("reading_ts"), SLOT, ["report"])
 
     def start_from(self, readings: DataFrame) -> None:
         """Fill the table with the last reading of each slot, unless it has been started before."""
-        if not self.table.partitions():
+        if not filesystem.exists(self.table.spark, f"{self.table.path}/_SUCCESS"):
             slots = readings.withColumn("reading_ts", hour_start("reading_ts")).groupBy(SLOT)
             latest = slots.agg(F.struct(F.max_by("traffic_volume", "reading_id").alias("volume")))
-            self._store(latest.toDF(*SLOT, "archived").withColumn("report", F.lit(None)), set())
+            self._store(latest.toDF(*SLOT, "archived").withColumn("report", F.lit(None)))
 
     def merge(self, reports: DataFrame) -> None:
         """Insert new slots and update those whose last report gives another volume.
 
         A missing volume never erases the archive's. ``outcome`` tells how a row differs from it.
         """
-        days = self.table.partitions_of(placed_reports(reports))
+        days = self.table.days_of(placed_reports(reports))
         newest = F.struct(*REPORT_ORDER, clamp_volume("raw_volume").alias("volume"))
         reported = last_reports(reports).select(*SLOT, newest.alias("newest"))
-        merged = self.table.read(days).join(reported, SLOT, "full")
-        self._store(merged.withColumn("report", F.greatest("report", "newest")), days)
+        merged = reported.join(self.table.current(days), SLOT, "left")
+        changed = merged.where("report is null or report < newest")
+        self._store(changed.withColumn("report", F.col("newest")))
 
     def volumes(self) -> DataFrame:
         """Each slot's current volume and ``outcome``."""
-        return self.table.read().drop("archived", "report")
+        return self.table.current().drop("archived", "report")
 
-    def _store(self, rows: DataFrame, days: set[int]) -> None:
+    def _store(self, rows: DataFrame) -> None:
         report = F.col("report").cast(StructType.fromDDL(self.SCHEMA)["report"].dataType)
         volume = F.coalesce(report["volume"], "archived.volume")
         outcome = first_match(
@@ -83,7 +86,7 @@ class VolumeHistory:
             ],
             "kept",
         )
-        self.table.replace(rows.withColumns({"traffic_volume": volume, "outcome": outcome}), days)
+        self.table.append(rows.withColumns({"traffic_volume": volume, "outcome": outcome}))
 
 
 class DailySummary:
@@ -91,11 +94,13 @@ class DailySummary:
 
     SCHEMA = (
         "location_id string, reading_date date, reported_hours int, observed_hours int, "
-        "total_volume bigint, max_volume bigint"
+        "total_volume bigint, max_volume bigint, revision bigint"
     )
+    KEY = ("location_id", "reading_date")
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = StoredTable(spark, f"{path}/summary", self.SCHEMA, day_number("reading_date"))
+        day = day_number("reading_date")
+        self.table = Revisions(spark, f"{path}/summary", self.SCHEMA, day, self.KEY, ["revision"])
         self._slots = LastReports(spark, f"{path}/last_reports")
         self._loads = Journal(spark, f"{path}/loads")
 
@@ -121,14 +126,16 @@ class DailySummary:
             self._loads.append(progress)
 
     def apply(self, reports: DataFrame) -> None:
-        """Bring the days that these reports touch up to date."""
+        """Revise the days of the locations that these reports touch."""
         days = self._slots.merge(reports)
         if not days:
             return
         volume = clamp_volume("raw_volume")
         date = F.col("reading_ts").cast("date").alias("reading_date")
+        touched = placed_reports(reports).select("location_id", date).distinct()
+        revision = self.table.current(days).agg(F.zeroifnull(F.max("revision"))).first()[0] + 1
         summary = (
-            self._slots.table.read(days)
+            self._slots.table.current(days)
             .groupBy("location_id", date)
             .agg(
                 F.count("*").alias("reported_hours"),
@@ -136,5 +143,10 @@ class DailySummary:
                 F.sum(volume).alias("total_volume"),
                 F.max(volume).alias("max_volume"),
             )
+            .join(touched, touched.columns, "left_semi")
         )
-        self.table.replace(summary, days)
+        self.table.append(summary.withColumn("revision", F.lit(revision)))
+
+    def rows(self) -> DataFrame:
+        """The summary as it stands."""
+        return self.table.current().drop("revision")

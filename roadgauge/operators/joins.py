@@ -17,6 +17,8 @@ KEY_BUCKETS = 1 << 16
 # much larger than an average bucket, so that only truly hot keys are salted.
 PIECES_PER_PARTITION = 4
 MAX_PIECES = KEY_BUCKETS // 8
+# A stream's hot keys are not known in advance, so all its keys are cut into this many pieces.
+STREAM_PIECES = 16
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -53,7 +55,7 @@ def lookup(
     A table that passes the size check is broadcast. Otherwise the facts are counted by key, the
     rows of hot keys are salted with a hash of ``spread_by`` (columns that tell one fact from
     another), and only the table rows of those keys are repeated for each salt. The table's
-    columns replace those of the same name. A stream is joined batch by batch.
+    columns replace those of the same name. ``facts`` may be a stream.
     """
     on = list(on)
     facts = facts.drop(*[name for name in table.columns if name not in on])
@@ -72,6 +74,8 @@ def lookup(
 
 def _pieces_per_key(facts: DataFrame, on: Sequence[str]) -> Column | None:
     """Into how many pieces each key is cut, in step with its share; None if no key is hot."""
+    if facts.isStreaming:
+        return F.lit(STREAM_PIECES)
     bucket = F.pmod(F.xxhash64(*on), F.lit(KEY_BUCKETS))
     all_pieces = min(PIECES_PER_PARTITION * shuffle_partitions(facts.sparkSession), MAX_PIECES)
     # The rollup's total sorts first. Fewer than half as many buckets as pieces can be hot.

@@ -23,4 +23,4 @@ def incremental_daily_summary(
     """Keep a daily summary per location current as loads bring late reports and corrections."""
     summary = DailySummary(spark, output_folder(spark, output, "daily-summary"))
     summary.catch_up(load(spark, data_dir, "sensor_feed"))
-    return summary.table.read()
+    return summary.rows()

@@ -1,4 +1,4 @@
-"""What to expect: the next hours at each location, and how far a prediction may be off."""
+"""What to expect in the next hours and where nothing counts, and how far that may be off."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,9 +8,11 @@ from roadgauge.functions.clock import DAYS_PER_WEEK, HOURS_PER_DAY, day_number
 from roadgauge.models.forest import ForestSettings, fit_forest
 from roadgauge.models.intervals import error_margins, interval_columns
 from roadgauge.models.short_term import forecast_hours
+from roadgauge.models.unmonitored import forecast_unmonitored
 from roadgauge.operators import sampling
 from roadgauge.operators.context import Calendars
 from roadgauge.operators.encoding import encode_readings
+from roadgauge.operators.observing import Tally
 from roadgauge.operators.slots import observed, slot_volumes
 from roadgauge.sources.schemas import READING
 from roadgauge.sources.scratch import materialize, output_folder, scratch_scope
@@ -43,6 +45,22 @@ def next_hours_forecast(spark: SparkSession, data_dir: str, output: str | None =
     return forecasts
 
 
+def unmonitored_location_forecast(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Predict each registered location from the register and the other locations' counts alone.
+
+    ``output`` receives the ``forecasts``, and their ``errors`` against the withheld counts.
+    """
+    output = output_folder(spark, output, "unmonitored")
+    errors = Tally(error_measures("mean_actual", "predicted_volume"))
+    with scratch_scope(spark):
+        tables = [load(spark, data_dir, name) for name in ("readings", "locations")]
+        forecasts = write_table(errors.watch(forecast_unmonitored(*tables)), f"{output}/forecasts")
+    write_report(errors.report(), f"{output}/errors")
+    return forecasts
+
+
 def prediction_intervals(
     spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
@@ -51,7 +69,7 @@ def prediction_intervals(
     rows = materialize(sampling.split_train_test(observed(encoded), READING))
     training = rows.where(sampling.is_train())
     calibrates = sampling.masked_rows(training, READING, CALIBRATION_SHARE)
-    forest = fit_forest(training.where(~calibrates), "traffic_volume", READING, settings)
+    forest = fit_forest(training.where(~calibrates), "traffic_volume", settings)
     margins = error_margins(forest.predict(training.where(calibrates)), "traffic_volume", COVERAGE)
     tested = forest.predict(rows.where(~sampling.is_train()))
     return tested[["reading_id", "traffic_volume", "prediction"]].withColumns(

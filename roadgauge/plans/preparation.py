@@ -1,12 +1,12 @@
 """The steps before a forest is fitted: masking, encoding, refilling and splitting."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadgauge.models import training
-from roadgauge.models.training import TrainingSettings
+from roadgauge.models.cells import feature_cells
+from roadgauge.models.training import TrainingSet, TrainingSettings
 from roadgauge.operators import encoding, sampling
-from roadgauge.operators.imputation import missingness_measures, recovery_measures
+from roadgauge.operators.imputation import missingness_measures
 from roadgauge.operators.requests import as_readings
 from roadgauge.sources.schemas import READING, REQUEST
 from roadgauge.sources.scratch import output_folder
@@ -70,14 +70,18 @@ def prepare_training_set(
 ) -> DataFrame:
     """The data half of training: mask, encode, refill from neighbours and split."""
     encoded, _ = encoding.encode_readings(load(spark, data_dir, "readings"))
-    rows = training.prepare_training_set(encoded, settings)
-    report_preparation(rows, output_folder(spark, output, "training-set"))
-    return rows.select("reading_id", *encoding.FEATURES, "masked", "label", "split")
+    prepared = training.prepare_training_set(encoded, settings)
+    report_preparation(prepared, output_folder(spark, output, "training-set"))
+    return prepared.rows.select("reading_id", *encoding.FEATURES, "masked", "label", "split")
 
 
-def report_preparation(rows: DataFrame, folder: str) -> None:
+def training_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observed readings as a forest learns them: one weighted mean per set of inputs."""
+    encoded, _ = encoding.encode_readings(load(spark, data_dir, "readings"))
+    return feature_cells(encoded, "traffic_volume", encoding.FEATURES)
+
+
+def report_preparation(prepared: TrainingSet, folder: str) -> None:
     """Write what the mask took from a training set and what the refill gave back."""
-    masking = rows.agg(*missingness_measures("traffic_volume", "masked_volume"))
-    write_report(masking, f"{folder}/masking")
-    refilled = rows.withColumn("label", F.coalesce("label", "masked_volume"))
-    write_report(refilled.agg(*recovery_measures("masked_volume", "label")), f"{folder}/imputation")
+    for name, report in prepared.reports.items():
+        write_report(report, f"{folder}/{name}")

@@ -47,3 +47,9 @@ PREPARE_TRAINING_SET = f"""
 SELECT reading_id, {FEATURES}, masked, filled_volume AS label, {_SPLIT}
 FROM {imputed(masked(ENCODED_READINGS), "masked_volume")}
 """
+
+TRAINING_CELLS = f"""
+SELECT {FEATURES}, count(*) AS weight, avg(traffic_volume) AS label,
+       min(traffic_volume)::DOUBLE AS lowest, max(traffic_volume)::DOUBLE AS highest
+FROM {ENCODED_READINGS} WHERE traffic_volume IS NOT NULL GROUP BY ALL
+"""

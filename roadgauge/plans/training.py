@@ -41,14 +41,17 @@ def train_and_save(
     model_path: str,
     settings: TrainingSettings = TrainingSettings(),
     csv: bool = False,
+    one_record_per_line: bool = False,
 ) -> DataFrame:
     """Train on a Parquet table or a CSV export, put the model in service and return the summary.
 
     Beside the bundle, ``model_path`` receives the ``encoders`` on their own and ``reports`` on
-    masking, imputation, feature importance, accuracy, and the bins that the labels share.
+    masking, imputation, feature importance, accuracy, and the bins that the labels share. A large
+    CSV file is read by many tasks if it is known to have ``one_record_per_line``.
     """
     if csv:
-        readings = with_reading_ids(read_export(spark, readings_path).drop(*DISPLAY_COLUMNS))
+        exported = read_export(spark, readings_path, one_record_per_line)
+        readings = with_reading_ids(exported.drop(*DISPLAY_COLUMNS))
     else:
         readings = read_table(spark, readings_path, "readings")
     return _save_run(training.train(readings, settings), ModelStore(spark, model_path))
@@ -202,13 +205,13 @@ def _save_run(run: TrainingRun, store: ModelStore) -> DataFrame:
     """Put the run's bundle in service, write its reports, and return its summary."""
     spark, reports = run.rows.sparkSession, f"{store.path}/reports"
     store.save(run.bundle)
-    importances = training.rank_importances(spark, run.bundle.forest.importances())
+    importances = training.rank_importances(spark, run.bundle.forest.facts.importances)
     summary = materialize(run.summary())
-    inputs = run.bundle.describe().withColumn("bins", F.lit(run.bundle.forest.bins))
+    inputs = run.bundle.describe().withColumn("bins", F.lit(run.bundle.forest.facts.bins))
     run_together(
         spark,
         lambda: write_vocabulary(run.bundle.vocabulary, f"{store.path}/encoders"),
-        lambda: report_preparation(run.rows, reports),
+        lambda: report_preparation(run, reports),
         lambda: write_report(importances, f"{reports}/importances"),
         lambda: write_report(summary, f"{reports}/summary"),
         lambda: write_report(inputs, f"{reports}/inputs"),

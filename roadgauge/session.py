@@ -1,6 +1,7 @@
 """Spark session set-up and small helpers that depend on the session."""
 
 import operator
+import re
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -23,10 +24,12 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line of every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Growing a forest shuffles a histogram for every node, and scoring broadcasts all nodes.
+    # Growing a forest shuffles a histogram for every node.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.kryoserializer.buffer.max": "1g",
 }
+# For executors that take all cores of their machine instead of a configured number.
+ASSUMED_EXECUTOR_CORES = 8
 
 
 def build_session(app_name: str = "roadgauge") -> SparkSession:
@@ -44,6 +47,17 @@ def heap_mb(spark: SparkSession) -> int:
     return spark._jvm.java.lang.Runtime.getRuntime().maxMemory() >> 20
 
 
+def task_heap_mb(spark: SparkSession) -> int:
+    """One task's share of the memory of the JVM that runs it."""
+    context = spark.sparkContext
+    if re.fullmatch(r"local(\[.*\])?", context.master):
+        return heap_mb(spark) // context.defaultParallelism
+    memory = spark.conf.get("spark.executor.memory", "1g").lower()
+    amount, unit = re.match(r"(\d+)([kmgt]?)", memory).groups()
+    megabytes = int(amount) * 1024 ** "kmgt".index(unit or "m") // 1024
+    return megabytes // int(spark.conf.get("spark.executor.cores", str(ASSUMED_EXECUTOR_CORES)))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a handful of computed figures into a DataFrame without starting Python workers."""
     struct = StructType.fromDDL(schema)

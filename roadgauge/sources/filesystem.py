@@ -15,6 +15,12 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URL. A catalog would look for a relative one in its warehouse."""
+    files, location = resolve(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def unique_name() -> str:
     """A file or folder name that no other writer will choose."""
     return uuid.uuid4().hex
@@ -32,6 +38,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     files.mkdirs(location)
 
 
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file or a folder of modest size to a path that is not taken yet."""
+    delete_source, settings = False, spark._jsc.hadoopConfiguration()
+    ends = *resolve(spark, source), *resolve(spark, target)
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, delete_source, settings)
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in all files under a folder."""
     files, location = resolve(spark, path)

@@ -1,5 +1,7 @@
 """Declared schemas of the input tables. Times are local wall-clock times without a zone."""
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadgauge.errors import SchemaError
@@ -14,6 +16,10 @@ READING_TYPES = dict(field.split() for field in READING_FIELDS.split(", "))
 READING_COLUMNS = tuple(READING_TYPES)
 # Those that only describe the location, and play no part in filling or learning.
 DISPLAY_COLUMNS = ("location_name", "latitude", "longitude")
+REQUEST_FIELDS = (
+    "request_id bigint, requested_at timestamp_ntz, request_date date, hour_of_day int, "
+    "location_name string, weather_condition string, is_holiday boolean, is_major_event boolean"
+)
 
 SCHEMAS = {
     "readings": f"reading_id bigint, {READING_FIELDS}",
@@ -22,11 +28,8 @@ SCHEMAS = {
         "received_at timestamp_ntz"
     ),
     "csv_lines": "line_id bigint, file_name string, line_no int, line_text string",
-    "scenarios": (
-        "request_id bigint, requested_at timestamp_ntz, request_date date, hour_of_day int, "
-        "location_name string, weather_condition string, is_holiday boolean, "
-        "is_major_event boolean"
-    ),
+    "scenarios": REQUEST_FIELDS,
+    "request_deliveries": f"delivery_id bigint, delivered_at timestamp_ntz, {REQUEST_FIELDS}",
     "locations": (
         "location_id string, location_name string, latitude double, longitude double, "
         "base_traffic bigint, description string"
@@ -62,3 +65,8 @@ def check_schema(found: StructType, table: str) -> None:
             problems.append(f"{field.name} is {stored[field.name]}, not {declared}")
     if problems:
         raise SchemaError(f"{table} does not match its schema: {'; '.join(problems)}")
+
+
+def conform(rows: DataFrame, schema: str) -> DataFrame:
+    """The columns that a schema names, in its order and with its types."""
+    return rows.select([F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(schema)])

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from roadgauge.errors import InputNotFoundError, StorageError
+from roadgauge.session import small_table
 from roadgauge.sources import filesystem
-from roadgauge.sources.schemas import SCHEMAS, check_schema
+from roadgauge.sources.schemas import SCHEMAS, check_schema, conform
 
 log = logging.getLogger(__name__)
 
@@ -41,6 +42,13 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, table), table)
 
 
+def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What a job has stored at ``path``; no rows if it has stored nothing yet."""
+    if not filesystem.exists(spark, path):
+        return small_table(spark, [], schema)
+    return conform(spark.read.schema(schema).parquet(path), schema)
+
+
 def arriving_files(spark: SparkSession) -> DataStreamReader:
     """A reader of new files. Spark would skip one whose timestamp is a week behind the newest."""
     return spark.readStream.option("maxFileAge", "36500d")

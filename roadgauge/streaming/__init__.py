@@ -1,6 +1,7 @@
 """Structured Streaming jobs over reports, requests and CSV exports that land in folders.
 
-Reports may come any number of times and arbitrarily late, which a watermark cannot allow for
-without dropping rows or keeping state for ever. These jobs therefore keep their history in tables
-partitioned by day, and a batch reads and rewrites only the days that it touches.
+Rows may come any number of times and arbitrarily late, so no job sets a watermark, which would drop
+late rows and forget old ones. Their state is Spark's own, kept on disk in RocksDB. Results that
+never change go through Spark's exactly-once file sink. Those that late rows can change are appended
+as revisions (see ``roadgauge.sources.revisions``).
 """

@@ -1,26 +1,35 @@
 """Alerts from arriving reports: implausible volumes, and locations that have fallen silent."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from roadgauge.functions.clock import HOURS_PER_DAY, day_number, hour_from_number, hour_number
+from roadgauge.functions.clock import day_number, hour_from_number, hour_number
 from roadgauge.functions.columns import first_match
 from roadgauge.functions.volume import clamp_volume
 from roadgauge.operators.context import Calendars, attach_baseline
 from roadgauge.operators.slots import measured_reports
-from roadgauge.session import run_together
 from roadgauge.sources.schemas import REPORT
-from roadgauge.sources.scratch import materialize, output_folder
-from roadgauge.sources.stored_table import StoredTable
+from roadgauge.sources.scratch import output_folder
 from roadgauge.sources.tables import load
-from roadgauge.streaming.job import StreamJob
+from roadgauge.streaming.job import AppendingJob, BatchwiseJob
 
 ALERT_AFTER_HOURS = 3
 
+# The first and last live hour of a period in which no gap is long enough for an alert.
+Stretch = tuple[int, int]
+
+
+class BaselineAlerts(AppendingJob):
+    """An alert for each report whose volume lies outside the rule-based range.
 
-class BaselineAlerts(StreamJob):
-    """An alert for each report whose volume lies outside the rule-based range."""
+    Copies are dropped after judging, so the state holds only the ids of reports that alerted.
+    """
 
+    TABLE = "alerts"
     SCHEMA = (
         "report_id bigint, location_id string, reading_ts timestamp_ntz, traffic_volume bigint, "
         "lower_bound bigint, upper_bound bigint, direction string"
@@ -32,83 +41,68 @@ class BaselineAlerts(StreamJob):
         super().__init__(spark, path)
         self._locations = locations
         self._calendars = calendars
-        self._alerts = self.table("alerts", self.SCHEMA, day_number("reading_ts"))
 
     def plan(self, reports: DataFrame) -> DataFrame:
-        return measured_reports(reports).withColumn("traffic_volume", clamp_volume("raw_volume"))
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        judged = attach_baseline(self._calendars.attach(batch, REPORT), self._locations, REPORT)
-        volume = F.col("traffic_volume")
+        rows = self._calendars.attach(measured_reports(reports), REPORT)
+        volume = clamp_volume("raw_volume")
         direction = first_match(
             [(volume < F.col("lower_bound"), "below"), (volume > F.col("upper_bound"), "above")]
         )
-        alerts = judged.withColumn("direction", direction).where(F.isnotnull("direction"))
-        self._alerts.insert_new(materialize(alerts), REPORT)
-
-    def result(self) -> DataFrame:
-        return self._alerts.read()
+        return (
+            attach_baseline(rows, self._locations, REPORT)
+            .withColumns({"traffic_volume": volume, "direction": direction})
+            .where(F.isnotnull("direction"))
+            .dropDuplicates(REPORT)
+        )
 
 
-class OutageAlerts(StreamJob):
+class OutageAlerts(BatchwiseJob):
     """A table of alerts, one for every three or more hours in which a location gave no volume.
 
-    Behind it is a table of *silences*, each between two live hours of a location: ``live_before``
-    and ``live_after``. Every location also has two open silences, before its first live hour and
-    after its last. Reports only ever cut silences, so those too short for an alert are forgotten,
-    and a batch revisits only the silences that reach its earliest hour.
+    A location's state is its stretches of live hours. A batch stores the silences between them
+    that are new, changed or withdrawn. The silence after the last stretch is stored without an end,
+    and lasts until the newest live hour of any location.
     """
 
-    SILENCES_SCHEMA = "location_id string, live_before bigint, live_after bigint"
     SCHEMA = (
-        "location_id string, first_ts timestamp_ntz, last_ts timestamp_ntz, lost_hours int, "
-        "ongoing boolean"
+        "location_id string, first_ts timestamp_ntz, last_ts timestamp_ntz, withdrawn boolean, "
+        "revision bigint"
     )
-    # Both tables are partitioned by the day of the last lost hour. Open ends sort after every day.
-    OPEN = 2**31 - 1
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        last_day = F.floor((F.col("live_after") - 1) / HOURS_PER_DAY)
-        silence_day = F.when(_is_open(), self.OPEN).otherwise(last_day)
-        alert_day = F.when(F.col("ongoing"), self.OPEN).otherwise(day_number("last_ts"))
-        self._silences = self.table("silences", self.SILENCES_SCHEMA, silence_day)
-        self._alerts = self.table("alerts", self.SCHEMA, alert_day)
+        key, day = ["location_id", "first_ts"], day_number("first_ts")
+        self._alerts = self.revisions("alerts", self.SCHEMA, day, key, ["revision"])
 
     def plan(self, reports: DataFrame) -> DataFrame:
-        hour = hour_number("reading_ts").alias("hour")
-        return measured_reports(reports).select("location_id", hour)
+        hours = measured_reports(reports).select("location_id", hour_number("reading_ts"))
+        # However many devices report a location, its group gets each hour only once.
+        locations = hours.toDF("location_id", "hour").dropDuplicates().groupBy("location_id")
+        changes = locations.applyInPandasWithState(
+            _revise_silences,
+            "location_id string, first long, last long, withdrawn boolean, revision long",
+            "revision long, firsts array<long>, lasts array<long>",
+            "append",
+            GroupStateTimeout.NoTimeout,
+        )
+        times = {"first_ts": hour_from_number("first"), "last_ts": hour_from_number("last")}
+        return changes.withColumns(times)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        earliest, latest = batch.agg(F.min("hour"), F.max("hour")).first()
-        if earliest is None:
-            return
-        newest = F.greatest(F.max("live_before"), F.lit(latest))
-        latest = self._silences.read([self.OPEN]).agg(newest).first()[0]
-
-        def revisited(table: StoredTable) -> set[int]:
-            return {day for day in table.partitions() if day >= (earliest - 1) // HOURS_PER_DAY}
-
-        end = F.coalesce("live_after", F.lit(latest + 1))
-        lost = end - F.col("live_before") - 1
-        silences = _cut_silences(self._silences.read(revisited(self._silences)), batch)
-        silences = materialize(silences.where(_is_open() | (lost >= ALERT_AFTER_HOURS)))
-        alerts = silences.where(lost >= ALERT_AFTER_HOURS).withColumns(
-            {
-                "first_ts": hour_from_number(F.col("live_before") + 1),
-                "last_ts": hour_from_number(end - 1),
-                "lost_hours": lost,
-                "ongoing": F.isnull("live_after"),
-            }
-        )
-        run_together(
-            self.spark,
-            lambda: self._silences.replace(silences, revisited(self._silences)),
-            lambda: self._alerts.replace(alerts, revisited(self._alerts)),
-        )
+        self._alerts.append(batch)
 
     def result(self) -> DataFrame:
-        return self._alerts.read()
+        silences, first = self._alerts.current().where("not withdrawn"), hour_number("first_ts")
+        newest_live = silences.agg(F.max(first) - 1).first()[0]
+        last = F.coalesce(hour_number("last_ts"), F.lit(newest_live))
+        alerts = silences.select(
+            "location_id",
+            "first_ts",
+            hour_from_number(last).alias("last_ts"),
+            (last - first + 1).cast("int").alias("lost_hours"),
+            F.isnull("last_ts").alias("ongoing"),
+        )
+        return alerts.where(F.col("lost_hours") >= ALERT_AFTER_HOURS)
 
 
 def stream_baseline_alerts(
@@ -128,38 +122,34 @@ def stream_outage_alerts(
     return OutageAlerts(spark, output_folder(spark, output, "outages")).replay(data_dir)
 
 
-def _is_open() -> Column:
-    return F.isnull("live_before") | F.isnull("live_after")
-
-
-def _cut_silences(silences: DataFrame, live_hours: DataFrame) -> DataFrame:
-    """What is left of the silences once the given hours are live, by one sweep per location.
-
-    Time starts out silent, so a new location gets its two open silences by itself.
-    """
-    marks = (
-        live_hours.select("location_id", "hour", F.lit(0).alias("change"))
-        .union(silences.select("location_id", "live_before", F.lit(1)))
-        .union(silences.select("location_id", "live_after", F.lit(-1)))
-        .where(F.isnotnull("hour"))
-        .groupBy("location_id", "hour")
-        .agg(F.sum("change").alias("change"))
-    )
-    by_hour = Window.partitionBy("location_id").orderBy("hour")
-    swept = marks.withColumns(
-        {
-            "is_first": F.row_number().over(by_hour) == 1,
-            "silent_next": F.sum("change").over(by_hour) == 0,
-            "next_hour": F.lead("hour").over(by_hour),
-        }
-    )
-
-    def silence(condition: str, before: Column, after: Column) -> Column:
-        ends = F.struct(before.cast("long").alias("live_before"), after.alias("live_after"))
-        return F.when(F.col(condition), ends)
-
-    both = F.array(
-        silence("is_first", F.lit(None), F.col("hour")),
-        silence("silent_next", F.col("hour"), F.col("next_hour")),
-    )
-    return swept.select("location_id", F.inline(F.array_compact(both)))
+def _revise_silences(
+    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Add a location's new live hours to its state, and pass on the silences that changed."""
+    revision, *ends = state.get if state.exists else (0, [], [])
+    known = list(zip(*ends))
+    hours = [hour for batch in batches for hour in batch["hour"].tolist()]
+    stretches = _merged([*known, *zip(hours, hours)])
+    state.update((revision + 1, *map(list, zip(*stretches))))
+
+    before, after = _silences(known), _silences(stretches)
+    changed = {first for first, _ in before.items() ^ after.items()}
+    rows = [(*key, first, after.get(first), first not in after, revision) for first in changed]
+    if rows:
+        yield pd.DataFrame(rows, columns=["location_id", "first", "last", "withdrawn", "revision"])
+
+
+def _merged(stretches: list[Stretch]) -> list[Stretch]:
+    merged = []
+    for first, last in sorted(stretches):
+        if merged and first - merged[-1][1] <= ALERT_AFTER_HOURS:
+            merged[-1] = merged[-1][0], max(merged[-1][1], last)
+        else:
+            merged.append((first, last))
+    return merged
+
+
+def _silences(stretches: list[Stretch]) -> dict[int, int | None]:
+    """The first lost hour after each stretch, with the last one before the next if there is one."""
+    ends = [first - 1 for first, _ in stretches[1:]] + [None]
+    return {last + 1: end for (_, last), end in zip(stretches, ends)}

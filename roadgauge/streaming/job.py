@@ -1,34 +1,44 @@
-"""What all streaming jobs share: the file source, the checkpoint and replaying a stored table."""
+"""What all streaming jobs share: file sources, state, sinks and replaying a stored table."""
 
 import itertools
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from roadgauge.sources import filesystem
 from roadgauge.sources.loads import cut_loads
-from roadgauge.sources.schemas import SCHEMAS
+from roadgauge.sources.revisions import Revisions
+from roadgauge.sources.schemas import SCHEMAS, conform
 from roadgauge.sources.scratch import materialize, scratch_scope
-from roadgauge.sources.stored_table import StoredTable
-from roadgauge.sources.tables import arriving_files, load
+from roadgauge.sources.tables import arriving_files, load, read_output
 
 # The column that tells when a row of each streamed table arrived.
-ARRIVAL = {"sensor_feed": "received_at", "scenarios": "requested_at"}
+ARRIVAL = {
+    "sensor_feed": "received_at",
+    "scenarios": "requested_at",
+    "request_deliveries": "delivered_at",
+}
 # A backlog is worked off in batches of this size, so that a stop costs at most one of them.
 BYTES_PER_BATCH = 256 << 30
+# State stays off the heap, and a batch saves only its own changes. A session may choose otherwise.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
+_starting = threading.Lock()
 
-class StreamJob(ABC):
-    """A stream from a landing folder into stored tables under ``path``.
 
-    The landing folder has one subfolder per input table. Spark repeats the batch that a stop
-    interrupted, and :meth:`apply` gives the same tables when repeated, so each row counts once.
-    """
+class StreamJob(ABC):
+    """A stream from a landing folder, with one subfolder per input, into tables under ``path``."""
 
     inputs: tuple[str, ...] = ("sensor_feed",)
-    output_mode = "append"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -39,8 +49,8 @@ class StreamJob(ABC):
         return streams[0]
 
     @abstractmethod
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one batch of the transformed stream into the stored tables."""
+    def sink(self, stream: DataFrame) -> DataStreamWriter:
+        """How the transformed stream is stored."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -50,9 +60,13 @@ class StreamJob(ABC):
         """Run at an interval such as ``1 minute``, or else stop once what has landed is done."""
         return self._start(self._open(landing), every)
 
+    def run(self, landing: str, every: str | None = None) -> None:
+        """Start the job and wait until it stops."""
+        self.start(landing, every).awaitTermination()
+
     def catch_up(self, landing: str) -> None:
         """Process what has landed since the last run, and wait for that to finish."""
-        self.start(landing).awaitTermination()
+        self.run(landing)
 
     def replay(self, data_dir: str) -> DataFrame:
         """Deliver the stored inputs in several loads, resuming from the checkpoint for each."""
@@ -77,16 +91,6 @@ class StreamJob(ABC):
         reader = arriving_files(self.spark).option("maxBytesPerTrigger", BYTES_PER_BATCH)
         return reader.schema(SCHEMAS[table]).parquet(folder)
 
-    def capture(self, batch: DataFrame) -> DataFrame:
-        """Evaluate a batch once and fold its copies, so that :meth:`apply` can read it freely."""
-        return materialize(batch.distinct(), self.spark)
-
-    def table(
-        self, name: str, schema: str, partition: Column, **versioning: Sequence[str]
-    ) -> StoredTable:
-        """One of the job's stored tables, with its ``key`` and ``version`` if it has them."""
-        return StoredTable(self.spark, f"{self.path}/{name}", schema, partition, **versioning)
-
     def _open(self, landing: str) -> DataFrame:
         for table in self.inputs:
             filesystem.make_folder(self.spark, f"{landing}/{table}")
@@ -94,14 +98,69 @@ class StreamJob(ABC):
 
     def _start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            stream.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.path}/checkpoint")
-            .foreachBatch(self._process)
-            .trigger(**trigger)
-            .start()
-        )
+        writer = self.sink(stream).option("checkpointLocation", f"{self.path}/checkpoint")
+        with _state_settings(self.spark):
+            return writer.trigger(**trigger).start()
+
+
+class AppendingJob(StreamJob):
+    """A job whose rows never change. Spark's file sink stores each once, in the folder ``TABLE``.
+
+    Read that folder as a whole and with Spark, whose log in it hides the files of failed batches.
+    """
+
+    TABLE: str
+    SCHEMA: str
+    PARTITION_BY: tuple[str, ...] = ()
+
+    def sink(self, stream: DataFrame) -> DataStreamWriter:
+        writer = conform(stream, self.SCHEMA).writeStream.format("parquet")
+        return writer.partitionBy(*self.PARTITION_BY).option("path", f"{self.path}/{self.TABLE}")
+
+    def result(self) -> DataFrame:
+        return read_output(self.spark, f"{self.path}/{self.TABLE}", self.SCHEMA)
+
+
+class BatchwiseJob(StreamJob):
+    """A job that stores each batch itself.
+
+    Spark repeats the batch that a stop interrupted, and :meth:`apply` gives the same tables when
+    repeated, so each row counts once.
+    """
+
+    output_mode = "append"
+
+    @abstractmethod
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Store one batch of the transformed stream."""
+
+    def capture(self, batch: DataFrame) -> DataFrame:
+        """Evaluate a batch once, so that :meth:`apply` can read it freely."""
+        return materialize(batch, self.spark)
+
+    def sink(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.outputMode(self.output_mode).foreachBatch(self._process)
+
+    def revisions(
+        self, name: str, schema: str, day: Column, key: Sequence[str], version: Sequence[str] = ()
+    ) -> Revisions:
+        """One of the job's tables of changing rows."""
+        return Revisions(self.spark, f"{self.path}/{name}", schema, day, key, version)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.spark):
             self.apply(self.capture(batch), batch_id)
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Lend the session the ``STATE_SETTINGS`` that it lacks. A query copies them as it starts."""
+    with _starting:
+        lent = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+        for key in lent:
+            spark.conf.set(key, STATE_SETTINGS[key])
+        try:
+            yield
+        finally:
+            for key in lent:
+                spark.conf.unset(key)

@@ -7,17 +7,16 @@ from roadgauge.functions.clock import day_number, hour_start, plus_hours
 from roadgauge.functions.volume import clamp_volume, traffic_level
 from roadgauge.operators.history import REPORT_ORDER
 from roadgauge.operators.slots import measured_reports
-from roadgauge.sources.schemas import REPORT, SCHEMAS
-from roadgauge.sources.scratch import materialize, output_folder
+from roadgauge.sources.schemas import REPORT
+from roadgauge.sources.scratch import output_folder
 from roadgauge.sources.tables import load
-from roadgauge.streaming.job import StreamJob
+from roadgauge.streaming.job import BatchwiseJob
 
 WINDOW_HOURS = 3
 WINDOW = ["location_id", "window_start"]
-STATUS_BUCKETS = 8
 
 
-class LiveCongestion(StreamJob):
+class LiveCongestion(BatchwiseJob):
     """A status table with each registered location's latest volume and level.
 
     Spark's state holds one report per location, and passes on the locations that a batch touched.
@@ -33,9 +32,8 @@ class LiveCongestion(StreamJob):
     def __init__(self, spark: SparkSession, path: str, locations: DataFrame) -> None:
         super().__init__(spark, path)
         self._locations = locations
-        bucket = F.pmod(F.hash("location_id"), F.lit(STATUS_BUCKETS))
         order = ["hour_ts", *REPORT_ORDER]
-        self._status = self.table("status", self.SCHEMA, bucket, key=["location_id"], version=order)
+        self._status = self.revisions("status", self.SCHEMA, F.lit(0), ["location_id"], order)
 
     def plan(self, reports: DataFrame) -> DataFrame:
         report = F.struct(
@@ -52,16 +50,18 @@ class LiveCongestion(StreamJob):
         self._status.append(changed.withColumn("traffic_level", traffic_level("traffic_volume")))
 
     def result(self) -> DataFrame:
-        return self._status.read().drop("received_at")
+        return self._status.current().drop("received_at")
 
 
-class RollingCongestion(StreamJob):
+class RollingCongestion(BatchwiseJob):
     """Three-hour windows of each location's reports, revised however late a report comes.
 
-    A batch stores new versions of the windows that it touches and of no others. Windows only gain
-    reports, so the version with the most is the newest.
+    Spark's state holds the ids seen and each window's sums, and passes on the windows that a batch
+    touched. Windows only gain reports, so the revision with the most is the newest.
     """
 
+    output_mode = "update"
+
     SCHEMA = (
         "location_id string, window_start timestamp_ntz, reports bigint, mean_volume double, "
         "max_volume bigint, traffic_level string"
@@ -69,28 +69,30 @@ class RollingCongestion(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self._reports = self.table("reports", SCHEMAS["sensor_feed"], day_number("reading_ts"))
-        self._windows = self.table(
-            "windows", self.SCHEMA, day_number("window_start"), key=WINDOW, version=["reports"]
-        )
+        day = day_number("window_start")
+        self._windows = self.revisions("windows", self.SCHEMA, day, WINDOW, ["reports"])
 
     def plan(self, reports: DataFrame) -> DataFrame:
-        return measured_reports(reports)
+        volume, hour = clamp_volume("raw_volume"), hour_start("reading_ts")
+        starts = F.array([plus_hours(hour, -back) for back in range(WINDOW_HOURS)])
+        return (
+            measured_reports(reports)
+            .dropDuplicates(REPORT)
+            .withColumn("window_start", F.explode(starts))
+            .groupBy(WINDOW)
+            .agg(
+                F.count("*").alias("reports"),
+                F.avg(volume).alias("mean_volume"),
+                F.max(volume).alias("max_volume"),
+            )
+            .withColumn("traffic_level", traffic_level("mean_volume"))
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        reported = self._reports.insert_new(batch, REPORT)
-        if not reported:
-            return
-        touched = materialize(_in_windows(_with_hour(batch)).select(WINDOW).distinct())
-        hours = F.array([plus_hours("window_start", ahead) for ahead in range(WINDOW_HOURS)])
-        needed = touched.select("location_id", F.explode(hours).alias("hour_ts"))
-        # A window near midnight reaches into the neighbouring day.
-        stored = self._reports.read({day + step for day in reported for step in (-1, 0, 1)})
-        reports = _with_hour(stored).join(needed, needed.columns, "left_semi")
-        self._windows.append(_rolling_windows(reports).join(touched, WINDOW, "left_semi"))
+        self._windows.append(batch)
 
     def result(self) -> DataFrame:
-        return self._windows.read()
+        return self._windows.current()
 
 
 def stream_live_congestion(
@@ -106,32 +108,3 @@ def stream_rolling_congestion(
 ) -> DataFrame:
     """Smooth noisy reports into a three-hour rolling mean and congestion level per location."""
     return RollingCongestion(spark, output_folder(spark, output, "rolling")).replay(data_dir)
-
-
-def _with_hour(reports: DataFrame) -> DataFrame:
-    return reports.withColumn("hour_ts", hour_start("reading_ts"))
-
-
-def _in_windows(hours: DataFrame) -> DataFrame:
-    starts = F.array([plus_hours("hour_ts", -back) for back in range(WINDOW_HOURS)])
-    return hours.withColumn("window_start", F.explode(starts))
-
-
-def _rolling_windows(reports: DataFrame) -> DataFrame:
-    """Sum up each hour once, then let it count in the windows that contain it."""
-    volume = clamp_volume("raw_volume")
-    hours = reports.groupBy("location_id", "hour_ts").agg(
-        F.count("*").alias("reports"),
-        F.sum(volume.cast("double")).alias("total"),
-        F.max(volume).alias("peak"),
-    )
-    windows = (
-        _in_windows(hours)
-        .groupBy(WINDOW)
-        .agg(
-            F.sum("reports").alias("reports"),
-            (F.sum("total") / F.sum("reports")).alias("mean_volume"),
-            F.max("peak").alias("max_volume"),
-        )
-    )
-    return windows.withColumn("traffic_level", traffic_level("mean_volume"))

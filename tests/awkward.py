@@ -66,7 +66,7 @@ def awkward_tables() -> dict[str, list]:
     """The rows of every input table."""
     draw = random.Random(7)
     hours = [datetime(2024, 2, 28) + timedelta(hours=n) for n in range(16 * 24)]
-    return {
+    tables = {
         "locations": LOCATIONS,
         "readings": _readings(draw),
         "sensor_feed": _reports(draw),
@@ -76,6 +76,7 @@ def awkward_tables() -> dict[str, list]:
         "holidays": [(date(2024, 3, 11), "One"), (date(2024, 3, 11), "Two")] * 2,
         "event_days": [(date(2024, 3, 9), "Match"), (date(2024, 3, 9), None), (None, "Undated")],
     }
+    return {**tables, "request_deliveries": _deliveries(tables["scenarios"], draw)}
 
 
 def _some_id(draw: random.Random) -> str:
@@ -160,6 +161,13 @@ def _requests(draw: random.Random) -> list[tuple]:
     return rows
 
 
+def _deliveries(requests: list[tuple], draw: random.Random) -> list[tuple]:
+    """Each request at least once, up to a year late, and one of them in a third of all rows."""
+    delays = [timedelta(hours=hours) for hours in (0, 0, 1, 24, 25, 200, 9_000)]
+    sent = requests + requests[::3] + requests[:1] * 350
+    return [(n, request[1] + draw.choice(delays), *request) for n, request in enumerate(sent)]
+
+
 def _csv_lines() -> list[tuple]:
     files = {
         "good.csv": (1, [HEADER, *CSV_BODY]),

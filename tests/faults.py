@@ -3,6 +3,7 @@
 import itertools
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -33,6 +34,14 @@ def stopping_after(owner: object, method: str) -> AbstractContextManager:
     return _failing(owner, method, unreliable)
 
 
+def forget_last_commit(job_path: str) -> None:
+    """Leave a stream as if it had stopped between storing its last batch and recording that."""
+    commits = Path(job_path, "checkpoint", "commits")
+    last = max(int(file.name) for file in commits.glob("[0-9]*"))
+    for name in (str(last), f".{last}.crc"):
+        (commits / name).unlink()
+
+
 @contextmanager
 def _failing(owner: object, method: str, replacement: Callable) -> Iterator[None]:
     with mock.patch.object(owner, method, replacement), pytest.raises(Exception, match=STOP):

@@ -17,7 +17,7 @@ from roadgauge.models.training import TrainingSettings
 from roadgauge.operators.requests import as_readings
 from roadgauge.plans import dataset, evaluation, outlook, scoring, training, workflow
 from roadgauge.sources.tables import load
-from roadgauge.streaming.requests import score_stream
+from roadgauge.streaming.requests import score_stream, stream_score_deliveries
 from tests.compare import assert_same_rows
 
 THIN_FOREST = ForestSettings(trees=10)
@@ -107,7 +107,8 @@ def test_scores_follow_the_archive_in_batch_and_stream(spark, medium_dir):
     scored = scoring.score_scenarios(spark, medium_dir)
     readings = load(spark, medium_dir, "readings")
     assert correlation_with_history(with_inputs(scored, medium_dir), readings) >= 0.8
-    assert_same_rows(score_stream(spark, medium_dir).collect(), scored.collect())
+    for stream in (score_stream, stream_score_deliveries):
+        assert_same_rows(stream(spark, medium_dir).collect(), scored.collect())
 
 
 def test_the_next_day_forecast_follows_the_archive(spark, medium_dir):
@@ -155,3 +156,10 @@ def test_forecasts_beat_repeating_the_last_volume(spark, medium_dir, tmp_path):
     assert sorted(row.horizon_hours for row in horizons) == [1, 2, 3]
     for row in horizons:
         assert row.forecast.r2 > 0.70 and row.forecast.mae < 0.75 * row.repeating.mae
+
+
+def test_unmonitored_locations_are_predicted_well(spark, medium_dir, tmp_path):
+    rows = outlook.unmonitored_location_forecast(spark, medium_dir, str(tmp_path))
+    errors = rows.agg(*error_measures("mean_actual", "predicted_volume")).first()
+    assert errors.r2 > 0.9 and rows.where("predicted_volume >= 0").count() == rows.count()
+    assert spark.read.json(f"{tmp_path}/errors").first().asDict() == pytest.approx(errors.asDict())

@@ -6,6 +6,7 @@ from unittest import mock
 import pytest
 
 from roadgauge.cli import main
+from roadgauge.errors import RoadgaugeError
 from roadgauge.models.bundle import ModelStore
 from roadgauge.models.scoring import score_requests
 from roadgauge.plans import congestion_sql, workflow
@@ -59,10 +60,43 @@ def test_the_workflow_redoes_the_stages_whose_inputs_or_settings_changed(spark,
     assert redone() == redone(write_folder(tmp_path / "other")) == ["build", "train", "score"]
 
 
+def test_each_run_is_logged_with_what_its_stages_have_stored(spark, tmp_path):
+    reports = [(n, "A", at(n), 900.0 if n % 24 < 12 else 90.0, at(n + 1)) for n in range(2, 480)]
+    asked = [(1, at(0), at(0).date(), 8, "A Road", "Clear")] * 2 + [(2, at(0))]
+    data_dir = write_folder(
+        tmp_path / "data",
+        locations=[("A", "A Road")],
+        hourly_weather=[(at(hour), "Clear") for hour in range(1, 470)],
+        sensor_feed=reports,
+        scenarios=asked,
+    )
+    stages = Workflow(spark, data_dir, f"{tmp_path}/work", QUICK_TRAINING)
+    stages.log_run(stages.resume())
+    write_file(tmp_path / "data/scenarios.parquet", "scenarios", [*asked, (3, *asked[0][1:])])
+    stages.log_run(stages.resume())
+
+    log = sorted(stages.run_log().collect())
+    assert [row[:5] for row in log] == [
+        (1, "build", True, 480, 478),
+        (1, "score", True, 2, 1),
+        (1, "train", True, 469, 468),
+        (2, "build", False, 480, 478),
+        (2, "score", True, 3, 2),
+        (2, "train", False, 469, 468),
+    ]
+    assert [row.r2 for row in log] == [None, None, log[2].r2] * 2 and log[2].r2 > 0.85
+
+
+def test_training_can_split_one_large_csv_file(tmp_path):
+    with mock.patch("roadgauge.plans.training.read_export", side_effect=RoadgaugeError) as read:
+        run(f"train --csv --one-record-per-line --readings large.csv --model {tmp_path}")
+    assert read.call_args.args[1:] == ("large.csv", True)
+
+
 def test_the_three_commands_pass_files_along(spark, awkward_dir, tmp_path, capsys):
     assert run(f"build --data {awkward_dir} --output {tmp_path}/set") == 0
     assert run(f"train --csv --readings {tmp_path}/set/readings --model {tmp_path}/m {QUICK}") == 0
-    assert ModelStore(spark, f"{tmp_path}/m").load().forest.trees == 3
+    assert ModelStore(spark, f"{tmp_path}/m").load().forest.facts.trees == 3
     requests = f"--requests {awkward_dir}/scenarios.parquet"
     locations = f"--locations {awkward_dir}/locations.parquet"
     assert run(f"score --model {tmp_path}/m {requests} {locations} --output {tmp_path}") == 0

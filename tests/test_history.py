@@ -4,8 +4,7 @@ from unittest import mock
 
 from roadgauge.operators.history import DailySummary
 from roadgauge.plans import history, history_sql
-from roadgauge.sources.journal import Journal
-from roadgauge.sources.stored_table import StoredTable
+from roadgauge.sources.revisions import Revisions
 from roadgauge.sources.tables import load
 from tests.compare import assert_matches_sql
 from tests.faults import stopping_at
@@ -13,22 +12,26 @@ from tests.tables import at, reading, write_folder
 
 
 def test_a_stopped_or_repeated_merge_gives_the_same_table(spark, awkward_dir, tmp_path):
-    with stopping_at(Journal, "append", call=2):
+    with stopping_at(Revisions, "append", call=2):
         history.upsert_feed_into_history(spark, awkward_dir, str(tmp_path))
+    stored_rows = set()
     for _ in range(2):
         merged = history.upsert_feed_into_history(spark, awkward_dir, str(tmp_path))
         assert_matches_sql(merged, history_sql.UPSERT_FEED_INTO_HISTORY, awkward_dir)
+        stored_rows.add(spark.read.parquet(str(tmp_path)).count())
+    assert len(stored_rows) == 1
 
 
 def test_the_summary_resumes_with_the_first_unfinished_load(spark, awkward_dir, tmp_path):
-    with stopping_at(StoredTable, "replace", call=2):
+    # Each load appends its reports and then its summary rows.
+    with stopping_at(Revisions, "append", call=4):
         history.incremental_daily_summary(spark, awkward_dir, str(tmp_path))
 
     summary = DailySummary(spark, str(tmp_path))
     with mock.patch.object(summary, "apply", wraps=summary.apply) as applied:
         summary.catch_up(load(spark, awkward_dir, "sensor_feed"))
     assert applied.call_count == 2
-    assert_matches_sql(summary.table.read(), history_sql.INCREMENTAL_DAILY_SUMMARY, awkward_dir)
+    assert_matches_sql(summary.rows(), history_sql.INCREMENTAL_DAILY_SUMMARY, awkward_dir)
 
 
 def test_a_later_run_takes_in_corrections_and_withdrawals(spark, tmp_path):

@@ -1,8 +1,12 @@
 """Everything that answers requests agrees with asking the saved trees one row at a time."""
 
 import functools
+import subprocess
+import sys
 from collections.abc import Callable
 from datetime import date
+from pathlib import Path
+from textwrap import dedent
 
 import pytest
 from pyspark.ml.linalg import Vectors
@@ -13,11 +17,12 @@ from roadgauge.models.bundle import ModelStore, fit_bundle
 from roadgauge.operators.encoding import FEATURES
 from roadgauge.operators.requests import as_readings
 from roadgauge.plans import common_sql, evaluation, preparation_sql, scoring
-from roadgauge.sources.tables import load
+from roadgauge.sources.tables import load, table_path
 from roadgauge.streaming import requests
+from roadgauge.streaming.job import STATE_SETTINGS
 from tests.awkward import LOCATIONS, awkward_tables
 from tests.compare import assert_matches_sql, assert_same_rows, connect
-from tests.faults import stopping_after
+from tests.faults import forget_last_commit
 from tests.tables import QUICK_FOREST, at, land, reading, write_folder
 
 LEVELS = ["Low Traffic", "Moderate Traffic", "High Traffic"]
@@ -30,7 +35,7 @@ def level(volume: int) -> str:
 @pytest.fixture(scope="module")
 def volume_of(spark, awkward_model) -> Callable[..., int]:
     """The model's whole-number estimate for seven features."""
-    groves = ModelStore(spark, awkward_model).load().forest.groves
+    groves = ModelStore(spark, awkward_model).load().forest.load_groves()
 
     @functools.cache
     def estimate(*features: int) -> int:
@@ -79,12 +84,45 @@ def test_no_request_is_scored_twice(spark, awkward_dir, awkward_model, scored, t
     store = ModelStore(spark, awkward_model)
     job = requests.RequestScoring(spark, f"{tmp_path}/job", locations, store)
     land(tmp_path, "scenarios", rows[1::2])
-    with stopping_after(job, "apply"):
-        job.catch_up(str(tmp_path))
-    land(tmp_path, "scenarios", rows[0::2])
     job.catch_up(str(tmp_path))
+    forget_last_commit(job.path)
+    land(tmp_path, "scenarios", rows[0::2])
+    resumed = requests.RequestScoring(spark, job.path, locations, store).start(str(tmp_path))
+    resumed.awaitTermination()
     assert_same_rows(job.result().drop("model_version").collect(), scored)
 
+    [state] = resumed.lastProgress.stateOperators
+    assert state.numRowsTotal == len(scored) and "rocksdbPutCount" in state.customMetrics
+    assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
+
+
+def test_retries_are_dropped_however_late_they_come(spark, awkward_dir, awkward_model, scored):
+    result = requests.stream_score_deliveries(spark, awkward_dir, model=awkward_model)
+    assert_same_rows(result.collect(), scored)
+
+
+def test_a_saved_pipeline_predicts_alike_in_a_new_application(
+    spark, awkward_dir, awkward_model, tmp_path
+):
+    program = """
+        import sys
+        from pyspark.ml import PipelineModel
+        from pyspark.sql import SparkSession
+        model, readings, output = sys.argv[1:]
+        builder = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
+        rows = builder.getOrCreate().read.parquet(readings)
+        PipelineModel.load(model).transform(rows).write.parquet(output)
+    """
+    store = ModelStore(spark, awkward_model)
+    paths = store.version_path(store.version_in_service()), table_path(awkward_dir, "readings")
+    command = [sys.executable, "-c", dedent(program), *paths, f"{tmp_path}/predicted"]
+    subprocess.run(command, check=True, cwd=Path(__file__).parents[1], timeout=300)
+
+    elsewhere = spark.read.parquet(f"{tmp_path}/predicted")
+    here = store.load().predict(load(spark, awkward_dir, "readings"), ["reading_id"])
+    columns = ["reading_id", "location_code", "weather_code", "prediction"]
+    assert sorted(elsewhere[columns].collect()) == sorted(here[columns].collect())
+
 
 def test_a_stream_switches_models(spark, awkward_dir, awkward_model, scored, tmp_path):
     rows = requests.stream_model_refresh(

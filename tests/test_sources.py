@@ -1,21 +1,23 @@
-"""CSV files, schema checks, journals, stored tables and scratch space."""
+"""CSV files, schema checks, journals, revisions and scratch space."""
 
 import csv
 import json
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from roadgauge.cli import main
 from roadgauge.errors import SchemaError, StorageError
 from roadgauge.plans import exchange, exchange_sql
 from roadgauge.plans.dataset import build_readings_dataset
 from roadgauge.session import small_table
-from roadgauge.sources import csv_exchange, filesystem, scratch, stored_table, text_files
+from roadgauge.sources import csv_exchange, filesystem, scratch, text_files
 from roadgauge.sources.csv_exchange import HEADER
 from roadgauge.sources.journal import Journal
-from roadgauge.sources.stored_table import StoredTable
+from roadgauge.sources.revisions import Revisions
 from roadgauge.sources.tables import load, read_table, write_table
 from roadgauge.streaming.ingest import stream_csv_ingest
 from tests.awkward import CSV_BODY
@@ -202,62 +204,45 @@ def test_a_published_file_is_never_overwritten(spark, tmp_path):
 
 
 @pytest.fixture
-def table(spark, tmp_path) -> StoredTable:
-    return StoredTable(spark, str(tmp_path), "id bigint, note string", F.floor(F.col("id") / 10))
+def table(spark, tmp_path) -> Revisions:
+    day = F.floor(F.col("id") / 10)
+    return Revisions(spark, f"{tmp_path}/notes", "id bigint, note string", day, ["id"], ["note"])
 
 
 def notes(spark, *rows):
     return small_table(spark, rows, "id bigint, note string")
 
 
-def test_a_change_leaves_other_partitions_and_snapshots_alone(spark, table):
-    table.insert_new(notes(spark, (-1, "a"), (11, "a"), (12, "a")), ["id"])
-    snapshot, untouched = table.read(), table.read([-1]).inputFiles()
-    table.insert_new(notes(spark, (11, "copy"), (13, "b")), ["id"])
-    assert sorted(table.read().collect()) == [(-1, "a"), (11, "a"), (12, "a"), (13, "b")]
-    table.replace(notes(spark, (12, "c")), [1])
-    assert sorted(table.read().collect()) == [(-1, "a"), (12, "c")]
-    assert table.read([-1]).inputFiles() == untouched
-    assert snapshot.count() == 3
-    assert len(table.unused_folders()) == 1
+def test_a_revision_leaves_other_days_and_earlier_readers_alone(spark, table):
+    assert table.current().collect() == []
+    table.append(notes(spark, (-1, "a"), (11, "a"), (12, "a")))
+    earlier, untouched = table.current(), table.current([-1]).inputFiles()
+    table.append(notes(spark, (11, "b"), (13, "b")))
+    assert sorted(table.current().collect()) == [(-1, "a"), (11, "b"), (12, "a"), (13, "b")]
+    assert table.current([-1]).inputFiles() == untouched
+    assert sorted(earlier.collect()) == [(-1, "a"), (11, "a"), (12, "a")]
 
 
-def test_only_the_highest_version_of_a_key_shows_also_after_merging(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored_table, "MAX_FOLDERS_PER_PARTITION", 2)
-    table = StoredTable(spark, str(tmp_path), "id bigint, note string", F.lit(0), ["id"], ["note"])
+def test_only_the_highest_version_of_a_key_shows_also_after_compaction(spark, table, tmp_path):
     for rows in ([(1, "a"), (2, "a")], [(1, "c")], [(1, "b")], [(1, "c")]):
         table.append(notes(spark, *rows))
-    assert sorted(table.read().collect()) == [(1, "c"), (2, "a")]
-    assert table.read(keys=spark.range(2)).collect() == [(1, "c")]
+    assert sorted(table.current().collect()) == [(1, "c"), (2, "a")]
+    assert table.current(keys=spark.range(2)).collect() == [(1, "c")]
 
-
-def test_a_writer_expires_its_own_superseded_folders_and_no_others(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored_table, "KEPT_SNAPSHOTS", 2)
-    for changes in (1, 5):
-        table = StoredTable(spark, str(tmp_path), "id bigint, note string", F.lit(0))
-        for number in range(changes):
-            table.replace(notes(spark, (number, "a")), [0])
-    assert table.read().collect() == [(4, "a")]
-    assert len(list(tmp_path.glob("data/*"))) == 1 + 2
+    copy = replace(table, path=f"{tmp_path}/compacted")
+    command = f"compact --table {table.path} --result {copy.path} --key id --version note"
+    assert main(command.split()) == 0
+    assert spark.read.parquet(copy.path).count() == 2 and len(copy.current().inputFiles()) == 1
+    copy.append(notes(spark, (1, "b"), (2, "b")))
+    assert sorted(copy.current().collect()) == [(1, "c"), (2, "b")]
 
 
 def test_a_failed_change_has_no_effect(spark, table):
-    table.insert_new(notes(spark, (1, "a")), ["id"])
+    table.append(notes(spark, (1, "a")))
     note = F.when(F.col("id") < 25, "b").otherwise(F.raise_error("disk full"))
     with pytest.raises(Exception, match="disk full"):
-        table.replace(spark.range(30).withColumn("note", note), [0, 1, 2])
-    assert table.read().collect() == [(1, "a")]
-
-
-def test_many_appends_merge_the_small_folders_and_leave_the_large_one(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored_table, "MAX_FOLDERS_PER_PARTITION", 3)
-    table = StoredTable(spark, str(tmp_path), "id bigint, note string", F.lit(0))
-    table.append(spark.range(10, 5_000).selectExpr("id", "md5(string(id)) as note"))
-    [large] = table.read().inputFiles()
-    for number in range(3):
-        table.insert_new(notes(spark, (number, "a")), ["id"])
-    assert (table.read().count(), len(table.read().inputFiles())) == (4_993, 2)
-    assert large in table.read().inputFiles()
+        table.append(spark.range(30).withColumn("note", note))
+    assert table.current().collect() == [(1, "a")]
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):

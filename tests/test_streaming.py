@@ -22,7 +22,7 @@ from roadgauge.streaming import (
 )
 from tests.awkward import CSV_BODY, awkward_tables
 from tests.compare import assert_matches_sql
-from tests.faults import stopping_after, stopping_at
+from tests.faults import forget_last_commit, stopping_after, stopping_at
 from tests.tables import at, land, write_folder
 
 STREAMS = {
@@ -53,9 +53,11 @@ def test_disorder_and_a_repeated_batch_change_nothing(spark, awkward_dir, tmp_pa
 
     for table in job.inputs:
         land(landing, table, tables[table][1::2])
-    with stopping_after(job, "apply"):
-        job.catch_up(str(landing))
     job.catch_up(str(landing))
+    forget_last_commit(job.path)
+    repeated = job.start(str(landing))
+    repeated.awaitTermination()
+    assert repeated.lastProgress.batchId == 1 and "addBatch" in repeated.lastProgress.durationMs
     assert_matches_sql(job.result(), sql, awkward_dir)
 
 
@@ -81,13 +83,13 @@ def test_outage_alerts_are_current_after_each_batch(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("failing_table", ["_silences", "_alerts"])
-def test_a_stop_between_the_outage_tables_repeats_no_alert(spark, tmp_path, failing_table):
+@pytest.mark.parametrize("stopping", [stopping_at, stopping_after])
+def test_a_stop_around_storing_the_outages_repeats_no_alert(spark, tmp_path, stopping):
     job = alerts.OutageAlerts(spark, f"{tmp_path}/job")
     land(tmp_path, "sensor_feed", [(1, "A", at(5), 1.0, at(6))])
     job.catch_up(str(tmp_path))
     land(tmp_path, "sensor_feed", [(2, "A", at(24), 1.0, at(25))])
-    with stopping_at(getattr(job, failing_table), "replace"):
+    with stopping(job, "apply"):
         job.catch_up(str(tmp_path))
     job.catch_up(str(tmp_path))
     assert job.result().collect() == [("A", at(6), at(23), 18, False)]
@@ -122,10 +124,10 @@ def test_one_late_report_writes_a_few_rows_of_its_own_location(spark, tmp_path,
     land(tmp_path, "sensor_feed", [(n, site, at(h), 1.0, at(h + 1)) for n, (site, h) in slots])
     land(tmp_path, "scenarios", [(n, at(0), at(h).date(), h % 24, site) for n, (site, h) in slots])
     job.catch_up(str(tmp_path))
-    before = set(tmp_path.glob("job/*/data/**/*.parquet"))
+    before = set(tmp_path.glob("job/*/day=*/*.parquet"))
 
     land(tmp_path, "sensor_feed", [(999, "B", at(24), 900.0, at(200))])
     job.catch_up(str(tmp_path))
-    written = set(tmp_path.glob("job/*/data/**/*.parquet")) - before
+    written = set(tmp_path.glob("job/*/day=*/*.parquet")) - before
     sites = [site for file in written for site in pq.read_table(file)["location_id"].to_pylist()]
     assert set(sites) == {"B"} and len(sites) <= 1 + live.WINDOW_HOURS

@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from roadgauge.errors import ModelNotFoundError, NoObservationsError
 from roadgauge.functions.accuracy import error_measures
+from roadgauge.models import cells
 from roadgauge.models.bundle import ModelStore, teachable
-from roadgauge.models.forest import ForestSettings, fit_forest, fit_layout
-from roadgauge.models.training import rank_importances
-from roadgauge.operators.encoding import FEATURES, read_vocabulary
+from roadgauge.models.forest import ForestSettings, assemble, fit_forest, fit_layout
+from roadgauge.models.training import prepare_training_set, rank_importances
+from roadgauge.operators.encoding import FEATURES, encode_readings, read_vocabulary
+from roadgauge.operators.imputation import missingness_measures, recovery_measures
 from roadgauge.plans import evaluation, outlook, preparation_sql, training
 from roadgauge.plans.scoring import score_scenarios
+from roadgauge.session import small_table
 from roadgauge.sources.tables import load
 from roadgauge.streaming.requests import stream_model_refresh
 from tests.awkward import awkward_tables
@@ -89,14 +92,14 @@ def test_a_forest_ignores_row_order_and_weighs_its_trees_equally(spark):
     rows = rows.withColumn("y", F.col("x") * 10 + F.col("id") % 7)
     settings = replace(QUICK_FOREST, trees=11)
     forests = [
-        fit_forest(layout, "y", ["id"], settings, ["x", "unused"])
+        fit_forest(layout, "y", settings, ["x", "unused"])
         for layout in (rows, rows.orderBy(F.desc("id")).repartition(3))
     ]
     first, second = (sorted(forest.predict(rows).collect()) for forest in forests)
     assert first == second
     assert np.mean([abs(row.prediction - row.y) for row in first]) < 3
-    assert forests[0].trees == 11
-    assert forests[0].importances() == {"x": 1, "unused": 0}
+    assert forests[0].facts.trees == 11
+    assert forests[0].facts.importances == {"x": 1, "unused": 0}
 
 
 def test_neighbouring_codes_of_a_large_network_are_told_apart_unless_bins_are_bounded(spark):
@@ -104,20 +107,91 @@ def test_neighbouring_codes_of_a_large_network_are_told_apart_unless_bins_are_bo
     rows = rows.withColumn("y", F.when(F.col("code") == 700, 1000).otherwise(0))
 
     def around_the_busy_site(settings) -> list[float]:
-        predicted = fit_forest(rows, "y", ["id"], settings, ["code"]).predict(rows)
+        predicted = fit_forest(rows, "y", settings, ["code"]).predict(rows)
         return [row.prediction for row in predicted.where("id between 699 and 701").collect()]
 
     assert around_the_busy_site(QUICK_FOREST) == [0, 1000, 0]
     assert around_the_busy_site(replace(QUICK_FOREST, max_bins=64))[1] < 200
 
 
+@pytest.mark.parametrize(
+    ("features", "largest_sample"),
+    [
+        pytest.param(["location_code"], cells.LARGEST_SAMPLE, id="one cell per site"),
+        pytest.param(["location_code", "day", "hour"], cells.LARGEST_SAMPLE, id="one per row"),
+        pytest.param(["location_code", "day", "hour"], 10_000, id="more than MLlib can sample"),
+    ],
+)
+def test_a_site_with_20_rows_among_a_million_gets_its_own_prediction(
+    spark, monkeypatch, features, largest_sample
+):
+    monkeypatch.setattr(cells, "LARGEST_SAMPLE", largest_sample)
+    large = spark.range(1_000_000).selectExpr("id % 20 * 2 + 1 as location_code", "id div 20 as n")
+    small = spark.range(21 * 20).selectExpr("id % 21 * 2", "id div 21 * 2477")
+    rows = large.union(small).selectExpr(
+        "location_code", "n div 224 as day", "n % 224 as hour", "location_code * 100 as y"
+    )
+    forest = fit_forest(rows, "y", replace(QUICK_FOREST, max_depth=10), features)
+    predicted = forest.predict(rows.where("location_code % 2 = 0")).collect()
+    assert [row.prediction for row in predicted] == [row.y for row in predicted]
+
+
+@pytest.mark.parametrize("values", [1, 300, 46_341, 65_536, 3_000_000])
+@pytest.mark.parametrize("count", [1, 10**6, cells.LARGEST_SAMPLE])
+def test_the_threshold_sample_holds_every_unit_for_any_number_of_codes(spark, count, values):
+    _, bins = cells.cover_thresholds(spark.range(0), "id", count, values)
+    assert bins > values and np.array(bins * bins).astype(np.int32) >= count
+
+
+def test_units_keep_each_cells_weight_and_no_location_has_too_few(spark):
+    sizes = {0: (1, 100_000), 1: (4, 10), 2: (1, 7), 3: (500, 3)}
+    rows = [(site, n, weight) for site, (count, weight) in sizes.items() for n in range(count)]
+    table = small_table(spark, rows, "site int, hour int, weight long")
+    units = cells.bootstrap_units(table, "site")
+    assert sorted(units.groupBy("site", "hour").sum("weight").collect()) == rows
+    assert sorted(units.groupBy("site").count().collect()) == [(0, 30), (1, 32), (2, 7), (3, 500)]
+
+
+def test_a_leaf_is_measured_in_rows_and_not_in_cells(spark):
+    rows = spark.range(1_000).selectExpr("int(id < 100) as x", "int(id < 100) * 50 as y")
+
+    def estimate(min_leaf_rows: int) -> float:
+        forest = fit_forest(rows, "y", replace(QUICK_FOREST, min_leaf_rows=min_leaf_rows), ["x"])
+        return forest.predict(rows.where("x = 1")).first().prediction
+
+    assert estimate(50) == 50
+    assert estimate(300) < 10 and estimate(600) < 10
+
+
+@pytest.mark.parametrize("split_first", [False, True])
+def test_the_reports_are_counted_while_the_training_set_is_written(spark, awkward_dir, split_first):
+    encoded, _ = encode_readings(load(spark, awkward_dir, "readings"))
+    prepared = prepare_training_set(encoded, replace(QUICK_TRAINING, split_first=split_first))
+    recounts = {
+        "masking": missingness_measures("traffic_volume", "masked_volume"),
+        "imputation": recovery_measures("masked_volume", F.coalesce("label", "masked_volume")),
+    }
+    for name, measures in recounts.items():
+        assert prepared.reports[name].inputFiles() == []
+        assert prepared.reports[name].collect() == prepared.rows.agg(*measures).collect()
+
+
+def test_split_coverage_shows_which_neighbours_the_trees_part(spark, tmp_path):
+    volumes = {"A": 100, "B": 100, "C": 900}
+    rows = [reading(n, site, at(0), volumes[site]) for n, site in enumerate("ABC" * 40)]
+    data_dir, path = write_folder(tmp_path / "data", readings=rows), f"{tmp_path}/model"
+    training.save_model_bundle(spark, data_dir, path, QUICK_FOREST)
+    coverage = evaluation.forest_split_coverage(spark, data_dir, path)
+    assert sorted(coverage.collect()) == [("B", 1, "A", 0, 0), ("C", 2, "B", 3, 3)]
+
+
 def test_a_forest_is_the_same_on_any_number_of_cores(spark, monkeypatch):
     monkeypatch.setattr("roadgauge.models.forest.ROWS_PER_TASK", 100)
     rows = spark.range(600).selectExpr("id", "id % 40 as x", "id % 40 * 10 + id % 7 as y")
 
     def predictions(cores: int) -> list:
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
-        forest = fit_forest(rows.repartition(cores), "y", ["id"], QUICK_FOREST, ["x"])
+        forest = fit_forest(rows.repartition(cores), "y", QUICK_FOREST, ["x"])
         predicted = forest.predict(rows)
         assert "Exchange" not in executed_plan(predicted)
         return predicted.collect()
@@ -125,19 +199,29 @@ def test_a_forest_is_the_same_on_any_number_of_cores(spark, monkeypatch):
     assert predictions(2) == predictions(64)
 
 
-def test_a_partition_is_predicted_location_by_location_without_losing_a_row(spark):
+def test_rows_are_predicted_in_their_own_order_without_losing_one(spark):
     features = ["hour_of_day", "location_code"]
     rows = spark.range(0, 600, 1, 1).selectExpr(
         "id", "id % 24 as hour_of_day", "nullif(id % 5, 4) as location_code", "id % 5 * 100 as y"
     )
-    predicted = fit_forest(rows, "y", ["id"], QUICK_FOREST, features).predict(rows).collect()
-    runs = [(None, None), (0, 0), (1, 100), (2, 200), (3, 300)]
-    expected = [run for run in runs for _ in range(120)]
+    predicted = fit_forest(rows, "y", QUICK_FOREST, features).predict(rows).collect()
+    expected = [(0, 0), (1, 100), (2, 200), (3, 300), (None, None)] * 120
     assert [(row.location_code, row.prediction) for row in predicted] == expected
 
 
+def test_estimates_equal_those_of_mllibs_own_transform(spark, small_dir):
+    encoded, _ = encode_readings(load(spark, small_dir, "readings"))
+    forest = fit_forest(encoded, "traffic_volume", ForestSettings(trees=19))
+    rows, total = assemble(forest.predict(encoded, "own"), FEATURES), F.lit(0.0)
+    for number, grove in enumerate(forest.load_groves()):
+        rows = grove.transform(rows, {grove.predictionCol: f"grove_{number}"})
+        total += F.col(f"grove_{number}") * grove.getNumTrees
+    own, mllib = np.array(rows.select("own", total / 19).collect()).T
+    assert own == pytest.approx(mllib, rel=1e-12)
+
+
 def test_a_large_training_set_is_fitted_once():
-    assert fit_layout(500_000, ForestSettings()) == (2, 8)
+    assert fit_layout(500_000, ForestSettings()) == (1, 8)
     assert fit_layout(900_000_000, ForestSettings()) == (900, 1)
 
 
@@ -214,7 +298,7 @@ def test_tuning_predicts_every_row_and_saves_the_best_depth(spark, small_dir, tm
     [best] = [row for row in rows if row.is_best]
     assert best.rmse == min(row.rmse for row in rows) < rows[0].rmse
     saved = ModelStore(spark, str(tmp_path)).load()
-    assert saved.forest.groves[0].getMaxDepth() == best.max_depth
+    assert saved.forest.load_groves()[0].getMaxDepth() == best.max_depth
 
 
 def test_the_backtest_uses_only_earlier_months(spark, awkward_dir):
@@ -283,7 +367,7 @@ def test_a_retrained_model_serves_only_if_better(spark, tmp_path, early_feed, la
     rows = training.retrain_and_promote(spark, data_dir, path, QUICK_FOREST).collect()
     assert [row[:3] for row in rows] == [("current", 48, 168), ("candidate", 120, 168)]
     assert [row.model_name for row in rows if row.served] == [winner]
-    highest_label = ModelStore(spark, path).load().forest.label_range[1]
+    highest_label = ModelStore(spark, path).load().forest.facts.label_range[1]
     assert highest_label == (900 if winner == "candidate" else 100)
 
 
@@ -301,4 +385,20 @@ def test_a_stop_while_retraining_leaves_a_model_in_service(spark, tmp_path):
     data_dir, path = changing_network(tmp_path / "data", 900.0, 900.0), f"{tmp_path}/model"
     with stopping_at(ModelStore, "promote", call=2):
         training.retrain_and_promote(spark, data_dir, path, QUICK_FOREST)
-    assert ModelStore(spark, path).load().forest.label_range == [100, 100]
+    assert ModelStore(spark, path).load().forest.facts.label_range == [100, 100]
+
+
+def test_an_unmonitored_forecast_ignores_the_locations_own_counts(spark, tmp_path):
+    def forecasts(**volumes: int | None) -> dict[str, list]:
+        register = [("EXP_a", "a", None, None, 300), ("EXP_b", "b"), ("LOC_c", "c", 1.0, 2.0, 100)]
+        counts = [(site, at(n), v and v + n) for site, v in volumes.items() for n in range(77)]
+        rows = [reading(n, *count) for n, count in enumerate(counts)]
+        data_dir = write_folder(tmp_path / "data", locations=register, readings=rows)
+        result = outlook.unmonitored_location_forecast(spark, data_dir, f"{tmp_path}/out")
+        ordered = sorted(result.collect())
+        return {s[0]: [r.predicted_volume for r in ordered if r[0] == s[0]] for s in register}
+
+    usual, changed = forecasts(EXP_a=310, LOC_c=90), forecasts(EXP_a=10**15, LOC_c=90)
+    silent = forecasts(EXP_a=None, LOC_c=90)
+    assert usual["EXP_a"] == changed["EXP_a"] == silent["EXP_a"] == silent["EXP_b"]
+    assert usual["LOC_c"] != changed["LOC_c"] and silent["LOC_c"] == [None] * 384

@@ -4,7 +4,7 @@ Reducing to slots is a map-side aggregate. After it no location has more rows th
 hours, so the windows and joins that follow are safe from hot locations.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadgauge.functions.clock import HOURS_PER_DAY, hour_from_number, hour_number, hour_start
@@ -13,6 +13,7 @@ from roadgauge.functions.volume import clamp_volume
 from roadgauge.session import shuffle_partitions
 
 SLOT = ["location_id", "reading_ts"]
+SLOT_MEANS_SCHEMA = "location_id string, reading_ts timestamp_ntz, row_count bigint, volume double"
 
 
 def placed_reports(reports: DataFrame) -> DataFrame:
@@ -64,13 +65,18 @@ def hour_span(rows: DataFrame) -> range:
     return range(0) if first is None else range(first, last + 1)
 
 
-def whole_days(hours: range) -> Column:
-    """An array of the hour numbers of every day that the span touches."""
+def day_span(hours: range) -> range:
+    """The hour numbers of every day that the span touches."""
     if not hours:
-        return long_array([])
-    first = hours[0] - hours[0] % HOURS_PER_DAY
-    last = hours[-1] - hours[-1] % HOURS_PER_DAY + HOURS_PER_DAY - 1
-    return F.sequence(F.lit(first), F.lit(last))
+        return hours
+    first, last = hours[0] // HOURS_PER_DAY, hours[-1] // HOURS_PER_DAY
+    return range(first * HOURS_PER_DAY, (last + 1) * HOURS_PER_DAY)
+
+
+def whole_days(hours: range) -> Column:
+    """The :func:`day_span` as an array."""
+    days = day_span(hours)
+    return F.sequence(F.lit(days[0]), F.lit(days[-1])) if days else long_array([])
 
 
 def lay_on_grid(slots: DataFrame, locations: DataFrame, hours: Column) -> DataFrame:
@@ -81,3 +87,28 @@ def lay_on_grid(slots: DataFrame, locations: DataFrame, hours: Column) -> DataFr
     spread = locations.repartition(shuffle_partitions(locations.sparkSession), "location_id")
     grid = spread.withColumn("reading_ts", F.explode(hours))
     return grid.withColumn("reading_ts", hour_from_number("reading_ts")).join(slots, SLOT, "left")
+
+
+def fill_silent_hours(slots: DataFrame, locations: DataFrame, hours: range) -> DataFrame:
+    """One row per location and hour number in ``hours``, with the slot's columns if it has any.
+
+    Unlike :func:`lay_on_grid`, this joins by location alone, and each slot generates the silent
+    hours before it. Slots that are bucketed by location are never shuffled, nor is the grid.
+    """
+    hour, by_hour = hour_number("reading_ts"), Window.partitionBy("location_id").orderBy("_hour")
+    slots = slots.withColumn("_hour", hour).where(hour.between(hours.start, hours.stop - 1))
+    first = F.coalesce(F.lag("_hour").over(by_hour) + 1, F.lit(hours.start))
+    is_last = F.lead("_hour").over(by_hour).isNull()
+    last = F.when(is_last, hours.stop - 1).otherwise(F.col("_hour"))
+    measures = [name for name in slots.columns if name not in [*SLOT, "_hour"]]
+    return (
+        locations.join(slots.hint("merge"), "location_id", "left")
+        .withColumns({"_first": first, "_last": last})
+        .where("_first <= _last")
+        .withColumn("_shown", F.explode(F.sequence("_first", "_last")))
+        .select(
+            *locations.columns,
+            hour_from_number("_shown").alias("reading_ts"),
+            *[F.when(F.expr("_shown = _hour"), F.col(name)).alias(name) for name in measures],
+        )
+    )

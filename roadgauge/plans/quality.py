@@ -1,6 +1,6 @@
 """How complete and how trustworthy the archive and the live feed are."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadgauge.functions.clock import calendar_columns, hour_number, plus_hours
@@ -12,12 +12,15 @@ from roadgauge.operators.joins import lookup
 from roadgauge.operators.ordering import exact_medians
 from roadgauge.operators.runs import constant_runs, lost_runs
 from roadgauge.operators.slots import SLOT
+from roadgauge.sources import filesystem
+from roadgauge.sources.buckets import read_bucketed, write_bucketed
 from roadgauge.sources.schemas import READING
 from roadgauge.sources.scratch import materialize, output_folder
-from roadgauge.sources.tables import load, write_table
+from roadgauge.sources.tables import load, table_path, write_table
 
 LATE_AFTER_HOURS = 2
 STUCK_AFTER_HOURS = 4
+MEMORY_HOURS = (1, 24, 7 * 24, 30 * 24)
 # A spike is this many times the median of at least so many like readings. The ratio is beyond
 # what an unlisted event could explain.
 SPIKE_FROM_RATIO = 3
@@ -26,11 +29,25 @@ MIN_COMPARABLE_ROWS = 5
 SKETCH_PRECISION = 14
 
 
-def hourly_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_slots(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep the archive's hourly means bucketed by location, to be joined without a shuffle.
+
+    Rows are reduced to slots first, so a busy location fills its bucket no more than any other.
+    The table in ``output`` is reused for as long as the readings stay the same.
+    """
+    version = filesystem.fingerprint(spark, table_path(data_dir, "readings"))
+    path = f"{output_folder(spark, output, 'grid')}/slots-{version}"
+    if not filesystem.exists(spark, f"{path}/_SUCCESS"):
+        hourly = slots.slot_means(load(spark, data_dir, "readings"))
+        write_bucketed(hourly, path, "location_id", ["reading_ts"])
+    return read_bucketed(spark, path, slots.SLOT_MEANS_SCHEMA, "location_id")
+
+
+def hourly_grid(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The archive on a complete grid of hours and locations, so that silent hours show as rows."""
-    readings = load(spark, data_dir, "readings")
-    hours = slots.whole_days(slots.hour_span(readings))
-    grid = slots.lay_on_grid(slots.slot_means(readings), load(spark, data_dir, "locations"), hours)
+    hourly = stored_slots(spark, data_dir, output)
+    register = load(spark, data_dir, "locations").select("location_id")
+    grid = slots.fill_silent_hours(hourly, register, slots.day_span(slots.hour_span(hourly)))
     return grid.fillna({"row_count": 0}).select(
         *SLOT, "row_count", F.col("volume").alias("mean_volume")
     )
@@ -69,6 +86,30 @@ def readings_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_readings(readings, locations, Calendars.from_folder(spark, data_dir))
 
 
+def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What scoring would get wrong if it forgot requests after an hour, a day, a week or a month.
+
+    ``late_requests`` were first delivered more than that long after they were made, and could be
+    dropped. ``late_retries`` had a retry that long after the first delivery, and could count twice.
+    """
+    requests = load(spark, data_dir, "request_deliveries").groupBy("request_id")
+    requests = requests.agg(
+        F.min("requested_at").alias("made"),
+        F.min("delivered_at").alias("first"),
+        F.max("delivered_at").alias("last"),
+    )
+
+    def later(time: str, than: str) -> Column:
+        return F.count_if(F.col(time) > plus_hours(than, F.col("horizon_hours")))
+
+    horizons = requests.withColumn("horizon_hours", F.explode(F.lit(list(MEMORY_HOURS))))
+    return horizons.groupBy("horizon_hours").agg(
+        F.count("*").alias("requests"),
+        later("first", "made").alias("late_requests"),
+        later("last", "first").alias("late_retries"),
+    )
+
+
 def sensor_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate each registered location's feed by availability, gaps, redeliveries and lateness."""
     feed = slots.placed_reports(load(spark, data_dir, "sensor_feed"))

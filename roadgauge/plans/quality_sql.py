@@ -95,3 +95,20 @@ FROM {with_context(SLOT_VOLUMES)} JOIN past USING (location_id, hour_of_day, day
 WHERE traffic_volume IS NOT NULL AND usual IS NOT NULL
 GROUP BY location_id
 """
+
+STORED_SLOTS = """
+SELECT location_id, date_trunc('hour', reading_ts) AS reading_ts, count(*) AS row_count,
+       avg(traffic_volume) AS volume
+FROM readings GROUP BY 1, 2
+"""
+
+DELIVERY_LATENESS = """
+WITH requests AS (
+    SELECT min(requested_at) AS made, min(delivered_at) AS first, max(delivered_at) AS last
+    FROM request_deliveries GROUP BY request_id
+)
+SELECT horizon_hours, count(*) AS requests,
+       count(*) FILTER (first > made + to_hours(horizon_hours)) AS late_requests,
+       count(*) FILTER (last > first + to_hours(horizon_hours)) AS late_retries
+FROM requests, unnest([1, 24, 168, 720]) horizons(horizon_hours) GROUP BY horizon_hours
+"""

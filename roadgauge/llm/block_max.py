@@ -1,58 +1,135 @@
-"""Exact top-k products of sparse vectors, by a block-max index (Ding and Suel, SIGIR 2011)."""
+"""Exact top-k products of sparse vectors, by a block-max index (Ding and Suel, SIGIR 2011).
+
+The vectors are cut into blocks, and each block is an inverted index that knows the largest weight
+of each of its terms. Those maxima bound what any vector of the block can score, so a query skips
+the blocks that cannot reach its k-th best score so far. Terms are any 64-bit numbers, and a block
+stores only those that it has.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 
 from roadgauge.llm.arrays import offsets_of, ranges
 
-BLOCK_VECTORS = 64
+BLOCK_VECTORS = 1024
+# The postings of a term that more of a block's vectors have are stored as a full row, which a batch
+# of queries reads in one matrix product.
+DENSE_FROM = 48
 # Similarities are compared at this many decimals, so that the order of a sum cannot break a tie.
 DECIMALS = 12
 
 
+class Vectors(NamedTuple):
+    """``size`` sparse vectors: ``owners[i]`` has a positive weight for ``terms[codes[i]]``."""
+
+    size: int
+    owners: np.ndarray
+    codes: np.ndarray
+    terms: np.ndarray
+    weights: np.ndarray
+
+    def scaled(self, factors: np.ndarray) -> "Vectors":
+        """The vectors at length 1 after weighing each term. Terms with factor 0 are left out."""
+        kept = factors[self.codes] > 0
+        owners, codes = self.owners[kept], self.codes[kept]
+        weights = self.weights[kept] * factors[codes]
+        lengths = np.sqrt(np.bincount(owners, weights * weights))
+        return Vectors(self.size, owners, codes, self.terms, weights / lengths[owners])
+
+
+class Block:
+    """The postings of some vectors, whose ``terms`` must be sorted and distinct."""
+
+    def __init__(self, vectors: Vectors) -> None:
+        self.size, owners, codes, self.terms, weights = vectors
+        # One more row, without postings, stands for every term that the block lacks.
+        counts = np.bincount(codes, minlength=len(self.terms) + 1)
+        self.maxima = np.zeros(len(counts))
+        np.maximum.at(self.maxima, codes, weights)
+
+        is_dense = counts >= DENSE_FROM
+        self.dense_rows = (is_dense.cumsum() * is_dense).astype(np.int32)
+        self.dense, in_rows = np.zeros((1 + is_dense.sum(), self.size)), is_dense[codes]
+        self.dense[self.dense_rows[codes[in_rows]], owners[in_rows]] = weights[in_rows]
+        listed = np.flatnonzero(~in_rows)[np.argsort(codes[~in_rows], kind="stable")]
+        self.places, self.weights = owners[listed].astype(np.uint16), weights[listed]
+        self.offsets = offsets_of(counts * ~is_dense)
+
+    def rows_of(self, terms: np.ndarray) -> np.ndarray:
+        """Each term's row in this block."""
+        rows = np.searchsorted(self.terms, terms)
+        return np.where(np.append(self.terms, 0)[rows] == terms, rows, len(self.terms))
+
+    def products(
+        self, size: int, owners: np.ndarray, rows: np.ndarray, weights: np.ndarray
+    ) -> np.ndarray:
+        """The products of ``size`` queries, given by their terms' rows, with every vector."""
+        asked = np.zeros((size, len(self.dense)))
+        asked[owners, self.dense_rows[rows]] = weights
+        starts = self.offsets[rows]
+        lengths = self.offsets[rows + 1] - starts
+        postings = ranges(starts, lengths)
+        cells = np.repeat(owners * self.size, lengths) + self.places[postings]
+        products = asked @ self.dense
+        np.add.at(products.ravel(), cells, np.repeat(weights, lengths) * self.weights[postings])
+        return products
+
+
 class BlockMaxIndex:
-    """An inverted index whose postings are cut into blocks, each with its largest weight.
-
-    The maxima bound what any vector of a block can score. Blocks are read from the highest bound
-    down, and the search ends when no unread block can reach the k-th best score so far.
-    """
-
-    def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], terms: int) -> None:
-        """Index vectors that are given as term numbers below ``terms`` and positive weights."""
-        self.blocks = len(vectors) // BLOCK_VECTORS + 1
-        owners = np.repeat(np.arange(len(vectors)), [len(used) for used, _ in vectors])
-        used = np.concatenate([np.zeros(0, np.int64), *(used for used, _ in vectors)])
-        weights = np.concatenate([np.zeros(0), *(weights for _, weights in vectors)])
-        cells = used * self.blocks + owners // BLOCK_VECTORS
-        order = np.argsort(cells, kind="stable")
-        self.places, self.weights = (owners % BLOCK_VECTORS)[order].astype(np.uint8), weights[order]
-        self.offsets = offsets_of(np.bincount(cells, minlength=terms * self.blocks))
-        self.maxima = np.zeros((terms, self.blocks))
-        np.maximum.at(self.maxima.ravel(), cells, weights)
+    """Blocks with a distinct ``number`` for each of their vectors, which also breaks ties."""
+
+    def __init__(self, blocks: Sequence[Block], numbers: Sequence[np.ndarray]) -> None:
+        self.blocks, self.numbers = blocks, numbers
+
+    def rows_of(self, terms: np.ndarray) -> list[np.ndarray]:
+        """The terms' rows in each block."""
+        return [block.rows_of(terms) for block in self.blocks]
 
     def nearest(
-        self, terms: np.ndarray, weights: np.ndarray, k: int
+        self, queries: Vectors, rows: Sequence[np.ndarray], k: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Up to ``k`` vectors and their positive products; the best first, then by number."""
-        bounds = weights @ self.maxima[terms]
-        unread = np.argsort(-bounds)[: np.count_nonzero(bounds)]
-        found, scores, at_once = np.zeros(0, np.int64), np.zeros(0), 1
-        while len(unread):
-            blocks, unread, at_once = unread[:at_once], unread[at_once:], 2 * at_once
-            products = self._products(terms, weights, blocks)
-            hits = np.flatnonzero(products)
-            block, place = np.divmod(hits, BLOCK_VECTORS)
-            found = np.append(found, blocks[block] * BLOCK_VECTORS + place)
-            scores = np.append(scores, products[hits].round(DECIMALS))
-            best = np.lexsort((found, -scores))[:k]
-            found, scores = found[best], scores[best]
-            if len(found) == k:
-                unread = unread[bounds[unread] >= scores[-1] - 10.0**-DECIMALS]
+        """Each query's k best vectors and their products, best first and then by number.
+
+        ``rows`` are those of the queries' terms. Where fewer products are positive, the rest are 0.
+        """
+        size, owners, codes, _, weights = queries
+        found, scores = np.zeros((size, k), np.int64), np.zeros((size, k))
+        bounds = np.zeros((len(self.blocks), size))
+        for bound, block, own in zip(bounds, self.blocks, rows, strict=True):
+            bound += np.bincount(owners, weights * block.maxima[own][codes], size)
+
+        # Each query first reads its most promising blocks, which sets the mark for the others.
+        promising = bounds >= bounds.max(axis=0, initial=0) / 2
+        for turn in (promising, ~promising):
+            for at, (block, numbers) in enumerate(zip(self.blocks, self.numbers, strict=True)):
+                reads = turn[at] & (bounds[at] > _just_below(scores[:, -1]))
+                if not reads.any():
+                    continue
+                entries = reads[owners]
+                readers = (reads.cumsum() - 1)[owners[entries]]
+                asked = readers, rows[at][codes[entries]], weights[entries]
+                offered = numbers, block.products(reads.sum(), *asked)
+                found[reads], scores[reads] = _merged(found[reads], scores[reads], *offered)
         return found, scores
 
-    def _products(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> np.ndarray:
-        cells = (blocks[:, None] + terms * self.blocks).ravel()
-        lengths = self.offsets[cells + 1] - self.offsets[cells]
-        postings = ranges(self.offsets[cells], lengths)
-        block, term = np.divmod(np.repeat(np.arange(len(cells)), lengths), len(terms))
-        places = block * BLOCK_VECTORS + self.places[postings]
-        return np.bincount(places, self.weights[postings] * weights[term])
+
+def _just_below(scores: np.ndarray) -> np.ndarray:
+    return np.maximum(scores - 2 * 10.0**-DECIMALS, 0)
+
+
+def _merged(
+    found: np.ndarray, scores: np.ndarray, numbers: np.ndarray, products: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each query's best among those that it has and the vectors of one more block."""
+    (size, k), marks = found.shape, scores[:, -1].copy()
+    if len(numbers) > k:
+        marks[marks == 0] = np.partition(products[marks == 0], -k, axis=1)[:, -k]
+    readers, places = np.nonzero(products > _just_below(marks)[:, None])
+    found = np.append(found, numbers[places])
+    scores = np.append(scores, products[readers, places].round(DECIMALS))
+    readers = np.append(np.arange(size).repeat(k), readers)
+    starts = offsets_of(np.bincount(readers))[:-1]
+    best = np.lexsort((found, -scores, readers))[starts[:, None] + np.arange(k)]
+    return found[best], scores[best]

@@ -1,98 +1,78 @@
 """Toxicity scores from the nearest labelled examples, by exact TF-IDF cosine.
 
-A few words make a text toxic, and among hundreds of others they hardly move a cosine. So the
-vocabulary is learned: the words and word stems that are significantly more common in toxic
-examples are terms of their own, and all other words count as one neutral term. Document
-frequencies come from the whole corpus. The nearest examples are found with a block-max index and
-vote by inverse distance, and a logistic curve that is fitted to the examples' own leave-one-out
-votes turns a vote into a probability (Platt, 1999).
+Every word of the examples is a term, and so is the stem of every longer word. Document frequencies
+come from the whole corpus. A few words make a text toxic, and among hundreds of others they would
+hardly move a cosine, so a term weighs more the more surely it marks toxic examples. The nearest
+examples are found with a block-max index and vote by inverse distance. A logistic curve, fitted to
+the examples' own leave-one-out votes, turns a vote into a probability (Platt, 1999).
+
+The executors build the index block by block and map it into memory (see ``shared_files``).
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadgauge.llm import block_max
 from roadgauge.llm.arrays import lists_of, plain_texts, small_batches, split_words, text_slices
-from roadgauge.llm.block_max import BlockMaxIndex
+from roadgauge.llm.block_max import Block, BlockMaxIndex, Vectors
 from roadgauge.llm.frames import whole_text, with_fields, workspace
+from roadgauge.llm.shared_files import PACKED_SCHEMA, SharedObjects, pack, share
+from roadgauge.operators.ordering import number_rows
 from roadgauge.sources.scratch import materialize
 
-# The term that stands for every word outside the vocabulary. No word or stem is empty.
-NEUTRAL = ""
 STEM_LETTERS = 5
-MAX_TERM_BYTES = 64
+# Among the many terms of a sample, some reach this G statistic by chance alone.
+CHANCE_SIGNIFICANCE = 10.0
+# Emphasis falls with this power of the toxic share among the examples that hold a term.
+PURITY_POWER = 6
+# Terms with at least this emphasis are named as evidence.
+TELLING_EMPHASIS = 2.0
 # Keeps the weight of an example at distance zero finite, and the logit of a unanimous vote.
 SOFTENING = 0.01
+TEXTS_PER_SEARCH = 512
+BYTES_PER_SEARCH = 1 << 20
 
 _VERDICT = (
     "score double, terms array<string>, "
-    "neighbours array<struct<doc_id: long, similarity: double, examples: long, toxic: long>>"
-)
-_NEIGHBOUR = pa.struct(
-    {"doc_id": pa.int64(), "similarity": pa.float64(), "examples": pa.int64(), "toxic": pa.int64()}
-)
-_ARROW_VERDICT = pa.struct(
-    {"score": pa.float64(), "terms": pa.list_(pa.string()), "neighbours": pa.list_(_NEIGHBOUR)}
+    "neighbours array<struct<doc_id: long, similarity: double, toxic: long>>"
 )
 
 
 @dataclass(frozen=True)
 class NeighbourSettings:
-    """The bounds on examples and vocabulary, which together bound the index, and the vote."""
+    """The bound on the labelled sample, and how many of its examples vote."""
 
     max_examples: int = 20_000
-    max_terms: int = 1024
-    # A term needs this G statistic, and this many times its rate elsewhere in toxic examples.
-    min_significance: float = 18.0
-    min_lift: float = 10.0
     neighbours: int = 10
     seed: int = 42
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Indexed examples. Those with equal term counts are one vector that keeps their tallies."""
+    """The index of so many ``examples``, of which ``toxic`` are toxic, and the calibration."""
 
-    terms: pa.Array
-    idf: np.ndarray
-    index: BlockMaxIndex
-    doc_ids: np.ndarray
-    examples: np.ndarray
-    toxic: np.ndarray
+    index: SharedObjects
+    examples: int
+    toxic: int
     neighbours: int
     slope: float = 1.0
     intercept: float = 0.0
 
-    def nearest(self, bag: np.ndarray, spare: int = 0) -> tuple[np.ndarray, np.ndarray]:
-        """The vectors that hold the nearest examples of a bag of terms, and their cosines."""
-        wanted = self.neighbours + spare
-        found, cosines = self.index.nearest(*_unit_vector(bag, self.idf), wanted)
-        needed = np.searchsorted(self.examples[found].cumsum(), wanted) + 1
-        return found[:needed], cosines[:needed]
-
-    def vote(self, cosines: np.ndarray, examples: np.ndarray, toxic: np.ndarray) -> float:
-        """The toxic share among the nearest examples, by inverse distance. Ties share seats."""
-        seats = np.diff(np.minimum(examples.cumsum(), self.neighbours), prepend=0)
-        if not seats.any():
-            return self.toxic.sum() / max(self.examples.sum(), 1)
-        weights = seats / (1 + SOFTENING - cosines)
-        return np.average(toxic / np.maximum(examples, 1), weights=weights)
-
-    def judge(self, bag: np.ndarray) -> tuple[float, list[str], list[tuple]]:
-        """The score of a bag of terms, with its telling terms and nearest examples as evidence."""
-        found, cosines = self.nearest(bag)
-        tallies = self.examples[found], self.toxic[found]
-        score = _logistic(self.slope * _logit(self.vote(cosines, *tallies)) + self.intercept)
-        terms = [term for term in self.terms.take(bag >> 32).to_pylist() if term != NEUTRAL]
-        return score, terms, list(zip(self.doc_ids[found], cosines, *tallies, strict=True))
+    def votes(self, cosines: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+        """Each row's toxic share by inverse distance, or the examples' own without a neighbour."""
+        weights = (cosines > 0) / (1 + SOFTENING - cosines)
+        prior, totals = self.toxic / max(self.examples, 1), weights.sum(axis=1)
+        votes = np.full(len(cosines), prior)
+        return np.divide((weights * toxic).sum(axis=1), totals, out=votes, where=totals > 0)
 
 
 def fit_toxicity_model(
@@ -105,81 +85,96 @@ def fit_toxicity_model(
     """
     with workspace(docs.sparkSession):
         sample = _sample(docs, labels, settings)
-        terms = _vocabulary(sample, settings)
-        idf = _inverse_frequencies(docs, terms)
-        tallies = (
-            F.min("doc_id").alias("doc_id"),
-            F.count("*").alias("examples"),
-            F.sum("toxic").alias("toxic"),
-        )
-        bags = materialize(sample.groupBy(_bag_column(terms).alias("bag")).agg(*tallies))
-        # In this order, the vectors of a block tend to share terms, which keeps its maxima low.
-        rows = bags.orderBy("bag").toArrow()
-        vectors = [_unit_vector(np.array(bag, np.int64), idf) for bag in rows["bag"].to_pylist()]
-        columns = (rows[name].to_numpy() for name in ("doc_id", "examples", "toxic"))
-        index = BlockMaxIndex(vectors, len(terms))
-        model = ToxicityModel(terms, idf, index, *columns, settings.neighbours)
-        schema = "vote double, toxic double, examples double"
-        votes = bags.mapInArrow(partial(_left_out_votes, model), schema).toArrow()
+        examples, toxic = sample.agg(F.count("*"), F.zeroifnull(F.sum("toxic"))).first()
+        bags = _bags_in_blocks(sample)
+        weights = _term_weights(docs, bags, examples, toxic)
+        blocks = bags.groupBy("block").cogroup(weights.groupBy("block"))
+        index = share(blocks.applyInArrow(lambda a, b: pack(_index_block(a, b)), PACKED_SCHEMA))
+        model = ToxicityModel(index, examples, toxic, settings.neighbours)
+        votes = sample.mapInArrow(partial(_left_out_votes, model), "vote double, toxic long")
+        votes = votes.toArrow().sort_by([("vote", "ascending"), ("toxic", "ascending")])
     slope, intercept = _calibrate(*(column.to_numpy() for column in votes.columns))
     return replace(model, slope=slope, intercept=intercept)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add the ``score`` from 0 to 1, and as evidence the ``terms`` found and the ``neighbours``.
+    """Add the ``score`` from 0 to 1, and as evidence the telling ``terms`` and the ``neighbours``.
 
-    A neighbour stands for all ``examples`` with one vector, of which ``toxic`` are toxic, and bears
-    the lowest of their ids. Only the whole text counts. A text that is null, has no word or shares
-    no term with an example is scored by the examples' overall share of toxic ones.
+    Of equally near examples, those with the lower ids vote. Only the whole text counts, and a task
+    needs about thirty times its size. A text that is null, has no word or shares no term with an
+    example has no neighbours, and is scored by the examples' overall share of toxic ones.
     """
 
     @F.arrow_udf(_VERDICT)
-    def judge(texts: pa.Array) -> pa.Array:
-        numbers = defaultdict(lambda: len(numbers))
-        chosen = [numbers[bag.tobytes()] for bag in term_bags(texts, model.terms)]
-        verdicts = [model.judge(np.frombuffer(bag, np.int64)) for bag in numbers]
-        return pa.array(verdicts, _ARROW_VERDICT).take(pa.array(chosen, pa.int64()))
+    def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        search = _Search(model.index.open())
+        for texts in batches:
+            for rows in text_slices(texts, BYTES_PER_SEARCH, TEXTS_PER_SEARCH):
+                terms, *neighbours = search.nearest(texts[rows], model.neighbours)
+                _, cosines, toxic = neighbours
+                logits = model.slope * _logit(model.votes(cosines, toxic)) + model.intercept
+                fields = [column[cosines > 0] for column in neighbours]
+                named = pa.StructArray.from_arrays(fields, ["doc_id", "similarity", "toxic"])
+                verdicts = [_logistic(logits), terms, lists_of(named, (cosines > 0).sum(axis=1))]
+                yield pa.StructArray.from_arrays(verdicts, ["score", "terms", "neighbours"])
 
     return with_fields(docs, judge(whole_text()))
 
 
-def term_bags(texts: pa.Array, terms: pa.Array) -> Iterator[np.ndarray]:
-    """For each text, its terms in order, each as its number times 2**32 plus its count.
-
-    The count of a lone term cannot change a cosine. It is set to 1, so that such bags are equal.
-    """
-    for rows in text_slices(texts):
-        words = split_words(plain_texts(texts[rows]))
-        as_word = pc.index_in(words.distinct, terms).fill_null(0).to_numpy()[words.codes]
-        as_stem = pc.index_in(_stems(words.distinct), terms).fill_null(0).to_numpy()[words.codes]
-        stemmed, cells = as_stem > 0, words.owners << 32
-        entries = (cells | as_word)[~stemmed | (as_word > 0)], cells[stemmed] | as_stem[stemmed]
-        entries, counts = np.unique(np.concatenate(entries), return_counts=True)
-        bounds = np.searchsorted(entries >> 32, np.arange(rows.stop - rows.start + 1))
-        counts[bounds[:-1][np.diff(bounds) == 1]] = 1
-        bags = entries << 32 | counts
-        yield from (bags[start:stop] for start, stop in pairwise(bounds))
-
-
-def _stems(words: pa.Array) -> pa.Array:
-    """The first letters of each longer word and a star; null for the others."""
-    stems = pc.utf8_replace_slice(words, STEM_LETTERS, 1 << 31, "*")
-    return pc.if_else(pc.greater(pc.utf8_length(words), STEM_LETTERS), stems, None)
-
-
-def _unit_vector(bag: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    terms = bag >> 32
-    weights = (1 + np.log(bag & 0xFFFFFFFF)) * idf[terms]
-    return terms, weights / np.sqrt(weights @ weights)
-
+class _Examples(NamedTuple):
+    """A block of examples, with the ``factors`` and ``telling`` flags of its terms by row."""
 
-def _bag_column(terms: pa.Array) -> Column:
-    @F.arrow_udf("array<long>")
-    def bags_of(texts: pa.Array) -> pa.Array:
-        bags = list(term_bags(texts, terms))
-        return lists_of(np.concatenate([np.zeros(0, np.int64), *bags]), list(map(len, bags)))
-
-    return bags_of(whole_text())
+    block: Block
+    doc_ids: np.ndarray
+    toxic: np.ndarray
+    factors: np.ndarray
+    telling: np.ndarray
+
+
+class _Search:
+    """All blocks, as one task uses them. Examples are numbered by id from 1; 0 is nobody."""
+
+    def __init__(self, parts: Sequence[_Examples]) -> None:
+        doc_ids = np.concatenate([[0], *(part.doc_ids for part in parts)])
+        toxic = np.concatenate([[0], *(part.toxic for part in parts)])
+        order = np.append(0, 1 + np.lexsort((toxic[1:], doc_ids[1:])))
+        ends = np.cumsum([1, *(part.block.size for part in parts)])
+        numbers = np.split(np.argsort(order), ends)[1:-1]
+        self.parts, self.doc_ids, self.toxic = parts, doc_ids[order], toxic[order]
+        self.index = BlockMaxIndex([part.block for part in parts], numbers)
+
+    def nearest(self, texts: pa.Array, k: int) -> tuple[pa.Array, *tuple[np.ndarray, ...]]:
+        """Each text's telling terms, and the ids, cosines and labels of its k nearest examples."""
+        counted, names = _term_frequencies(texts)
+        rows = self.index.rows_of(counted.terms)
+        factors, telling = np.zeros(len(names)), np.zeros(len(names), bool)
+        for part, own in zip(self.parts, rows, strict=True):
+            np.maximum(factors, part.factors[own], out=factors)
+            telling |= part.telling[own]
+        found, cosines = self.index.nearest(counted.scaled(factors), rows, k)
+        told = telling[counted.codes]
+        sizes = np.bincount(counted.owners[told], minlength=len(texts))
+        terms = lists_of(names.take(counted.codes[told]).cast(pa.string()), sizes)
+        return terms, self.doc_ids[found], cosines, self.toxic[found]
+
+
+def _term_frequencies(texts: pa.Array) -> tuple[Vectors, pa.Array]:
+    """The texts with 1 + ln(count) for each term, and the terms' names. A term is a 64-bit hash."""
+    words = split_words(plain_texts(texts))
+    stems = pc.utf8_replace_slice(words.distinct, STEM_LETTERS, 1 << 31, "*").dictionary_encode()
+    names = pa.concat_arrays([words.distinct, stems.dictionary])
+    spelled = names.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64).view(np.int64)
+    order, codes = np.argsort(hashes), np.zeros(len(names), np.int64)
+    codes[order] = np.arange(len(names))
+
+    is_long = (pc.utf8_length(words.distinct).to_numpy() > STEM_LETTERS)[words.codes]
+    stem_codes = codes[len(words.distinct) :][stems.indices.to_numpy()]
+    cells = words.owners << 32
+    entries = cells | codes[words.codes], cells[is_long] | stem_codes[words.codes[is_long]]
+    entries, counts = np.unique(np.concatenate(entries), return_counts=True)
+    located = entries >> 32, entries & 0xFFFFFFFF
+    return Vectors(len(texts), *located, hashes[order], 1 + np.log(counts)), names.take(order)
 
 
 def _sample(docs: DataFrame, labels: DataFrame, settings: NeighbourSettings) -> DataFrame:
@@ -194,83 +189,111 @@ def _sample(docs: DataFrame, labels: DataFrame, settings: NeighbourSettings) ->
     )
     examples = docs.select("doc_id", whole_text()).join(F.broadcast(chosen), "doc_id")
     verdict = (F.avg("toxic") >= 0.5).cast("long").alias("toxic")
-    return materialize(examples.groupBy("text").agg(F.min("doc_id").alias("doc_id"), verdict))
+    first = F.min("doc_id").cast("long").alias("doc_id")
+    return materialize(examples.groupBy("text").agg(first, verdict))
 
 
-def _vocabulary(sample: DataFrame, settings: NeighbourSettings) -> pa.Array:
-    """The neutral term, then the terms that mark toxic examples, the most significant first."""
-    total, toxic = sample.agg(F.count("*"), F.zeroifnull(F.sum("toxic"))).first()
-    if toxic in (0, total):
-        return pa.array([NEUTRAL], pa.large_string())
-    counted = sample.mapInArrow(_count_terms, "term string, hits long, misses long")
-    counted = counted.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("hits", "misses")))
-    hits, misses = F.col("hits"), F.col("misses")
+def _bags_in_blocks(sample: DataFrame) -> DataFrame:
+    """The examples' ``terms`` and ``frequencies``, each with the number of its ``block``.
 
-    def surprise(yes: Column, no: Column) -> Column:
-        def side(count: Column, share: float) -> Column:
-            return F.when(count > 0, count * F.ln(count / ((yes + no) * share))).otherwise(0)
+    Examples with the same label and commonest term, which tells their language, share blocks. A
+    block's maxima are then low for most other texts.
+    """
 
-        return 2 * (side(yes, toxic / total) + side(no, 1 - toxic / total))
+    def list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            counted, _ = _term_frequencies(batch["text"])
+            sizes = np.bincount(counted.owners, minlength=len(batch))
+            yield pa.record_batch(
+                {
+                    **{name: batch[name] for name in ("doc_id", "toxic")},
+                    "terms": lists_of(counted.terms[counted.codes], sizes),
+                    "frequencies": lists_of(counted.weights, sizes),
+                }
+            )
+
+    schema = "doc_id long, toxic long, terms array<long>, frequencies array<double>"
+    commonest = F.expr("get(terms, int(array_position(frequencies, array_max(frequencies))) - 1)")
+    bags = materialize(sample.mapInArrow(list_terms, schema).withColumn("commonest", commonest))
+    placed = number_rows(bags, ["toxic", "commonest", "doc_id"], "place")
+    return placed.withColumn("block", F.expr(f"place div {block_max.BLOCK_VECTORS}"))
+
+
+def _term_weights(docs: DataFrame, bags: DataFrame, examples: int, toxic: int) -> DataFrame:
+    """Each block's terms with their ``idf`` in the corpus and their ``emphasis`` by the labels."""
+
+    def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            counted, _ = _term_frequencies(batch["text"])
+            holders = np.bincount(counted.codes, minlength=len(counted.terms))
+            yield pa.record_batch({"term": counted.terms, "holders": holders}).filter(holders > 0)
+
+    held = docs.select(whole_text()).mapInArrow(count_holders, "term long, holders long")
+    idf = 1 + F.ln((1 + docs.count()) / (1 + F.sum("holders")))
+    used = bags.select("block", "toxic", F.explode("terms").alias("term")).groupBy("term", "block")
+    used = used.agg(F.sum("toxic").alias("hits"), F.sum(1 - F.col("toxic")).alias("misses"))
+    hits, misses = (F.sum(name).over(Window.partitionBy("term")) for name in ("hits", "misses"))
+    emphasis = _emphasis(hits, misses, toxic, examples - toxic).alias("emphasis")
+    weighed = used.select("term", "block", emphasis)
+    return materialize(weighed.join(held.groupBy("term").agg(idf.alias("idf")), "term"))
+
+
+def _emphasis(hits: Column, misses: Column, toxic: int, clean: int) -> Column:
+    """1, and more for a term whose toxic ``hits`` outweigh its ``misses`` beyond chance."""
+    if not (toxic and clean):
+        return F.lit(1.0)
 
-    significance = surprise(hits, misses) + surprise(toxic - hits, total - toxic - misses)
-    telling = (
-        counted.where(F.octet_length("term") <= MAX_TERM_BYTES)
-        .where(hits / toxic >= settings.min_lift * misses / (total - toxic))
-        .where(significance >= settings.min_significance)
-        .orderBy(significance.desc(), "term")
+    def surprise(yes: Column, no: Column) -> Column:
+        def side(count: Column, examples: int) -> Column:
+            expected = (yes + no) * examples / (toxic + clean)
+            return F.when(count > 0, count * F.ln(count / expected)).otherwise(0)
+
+        return 2 * (side(yes, toxic) + side(no, clean))
+
+    excess = surprise(hits, misses) + surprise(toxic - hits, clean - misses) - CHANCE_SIGNIFICANCE
+    purity = (hits / (hits + misses + 1)) ** PURITY_POWER
+    return F.when((hits * clean > misses * toxic) & (excess > 0), 1 + excess * purity).otherwise(1)
+
+
+def _index_block(bags: pa.Table, weights: pa.Table) -> _Examples:
+    weights = weights.sort_by("term")
+    terms, idf, emphasis = (weights[name].to_numpy() for name in ("term", "idf", "emphasis"))
+    owners = pc.list_parent_indices(bags["terms"].combine_chunks()).to_numpy()
+    used, times = (pc.list_flatten(bags[name]).to_numpy() for name in ("terms", "frequencies"))
+    counted = Vectors(len(bags), owners, np.searchsorted(terms, used), terms, times)
+    return _Examples(
+        Block(counted.scaled(idf * emphasis)),
+        bags["doc_id"].to_numpy(),
+        bags["toxic"].to_numpy(),
+        np.append(idf * emphasis, 0),
+        np.append(emphasis >= TELLING_EMPHASIS, False),
     )
-    chosen = [term for (term,) in telling.select("term").take(settings.max_terms)]
-    return pa.array([NEUTRAL, *chosen], pa.large_string())
-
-
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each word and stem, how many toxic and how many other examples hold it."""
-    for batch in small_batches(batches):
-        words = split_words(plain_texts(batch["text"]))
-        stems = _stems(words.distinct).dictionary_encode(null_encoding="encode")
-        for terms, codes in (
-            (words.distinct, words.codes),
-            (stems.dictionary, stems.indices.to_numpy()[words.codes]),
-        ):
-            present = pc.unique(words.owners << 32 | codes).to_numpy()
-            cells = 2 * (present & 0xFFFFFFFF) + batch["toxic"].to_numpy()[present >> 32]
-            misses, hits = np.bincount(cells, minlength=2 * len(terms)).reshape(-1, 2).T
-            counts = {"term": terms.cast(pa.string()), "hits": hits, "misses": misses}
-            yield pa.record_batch(counts).filter(hits + misses > 0).drop_null()
-
-
-def _inverse_frequencies(docs: DataFrame, terms: pa.Array) -> np.ndarray:
-    entries = docs.select(F.explode_outer(_bag_column(terms)).alias("entry"))
-    holding = dict(entries.groupBy(F.shiftright("entry", 32)).count().collect())
-    holding = np.array([holding.get(number, 0) for number in range(len(terms))])
-    return 1 + np.log((1 + docs.count()) / (1 + holding))
 
 
 def _left_out_votes(
     model: ToxicityModel, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The vote on each vector's toxic examples and on its others, with one of them taken out."""
+    """The vote on each example by the others."""
+    search = _Search(model.index.open())
     for batch in batches:
-        votes = []
-        for row in batch.to_pylist():
-            found, cosines = model.nearest(np.array(row["bag"], np.int64), spare=1)
-            own = (model.doc_ids[found] == row["doc_id"]) & (cosines == 1)
-            for label, count in enumerate([row["examples"] - row["toxic"], row["toxic"]]):
-                if count:
-                    tallies = model.examples[found] - own, model.toxic[found] - label * own
-                    votes.append((model.vote(cosines, *tallies), label, count))
-        yield pa.record_batch(list(np.array(votes).reshape(-1, 3).T), ["vote", "toxic", "examples"])
-
-
-def _calibrate(votes: np.ndarray, toxic: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
+        for rows in text_slices(batch["text"], BYTES_PER_SEARCH, TEXTS_PER_SEARCH):
+            own = batch[rows]
+            _, doc_ids, cosines, toxic = search.nearest(own["text"], model.neighbours + 1)
+            others = doc_ids != own["doc_id"].to_numpy()[:, None]
+            voting = others & (others.cumsum(axis=1) <= model.neighbours)
+            votes = model.votes(cosines * voting, toxic)
+            yield pa.record_batch({"vote": votes, "toxic": own["toxic"]})
+
+
+def _calibrate(votes: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     """Slope and intercept on the votes' logits, drawn slightly towards leaving them as they are."""
     features = np.column_stack([_logit(votes), np.ones(len(votes))])
     unchanged = np.array([1.0, 0.0])
     # The logistic curvature is at most a quarter, so these steps never overshoot.
-    curvature = features.T @ (features * counts[:, None]) / 4 + np.eye(2)
+    curvature = features.T @ features / 4 + np.eye(2)
     curve = unchanged
     for _ in range(500):
-        errors = counts * (toxic - _logistic(features @ curve))
+        errors = toxic - _logistic(features @ curve)
         curve = curve + np.linalg.solve(curvature, features.T @ errors + unchanged - curve)
     return float(curve[0]), float(curve[1])
 

@@ -1,11 +1,16 @@
-"""The block-max search against a dense product, and scores on held-out texts."""
+"""The block-max search against a dense product, and scores against plain Python."""
 
+import math
 import random
+import re
+from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pytest
 
-from roadgauge.llm.block_max import BlockMaxIndex
+from roadgauge.llm import block_max
+from roadgauge.llm.block_max import Block, BlockMaxIndex, Vectors
 from roadgauge.llm.toxicity import NeighbourSettings, fit_toxicity_model, score_toxicity
 from roadgauge.session import small_table
 from tests.llm.texts import (
@@ -29,24 +34,57 @@ def labels(spark, rows):
     return small_table(spark, rows, "doc_id long, toxic int")
 
 
+CORPUS = [prose(n, 20 + n, "dd" if n % 5 == 1 else "aa") if n % 5 else rude(n) for n in range(400)]
+KNOWN = [(n, int(n % 5 == 0)) for n in range(300)]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
-    texts = [rude(n) if n % 5 == 0 else prose(n, 20 + n) for n in range(400)]
-    known = [(n, int(n % 5 == 0)) for n in range(300)]
-    odd = [*known[:9], (None, 1), (301, None), (999, 1)]
-    return fit_toxicity_model(documents(spark, texts), labels(spark, known + odd))
+    odd = [*KNOWN[:9], (None, 1), (301, None), (999, 1)]
+    with mock.patch.object(block_max, "BLOCK_VECTORS", 70):
+        return fit_toxicity_model(documents(spark, CORPUS), labels(spark, KNOWN + odd))
+
+
+def sparse(dense: np.ndarray) -> Vectors:
+    terms = np.flatnonzero(dense.any(axis=0))
+    owners, codes = np.nonzero(dense[:, terms])
+    return Vectors(len(dense), owners, codes, terms, dense[owners, terms[codes]])
+
+
+def terms_of(text: str) -> Counter:
+    words = re.findall(r"[^\x00-/:-`{-\x7f]+", text.lower())
+    return Counter(words + [f"{word[:5]}*" for word in words if len(word) > 5])
+
+
+def emphasis(hits: int, misses: int, toxic: int = 60, clean: int = 240) -> float:
+    table = np.array([[hits, misses], [toxic - hits, clean - misses]])
+    expected = np.outer(table.sum(axis=1), table.sum(axis=0)) / table.sum()
+    g = 2 * sum(seen * math.log(seen / due) for seen, due in zip(table.flat, expected.flat) if seen)
+    return 1 + (hits / toxic > misses / clean) * max(g - 10, 0) * (hits / (hits + misses + 1)) ** 6
 
 
 @pytest.mark.parametrize("k", [1, 10, 2000])
 def test_the_index_finds_the_exact_nearest_with_ties_in_order(k):
     draw = np.random.default_rng(k)
-    dense = draw.integers(1, 4, (1100, 40)) * (draw.random((1100, 40)) < 0.1) / 4
-    index = BlockMaxIndex([(np.flatnonzero(row), row[row > 0]) for row in dense[:1000]], 40)
-    for query in dense[1000:]:
+    is_held = draw.random((1100, 40)) < 0.8 ** np.arange(3, 43)
+    dense = draw.integers(1, 4, is_held.shape) * is_held / 4
+    numbers = np.array_split(draw.permutation(1000), 7)
+    index = BlockMaxIndex([Block(sparse(dense[own])) for own in numbers], numbers)
+    queries = dense[1000:]
+    results = index.nearest(sparse(queries), index.rows_of(sparse(queries).terms), k)
+    for query, found, scores in zip(queries, *results, strict=True):
         products = dense[:1000] @ query
         best = [n for n in np.argsort(-products, kind="stable")[:k] if products[n] > 0]
-        found, scores = index.nearest(np.flatnonzero(query), query[query > 0], k)
-        assert (list(found), list(scores)) == (best, list(products[best]))
+        assert (list(found[scores > 0]), list(scores[scores > 0])) == (best, list(products[best]))
+
+
+def test_a_block_whose_maxima_are_too_low_is_not_read():
+    near, far = (Block(sparse(np.full((5, 2), weight))) for weight in (0.9, 0.1))
+    index = BlockMaxIndex([far, near], [np.arange(5), np.arange(5, 10)])
+    query = sparse(np.ones((1, 2)))
+    with mock.patch.object(far, "products") as read:
+        assert index.nearest(query, index.rows_of(query.terms), 3)[0].tolist() == [[5, 6, 7]]
+    read.assert_not_called()
 
 
 def test_held_out_texts_are_told_apart_with_evidence(spark, model):
@@ -56,16 +94,41 @@ def test_held_out_texts_are_told_apart_with_evidence(spark, model):
     assert [row.score >= 0.5 for row in rows] == [True] * len(texts) + [False] * len(clean)
     assert [sorted(row.terms) for row in rows[30:33]] == [["blarg", "zorp"], ["grobn*"], []]
     assert all(row.neighbours[0].doc_id % 5 == 0 for row in rows[:30])
-    assert rows[-1].neighbours == [(1, 1.0, 240, 0)]
 
 
-def test_similarity_is_the_cosine_with_frequencies_of_the_whole_corpus(spark, model):
-    holding = sum("zorp" in rude(n) for n in range(0, 400, 5))
-    weight = 1 + np.log(401 / (1 + holding))
-    query, example = np.array([1 + np.log(200), weight]), np.array([1 + np.log(150), weight])
-    nearest = score_toxicity(documents(spark, ["ta " * 200 + "zorp"]), model).first().neighbours[0]
-    cosine = query @ example / np.hypot(*query) / np.hypot(*example)
-    assert nearest.similarity == pytest.approx(cosine)
+def test_neighbours_and_scores_equal_plain_python(spark, model):
+    bags = list(map(terms_of, CORPUS))
+    holders = Counter(term for bag in bags for term in bag)
+    marked = Counter((term, toxic) for n, toxic in KNOWN for term in bags[n])
+    factors = {
+        term: (1 + math.log(401 / (1 + holders[term]))) * emphasis(marked[term, 1], marked[term, 0])
+        for term, _ in marked
+    }
+
+    def unit_vector(bag: Counter) -> dict[str, float]:
+        weights = {t: (1 + math.log(bag[t])) * factors[t] for t in bag.keys() & factors.keys()}
+        length = math.hypot(*weights.values())
+        return {term: weight / length for term, weight in weights.items()}
+
+    examples = [(n, unit_vector(bags[n]), toxic) for n, toxic in KNOWN]
+    texts = [*CORPUS[295:320], "zorp", "unheard-of"]
+    rows = score_toxicity(documents(spark, texts), model).orderBy("doc_id").collect()
+    for text, row in zip(texts, rows, strict=True):
+        own = unit_vector(terms_of(text))
+        scored = [(n, sum(own[t] * v.get(t, 0) for t in own), toxic) for n, v, toxic in examples]
+        nearest = [near for near in sorted(scored, key=lambda near: -near[1])[:10] if near[1]]
+        assert np.ravel(row.neighbours) == pytest.approx(np.ravel(nearest))
+        _, cosines, toxic = np.array(nearest or [(0, 0, 0.2)]).T
+        vote = np.average(toxic, weights=1 / (1.01 - cosines))
+        odds = ((vote + 0.01) / (1.01 - vote)) ** model.slope * math.exp(model.intercept)
+        assert row.score == pytest.approx(odds / (1 + odds))
+
+
+def test_of_equally_near_examples_the_lower_ids_vote(spark):
+    docs = documents(spark, ["same words" + "!" * n for n in range(9)], range(8, -1, -1))
+    known = labels(spark, [(n, n % 2) for n in range(9)])
+    tied = fit_toxicity_model(docs, known, NeighbourSettings(neighbours=3))
+    assert score_toxicity(docs, tied).first().neighbours == [(0, 1, 0), (1, 1, 1), (2, 1, 0)]
 
 
 def test_odd_rows_extra_columns_and_an_empty_table(spark, model):
@@ -82,5 +145,5 @@ def test_the_sample_is_bounded_and_may_be_empty_or_hold_odd_texts(spark):
     unlabelled = fit_toxicity_model(docs, labels(spark, []))
     assert max(row.score for row in score_toxicity(docs, unlabelled).collect()) < 0.02
     known = labels(spark, [(n, n % 2) for n in range(len(ODD_TEXTS))])
-    assert fit_toxicity_model(docs, known).examples.sum() == len(ODD_TEXTS) - 1
-    assert fit_toxicity_model(docs, known, NeighbourSettings(max_examples=3)).examples.sum() <= 3
+    assert fit_toxicity_model(docs, known).examples == len(ODD_TEXTS) - 1
+    assert fit_toxicity_model(docs, known, NeighbourSettings(max_examples=3)).examples <= 3

@@ -8,23 +8,37 @@ Items are then sorted into classes by length, and each class has its own window
 for which a copy of the item is sure to hold a whole window of the document, wherever it lies. Walks
 are added until lightly edited copies of the items themselves are found at the target recall.
 
-The benchmark is taken in blocks of bounded size, each in one pass over the documents.
+An item of a few words is a different phrase once it is edited, so it is looked for word for word.
+
+The executors index the benchmark in blocks of bounded size and map all blocks into memory (see
+``shared_files``), so the documents are read once however large the benchmark is.
 """
 
+import logging
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadgauge.llm.arrays import plain_texts, text_bytes, text_slices
 from roadgauge.llm.cgk import WalkIndex, cut_windows, substring_distance, window_starts
-from roadgauge.llm.frames import ROW_KEY, attach, row_key, whole_text
+from roadgauge.llm.frames import whole_text
 from roadgauge.llm.pigeonhole import PieceIndex, seed_bytes
-from roadgauge.sources.scratch import materialize
+from roadgauge.llm.shared_files import PACKED_SCHEMA, SharedObjects, pack, share
+
+log = logging.getLogger(__name__)
+
+# Shorter items must occur unchanged, as whole words.
+EDITABLE_FROM_BYTES = 18
+# Each symbol, and each letter of a script without spaces, counts as a word of its own.
+LONE_CHARACTERS = r"([\p{So}\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 
 WINDOW_WIDTHS = (8, 16, 32, 64, 128)
 # A stride, the move to the next word, and the window itself must fit in the item.
@@ -46,9 +60,9 @@ class LeakSearch:
     # ``recall`` are found. Exact copies are always found, and those with more edits often missed.
     design_edit_share: float = 0.05
     recall: float = 0.95
-    # A shorter item is a common phrase rather than evidence, and is not searched for.
-    min_item_bytes: int = 18
-    # The benchmark text of one pass. Its index takes about 160 times as much memory.
+    # Shorter items are taken for common phrases and skipped, and their number is logged.
+    min_item_bytes: int = 0
+    # The benchmark text that one task indexes. The index is about 160 times as large.
     block_bytes: int = 1 << 20
     seed: int = 42
     approximate: bool = False
@@ -64,30 +78,27 @@ def find_leaks(
     """Add ``contaminated``, and as ``leaks`` each found item's ``item_id`` and edit ``distance``.
 
     Texts are compared in lower case, with white space and ASCII punctuation reduced to single
-    spaces. Null and empty documents hold no leaks, and null or empty items match nothing. Repeated
+    spaces. An item that is then under 18 bytes leaks only unchanged and between word boundaries.
+    Null and empty documents hold no leaks, and null or empty items match nothing. Repeated
     benchmark rows count once, and an item may have a null id. Documents are searched one by one,
-    so their ids and repeats play no part.
+    so their ids and repeats play no part. A task holds a whole text, in about ten times its size.
     """
-    if search.min_item_bytes < WIDTHS_PER_ITEM * WINDOW_WIDTHS[0]:
-        raise ValueError(f"min_item_bytes must be at least {WIDTHS_PER_ITEM * WINDOW_WIDTHS[0]:g}")
-    items = materialize(benchmark.select(F.col("item_id").cast("long"), whole_text()).distinct())
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    blocks = ceil(size / search.block_bytes)
-
-    def leaks_of(block: int) -> Column:
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        return _leak_finder(chosen.orderBy("item_id", "text").toArrow(), search)
-
-    leaks = leaks_of(0)
-    if blocks > 1:
-        # Further blocks get a job each, so that a task never holds more than one index.
-        found = None
-        for block in range(1, blocks):
-            more = materialize(docs.select(*row_key(), F.explode(leaks_of(block)).alias("leak")))
-            found = more if found is None else found.unionByName(more)
-        found = materialize(found.groupBy(*ROW_KEY).agg(F.collect_set("leak").alias("leaks")))
-        docs = attach(docs, found)
-        leaks = F.concat(leaks, F.coalesce("leaks", F.array()))
+    shared = _index_benchmark(benchmark, search)
+
+    @F.arrow_udf(_LEAKS)
+    def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        blocks = shared.open()
+        for documents in batches:
+            for rows in text_slices(documents):
+                plain = plain_texts(documents[rows])
+                leaks = [[] for _ in range(len(plain))]
+                for block in blocks:
+                    for owner, item_id, distance in block.leaks_in(plain):
+                        leaks[owner].append((item_id, distance))
+                yield pa.array(leaks, _ARROW_LEAKS)
+
+    # Said to be nondeterministic only so that a filter on the result does not search a second time.
+    leaks = find.asNondeterministic()(whole_text())
     docs = docs.withColumn("leaks", F.sort_array(F.array_distinct(leaks)))
     return docs.withColumn("contaminated", F.size("leaks") > 0)
 
@@ -100,36 +111,58 @@ def drop_contaminated(
     return find_leaks(wrapped, benchmark, search).where("not contaminated").select("row.*")
 
 
-def _leak_finder(items: pa.Table, search: LeakSearch) -> Column:
-    """Index a block of items, and return the column that lists those found in ``text``."""
-    item_ids = items["item_id"].to_pylist()
-    plain = plain_texts(items["text"].combine_chunks())
-    texts = [text.encode().rstrip(b" ") for text in plain.to_pylist()]
-    kind, by_width = _SizeClass if search.approximate else _SeedClass, defaultdict(list)
-    for number, text in enumerate(texts):
-        if len(text) >= search.min_item_bytes:
-            by_width[kind.width_for(text, search)].append(number)
-    classes = [kind(width, numbers, texts, search) for width, numbers in by_width.items()]
-
-    def leaks_in(documents: pa.Array) -> list[list[tuple[int, int]]]:
-        data, offsets = text_bytes(plain_texts(documents))
-        leaks = [[] for _ in documents]
-        for size_class in classes:
+def _index_benchmark(benchmark: DataFrame, search: LeakSearch) -> SharedObjects:
+    items = benchmark.select(F.col("item_id").cast("long"), whole_text()).distinct()
+    length = F.octet_length("text")
+    wanted = length >= search.min_item_bytes
+    size, skipped = items.agg(F.sum(F.when(wanted, length)), F.count_if(~wanted)).first()
+    if skipped:
+        log.warning("skipping %d benchmark items under %d bytes", skipped, search.min_item_bytes)
+    blocks = ceil((size or 1) / search.block_bytes)
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    groups = items.where(wanted).withColumn("block", block).groupBy("block")
+    return share(groups.applyInArrow(lambda own: pack(_ItemBlock(own, search)), PACKED_SCHEMA))
+
+
+class _ItemBlock:
+    """The indexes of some items."""
+
+    def __init__(self, items: pa.Table, search: LeakSearch) -> None:
+        items = items.sort_by([("item_id", "ascending"), ("text", "ascending")])
+        plain = plain_texts(items["text"].combine_chunks())
+        self.search, self.item_ids = search, items["item_id"].to_pylist()
+        self.texts = [text.encode().rstrip(b" ") for text in plain.to_pylist()]
+
+        kind = _SizeClass if search.approximate else _SeedClass
+        by_width, self.phrases = defaultdict(list), ahocorasick.Automaton()
+        for number, (text, words) in enumerate(zip(self.texts, _spaced(plain), strict=True)):
+            if len(text) >= EDITABLE_FROM_BYTES:
+                by_width[kind.width_for(text, search)].append(number)
+            elif words.strip():
+                self.phrases.add_word(words, (*self.phrases.get(words, ()), number))
+        self.phrases.make_automaton()
+        self.classes = [kind(*members, self.texts, search) for members in by_width.items()]
+
+    def leaks_in(self, plain: pa.Array) -> Iterator[tuple[int, int | None, int]]:
+        """The text's position, the item's id and the edit distance of each leak in plain texts."""
+        data, offsets = text_bytes(plain)
+        for size_class in self.classes:
             for (owner, number), starts in size_class.candidates(data, offsets).items():
-                document = data[offsets[owner] : offsets[owner + 1]]
-                allowed = search.allowed_edits(texts[number])
-                distance = _least_distance(texts[number], document, sorted(starts), allowed)
+                item, document = self.texts[number], data[offsets[owner] : offsets[owner + 1]]
+                allowed = self.search.allowed_edits(item)
+                distance = _least_distance(item, document, sorted(starts), allowed)
                 if distance <= allowed:
-                    leaks[owner].append((item_ids[number], distance))
-        return leaks
+                    yield owner, self.item_ids[number], distance
+        for owner, words in enumerate(_spaced(plain) if len(self.phrases) else []):
+            for numbers in {numbers for _, numbers in self.phrases.iter(words)}:
+                yield from ((owner, self.item_ids[number], 0) for number in numbers)
 
-    @F.arrow_udf(_LEAKS)
-    def find(documents: pa.Array) -> pa.Array:
-        found = [leaks for rows in text_slices(documents) for leaks in leaks_in(documents[rows])]
-        return pa.array(found, _ARROW_LEAKS)
 
-    # Said to be nondeterministic only so that a filter on the result does not search a second time.
-    return find.asNondeterministic()(whole_text())
+def _spaced(plain: pa.Array) -> list[str]:
+    """Each text with exactly one space before and after each of its words."""
+    parted = pc.replace_substring_regex(plain, r"\p{P}+", " ")
+    parted = pc.replace_substring_regex(parted, LONE_CHARACTERS, r" \1 ")
+    return [f" {' '.join(text.split())} " for text in parted.to_pylist()]
 
 
 def _least_distance(item: bytes, document: np.ndarray, starts: list[int], allowed: int) -> int:

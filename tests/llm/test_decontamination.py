@@ -138,17 +138,44 @@ def test_a_shared_window_alone_is_no_leak(spark):
     assert not find_leaks(docs, benchmark(spark)).first().contaminated
 
 
+def test_a_short_item_is_found_as_whole_words_unless_it_is_skipped(spark, caplog):
+    items = benchmark(spark, [(1, "Who wrote Hamlet?"), (2, "who wrote hamlet"), (3, "東京は?")])
+    expected = {
+        "Quiz: «WHO wrote\nHamlet»": [(1, 0), (2, 0)],
+        "who wrote hamlets": [],
+        "who wrote Macbeth?": [],
+        "さて東京はどこ": [(3, 0)],
+    }
+    docs = documents(spark, list(expected))
+    assert {row.text: row.leaks for row in find_leaks(docs, items).collect()} == expected
+    assert find_leaks(docs, items, LeakSearch(min_item_bytes=18)).where("contaminated").isEmpty()
+    assert "skipping 3 benchmark items" in caplog.text
+
+
+def test_a_benchmark_of_many_blocks_costs_one_scan_of_the_documents(spark):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    docs = documents(spark, ITEMS).mapInArrow(counted, "doc_id long, text string")
+    assert drop_contaminated(docs, benchmark(spark), LeakSearch(block_bytes=1000)).collect() == []
+    assert scanned.value == len(ITEMS)
+
+
 def test_odd_items_odd_ids_and_extra_columns(spark):
     items = [(None, ITEMS[5]), (1, None), (2, ""), (3, "the"), (4, ITEMS[6]), (4, ITEMS[6])]
     texts = [ITEMS[5], ITEMS[6], ITEMS[6], "the", None]
     docs = with_clashing_columns(documents(spark, texts, [None, 1, 1, 1, None]), "leaks")
     result = find_leaks(docs, benchmark(spark, items))
-    expected = {ITEMS[5]: [(None, 0)], ITEMS[6]: [(4, 0)], "the": [], None: []}
+    expected = {ITEMS[5]: [(None, 0)], ITEMS[6]: [(4, 0)], "the": [(3, 0)], None: []}
     assert {row.text: row.leaks for row in result.collect()} == expected
     assert_extra_columns_survive(result)
     kept = drop_contaminated(docs, benchmark(spark, items))
     assert kept.columns == docs.columns
-    assert {row.text for row in kept.collect()} == {"the", None}
+    assert {row.text for row in kept.collect()} == {None}
 
 
 def test_empty_tables(spark):

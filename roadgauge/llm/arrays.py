@@ -70,11 +70,11 @@ def text_slices(texts: pa.Array, size: int = SLICE_BYTES, rows: int = 1 << 16) -
 
 
 def small_batches(
-    batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES
+    batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose ``text`` columns are cut by ``text_slices``."""
+    """The same rows in batches in which one column is cut by ``text_slices``."""
     for batch in batches:
-        for rows in text_slices(batch["text"], size):
+        for rows in text_slices(batch[column], size):
             yield batch[rows]
 
 

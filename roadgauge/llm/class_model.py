@@ -2,16 +2,19 @@
 
     P(word | previous word) = P(class | previous class) * P(word | class)
 
-Frequent words are clustered one by one. A rarer word has too few neighbours for that, so it moves
-together with the others of its length and ending. Every word, seen or not, thus has a class that a
-task can find without a join. Word counts are exact for the whole vocabulary, which stays a table:
-the frequent words travel with the tasks, and the rest are joined, which leaves no hot key.
+The clustering starts coarse: the most frequent words are exchanged one by one, and all others in
+groups by length and ending. Sweeps over the whole vocabulary then exchange each of those others by
+its own contexts. A word that was never or hardly seen stays with its spelling group.
+
+Counts and classes of the whole vocabulary stay a table. The frequent words travel with the tasks,
+and the rest are joined, which leaves no hot key.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from math import log10
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,21 +24,39 @@ from pyspark.sql import functions as F
 
 from roadgauge.llm.arrays import (
     MIXER,
-    Words,
     lists_of,
+    offsets_of,
+    run_starts,
     small_batches,
     split_words,
+    strings_at,
     text_bytes,
 )
-from roadgauge.llm.frames import ROW_KEY, ROW_KEY_SCHEMA, attach, row_key, whole_text, workspace
-from roadgauge.llm.word_classes import BORDER, exchange_classes
+from roadgauge.llm.frames import (
+    ROW_KEY,
+    ROW_KEY_SCHEMA,
+    attach,
+    row_key,
+    sum_counts,
+    whole_text,
+    workspace,
+)
+from roadgauge.llm.word_classes import (
+    BORDER,
+    context_cells,
+    exchange_classes,
+    likelihood,
+    propose_moves,
+)
 from roadgauge.operators.joins import lookup
 from roadgauge.sources.scratch import materialize
 
 # The token that ends each text. No word is empty.
 END = ""
 MAX_CARRIED_WORD_BYTES = 64
-COUNTED_AT_ONCE = 16 << 20
+COUNTED_AT_ONCE = 8 << 20
+# If a sweep's moves together lower the likelihood, one in so many of them is tried instead.
+THINNINGS = (1, 2, 8)
 
 
 @dataclass(frozen=True)
@@ -43,11 +64,14 @@ class ClassSettings:
     """The size of the model and of the search for its classes."""
 
     classes: int = 64
-    # So many of the most frequent words are clustered singly, and the others in so many groups.
+    # The start takes so many of the most frequent words singly, and the others in so many groups.
     single_words: int = 4096
     word_groups: int = 512
     exchange_steps: int = 10
-    # At most so many counts travel with each task. Scores do not depend on it.
+    # Each sweep exchanges every other word that occurs at least so often, however many there are.
+    sweeps: int = 1
+    min_count: int = 3
+    # At most so many counts travel with each task. Neither classes nor scores depend on it.
     carried_words: int = 1 << 18
 
 
@@ -64,25 +88,29 @@ class Lexicon:
         """The number of things that are clustered: the end token, single words and groups."""
         return 1 + self.settings.single_words + self.settings.word_groups
 
-    def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's rank, or -1 if it is not carried here, and its unit."""
-        ranks = pc.index_in(words, self.words).fill_null(-1).to_numpy()
+    def units_of(self, words: pa.Array) -> np.ndarray:
+        """The unit in which each word starts: its own if frequent, else its spelling group."""
+        singles = self.words[: 1 + self.settings.single_words]
+        ranks = pc.index_in(words, singles).fill_null(-1).to_numpy()
         data, offsets = text_bytes(words)
         data, lengths = np.append(data, np.uint8(0)), np.diff(offsets)
         second_last = (lengths > 1) * data.take(offsets[1:] - 2, mode="clip").astype(np.int64)
         ending = 256 * second_last + data[offsets[1:] - 1]
         shape = (ending * 8 + np.minimum(lengths // 3, 7)).astype(np.uint64)
         groups = (shape * MIXER >> np.uint64(32)).astype(np.int64) % self.settings.word_groups
-        single = (ranks >= 0) & (ranks <= self.settings.single_words)
-        return ranks, np.where(single, ranks, 1 + self.settings.single_words + groups)
+        return np.where(ranks >= 0, ranks, 1 + self.settings.single_words + groups)
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A fitted model. Its ``vocabulary`` of ``word`` and ``count`` includes the end token."""
+    """A fitted model. Its ``vocabulary`` lists each token's ``word``, ``count`` and ``class``.
+
+    ``carried_classes`` are those of the lexicon's words, and ``unit_classes`` serve unseen words.
+    """
 
     vocabulary: DataFrame
     lexicon: Lexicon
+    carried_classes: np.ndarray
     unit_classes: np.ndarray
     class_bigrams: np.ndarray
     class_types: np.ndarray
@@ -111,23 +139,16 @@ def fit_class_model(docs: DataFrame, settings: ClassSettings = ClassSettings())
     texts = docs.select(whole_text())
     with workspace(docs.sparkSession) as keep:
         counted = texts.mapInArrow(_count_words, "word string, count long")
-        vocabulary = keep(counted.groupBy("word").agg(F.sum("count").alias("count")))
-        lexicon = _lexicon(vocabulary, settings)
-
-        schema = "left int, right int, count long"
-        pairs = texts.mapInArrow(partial(_count_bigrams, lexicon), schema)
-        bigrams = pairs.groupBy("left", "right").agg(F.sum("count").alias("count"))
-        classes, class_bigrams = exchange_classes(
-            bigrams, lexicon.units, settings.classes, settings.exchange_steps
-        )
-        sizes = dict(_classified(vocabulary, lexicon, classes).groupBy("class").count().collect())
+        words = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
+        lexicon = _lexicon(words, settings)
+        encoded = _encoded(texts, lexicon)
+        model = _coarse_model(encoded, words, lexicon)
+        for _ in range(settings.sweeps):
+            model = _swept(encoded, model)
+        vocabulary = keep(model.vocabulary.drop("moved"))
+    sizes = dict(vocabulary.groupBy("class").count().collect())
     types = np.array([sizes.get(number, 0) for number in range(settings.classes + 1)])
-    return ClassModel(vocabulary, lexicon, classes, class_bigrams, types)
-
-
-def word_classes(model: ClassModel) -> DataFrame:
-    """Every ``word`` of the vocabulary with its ``count`` and ``class``."""
-    return _classified(model.vocabulary, model.lexicon, model.unit_classes)
+    return replace(model, vocabulary=vocabulary, class_types=types)
 
 
 def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -135,52 +156,169 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
 
     Also adds ``n_tokens``, ``n_known`` (tokens seen in training) and ``base_score``, the log10
     probability under add-one unigrams. A null or empty text is scored as the end token alone, and
-    every row gets the scores of its own text whatever its id.
+    every row gets the scores of its own text whatever its id. A task holds a whole text, in about
+    twenty times its size.
     """
     tokens, types = model.class_bigrams.sum(), model.class_types.sum()
     steps = np.log10(model.transitions() / model.emission_totals())
+    add_up = partial(_sum_scores, _Classifier.of(model), model.lexicon.counts, steps)
     with workspace(docs.sparkSession) as keep:
-        scored = docs.select(*row_key(), whole_text()).mapInArrow(
-            partial(_score_carried, model.lexicon, model.unit_classes, steps),
-            f"{ROW_KEY_SCHEMA}, n_tokens long, by_class double, by_count double, "
-            "rare array<string>",
+        encoded = _encoded(docs.select(*row_key(), whole_text()), model.lexicon)
+        joined = _with_rare_words(encoded, model.vocabulary).select(*ROW_KEY, "codes", "joined")
+        sums = joined.mapInArrow(
+            add_up, f"{ROW_KEY_SCHEMA}, n_tokens long, n_known long, by_count double, score double"
         )
-        scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
-        rare = scored.select("row", F.explode("rare").alias("word"))
-        joined = lookup(rare, model.vocabulary, ["word"], ["row"], "inner").groupBy("row")
-        joined = joined.agg(F.count("*").alias("known"), F.expr("sum(log10(count + 1)) as more"))
-
-        by_count = F.col("by_count") + F.zeroifnull("more")
-        score = by_count + F.col("by_class")
-        # Every carried word is known, and so is the end token unless there was nothing to learn.
-        scored = scored.withColumn("carried", F.col("n_tokens") - F.size("rare") - int(not tokens))
-        findings = scored.join(joined, "row", "left").select(
+        findings = sums.select(
             *ROW_KEY,
             "n_tokens",
-            (F.col("carried") + F.zeroifnull("known")).alias("n_known"),
-            (by_count - F.col("n_tokens") * log10(tokens + types + 1)).alias("base_score"),
-            score.alias("score"),
-            F.pow(10, -score / F.col("n_tokens")).alias("perplexity"),
+            "n_known",
+            (F.col("by_count") - F.col("n_tokens") * log10(tokens + types + 1)).alias("base_score"),
+            "score",
+            F.pow(10, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
         )
         findings = keep(findings.dropDuplicates(list(ROW_KEY)))
     return attach(docs, findings)
 
 
-def _lexicon(vocabulary: DataFrame, settings: ClassSettings) -> Lexicon:
-    words = vocabulary.where(F.octet_length("word") <= MAX_CARRIED_WORD_BYTES)
-    is_end = F.col("word") == END
-    size, least_count = _lexicon_cut(words.where(~is_end), settings)
-    frequent = (
-        words.where(is_end | (F.col("count") >= least_count))
-        .orderBy(~is_end, F.desc("count"), "word")
-        .limit(1 + size)
-        .toArrow()
+class _Tokens(NamedTuple):
+    """The words of encoded texts: a carried word's rank, or else the negative of its unit."""
+
+    codes: np.ndarray
+    owners: np.ndarray
+    texts: int
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch) -> "_Tokens":
+        data, offsets = text_bytes(batch["codes"])
+        owners = np.repeat(np.arange(len(batch)), np.diff(offsets) // 4)
+        return cls(data.view("<i4"), owners, len(batch))
+
+    def translated(self, by_rank: np.ndarray, by_unit: np.ndarray) -> np.ndarray:
+        """Each word's value in the table that its code refers to."""
+        return np.concatenate([by_rank, by_unit[:0:-1]])[self.codes]
+
+    def places(self) -> np.ndarray:
+        """Where each word stands in a :meth:`stream`."""
+        return np.arange(1, len(self.codes) + 1) + self.owners
+
+    def stream(self, values: np.ndarray) -> np.ndarray:
+        """The words' values in a row, with a border before the first text and after each."""
+        stream = np.full(len(self.codes) + self.texts + 1, BORDER, np.int64)
+        stream[self.places()] = values
+        return stream
+
+
+class _Classifier(NamedTuple):
+    """The classes that travel with a task."""
+
+    carried_classes: np.ndarray
+    unit_classes: np.ndarray
+
+    @classmethod
+    def of(cls, model: ClassModel) -> "_Classifier":
+        return cls(model.carried_classes, model.unit_classes)
+
+    def classify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        """Small batches, each with its tokens and their classes. Joined classes take precedence."""
+        for batch in small_batches(batches, column="codes"):
+            tokens = _Tokens.of(batch)
+            classes, rare = tokens.translated(*self), np.flatnonzero(tokens.codes < 0)
+            firsts = np.searchsorted(tokens.owners[rare], pc.list_parent_indices(batch["joined"]))
+            places, joined_classes, _ = map(np.asarray, batch["joined"].flatten().flatten())
+            classes[rare[firsts + places]] = joined_classes
+            yield batch, tokens, classes
+
+
+def _coarse_model(encoded: DataFrame, words: DataFrame, lexicon: Lexicon) -> ClassModel:
+    """The model after exchanging the frequent words and the spelling groups."""
+    settings, schema = lexicon.settings, "left int, right int, count long"
+    count = partial(_count_bigrams, lexicon.units_of(lexicon.words), lexicon.units)
+    pairs = encoded.select("codes").mapInArrow(count, schema).groupBy("left", "right")
+    bigrams = pairs.agg(F.sum("count").alias("count"))
+    classes, counts = exchange_classes(
+        bigrams, lexicon.units, settings.classes, settings.exchange_steps
+    )
+
+    @F.arrow_udf("long")
+    def class_of(words: pa.Array) -> pa.Array:
+        return pa.array(classes[lexicon.units_of(words)])
+
+    vocabulary = words.withColumns({"class": class_of("word"), "moved": F.lit(False)})
+    carried = classes[lexicon.units_of(lexicon.words)]
+    return ClassModel(vocabulary, lexicon, carried, classes, counts, np.zeros(len(counts)))
+
+
+def _swept(encoded: DataFrame, model: ClassModel) -> ClassModel:
+    """The model after every word of the spelling groups has been offered every class."""
+    settings, shape = model.lexicon.settings, model.class_bigrams.shape
+    contexts = _with_rare_words(encoded, model.vocabulary.where("moved")).mapInArrow(
+        partial(_list_contexts, _Classifier.of(model), model.lexicon),
+        "word string, class long, cells array<int>, times array<int>",
     )
+    moves = materialize(propose_moves(contexts, model.class_bigrams, settings.min_count))
+    for thinning in () if moves.isEmpty() else THINNINGS:
+        chosen = moves.where(F.xxhash64("word") % thinning == 0)
+        changes = {"class": F.coalesce("move", "class"), "moved": F.expr("moved or move > 0")}
+        table = model.vocabulary.join(chosen, "word", "left").withColumns(changes)
+        table = materialize(table.drop("move"))
+        carried = _carried_rows(table, settings)["class"].to_numpy()
+        counts = sum_counts(
+            _with_rare_words(encoded, table.where("moved")).select("codes", "joined"),
+            partial(_count_class_bigrams, _Classifier(carried, model.unit_classes), shape),
+            shape,
+        ).astype(float)
+        if likelihood(counts) >= likelihood(model.class_bigrams):
+            return replace(model, vocabulary=table, carried_classes=carried, class_bigrams=counts)
+    return model
+
+
+def _encoded(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Replace ``text`` by a ``row`` number, its words' ``codes``, and those that are ``rare``."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, COUNTED_AT_ONCE):
+            words, size = split_words(batch["text"]), len(batch)
+            ranks = pc.index_in(words.distinct, lexicon.words).fill_null(-1).to_numpy()
+            codes = np.where(ranks < 0, -lexicon.units_of(words.distinct), ranks).astype("<i4")
+            codes = codes[words.codes]
+            offsets, rare = 4 * offsets_of(np.bincount(words.owners, minlength=size)), codes < 0
+            spelled = words.distinct.take(words.codes[rare])
+            columns = {name: batch[name] for name in batch.column_names if name != "text"}
+            columns["codes"] = strings_at(codes.view(np.uint8), offsets).cast(pa.binary())
+            columns["rare"] = lists_of(spelled, np.bincount(words.owners[rare], minlength=size))
+            yield pa.record_batch(columns)
+
+    others = [f"{name} {kind}" for name, kind in texts.drop("text").dtypes]
+    rows = texts.mapInArrow(encode, ", ".join([*others, "codes binary", "rare array<string>"]))
+    return materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+
+
+def _with_rare_words(encoded: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Add as ``joined`` the place, class and count of each rare word that the vocabulary has."""
+    if vocabulary.isEmpty():
+        nothing = F.array().cast("array<struct<place: int, class: long, count: long>>")
+        return encoded.withColumn("joined", nothing)
+    rare = encoded.select("row", F.posexplode("rare").alias("place", "word"))
+    known = lookup(rare, vocabulary, ["word"], ["row"], "inner").repartition("row")
+    listed = F.collect_list(F.struct("place", "class", "count")).alias("joined")
+    return encoded.join(known.groupBy("row").agg(listed), "row", "left")
+
+
+def _lexicon(vocabulary: DataFrame, settings: ClassSettings) -> Lexicon:
+    frequent = _carried_rows(vocabulary, settings)
     if not len(frequent):
         frequent = pa.table({"word": [END], "count": [0]})
     return Lexicon(frequent["word"].combine_chunks(), frequent["count"].to_numpy(), settings)
 
 
+def _carried_rows(vocabulary: DataFrame, settings: ClassSettings) -> pa.Table:
+    words = vocabulary.where(F.octet_length("word") <= MAX_CARRIED_WORD_BYTES)
+    is_end = F.col("word") == END
+    size, least_count = _lexicon_cut(words.where(~is_end), settings)
+    frequent = words.where(is_end | (F.col("count") >= least_count))
+    return frequent.orderBy(~is_end, F.desc("count"), "word").limit(1 + size).toArrow()
+
+
 def _lexicon_cut(words: DataFrame, settings: ClassSettings) -> tuple[int, int]:
     """How many words the lexicon holds, and their least count, from a histogram of the counts.
 
@@ -197,14 +335,6 @@ def _lexicon_cut(words: DataFrame, settings: ClassSettings) -> tuple[int, int]:
     return int(size), histogram["count"][np.searchsorted(reached, size)].as_py()
 
 
-def _classified(vocabulary: DataFrame, lexicon: Lexicon, classes: np.ndarray) -> DataFrame:
-    @F.arrow_udf("long")
-    def class_of(words: pa.Array) -> pa.Array:
-        return pa.array(classes[lexicon.look_up(words)[1]])
-
-    return vocabulary.withColumn("class", class_of("word"))
-
-
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, COUNTED_AT_ONCE):
         words = split_words(batch["text"])
@@ -213,44 +343,78 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": pa.array([END], words.distinct.type), "count": [len(batch)]})
 
 
-def _unit_stream(words: Words, units: np.ndarray, texts: int) -> np.ndarray:
-    """The units of all texts in a row, with a border before the first and after each."""
-    stream = np.full(len(words.codes) + texts + 1, BORDER, np.int64)
-    stream[np.arange(1, len(words.codes) + 1) + words.owners] = units[words.codes]
-    return stream
-
-
-def _count_bigrams(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, COUNTED_AT_ONCE):
-        words = split_words(batch["text"])
-        stream = _unit_stream(words, lexicon.look_up(words.distinct)[1], len(batch))
+def _count_bigrams(
+    carried_units: np.ndarray, units: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches, COUNTED_AT_ONCE, "codes"):
+        tokens = _Tokens.of(batch)
+        stream = tokens.stream(tokens.translated(carried_units, np.arange(units)))
         pairs, counts = np.unique(stream[:-1] << 32 | stream[1:], return_counts=True)
         left, right = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
         yield pa.record_batch({"left": left, "right": right, "count": counts})
 
 
-def _score_carried(
-    lexicon: Lexicon, classes: np.ndarray, steps: np.ndarray, batches: Iterator[pa.RecordBatch]
+def _count_class_bigrams(
+    classifier: _Classifier, shape: tuple[int, int], rows: pa.RecordBatch
+) -> np.ndarray:
+    counts = np.zeros(shape, np.int64)
+    for _, tokens, classes in classifier.classify([rows]):
+        stream = tokens.stream(classes)
+        counts.flat += np.bincount(stream[:-1] * shape[1] + stream[1:], minlength=counts.size)
+    return counts
+
+
+def _list_contexts(
+    classifier: _Classifier, lexicon: Lexicon, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """For each word of the spelling groups in a batch, how often it stands next to each class."""
+    size, carried = lexicon.settings.classes + 1, len(lexicon.words)
+    for batch, tokens, classes in classifier.classify(batches):
+        rare = batch["rare"].flatten().dictionary_encode()
+        words = tokens.codes.astype(np.int64)
+        words[words < 0] = carried + rare.indices.to_numpy()
+        moving = words > min(lexicon.settings.single_words, carried - 1)
+        at, words, classes = tokens.places()[moving], tokens.stream(words), tokens.stream(classes)
+        sides = [np.where(words[by] == words[at], size, classes[by]) for by in (at - 1, at + 1)]
+        entries = np.tile(words[at], 2) << 32 | context_cells(*sides, size)
+        entries, times = np.unique(entries, return_counts=True)
+
+        own = np.zeros(carried + len(rare.dictionary), np.int64)
+        own[words] = classes
+        starts = np.flatnonzero(run_starts(entries >> 32))
+        listed, lengths = entries[starts] >> 32, np.diff(starts, append=len(entries))
+        yield pa.record_batch(
+            {
+                "word": pa.concat_arrays([lexicon.words, rare.dictionary]).take(listed),
+                "class": own[listed],
+                "cells": lists_of(entries.astype(np.int32), lengths),
+                "times": lists_of(times.astype(np.int32), lengths),
+            }
+        )
+
+
+def _sum_scores(
+    classifier: _Classifier,
+    carried_counts: np.ndarray,
+    steps: np.ndarray,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """Sum all terms of the score but the counts of the ``rare`` words, which are listed."""
-    log_counts = np.append(np.log10(lexicon.counts + 1), 0)
-    for batch in small_batches(batches, COUNTED_AT_ONCE // 2):
-        words, texts = split_words(batch["text"]), len(batch)
-        ranks, units = lexicon.look_up(words.distinct)
-        ranks, stream = ranks[words.codes], classes[_unit_stream(words, units, texts)]
-        tokens = np.bincount(words.owners, minlength=texts) + 1
-        by_class = np.add.reduceat(steps[stream[:-1], stream[1:]], tokens.cumsum() - tokens)
-        by_count = np.bincount(words.owners, log_counts[ranks], texts) + log_counts[BORDER]
-        rare = ranks < 0
+    log_counts = np.log10(carried_counts + 1)
+    for batch, tokens, classes in classifier.classify(batches):
+        stream, carried = tokens.stream(classes), tokens.codes > 0
+        sizes = np.bincount(tokens.owners, minlength=len(batch)) + 1
+        by_class = np.add.reduceat(steps[stream[:-1], stream[1:]], sizes.cumsum() - sizes)
+        owners = np.append(tokens.owners[carried], pc.list_parent_indices(batch["joined"]))
+        joined_counts = batch["joined"].flatten().field("count").to_numpy()
+        logs = np.append(log_counts[tokens.codes[carried]], np.log10(joined_counts + 1))
+        by_count = np.bincount(owners, logs, len(batch)) + log_counts[BORDER]
         yield pa.record_batch(
             {
                 **{name: batch[name] for name in ROW_KEY},
-                "n_tokens": tokens,
-                "by_class": by_class,
+                "n_tokens": sizes,
+                # The end token is known unless there was nothing to learn from.
+                "n_known": np.bincount(owners, minlength=len(batch)) + (carried_counts[BORDER] > 0),
                 "by_count": by_count,
-                "rare": lists_of(
-                    words.distinct.take(words.codes[rare]),
-                    np.bincount(words.owners[rare], minlength=texts),
-                ),
+                "score": by_count + by_class,
             }
         )

@@ -3,6 +3,9 @@
 The things clustered are numbered *units*. In each step the executors take some units out of their
 classes, one at a time, and name the class where each would raise the likelihood most. The moves
 are kept if together they do raise it; otherwise fewer units move in the next step.
+
+``exchange_classes`` runs such steps on a bounded number of units. ``propose_moves`` makes the same
+choice for any number of words, from the classes next to which each was seen.
 """
 
 from collections.abc import Callable, Iterator
@@ -15,10 +18,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadgauge.llm.arrays import run_starts
 from roadgauge.sources.scratch import materialize
 
 # The unit that stands for the border between two texts. It has class 0 to itself.
 BORDER = 0
+CHOSEN_AT_ONCE = 256
+# A smaller gain may be nothing but rounding.
+_LEAST_GAIN = 1e-6
 
 
 class _Profiles(NamedTuple):
@@ -44,7 +51,7 @@ def exchange_classes(
     turns = 2
     for step in range(steps):
         moving = neighbours.where(f"unit <> {BORDER} and unit % {turns} = {step % turns}")
-        choose = partial(_best_classes, assigned, counts)
+        choose = partial(_choose_for_units, assigned, counts)
         moves = _per_unit(moving, assigned, classes + 1, choose, "unit long, class long").toArrow()
         proposed = assigned.copy()
         proposed[moves["unit"].to_numpy()] = moves["class"].to_numpy()
@@ -56,6 +63,75 @@ def exchange_classes(
     return assigned, counts
 
 
+def context_cells(before: np.ndarray, after: np.ndarray, size: int) -> np.ndarray:
+    """Number the classes seen before and after tokens, where ``size`` means the word itself."""
+    return np.concatenate([before, size + 1 + after])
+
+
+def propose_moves(contexts: DataFrame, counts: np.ndarray, min_count: int) -> DataFrame:
+    """Each ``word`` of at least ``min_count`` tokens that fits another class, with that ``move``.
+
+    ``contexts`` has any number of rows for a ``word``, with its ``class`` and how many ``times`` it
+    was seen in some :func:`context_cells`. They are added up as they stream past.
+    """
+    width = 2 * (len(counts) + 1)
+
+    def choose(words: pa.RecordBatch, sums: np.ndarray) -> pa.RecordBatch:
+        before, after = np.hsplit(sums, 2)
+        own, rows = words["class"].to_numpy(), np.flatnonzero(after.sum(axis=1) >= min_count)
+        moves = own.copy()
+        for some in np.array_split(rows, len(rows) // CHOSEN_AT_ONCE + 1):
+            profile = after[some, :-1], before[some, :-1], after[some, -1]
+            moves[some] = best_classes(counts, own[some], *profile)
+        return pa.record_batch({"word": words["word"], "move": moves}).filter(moves != own)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, held_sums = [], np.zeros(width)
+        for batch in batches:
+            words = pa.concat_batches([*held, batch.select(["word", "class"])])
+            groups = words["word"].dictionary_encode().indices.to_numpy()
+            rows = groups[len(held) :][pc.list_parent_indices(batch["cells"]).to_numpy()]
+            cells, times = (batch[name].flatten().to_numpy() for name in ("cells", "times"))
+            sums = np.bincount(rows * width + cells, times, (groups[-1] + 1) * width)
+            words, sums = words.filter(run_starts(groups)), sums.reshape(-1, width)
+            sums[0] += held_sums
+            held, held_sums = [words[-1:]], sums[-1]
+            yield choose(words[:-1], sums[:-1])
+        for words in held:
+            yield choose(words, held_sums[None])
+
+    by_word = contexts.repartition("word").sortWithinPartitions("word")
+    return by_word.mapInArrow(add_up, "word string, move long")
+
+
+def best_classes(
+    counts: np.ndarray, own: np.ndarray, after: np.ndarray, before: np.ndarray, loops: np.ndarray
+) -> np.ndarray:
+    """For each word, the class in which it alone would raise the likelihood most, or its own.
+
+    A word is a row of how often each class comes ``after`` and ``before`` it, and it after itself.
+    """
+    words, totals, within = np.arange(len(own)), counts.sum(axis=1), counts.diagonal()
+    tokens, own_after, own_before = after.sum(axis=1) + loops, after[words, own], before[words, own]
+    foreign = np.arange(len(counts)) != own[:, None]
+    after, before = after * foreign, before * foreign
+
+    gains = _row_growth(counts, after) + _row_growth(counts.T, before)
+    # A class's cell on the diagonal grows from both sides at once.
+    gains += _growth(within, after + before + loops[:, None])
+    gains -= _growth(within, after) + _growth(within, before)
+    # The cells that a class shares with the word's own have first lost the word's pairs.
+    gains += _growth(counts.T[own] - before, own_after[:, None])
+    gains += _growth(counts[own] - after, own_before[:, None])
+    gains -= 2 * _growth(totals, tokens[:, None])
+
+    leaving = (_growth(counts[own], -after) + _growth(counts.T[own], -before)).sum(axis=1)
+    leaving += _growth(within[own], -own_after - own_before - loops)
+    gains += (leaving - 2 * _growth(totals[own], -tokens))[:, None]
+    gains[:, 0] = gains[words, own] = 0
+    return np.where(gains.max(axis=1) > _LEAST_GAIN, gains.argmax(axis=1), own)
+
+
 def likelihood(counts: np.ndarray) -> float:
     """The part of the training log-likelihood that depends on the classes."""
     return float(_x_log_x(counts).sum() - 2 * _x_log_x(counts.sum(axis=1)).sum())
@@ -65,6 +141,28 @@ def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
+def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    """How much x log x grows when ``added`` joins ``counts``, computed only where it is not 0."""
+    counts, added = np.broadcast_arrays(counts, added)
+    changed, growth = added != 0, np.zeros(added.shape)
+    old, added = counts[changed], added[changed]
+    # In this form a small addition is not lost beside a very large count.
+    ratio = np.where(old + added > 0, added, 0) / np.maximum(old, 1)
+    growth[changed] = added * np.log(np.maximum(old + added, 1)) + old * np.log1p(ratio)
+    return growth
+
+
+def _row_growth(counts: np.ndarray, profiles: np.ndarray) -> np.ndarray:
+    """The summed growth if each profile joined each row of counts. Equal entries count once."""
+    rows, columns = np.nonzero(profiles)
+    entries = profiles[rows, columns].astype(np.int64) * len(counts) + columns
+    entries, numbers = np.unique(entries, return_inverse=True)
+    added, columns = np.divmod(entries, len(counts))
+    uses = np.zeros((len(profiles), len(entries)))
+    uses[rows, numbers] = 1
+    return uses @ _growth(counts.T[columns], added[:, None])
+
+
 def _neighbours(bigrams: DataFrame) -> DataFrame:
     """One row per unit, listing the others on either side; at most twice the number of units."""
     sides = F.array(
@@ -108,20 +206,9 @@ def _class_bigrams(neighbours: DataFrame, assigned: np.ndarray, size: int) -> np
     return counts.reshape(size, size).astype(float)
 
 
-def _best_classes(assigned: np.ndarray, counts: np.ndarray, profiles: _Profiles) -> dict:
-    chosen = assigned[profiles.units]
-    for index, (unit, after, before, loops) in enumerate(zip(*profiles, strict=True)):
-        own, rest = assigned[unit], counts.copy()
-        rest[own] -= after
-        rest[:, own] -= before
-        rest[own, own] -= loops
-
-        base, totals = _x_log_x(rest), rest.sum(axis=1)
-        gains = _x_log_x(rest + after) + _x_log_x(rest.T + before) - base - base.T
-        within = rest.diagonal() + after + before + loops
-        np.fill_diagonal(gains, _x_log_x(within) - base.diagonal())
-        gains = gains.sum(axis=1) - 2 * (_x_log_x(totals + after.sum() + loops) - _x_log_x(totals))
-        best = 1 + gains[1:].argmax()
-        if gains[best] > gains[own]:
-            chosen[index] = best
-    return {"unit": profiles.units, "class": chosen}
+def _choose_for_units(assigned: np.ndarray, counts: np.ndarray, profiles: _Profiles) -> dict:
+    units, *profile = profiles
+    chosen = assigned[units]
+    for some in np.array_split(np.arange(len(units)), len(units) // CHOSEN_AT_ONCE + 1):
+        chosen[some] = best_classes(counts, chosen[some], *(part[some] for part in profile))
+    return {"unit": units, "class": chosen}

@@ -4,12 +4,14 @@ import random
 from collections import Counter
 from dataclasses import replace
 from itertools import pairwise
-from math import log10
+from math import log, log10
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from roadgauge.llm.class_model import ClassSettings, fit_class_model, score_documents, word_classes
+from roadgauge.llm.class_model import ClassSettings, fit_class_model, score_documents
+from roadgauge.llm.word_classes import best_classes, likelihood
 from tests.llm.texts import (
     ODD_TEXTS,
     assert_extra_columns_survive,
@@ -27,6 +29,61 @@ def tokens_of(text: str | None) -> list[str]:
     return [*map(bytes.decode, words_of(text)), ""]
 
 
+def plain_exchange(stream: list, class_of: dict, word: object, classes: int) -> int:
+    """The class that is best for one word, found by counting everything again for each."""
+
+    def likelihood(own: int) -> float:
+        line = [own if token == word else class_of[token] for token in stream]
+        pairs, sizes = Counter(pairwise([0, *line])).values(), Counter(line).values()
+        return sum(n * log(n) for n in pairs) - 2 * sum(n * log(n) for n in sizes)
+
+    return max([class_of[word], *range(1, classes + 1)], key=likelihood)
+
+
+def test_one_exchange_step_equals_counting_again_for_every_class():
+    draw = np.random.default_rng(0)
+    stream = [*draw.zipf(1.2, 3000) % 40, 0]
+    pairs, own = np.zeros((40, 40)), np.append(0, draw.integers(1, 6, 39))
+    np.add.at(pairs, ([0, *stream[:-1]], stream), 1)
+    members, others = np.eye(7)[own], pairs * (1 - np.eye(40))
+    profiles = own, others @ members, others.T @ members, pairs.diagonal()
+    chosen = best_classes(members.T @ pairs @ members, *(part[1:] for part in profiles))
+    assert list(chosen) == [plain_exchange(stream, own, word, 6) for word in range(1, 40)]
+
+
+def test_a_sweep_offers_every_class_to_every_word_of_the_table(spark, monkeypatch):
+    # Every move is to show, also if together they overshoot in so small a corpus.
+    monkeypatch.setattr("roadgauge.llm.class_model.likelihood", lambda counts: 0)
+    texts = [prose(n, 150, lang) for n in range(4) for lang in ("aa", "bb")] + ["zz zz zz zz"]
+    stream = [token for text in texts for token in tokens_of(text)]
+    models = [fit_class_model(documents(spark, texts), replace(SMALL, sweeps=n)) for n in range(3)]
+    singles = models[0].lexicon.words[: 1 + SMALL.single_words].to_pylist()
+    offered = [word for word, n in Counter(stream).items() if n >= 3 and word not in singles]
+    assert set(offered) - set(models[0].lexicon.words.to_pylist())
+    tables = [dict(model.vocabulary.select("word", "class").collect()) for model in models]
+    for before, after in pairwise(tables):
+        moves = {word: plain_exchange(stream, before, word, SMALL.classes) for word in offered}
+        assert before != after == before | moves
+
+
+def test_a_sweep_never_lowers_the_likelihood(spark):
+    docs = documents(spark, [prose(n, 150, lang) for n in range(4) for lang in ("aa", "bb")])
+    coarse, swept = (fit_class_model(docs, replace(SMALL, sweeps=n)) for n in (0, 2))
+    assert likelihood(swept.class_bigrams) > likelihood(coarse.class_bigrams)
+
+
+def test_rare_words_with_one_ending_get_different_classes_from_their_contexts(spark):
+    draw = random.Random(0)
+    texts = [" ".join(draw.choice(part) for part in GRAMMAR * 8) for _ in range(60)]
+    texts += ["the walrus sees a dog minus"] * 5 + ["a lotus likes this fox minus a cat sees"] * 5
+    settings = ClassSettings(4, single_words=10, word_groups=2, exchange_steps=8, carried_words=10)
+    vocabulary = fit_class_model(documents(spark, texts), settings).vocabulary
+    found = dict(vocabulary.select("word", "class").collect())
+    assert found["lotus"] != found["minus"]
+    assert found["lotus"] in map(found.get, GRAMMAR[1])
+    assert found["minus"] in map(found.get, GRAMMAR[2])
+
+
 def test_scores_equal_plain_python(shuffling_spark):
     training = [prose(n, 80, lang) for n in range(9) for lang in ("aa", "bb")]
     training += [*ODD_TEXTS, "X" * 200]
@@ -35,7 +92,8 @@ def test_scores_equal_plain_python(shuffling_spark):
     rows = score_documents(documents(shuffling_spark, texts), model).orderBy("doc_id").collect()
 
     words = sorted({token for text in texts for token in tokens_of(text)})
-    class_of = dict(zip(words, model.unit_classes[model.lexicon.look_up(pa.array(words))[1]]))
+    class_of = dict(zip(words, model.unit_classes[model.lexicon.units_of(pa.array(words))]))
+    class_of |= dict(model.vocabulary.select("word", "class").collect())
     stream = [token for text in training for token in tokens_of(text)]
     counts, sizes = Counter(stream), Counter(map(class_of.get, stream))
     types = Counter(map(class_of.get, counts))
@@ -62,7 +120,7 @@ def test_exchange_finds_the_parts_of_speech_and_prefers_their_order(spark):
     texts = [" ".join(draw.choice(part) for part in GRAMMAR * 8) for _ in range(60)]
     settings = ClassSettings(classes=4, single_words=20, word_groups=2, exchange_steps=8)
     model = fit_class_model(documents(spark, texts), settings)
-    found = {row.word: row["class"] for row in word_classes(model).collect()}
+    found = {row.word: row["class"] for row in model.vocabulary.collect()}
     classes = [{found[word] for word in part} for part in GRAMMAR]
     assert sum(map(len, classes)) == len(set.union(*classes))
     assert model.transitions().sum(axis=1) == pytest.approx(1)

@@ -8,13 +8,15 @@
    candidate pairs of a tile, skips those it has already connected, and returns a spanning forest.
 4. In neighbourhoods of several tiles, members that did not reach the leader meet all others, tile
    by tile. Every candidate pair that could join two groups is tested, but no pair is ever a row.
-5. The forests are merged into connected components.
+5. If those members are many, as the pages of one template are, that would be quadratic. They are
+   first regrouped by exact prefix bounds (see ``prefixes``), and steps 3 and 4 run on what is left.
+6. The forests are merged into connected components.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 from roadgauge.llm.arrays import small_batches, text_bytes
 from roadgauge.llm.frames import NO_ID, ROW_KEY, attach, row_key, spare_name, whole_text, workspace
 from roadgauge.llm.minhash import ExactSets, Shingles, Sketching
+from roadgauge.llm.prefixes import meeting_shingles
 from roadgauge.llm.stars import smallest_reachable
 from roadgauge.operators.joins import lookup
 from roadgauge.sources.scratch import materialize
@@ -49,6 +52,10 @@ class Likeness:
             raise ValueError("the threshold and the miss probability must lie between 0 and 1")
         return Sketching(self.threshold, self.miss_probability, self.seed)
 
+    def exact_threshold(self) -> Fraction:
+        """The threshold as it is written."""
+        return Fraction(self.threshold).limit_denominator()
+
 
 def group_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Add ``n_shingles``, the ``component_id`` (smallest id reachable by links) and ``kept``.
@@ -56,7 +63,8 @@ def group_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> D
     Words are split at ASCII white space, with A-Z lower-cased. A text with fewer words than a
     shingle is one shingle. A text without words, or null, is linked with nothing. Rows that share
     a ``doc_id`` are one document with the links of all its texts. A row without an id cannot name
-    a group: it is kept, with a null ``component_id``.
+    a group: it is kept, with a null ``component_id``. A task holds whole texts, in about twenty
+    times their size.
     """
     return attach(docs, _findings(docs, likeness).drop("rows"))
 
@@ -89,7 +97,7 @@ def _findings(docs: DataFrame, likeness: Likeness) -> DataFrame:
         roots = distinct.select("digest", F.col("doc").alias("root"))
         copies = lookup(linkable.select("digest", "doc"), roots, ["digest"], ["doc"])
 
-        members = _neighbourhoods(distinct, sketching)
+        members = _neighbourhoods(_band_entries(distinct, sketching))
         links = _links(docs, distinct, members, likeness).unionByName(copies.drop("digest"))
         components = smallest_reachable(links.where("doc <> root").toDF("node", "root"))
 
@@ -106,14 +114,18 @@ def _findings(docs: DataFrame, likeness: Likeness) -> DataFrame:
         )
 
 
-def _neighbourhoods(distinct: DataFrame, sketching: Sketching) -> DataFrame:
-    """Each document that shares a bucket, once for every different ``leader`` of its buckets."""
+def _band_entries(distinct: DataFrame, sketching: Sketching) -> DataFrame:
+    """Each document once for every band, with the ``bucket`` of its values there."""
     width = 2 * sketching.band_values
     buckets = [
         F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width))
         for band in range(sketching.bands)
     ]
-    entries = distinct.select(*ROW_KEY, "bytes", F.explode(F.array(buckets)).alias("bucket"))
+    return distinct.select(*ROW_KEY, "bytes", F.explode(F.array(buckets)).alias("bucket"))
+
+
+def _neighbourhoods(entries: DataFrame) -> DataFrame:
+    """Each document that shares a bucket, once for every different ``leader`` of its buckets."""
     sizes = materialize(entries.groupBy("bucket").count().where("count > 1"))
     connected = materialize(
         lookup(entries, sizes, ["bucket"], ROW_KEY, "inner")
@@ -135,7 +147,15 @@ def _links(
     involved = members.select(*ROW_KEY).distinct()
     signatures = materialize(involved.join(distinct.select(*ROW_KEY, "signature"), list(ROW_KEY)))
     contents = attach(docs, signatures, "inner").select(*row_key(), "signature", whole_text())
-    contents, linker = materialize(contents.distinct()), _TileLinker(likeness)
+    forests = _forests(members, materialize(contents.distinct()), likeness, regroup=True)
+    return reduce(DataFrame.union, forests).select("doc", "root")
+
+
+def _forests(
+    members: DataFrame, contents: DataFrame, likeness: Likeness, regroup: bool
+) -> Iterator[DataFrame]:
+    """Spanning forests that together connect all linked pairs within the neighbourhoods."""
+    linker = _TileLinker(likeness)
 
     def link(seats: DataFrame) -> DataFrame:
         tiles = lookup(seats, contents, ROW_KEY, ["row", "column"], "inner")
@@ -149,8 +169,9 @@ def _links(
     sizes = members.groupBy("leader").agg(_tiles_for(F.lit(True), likeness).alias("tiles"))
     large = materialize(sizes.where("tiles > 1"))
     first = link(_seats_with_leader(lookup(members, large, ["leader"], ROW_KEY)))
+    yield first
     if large.isEmpty():
-        return first.select("doc", "root")
+        return
 
     outcome = lookup(first, large, ["leader"], ROW_KEY, "inner").drop("root", "tiles").distinct()
     blocks = outcome.groupBy("leader").agg(
@@ -159,8 +180,14 @@ def _links(
     )
     blocks = materialize(blocks.where("open_blocks > 0"))
     unsettled = lookup(outcome, blocks, ["leader"], ROW_KEY, "inner")
-    second = link(materialize(_seats_of_rest(unsettled)))
-    return first.unionByName(second).select("doc", "root")
+    if regroup and not blocks.where("open_blocks > 1").isEmpty():
+        crowds = unsettled.where("open_blocks > 1").groupBy(*ROW_KEY, "bytes")
+        crowds = crowds.agg(F.expr("coalesce(min(if(led, leader, null)), doc) as party"))
+        texts = crowds.join(contents.drop("signature"), list(ROW_KEY))
+        entries = meeting_shingles(texts, likeness.shingle_words, likeness.exact_threshold())
+        yield from _forests(_neighbourhoods(entries), contents, likeness, regroup=False)
+        unsettled = unsettled.where("open_blocks = 1")
+    yield link(materialize(_seats_of_rest(unsettled)))
 
 
 def _tiles_for(chosen: Column, likeness: Likeness) -> Column:
@@ -213,7 +240,7 @@ class _TileLinker:
 
     def __init__(self, likeness: Likeness) -> None:
         self.shingle_words, self.sketching = likeness.shingle_words, likeness.sketching()
-        self.share, self.whole = Fraction(likeness.threshold).limit_denominator().as_integer_ratio()
+        self.share, self.whole = likeness.exact_threshold().as_integer_ratio()
 
     def link(self, tile: pa.Table) -> pa.Table:
         """Each member with the smallest id it reaches here, and whether it reaches the leader."""

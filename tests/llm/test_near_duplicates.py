@@ -6,6 +6,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
+from roadgauge.llm import near_duplicates
 from roadgauge.llm.minhash import Sketching, least_matches
 from roadgauge.llm.near_duplicates import Likeness, drop_near_duplicates, group_near_duplicates
 from roadgauge.llm.stars import smallest_reachable
@@ -67,6 +68,25 @@ def test_groups_equal_all_pairs_however_tiles_are_cut(spark, size, percent, tile
     assert found == all_pairs(texts, size, percent)
 
 
+def test_twice_the_pages_of_a_template_ship_about_twice_the_text(spark, monkeypatch):
+    shipped, forests = [], near_duplicates._forests
+
+    def measured(*arguments, regroup):
+        for forest in forests(*arguments, regroup=regroup):
+            shipped[-1] += regroup * (forest.groupBy().sum("bytes").first()[0] or 0)
+            yield forest
+
+    monkeypatch.setattr(near_duplicates, "_forests", measured)
+    for count in (1000, 2000):
+        own_words = (" ".join(f"page{n}word{at}" for at in range(30)) for n in range(count))
+        pages = [f"{prose('template', 200)} {words}" for words in own_words]
+        shipped.append(0)
+        docs = documents(spark, [*pages, f"{pages[7]} more"])
+        grouped = group_near_duplicates(docs, Likeness(3, 0.85, tile_documents=50))
+        assert grouped.where("not kept").select("doc_id", "component_id").collect() == [(count, 7)]
+    assert shipped[1] < 2.4 * shipped[0]
+
+
 def test_the_least_matches_are_where_the_posterior_crosses_the_bound():
     similarity = np.linspace(0, 1, 200_001)
 

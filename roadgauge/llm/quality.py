@@ -4,6 +4,7 @@ Everything is a built-in expression over the row's own arrays, so there is no sh
 on the executors.
 """
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,11 @@ SYMBOL = r"[#*$%&|<>]"
 SENTENCE_END = r"""[.!?…]["'”’»)\]]*(?:\s|$)|[。！？।؟]"""
 SYMBOL_RUN = r"[!?#*$%&<>=~^]{2,}"
 MENU_SEPARATOR = r"[|•·›»>]"
+LINK = r"https?://"
+COPYRIGHT_SIGN = "©"
+NO_LETTERS = r"[^\p{L}\p{M}]+"
+# Unlike the classes W and b of regular expressions, this knows the letters of every script.
+BETWEEN_WORDS = r"[^\p{L}\p{N}]"
 
 # Lines that are nothing but a link of a page's menu.
 MENU_ENTRIES = (
@@ -54,24 +60,38 @@ NOTICE_PHRASES = (
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The thresholds of the line rules and of the verdict on the document."""
+    """The phrases and thresholds of the line rules, and of the verdict on the document."""
 
-    # A line with two separators or more is a menu if it has at most this many words for each.
+    # English by default. All other rules work in any language.
+    menu_entries: tuple[str, ...] = MENU_ENTRIES
+    notice_phrases: tuple[str, ...] = NOTICE_PHRASES
+    # A line with several separators or links is a menu if it has at most this many words for each.
     words_per_menu_entry: int = 4
     # A line is noise if it has two runs of symbols or more, and one for this many words.
     words_per_symbol_run: int = 5
     # A longer line that holds a notice phrase is prose about the subject.
     max_notice_words: int = 30
+    min_letter_share: float = 0.25
     max_lost_share: float = 0.5
     min_words: int = 50
     max_repeat_percent: int = 50
 
+    def menu_entry(self) -> str:
+        """The pattern of a line whose only words are one of the menu entries."""
+        return f"(?i)^{BETWEEN_WORDS}*{_any_of(self.menu_entries)}{BETWEEN_WORDS}*$"
+
+    def notice(self) -> str:
+        """The pattern of a copyright sign, or of a notice phrase as whole words."""
+        phrase = _any_of(self.notice_phrases)
+        return f"(?i){COPYRIGHT_SIGN}|(?:^|{BETWEEN_WORDS}){phrase}(?:{BETWEEN_WORDS}|$)"
+
 
 def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Remove the lines that fail a rule, then decide whether each document is worth keeping.
 
-    A line fails as ``navigation`` (a menu), ``boilerplate`` (a short notice) or ``punctuation``
-    (no sentence ends in it, or it is strewn with symbols). Repeats of a line go too. Adds:
+    A line fails as ``navigation`` (a menu or a list of links), ``boilerplate`` (a short notice) or
+    ``punctuation`` (no sentence ends in it, it is strewn with symbols, or it has hardly a letter).
+    Repeats of a line go too. Adds:
 
     - ``clean_text``, without failed, repeated or blank lines;
     - ``failed_lines``, each distinct one with its ``rule``, and ``lost_share``, the part of the
@@ -82,7 +102,7 @@ def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     - ``kept``, unless the base failed or too much was lost.
 
     A null or empty text has zero counts, loses nothing and is not kept. Rows are judged one by
-    one, so ids and repeated rows play no part.
+    one, so ids and repeated rows play no part. A task holds a whole text with all its words.
     """
     text = F.coalesce("text", F.lit(""))
     words = F.regexp_extract_all(text, F.lit(WORD), 0)
@@ -98,26 +118,36 @@ def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
 
 def failed_rule(line: Column, rules: QualityRules = QualityRules()) -> Column:
     """The first rule that a line fails, or null."""
-    menu_entry = rf"(?i)^\W*(?:{'|'.join(MENU_ENTRIES)})\W*$"
-    notice = rf"(?i)\b(?:{'|'.join(NOTICE_PHRASES)})\b"
 
     def judge(words: Column) -> Column:
         def is_dense(pattern: str, words_each: int) -> Column:
             return F.regexp_count(line, F.lit(pattern)) >= F.greatest(words / words_each, F.lit(2))
 
-        menu = is_dense(MENU_SEPARATOR, rules.words_per_menu_entry) | line.rlike(menu_entry)
+        menu = is_dense(f"{MENU_SEPARATOR}|{LINK}", rules.words_per_menu_entry)
         noise = ~line.rlike(SENTENCE_END) | is_dense(SYMBOL_RUN, rules.words_per_symbol_run)
+        letters = F.length(F.regexp_replace(line, NO_LETTERS, ""))
         return first_match(
             [
-                (menu, "navigation"),
-                ((words <= rules.max_notice_words) & line.rlike(notice), "boilerplate"),
-                (noise, "punctuation"),
+                (menu | line.rlike(rules.menu_entry()), "navigation"),
+                ((words <= rules.max_notice_words) & line.rlike(rules.notice()), "boilerplate"),
+                (noise | (letters < rules.min_letter_share * F.length(line)), "punctuation"),
             ]
         )
 
     return let(F.regexp_count(line, F.lit(WORD)), judge)
 
 
+def _any_of(phrases: tuple[str, ...]) -> str:
+    """A pattern of the phrases, with both cases of the letters that Java's flag i does not fold."""
+
+    def literal(character: str) -> str:
+        if character.isascii():
+            return re.escape(character)
+        return f"(?:{character.lower()}|{character.upper()})"
+
+    return f"(?:{'|'.join(''.join(map(literal, phrase)) for phrase in phrases) or 'a^'})"
+
+
 def _cleaned(lines: Column, rules: QualityRules) -> Column:
     def judged(line: Column) -> Column:
         return F.struct(line.alias("line"), failed_rule(line, rules).alias("rule"))

@@ -1,13 +1,14 @@
 """DuckDB statements of the corpus queries whose whole result SQL can state."""
 
 from roadgauge.llm.quality import (
-    MENU_ENTRIES,
+    LINK,
     MENU_SEPARATOR,
-    NOTICE_PHRASES,
+    NO_LETTERS,
     SENTENCE_END,
     SYMBOL,
     SYMBOL_RUN,
     WORD,
+    QualityRules,
 )
 from roadgauge.llm.queries import URL_RULES
 
@@ -31,9 +32,10 @@ lines AS (
     FROM (SELECT id, unnest(string_split(body, chr(10))) AS line FROM texts) GROUP BY id, line),
 judged AS (
     SELECT *,
-           len(regexp_extract_all(line, '{MENU_SEPARATOR}')) >= greatest(size / 4, 2)
-           OR regexp_matches(line, '(?i)^\W*(?:{"|".join(MENU_ENTRIES)})\W*$')
-           OR size <= 30 AND regexp_matches(line, '(?i)\b(?:{"|".join(NOTICE_PHRASES)})\b')
+           len(regexp_extract_all(line, '{MENU_SEPARATOR}|{LINK}')) >= greatest(size / 4, 2)
+           OR regexp_matches(line, '{QualityRules().menu_entry()}')
+           OR size <= 30 AND regexp_matches(line, '{QualityRules().notice()}')
+           OR 4 * length(regexp_replace(line, '{NO_LETTERS}', '', 'g')) < length(line)
            OR NOT regexp_matches(line, $end${SENTENCE_END}$end$)
            OR len(regexp_extract_all(line, '{SYMBOL_RUN}')) >= greatest(size / 5, 2) AS failed
     FROM lines WHERE size > 0),

@@ -1,9 +1,10 @@
 """Line rules on hand-worked cases, and the word counts against plain Python."""
 
+import random
 import re
 from collections import Counter
 
-from roadgauge.llm.quality import clean_documents
+from roadgauge.llm.quality import MENU_ENTRIES, NOTICE_PHRASES, QualityRules, clean_documents
 from tests.llm.texts import (
     ODD_TEXTS,
     assert_extra_columns_survive,
@@ -18,6 +19,9 @@ FURNITURE = {
     "Home | News | Sport | Contact us": "navigation",
     "  Back to top.": "navigation",
     "© 2024 Example. All rights reserved.": "boilerplate",
+    "© 2024 Пример. Все права защищены.": "boilerplate",
+    "Siehe https://a.example und https://b.example.": "navigation",
+    "12.04.2024 10:35, 1,024 / 2,048.": "punctuation",
     "a heading without an end": "punctuation",
     "BUY!! NOW!! CHEAP$$$ REALLY!!": "punctuation",
 }
@@ -34,6 +38,41 @@ def counted(text: str | None) -> tuple[int, ...]:
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(covered)
 
 
+def plain_rule(line: str) -> str | None:
+    size, words = len(line.split()), " ".join(re.findall(r"[^\W_]+", line.lower()))
+    links = sum(map(line.count, [*"|•·›»>", "http://", "https://"]))
+    notices = [rf"(?<![^\W_]){phrase}(?![^\W_])" for phrase in NOTICE_PHRASES]
+    if links >= max(size / 4, 2) or (words in MENU_ENTRIES and words in line.lower()):
+        return "navigation"
+    if size <= 30 and re.search("|".join(["©", *notices]), line.lower()):
+        return "boilerplate"
+    ends = "。" in line or any(word.rstrip("»")[-1:] in [*".!?"] for word in line.split())
+    strewn = len(re.findall(r"[!?$>]{2,}", line)) >= max(size / 5, 2)
+    lettered = 4 * sum(map(str.isalpha, line)) >= len(line)
+    return None if ends and lettered and not strewn else "punctuation"
+
+
+def test_line_verdicts_equal_plain_python(spark):
+    draw = random.Random(0)
+    parts = ["Home", "next", "Read more", "Terms of use", "©", "https://a.b", "»", "!!", "$$"]
+    parts += [".", "。", "2024", "word", "слово", "é", "漢字"]
+    lines = {
+        "".join(part + draw.choice(["", " ", " "]) for part in draw.choices(parts, k=size))
+        for size in [1, 2, 3, 5, 9, 45] * 300
+    }
+    failed = dict(clean_documents(documents(spark, ["\n".join(lines)])).first().failed_lines)
+    assert {line: failed.get(line) for line in lines} == {line: plain_rule(line) for line in lines}
+    assert len(set(map(plain_rule, lines))) == 4
+
+
+def test_prose_in_other_scripts_stays_and_phrases_can_be_given_for_them(spark):
+    prose_lines = ["Нажмите кнопку Next, чтобы продолжить установку программы.", "请点击Home按钮。"]
+    docs = documents(spark, ["\n".join([*prose_lines, "ГЛАВНАЯ."])])
+    assert clean_documents(docs).first().failed_lines == []
+    russian = QualityRules(menu_entries=("главная",), notice_phrases=())
+    assert clean_documents(docs, russian).first().failed_lines == [("ГЛАВНАЯ.", "navigation")]
+
+
 def test_counts_equal_plain_python(spark):
     texts = [
         *ODD_TEXTS,

@@ -42,6 +42,8 @@ class KernelSettings:
     ridge: float = 0.01
     # Regression outputs near 0 and 1 are multiplied by this before the softmax that gives scores.
     sharpness: float = 8.0
+    # A text whose best output is lower scores under a half, even if there is no rival language.
+    least_output: float = 0.1
     seed: int = 42
 
 
@@ -52,6 +54,7 @@ class LanguageModel:
     languages: tuple[str, ...]
     grams: np.ndarray
     weights: np.ndarray
+    least_output: float = 0.0
 
 
 def fit_language_model(
@@ -89,26 +92,31 @@ def fit_language_model(
     alphas = np.linalg.lstsq(gram + settings.ridge * among_landmarks, targets, rcond=1e-12)[0]
     weights = np.zeros((len(grams), len(languages)))
     np.add.at(weights, rows, (settings.sharpness * scale[:, None] * alphas)[owners])
-    return LanguageModel(tuple(languages), grams, weights.astype(np.float32))
+    least_output = settings.sharpness * settings.least_output
+    return LanguageModel(tuple(languages), grams, weights.astype(np.float32), least_output)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its ``score`` from 0 to 1, both from the whole text alone.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if the model
-    knows no language. Of languages that tie, the first in the alphabet wins.
+    knows no language. Of languages that tie, the first in the alphabet wins. The score is low
+    if another language is as likely, or if the text resembles none. A task holds a whole text, in
+    about fifty times its size.
     """
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
         outputs = presence_product(texts, model.grams, model.weights)
-        scores = 1 / np.exp(outputs - outputs.max(axis=1, keepdims=True)).sum(axis=1)
+        highest = outputs.max(axis=1)
+        among_languages = np.exp(outputs - highest[:, None]).sum(axis=1)
+        scores = 1 / np.maximum(among_languages, 1 + np.exp(model.least_output - highest))
         best = pa.array(model.languages).take(outputs.argmax(axis=1))
         return pa.StructArray.from_arrays([best, scores], ["lang_pred", "score"])
 
     verdict = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     if model.languages:
-        verdict = F.when(_has_letter(), predict(whole_text())).otherwise(verdict)
+        verdict = F.when(has_letter(), predict(whole_text())).otherwise(verdict)
     return with_fields(docs, verdict)
 
 
@@ -154,13 +162,14 @@ def _is_text(codes: np.ndarray, dropped: int) -> np.ndarray:
     return (codes >> 24 & 0xFF != FILLER) & (codes >> 8 * dropped & 0xFF != FILLER)
 
 
-def _has_letter() -> Column:
+def has_letter() -> Column:
+    """Whether ``text`` has a letter of any script."""
     return F.col("text").rlike(r"\p{L}")
 
 
 def _sample(docs: DataFrame, settings: KernelSettings) -> DataFrame:
     """The distinct texts with the lowest draws, taking the languages in turn."""
-    labelled = docs.where(F.col("lang").isNotNull() & _has_letter()).select(
+    labelled = docs.where(F.col("lang").isNotNull() & has_letter()).select(
         "lang", whole_text(), F.xxhash64(F.lit(settings.seed), "text").alias("draw")
     )
     draws = materialize(labelled.select("lang", "draw").distinct())

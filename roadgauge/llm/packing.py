@@ -62,7 +62,8 @@ def pack_documents(
     have gaps between blocks. Other input columns are left out.
 
     A null or empty text is the separator alone. Repeated rows are each packed. Null ids come
-    first, and rows with one id are ordered by their tokens.
+    first, and rows with one id are ordered by their tokens. A task tokenises a text whole,
+    which takes about a hundred times its size.
     """
     definition = read_tokenizer(tokenizer_path)
     texts = token_texts(definition)

@@ -36,7 +36,7 @@ def interleave_shards(
     The shards' row counts are at most one apart; with fewer rows than shards some stay empty. The
     shuffle is drawn from the ``identity`` columns and the seed alone, never from the partitioning.
     Null is a source like any other. Rows that agree in source and identity take neighbouring
-    ranks, each its own.
+    ranks, each its own. A long text is only hashed and moved.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

@@ -52,7 +52,8 @@ def test_with_every_example_as_a_landmark_it_is_exact_kernel_ridge_regression(sp
     alphas = np.linalg.solve(kernel(examples, examples) + 0.01 * np.eye(len(examples)), targets)
     odds = np.exp(8 * kernel(texts, examples) @ alphas)
     assert [row.lang_pred for row in rows] == [list(SYLLABLES)[n] for n in odds.argmax(axis=1)]
-    assert [row.score for row in rows] == pytest.approx(odds.max(1) / odds.sum(1), abs=1e-4)
+    rivals = np.maximum(odds.sum(1), odds.max(1) + np.exp(8 * 0.1))
+    assert [row.score for row in rows] == pytest.approx(odds.max(1) / rivals, abs=1e-4)
 
 
 def test_few_landmarks_tell_held_out_texts_apart_and_odd_rows_are_undetermined(spark):
@@ -77,3 +78,9 @@ def test_without_labels_every_text_is_undetermined(spark):
     model = fit_language_model(labelled(spark, []))
     row = identify_languages(documents(spark, ["words"]), model).first()
     assert (row.lang_pred, row.score) == ("und", 0)
+
+
+def test_of_languages_that_tie_the_first_in_the_alphabet_wins(spark):
+    model = fit_language_model(labelled(spark, [("same words", "zz"), ("same words", "bb")]))
+    row = identify_languages(documents(spark, ["same words"]), model).first()
+    assert (row.lang_pred, row.score) == ("bb", 0.5)

@@ -35,6 +35,20 @@ def test_every_shard_and_its_first_rows_have_the_mixture_of_the_whole(spark):
             assert all(abs(held[shard, source] - size * slots / 3003) < 3 for shard in range(7))
 
 
+def test_places_equal_a_plain_sort_by_fractional_rank(spark):
+    docs = mixture(spark).union(mixture(spark).where("doc_id % 9 = 0"))
+    name = "to_json(array(source))"
+    drawn = docs.selectExpr(name, f"xxhash64(42, {name})", "xxhash64(42, doc_id, text)", "doc_id")
+    drawn, ranks, order = sorted(drawn.collect()), Counter(), []
+    sizes = Counter(source for source, *_ in drawn)
+    for source, phase, _, doc_id in drawn:
+        order.append(((ranks[source] + phase % 2**32 / 2**32) / sizes[source], source, doc_id))
+        ranks[source] += 1
+    rows = interleave_shards(docs, 7).orderBy("shard", "slot").collect()
+    assert [row.doc_id for row in rows] == [doc_id for *_, doc_id in sorted(order)]
+    assert_equal_and_gapless(rows, 7)
+
+
 def test_places_follow_the_seed_and_not_the_cluster(spark, shuffling_spark):
     other = shuffling_spark.newSession()
     other.conf.set("spark.sql.shuffle.partitions", "3")

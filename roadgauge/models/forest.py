@@ -121,7 +121,7 @@ class Forest(StoredStage, HasPredictionCol):
         @F.arrow_udf("double")
         def estimate(*features: pa.Array) -> pa.Array:
             inputs = np.column_stack([feature.fill_null(0).to_numpy() for feature in features])
-            return pa.array(trees.value.mean_estimates(inputs).clip(*label_range))
+            return pa.array(Trees(*trees.value).mean_estimates(inputs).clip(*label_range))
 
         inputs = [F.col(name).cast("double") for name in self.features]
         known = F.when(all_present(self.features), estimate(*inputs))
@@ -130,7 +130,8 @@ class Forest(StoredStage, HasPredictionCol):
     def _send_trees(self) -> Broadcast:
         if self.facts.nodes > MAX_NODES:
             raise ModelTooLargeError(f"the forest has {self.facts.nodes} nodes; grow a smaller one")
-        return self._spark.sparkContext.broadcast(Trees.collect(self.nodes()))
+        # A plain tuple of arrays can be read by executors that lack this package.
+        return self._spark.sparkContext.broadcast(tuple(Trees.collect(self.nodes())))
 
 
 def fit_forest(

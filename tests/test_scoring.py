@@ -108,15 +108,17 @@ def test_a_saved_pipeline_predicts_alike_in_a_new_application(
         import sys
         from pyspark.ml import PipelineModel
         from pyspark.sql import SparkSession
-        model, readings, output = sys.argv[1:]
+        package, model, readings, output = sys.argv[1:]
+        sys.path.append(package)
         builder = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
         rows = builder.getOrCreate().read.parquet(readings)
         PipelineModel.load(model).transform(rows).write.parquet(output)
     """
     store = ModelStore(spark, awkward_model)
     paths = store.version_path(store.version_in_service()), table_path(awkward_dir, "readings")
-    command = [sys.executable, "-c", dedent(program), *paths, f"{tmp_path}/predicted"]
-    subprocess.run(command, check=True, cwd=Path(__file__).parents[1], timeout=300)
+    command = [sys.executable, "-c", dedent(program), Path(__file__).parents[1], *paths]
+    # In another working folder, the application's tasks cannot import the package.
+    subprocess.run([*command, f"{tmp_path}/predicted"], check=True, cwd=tmp_path, timeout=300)
 
     elsewhere = spark.read.parquet(f"{tmp_path}/predicted")
     here = store.load().predict(load(spark, awkward_dir, "readings"), ["reading_id"])

@@ -136,7 +136,8 @@ def _revise_silences(
     changed = {first for first, _ in before.items() ^ after.items()}
     rows = [(*key, first, after.get(first), first not in after, revision) for first in changed]
     if rows:
-        yield pd.DataFrame(rows, columns=["location_id", "first", "last", "withdrawn", "revision"])
+        columns = ["location_id", "first", "last", "withdrawn", "revision"]
+        yield pd.DataFrame(rows, columns=columns).astype({"last": "Int64"})
 
 
 def _merged(stretches: list[Stretch]) -> list[Stretch]:

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from roadgauge.llm.class_model import fit_class_model, score_documents
 from roadgauge.llm.clustering import cluster_vectors
 from roadgauge.llm.decontamination import find_leaks
+from roadgauge.llm.frames import ROW_KEY, attach
 from roadgauge.llm.importance import Resampling, resample_towards
 from roadgauge.llm.language import fit_language_model, identify_languages
 from roadgauge.llm.near_duplicates import Likeness, group_near_duplicates
 from roadgauge.llm.packing import pack_documents
 from roadgauge.llm.quality import clean_documents
-from roadgauge.llm.repeats import remove_repeats
+from roadgauge.llm.repeats import PASSAGE_BYTES, PASSAGE_WORDS, cut_spans, find_repeats
 from roadgauge.llm.sharding import interleave_shards
 from roadgauge.llm.simhash import SimHashSettings, group_by_simhash
 from roadgauge.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -46,14 +47,24 @@ def in_fold(folds: int, fold: int) -> Column:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in 400-byte strings that occur again, and what is left."""
+    """How much of each document lies in 400-byte strings that occur again, and what is left.
+
+    Most passages of fifty words are shorter than that. So ``removed_spans`` and the cleaned
+    ``text`` go further, and cover every repeated passage of over fifty words or 250 bytes.
+    """
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    windows = find_repeats(docs, 400).withColumnRenamed("removed_spans", "window_spans")
+    passages = find_repeats(docs, PASSAGE_BYTES, min_words=PASSAGE_WORDS)
+    by_window, by_passage = cut_spans("window_spans"), cut_spans("removed_spans")
     n_bytes = F.zeroifnull(F.octet_length("text")).cast("long")
-    return remove_repeats(read_corpus_table(spark, data_dir), min_bytes=400).select(
+    return attach(docs, passages.join(windows, list(ROW_KEY), "left")).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
-        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
-        F.size("removed_spans").cast("long").alias("n_spans"),
-        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        (n_bytes - F.length(by_window["kept_bytes"])).alias("n_removed"),
+        F.size(by_window["removed_spans"]).cast("long").alias("n_spans"),
+        F.sha2(by_window["kept_bytes"], 256).alias("kept_sha256"),
+        by_passage["removed_spans"].alias("removed_spans"),
+        by_passage["kept_text"].alias("text"),
     )
 
 

@@ -34,6 +34,10 @@ from roadgauge.llm.suffix_sort import deep_shallow_sort
 from roadgauge.operators.joins import lookup
 from roadgauge.sources.scratch import materialize
 
+# A *passage* has over fifty words, or so many bytes, which also serves scripts without spaces.
+PASSAGE_WORDS = 51
+PASSAGE_BYTES = 250
+
 MAX_ANCHOR_BYTES = 64
 # Windows are hashed in runs that fit the processor's cache.
 WINDOWS_AT_ONCE = 1 << 15
@@ -72,8 +76,16 @@ def remove_repeats(
 
     A null text is empty, and a text under ``min_bytes`` stays whole. Repeated rows are copies of
     each other, whatever their ids. No task needs more than ``max_group`` contexts of one anchor;
-    the result does not depend on that bound.
+    the result does not depend on that bound. A task holds a whole text, in a few times its size.
     """
+    docs = attach(docs, find_repeats(docs, min_bytes, max_group, min_words))
+    return docs.withColumns(cut_spans("removed_spans"))
+
+
+def find_repeats(
+    docs: DataFrame, min_bytes: int = 400, max_group: int = 2000, min_words: int | None = None
+) -> DataFrame:
+    """The ``removed_spans`` of :func:`remove_repeats`, by ``ROW_KEY``, for the texts with any."""
     if min_bytes < 16:
         raise ValueError("min_bytes must be at least 16")
     if min_words is not None and min_words < 1:
@@ -86,19 +98,19 @@ def remove_repeats(
             runs = _short_runs(docs, min_words, min_bytes)
             places = places.unionByName(runs.drop("length"))
             parts = parts.unionByName(_repeated_runs(runs))
-        spans = keep(_merged_spans(places, parts))
+        return keep(_merged_spans(places, parts))
+
 
-    docs = attach(docs, spans)
-    docs = docs.withColumn("removed_spans", F.coalesce("removed_spans", F.array().cast(_SPANS)))
-    pieces = let(_raw_text(), lambda text: _kept_pieces(text, F.col("removed_spans")))
+def cut_spans(column: str) -> dict[str, Column]:
+    """The columns of :func:`remove_repeats`, from ``text`` and a column of its spans or null."""
+    spans = F.coalesce(column, F.array().cast(_SPANS))
+    pieces = let(_raw_text(), lambda text: _kept_pieces(text, spans))
     mended = F.transform(pieces, lambda piece: F.btrim(F.make_valid_utf8(piece), F.lit(BROKEN)))
-    uncut = F.size("removed_spans") == 0
-    return docs.withColumns(
-        {
-            "kept_bytes": F.array_join(pieces, "").cast("binary"),
-            "kept_text": F.array_join(F.when(uncut, pieces).otherwise(mended), ""),
-        }
-    )
+    return {
+        "removed_spans": spans,
+        "kept_bytes": F.array_join(pieces, "").cast("binary"),
+        "kept_text": F.array_join(F.when(F.size(spans) == 0, pieces).otherwise(mended), ""),
+    }
 
 
 def _raw_text() -> Column:

@@ -12,6 +12,7 @@ from roadgauge.llm import queries, queries_sql
 from roadgauge.llm.queries import read_corpus_table
 from roadgauge.session import small_table
 from tests.compare import assert_same_rows
+from tests.conftest import data_folder
 from tests.llm.test_importance import plain_resampling
 from tests.llm.test_near_duplicates import all_pairs
 from tests.llm.test_repeats import brute_force
@@ -63,7 +64,12 @@ def test_repeated_passages_equal_brute_force(shuffling_spark, small_dir):
     for n, (spans, kept) in enumerate(brute_force(texts, 400)):
         sizes = len(texts[n].encode()), sum(stop - start for start, stop in spans), len(spans)
         expected.append((n, *sizes, hashlib.sha256(kept).hexdigest()))
-    assert_same_rows(queries.repeated_passages(shuffling_spark, small_dir).collect(), expected)
+    rows = sorted(queries.repeated_passages(shuffling_spark, small_dir).collect())
+    assert [row[:5] for row in rows] == expected
+    for row, text, (spans, _) in zip(rows, texts, brute_force(texts, 250, 51), strict=True):
+        ends = [0, *(end for span in spans for end in span), None]
+        pieces = [text.encode()[start:stop] for start, stop in zip(ends[::2], ends[1::2])]
+        assert row[5:] == (spans, "".join(piece.decode(errors="ignore") for piece in pieces))
 
 
 def test_near_duplicate_groups_equal_all_pairs(shuffling_spark, small_dir):
@@ -118,6 +124,24 @@ def test_models_do_well_on_held_out_documents(spark, medium_dir):
     assert held_out_share(queries.class_model_scores, "score > base_score") > 0.9
 
 
+def test_toxic_documents_are_caught_and_clean_ones_left_alone(spark):
+    data_dir = data_folder("sf0.1")
+    scored = queries.toxicity_scores(spark, data_dir).where("held_out")
+    rows = scored.join(read_corpus_table(spark, data_dir, "labels"), "doc_id").collect()
+    outcomes = Counter((row.toxic, row.predicted) for row in rows)
+    caught, missed, accused = outcomes[1, 1], outcomes[1, 0], outcomes[0, 1]
+    assert caught / (caught + missed) >= 0.9 and caught / (caught + accused) >= 0.9
+
+
+def test_the_language_stage_needs_labels_and_rejects_what_resembles_none(spark, folder):
+    known, foreign = [prose(n, 8 + 9 * n) for n in range(20)], [prose(0, 90, "dd"), "漢字仮名交じり文"]
+    docs = corpus(spark, known + foreign).withColumn("lang", F.expr("if(doc_id < 15, lang, null)"))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, folder).orderBy("doc_id").collect()
+    assert [row.text for row in kept] == known
+    with pytest.raises(ValueError, match="no language can be learned"):
+        corpus_pipeline.keep_known_languages(spark, docs.where("lang is null"), folder)
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, folder):
     clean = [prose(n, 200) for n in range(6)]
     doomed = [None, "1 2 3", clean[0], reworded(clean[1], 1, 0), PASSAGE, f"{prose(9, 90)} {ITEM}"]
@@ -147,6 +171,16 @@ def test_stages_keep_their_columns_on_odd_rows(spark, folder, number, kept):
     assert len(rows) == kept and set(rows) <= set(docs.collect())
 
 
+def test_the_last_stage_packs_every_odd_row(spark, folder):
+    ids = [*range(10), *range(5), *[None] * 5, 99]
+    docs = corpus(spark, [*ODD_TEXTS * 2, prose("long", 30_000)], ids)
+    pieces = corpus_pipeline.pack_sequences(spark, with_clashing_columns(docs, "start"), folder)
+    pieces = pieces.collect()
+    firsts = [piece for piece in pieces if piece.start == 0]
+    assert Counter(piece.doc_id for piece in firsts) == Counter(ids)
+    assert sum(piece.length for piece in pieces) == sum(piece.doc_tokens for piece in firsts)
+
+
 def test_the_pipeline_runs_on_an_empty_table(spark, folder):
     corpus(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []

@@ -23,15 +23,21 @@ from tests.llm.texts import (
 PIECES = [b"", b"a", b"b", b"\x00", b"\xff", b"a" * (SHALLOW_BYTES - 1), b"\x00" * SHALLOW_BYTES]
 
 
-def brute_force(texts: list[str | None], size: int) -> list[tuple[list, bytes]]:
+def brute_force(texts: list[str | None], size: int, words: int = 0) -> list[tuple[list, bytes]]:
+    def stretches(data: bytes) -> list[slice]:
+        found = list(re.finditer(rb"\S+", data)) if words else []
+        of_words = [slice(a.start(), b.end()) for a, b in zip(found, found[words - 1 :])]
+        windows = [slice(at, at + size) for at in range(len(data) - size + 1)]
+        return windows + [run for run in of_words if run.stop - run.start != size]
+
     raw = [(text or "").encode() for text in texts]
-    seen = Counter(data[at : at + size] for data in raw for at in range(len(data) - size + 1))
+    seen = Counter(data[stretch] for data in raw for stretch in stretches(data))
     results = []
     for data in raw:
         removed = bytearray(len(data))
-        for at in range(len(data) - size + 1):
-            if seen[data[at : at + size]] > 1:
-                removed[at : at + size] = b"\x01" * size
+        for stretch in stretches(data):
+            if seen[data[stretch]] > 1:
+                removed[stretch] = b"\x01" * len(data[stretch])
         runs = [list(run) for gone, run in groupby(range(len(data)), removed.__getitem__) if gone]
         kept = bytes(byte for byte, gone in zip(data, removed, strict=True) if not gone)
         results.append(([(run[0], run[-1] + 1) for run in runs], kept))

@@ -8,26 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadgauge.llm.decontamination import drop_contaminated
-from roadgauge.llm.language import UNDETERMINED, fit_language_model, identify_languages
+from roadgauge.llm.language import UNDETERMINED, fit_language_model, has_letter, identify_languages
 from roadgauge.llm.near_duplicates import Likeness, drop_near_duplicates
 from roadgauge.llm.packing import pack_documents
 from roadgauge.llm.queries import read_corpus_table
-from roadgauge.llm.repeats import remove_repeats
+from roadgauge.llm.repeats import PASSAGE_BYTES, PASSAGE_WORDS, remove_repeats
 from roadgauge.sources.scratch import materialize, scratch_scope
 
 MIN_LANGUAGE_SCORE = 0.5
-# A passage has over fifty words, or so many bytes, which also serves scripts without spaces.
-MIN_PASSAGE_WORDS = 51
-MIN_PASSAGE_BYTES = 250
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that clearly are in one of the languages that the corpus is labelled with.
 
-    Null texts and texts without a letter go. If no document has a ``lang``, none is kept.
+    Null texts and texts without a letter go. A corpus with words but no ``lang`` is an error.
     """
+    model = fit_language_model(docs)
+    if not model.languages and not docs.where(has_letter()).isEmpty():
+        raise ValueError("no document has both words and a lang, so no language can be learned")
     wrapped = docs.select("text", F.struct("*").alias("row"))
-    judged = identify_languages(wrapped, fit_language_model(docs))
+    judged = identify_languages(wrapped, model)
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     return judged.where(known).select("row.*")
 
@@ -49,14 +49,17 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
         n_chars = F.length("kept_text").cast(docs.schema["n_chars"].dataType)
         shortened = shortened.withField("n_chars", n_chars)
     return (
-        remove_repeats(wrapped, MIN_PASSAGE_BYTES, min_words=MIN_PASSAGE_WORDS)
+        remove_repeats(wrapped, PASSAGE_BYTES, min_words=PASSAGE_WORDS)
         .where(uncut | F.col("kept_text").rlike(r"\S"))
         .select(F.inline(F.array(F.when(uncut, F.col("row")).otherwise(shortened))))
     )
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark. All others pass unchanged."""
+    """Drop the documents that hold an item of the folder's benchmark. All others pass unchanged.
+
+    Null and empty texts hold none, and repeated rows all stay or all go.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 

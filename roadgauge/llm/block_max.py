@@ -2,8 +2,9 @@
 
 The vectors are cut into blocks, and each block is an inverted index that knows the largest weight
 of each of its terms. Those maxima bound what any vector of the block can score, so a query skips
-the blocks that cannot reach its k-th best score so far. Terms are any 64-bit numbers, and a block
-stores only those that it has.
+the blocks that cannot reach its k-th best score so far. Within a block it reads the postings of its
+rare terms, and looks up its common terms only for the vectors that can still reach that score.
+Terms are any 64-bit numbers, and a block stores only those that it has.
 """
 
 from collections.abc import Sequence
@@ -13,16 +14,19 @@ import numpy as np
 
 from roadgauge.llm.arrays import offsets_of, ranges
 
-BLOCK_VECTORS = 1024
-# The postings of a term that more of a block's vectors have are stored as a full row, which a batch
-# of queries reads in one matrix product.
-DENSE_FROM = 48
+BLOCK_VECTORS = 4096
+# The postings of a term that so many of a block's vectors have are stored as a full row, in which
+# single vectors can be looked up.
+DENSE_FROM = 64
 # Similarities are compared at this many decimals, so that the order of a sum cannot break a tie.
 DECIMALS = 12
 
 
 class Vectors(NamedTuple):
-    """``size`` sparse vectors: ``owners[i]`` has a positive weight for ``terms[codes[i]]``."""
+    """``size`` sparse vectors: ``owners[i]`` has a positive weight for ``terms[codes[i]]``.
+
+    The owners are in rising order.
+    """
 
     size: int
     owners: np.ndarray
@@ -34,47 +38,66 @@ class Vectors(NamedTuple):
         """The vectors at length 1 after weighing each term. Terms with factor 0 are left out."""
         kept = factors[self.codes] > 0
         owners, codes = self.owners[kept], self.codes[kept]
-        weights = self.weights[kept] * factors[codes]
-        lengths = np.sqrt(np.bincount(owners, weights * weights))
-        return Vectors(self.size, owners, codes, self.terms, weights / lengths[owners])
+        weights = self.weights[kept] * factors[codes] / self.lengths(factors)[owners]
+        return Vectors(self.size, owners, codes, self.terms, weights)
+
+    def lengths(self, factors: np.ndarray) -> np.ndarray:
+        """Each vector's length after weighing each term, or 1 if nothing is left of it."""
+        squares = np.bincount(self.owners, np.square(self.weights * factors[self.codes]), self.size)
+        return np.sqrt(squares + (squares == 0))
 
 
 class Block:
-    """The postings of some vectors, whose ``terms`` must be sorted and distinct."""
+    """The postings of vectors, each term times its factor and each vector over its length.
+
+    The vectors' ``terms`` must be sorted and distinct. Their plain weights take few values, so a
+    posting holds only the number of its value, and factors and lengths are applied when it is read.
+    """
 
-    def __init__(self, vectors: Vectors) -> None:
+    def __init__(self, vectors: Vectors, factors: np.ndarray, lengths: np.ndarray) -> None:
         self.size, owners, codes, self.terms, weights = vectors
         # One more row, without postings, stands for every term that the block lacks.
-        counts = np.bincount(codes, minlength=len(self.terms) + 1)
-        self.maxima = np.zeros(len(counts))
-        np.maximum.at(self.maxima, codes, weights)
-
+        self.factors, self.lengths = np.append(factors, 0), lengths
+        counts = np.bincount(codes, minlength=len(self.factors))
+        maxima, weighed = np.zeros(len(counts)), weights * factors[codes] / lengths[owners]
+        np.maximum.at(maxima, codes, weighed)
+        self.maxima = np.nextafter(maxima.astype(np.float16), np.float16(np.inf)) * (maxima > 0)
+
+        self.values, numbers = np.unique(np.append(0, weights), return_inverse=True)
+        numbers = numbers[1:].astype(np.min_scalar_type(len(self.values)))
         is_dense = counts >= DENSE_FROM
-        self.dense_rows = (is_dense.cumsum() * is_dense).astype(np.int32)
-        self.dense, in_rows = np.zeros((1 + is_dense.sum(), self.size)), is_dense[codes]
-        self.dense[self.dense_rows[codes[in_rows]], owners[in_rows]] = weights[in_rows]
+        self.dense_rows, in_rows = (is_dense.cumsum() * is_dense).astype(np.int32), is_dense[codes]
+        self.dense = np.zeros((1 + is_dense.sum(), self.size), numbers.dtype)
+        self.dense[self.dense_rows[codes[in_rows]], owners[in_rows]] = numbers[in_rows]
+        self.dense_lengths = np.sqrt(np.bincount(owners, in_rows * weighed**2, self.size))
         listed = np.flatnonzero(~in_rows)[np.argsort(codes[~in_rows], kind="stable")]
-        self.places, self.weights = owners[listed].astype(np.uint16), weights[listed]
-        self.offsets = offsets_of(counts * ~is_dense)
+        self.places, self.listed = owners[listed].astype(np.uint16), numbers[listed]
+        self.offsets = offsets_of(counts * ~is_dense).astype(np.int32)
 
     def rows_of(self, terms: np.ndarray) -> np.ndarray:
         """Each term's row in this block."""
         rows = np.searchsorted(self.terms, terms)
         return np.where(np.append(self.terms, 0)[rows] == terms, rows, len(self.terms))
 
-    def products(
-        self, size: int, owners: np.ndarray, rows: np.ndarray, weights: np.ndarray
-    ) -> np.ndarray:
-        """The products of ``size`` queries, given by their terms' rows, with every vector."""
-        asked = np.zeros((size, len(self.dense)))
-        asked[owners, self.dense_rows[rows]] = weights
-        starts = self.offsets[rows]
-        lengths = self.offsets[rows + 1] - starts
-        postings = ranges(starts, lengths)
-        cells = np.repeat(owners * self.size, lengths) + self.places[postings]
-        products = asked @ self.dense
-        np.add.at(products.ravel(), cells, np.repeat(weights, lengths) * self.weights[postings])
-        return products
+    def contenders(
+        self, rows: np.ndarray, weights: np.ndarray, mark: float, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Vectors with their products, among them the block's k best that reach the ``mark``."""
+        starts, weighed = self.offsets[rows], weights * self.factors[rows]
+        counts = self.offsets[rows + 1] - starts
+        postings = ranges(starts, counts)
+        shares = weighed.repeat(counts) * self.values.take(self.listed.take(postings))
+        products = np.bincount(self.places.take(postings), shares, self.size) / self.lengths
+        if not mark and self.size >= k:
+            mark = np.partition(products, -k)[-k]
+
+        common = self.dense_rows[rows].nonzero()[0]
+        rows, weights = rows[common], weights[common]
+        by_lengths = (weights @ weights) ** 0.5 * self.dense_lengths
+        unread = np.minimum(weights @ self.maxima[rows], by_lengths)
+        places = (products + unread > _just_below(mark)).nonzero()[0]
+        held = self.values.take(self.dense.take(self.dense_rows[rows, None] * self.size + places))
+        return places, products[places] + weighed[common] @ held / self.lengths[places]
 
 
 class BlockMaxIndex:
@@ -98,38 +121,22 @@ class BlockMaxIndex:
         found, scores = np.zeros((size, k), np.int64), np.zeros((size, k))
         bounds = np.zeros((len(self.blocks), size))
         for bound, block, own in zip(bounds, self.blocks, rows, strict=True):
-            bound += np.bincount(owners, weights * block.maxima[own][codes], size)
-
-        # Each query first reads its most promising blocks, which sets the mark for the others.
-        promising = bounds >= bounds.max(axis=0, initial=0) / 2
-        for turn in (promising, ~promising):
-            for at, (block, numbers) in enumerate(zip(self.blocks, self.numbers, strict=True)):
-                reads = turn[at] & (bounds[at] > _just_below(scores[:, -1]))
-                if not reads.any():
-                    continue
-                entries = reads[owners]
-                readers = (reads.cumsum() - 1)[owners[entries]]
-                asked = readers, rows[at][codes[entries]], weights[entries]
-                offered = numbers, block.products(reads.sum(), *asked)
-                found[reads], scores[reads] = _merged(found[reads], scores[reads], *offered)
+            bound += np.bincount(owners, weights * block.maxima[own].astype(float)[codes], size)
+
+        ends = offsets_of(np.bincount(owners, minlength=size))
+        for query, (best, top, bound) in enumerate(zip(found, scores, bounds.T, strict=True)):
+            own = slice(ends[query], ends[query + 1])
+            for at in np.argsort(-bound):
+                if bound[at] <= _just_below(top[-1]):
+                    break
+                asked = rows[at][codes[own]], weights[own]
+                places, products = self.blocks[at].contenders(*asked, top[-1], k)
+                numbers = np.concatenate([best, self.numbers[at][places]])
+                products = np.concatenate([top, products.round(DECIMALS)])
+                order = np.lexsort((numbers, -products))[:k]
+                best[:], top[:] = numbers[order], products[order]
         return found, scores
 
 
-def _just_below(scores: np.ndarray) -> np.ndarray:
-    return np.maximum(scores - 2 * 10.0**-DECIMALS, 0)
-
-
-def _merged(
-    found: np.ndarray, scores: np.ndarray, numbers: np.ndarray, products: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each query's best among those that it has and the vectors of one more block."""
-    (size, k), marks = found.shape, scores[:, -1].copy()
-    if len(numbers) > k:
-        marks[marks == 0] = np.partition(products[marks == 0], -k, axis=1)[:, -k]
-    readers, places = np.nonzero(products > _just_below(marks)[:, None])
-    found = np.append(found, numbers[places])
-    scores = np.append(scores, products[readers, places].round(DECIMALS))
-    readers = np.append(np.arange(size).repeat(k), readers)
-    starts = offsets_of(np.bincount(readers))[:-1]
-    best = np.lexsort((found, -scores, readers))[starts[:, None] + np.arange(k)]
-    return found[best], scores[best]
+def _just_below(score: float) -> float:
+    return max(score - 2 * 10.0**-DECIMALS, 0)

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
+import zstandard
 from pyspark import SparkFiles, cloudpickle
 from pyspark.sql import DataFrame
 
@@ -36,6 +37,16 @@ class SharedObjects:
         return [found for name in self.files for found in _unpack(SparkFiles.get(name))]
 
 
+@dataclass(frozen=True)
+class Compressed:
+    """An object that is shared in less space. Each task opens it as a copy of its own."""
+
+    value: object
+
+    def __reduce__(self) -> tuple:
+        return _decompress, (zstandard.compress(cloudpickle.dumps(self.value)),)
+
+
 def pack(value: object) -> pa.Table:
     """One row of ``PACKED_SCHEMA``: the sizes of an object's parts, then the parts, all aligned."""
     buffers = []
@@ -65,6 +76,10 @@ def share(packed: DataFrame) -> SharedObjects:
     return SharedObjects(tuple(names))
 
 
+def _decompress(data: bytes) -> object:
+    return pickle.loads(zstandard.decompress(data))
+
+
 def _unpack(path: str) -> Iterator[object]:
     with open(path, "rb") as file:
         data = memoryview(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ))

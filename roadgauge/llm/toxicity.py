@@ -1,12 +1,13 @@
 """Toxicity scores from the nearest labelled examples, by exact TF-IDF cosine.
 
-Every word of the examples is a term, and so is the stem of every longer word. Document frequencies
-come from the whole corpus. A few words make a text toxic, and among hundreds of others they would
-hardly move a cosine, so a term weighs more the more surely it marks toxic examples. The nearest
-examples are found with a block-max index and vote by inverse distance. A logistic curve, fitted to
-the examples' own leave-one-out votes, turns a vote into a probability (Platt, 1999).
-
-The executors build the index block by block and map it into memory (see ``shared_files``).
+Every word of the examples is a term, with its document frequency in the whole corpus. A few words
+make a text toxic, and among hundreds of others they would hardly move a cosine. So the labels weigh
+each word: it gains the more surely it marks toxic examples, and fades, though never to nothing, the
+more examples hold it to no effect. Word stems are terms too, with the gain alone.
+
+The nearest examples are found with a block-max index and vote by inverse distance. A logistic
+curve, fitted to the examples' leave-one-out votes, turns a vote into a probability (Platt, 1999).
+The executors build the index block by block and share it as files (see ``shared_files``).
 """
 
 from collections.abc import Iterator, Sequence
@@ -25,14 +26,17 @@ from roadgauge.llm import block_max
 from roadgauge.llm.arrays import lists_of, plain_texts, small_batches, split_words, text_slices
 from roadgauge.llm.block_max import Block, BlockMaxIndex, Vectors
 from roadgauge.llm.frames import whole_text, with_fields, workspace
-from roadgauge.llm.shared_files import PACKED_SCHEMA, SharedObjects, pack, share
+from roadgauge.llm.shared_files import PACKED_SCHEMA, Compressed, SharedObjects, pack, share
+from roadgauge.operators.joins import lookup
 from roadgauge.operators.ordering import number_rows
 from roadgauge.sources.scratch import materialize
 
 STEM_LETTERS = 5
 # Among the many terms of a sample, some reach this G statistic by chance alone.
 CHANCE_SIGNIFICANCE = 10.0
-# Emphasis falls with this power of the toxic share among the examples that hold a term.
+# A word's own weight is halved once it has been seen in this many examples.
+FADING_EXAMPLES = 10
+# The gain falls with this power of the toxic share among the examples that hold a term.
 PURITY_POWER = 6
 # Terms with at least this emphasis are named as evidence.
 TELLING_EMPHASIS = 2.0
@@ -86,10 +90,7 @@ def fit_toxicity_model(
     with workspace(docs.sparkSession):
         sample = _sample(docs, labels, settings)
         examples, toxic = sample.agg(F.count("*"), F.zeroifnull(F.sum("toxic"))).first()
-        bags = _bags_in_blocks(sample)
-        weights = _term_weights(docs, bags, examples, toxic)
-        blocks = bags.groupBy("block").cogroup(weights.groupBy("block"))
-        index = share(blocks.applyInArrow(lambda a, b: pack(_index_block(a, b)), PACKED_SCHEMA))
+        index = _index(docs, sample, examples, toxic)
         model = ToxicityModel(index, examples, toxic, settings.neighbours)
         votes = sample.mapInArrow(partial(_left_out_votes, model), "vote double, toxic long")
         votes = votes.toArrow().sort_by([("vote", "ascending"), ("toxic", "ascending")])
@@ -122,12 +123,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 class _Examples(NamedTuple):
-    """A block of examples, with the ``factors`` and ``telling`` flags of its terms by row."""
+    """A block of examples, with a ``telling`` flag for each row of its terms."""
 
     block: Block
     doc_ids: np.ndarray
     toxic: np.ndarray
-    factors: np.ndarray
     telling: np.ndarray
 
 
@@ -149,7 +149,7 @@ class _Search:
         rows = self.index.rows_of(counted.terms)
         factors, telling = np.zeros(len(names)), np.zeros(len(names), bool)
         for part, own in zip(self.parts, rows, strict=True):
-            np.maximum(factors, part.factors[own], out=factors)
+            np.maximum(factors, part.block.factors[own], out=factors)
             telling |= part.telling[own]
         found, cosines = self.index.nearest(counted.scaled(factors), rows, k)
         told = telling[counted.codes]
@@ -159,12 +159,16 @@ class _Search:
 
 
 def _term_frequencies(texts: pa.Array) -> tuple[Vectors, pa.Array]:
-    """The texts with 1 + ln(count) for each term, and the terms' names. A term is a 64-bit hash."""
+    """The texts with 1 + ln(count) for each term, and the terms' names.
+
+    A term is a 64-bit hash, whose lowest bit is set for a word and clear for a stem.
+    """
     words = split_words(plain_texts(texts))
     stems = pc.utf8_replace_slice(words.distinct, STEM_LETTERS, 1 << 31, "*").dictionary_encode()
     names = pa.concat_arrays([words.distinct, stems.dictionary])
     spelled = names.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64).view(np.int64)
+    hashes = hashes << 1 | (np.arange(len(names)) < len(words.distinct))
     order, codes = np.argsort(hashes), np.zeros(len(names), np.int64)
     codes[order] = np.arange(len(names))
 
@@ -193,6 +197,16 @@ def _sample(docs: DataFrame, labels: DataFrame, settings: NeighbourSettings) ->
     return materialize(examples.groupBy("text").agg(first, verdict))
 
 
+def _index(docs: DataFrame, sample: DataFrame, examples: int, toxic: int) -> SharedObjects:
+    with workspace(docs.sparkSession):
+        bags = _bags_in_blocks(sample)
+        weights = _term_weights(docs, bags, examples, toxic)
+        blocks = bags.groupBy("block").cogroup(weights.groupBy("block"))
+        return share(
+            blocks.applyInArrow(lambda a, b: pack(Compressed(_index_block(a, b))), PACKED_SCHEMA)
+        )
+
+
 def _bags_in_blocks(sample: DataFrame) -> DataFrame:
     """The examples' ``terms`` and ``frequencies``, each with the number of its ``block``.
 
@@ -214,9 +228,12 @@ def _bags_in_blocks(sample: DataFrame) -> DataFrame:
 
     schema = "doc_id long, toxic long, terms array<long>, frequencies array<double>"
     commonest = F.expr("get(terms, int(array_position(frequencies, array_max(frequencies))) - 1)")
-    bags = materialize(sample.mapInArrow(list_terms, schema).withColumn("commonest", commonest))
-    placed = number_rows(bags, ["toxic", "commonest", "doc_id"], "place")
-    return placed.withColumn("block", F.expr(f"place div {block_max.BLOCK_VECTORS}"))
+    listed = sample.mapInArrow(list_terms, schema).withColumn("commonest", commonest)
+    bags = materialize(listed.withColumn("example", F.monotonically_increasing_id()))
+    order = ["toxic", "commonest", "doc_id", "example"]
+    placed = number_rows(bags.select(order), order, "place")
+    blocks = placed.selectExpr("example", f"place div {block_max.BLOCK_VECTORS} as block")
+    return lookup(bags, blocks, ["example"], ["example"], "inner")
 
 
 def _term_weights(docs: DataFrame, bags: DataFrame, examples: int, toxic: int) -> DataFrame:
@@ -233,15 +250,16 @@ def _term_weights(docs: DataFrame, bags: DataFrame, examples: int, toxic: int) -
     used = bags.select("block", "toxic", F.explode("terms").alias("term")).groupBy("term", "block")
     used = used.agg(F.sum("toxic").alias("hits"), F.sum(1 - F.col("toxic")).alias("misses"))
     hits, misses = (F.sum(name).over(Window.partitionBy("term")) for name in ("hits", "misses"))
-    emphasis = _emphasis(hits, misses, toxic, examples - toxic).alias("emphasis")
-    weighed = used.select("term", "block", emphasis)
+    is_word, faded = F.col("term").bitwiseAND(1), 1 / (1 + (hits + misses) / FADING_EXAMPLES)
+    emphasis = is_word * faded + _gain(hits, misses, toxic, examples - toxic)
+    weighed = used.select("term", "block", emphasis.alias("emphasis")).where("emphasis > 0")
     return materialize(weighed.join(held.groupBy("term").agg(idf.alias("idf")), "term"))
 
 
-def _emphasis(hits: Column, misses: Column, toxic: int, clean: int) -> Column:
-    """1, and more for a term whose toxic ``hits`` outweigh its ``misses`` beyond chance."""
+def _gain(hits: Column, misses: Column, toxic: int, clean: int) -> Column:
+    """0, and more for a term whose toxic ``hits`` outweigh its ``misses`` beyond chance."""
     if not (toxic and clean):
-        return F.lit(1.0)
+        return F.lit(0.0)
 
     def surprise(yes: Column, no: Column) -> Column:
         def side(count: Column, examples: int) -> Column:
@@ -252,7 +270,7 @@ def _emphasis(hits: Column, misses: Column, toxic: int, clean: int) -> Column:
 
     excess = surprise(hits, misses) + surprise(toxic - hits, clean - misses) - CHANCE_SIGNIFICANCE
     purity = (hits / (hits + misses + 1)) ** PURITY_POWER
-    return F.when((hits * clean > misses * toxic) & (excess > 0), 1 + excess * purity).otherwise(1)
+    return F.when((hits * clean > misses * toxic) & (excess > 0), excess * purity).otherwise(0)
 
 
 def _index_block(bags: pa.Table, weights: pa.Table) -> _Examples:
@@ -260,12 +278,13 @@ def _index_block(bags: pa.Table, weights: pa.Table) -> _Examples:
     terms, idf, emphasis = (weights[name].to_numpy() for name in ("term", "idf", "emphasis"))
     owners = pc.list_parent_indices(bags["terms"].combine_chunks()).to_numpy()
     used, times = (pc.list_flatten(bags[name]).to_numpy() for name in ("terms", "frequencies"))
-    counted = Vectors(len(bags), owners, np.searchsorted(terms, used), terms, times)
+    kept = np.isin(used, terms)
+    codes = np.searchsorted(terms, used[kept])
+    counted = Vectors(len(bags), owners[kept], codes, terms, times[kept])
     return _Examples(
-        Block(counted.scaled(idf * emphasis)),
+        Block(counted, idf * emphasis, counted.lengths(idf * emphasis)),
         bags["doc_id"].to_numpy(),
         bags["toxic"].to_numpy(),
-        np.append(idf * emphasis, 0),
         np.append(emphasis >= TELLING_EMPHASIS, False),
     )
 

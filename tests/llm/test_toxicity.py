@@ -41,7 +41,7 @@ KNOWN = [(n, int(n % 5 == 0)) for n in range(300)]
 @pytest.fixture(scope="module")
 def model(spark):
     odd = [*KNOWN[:9], (None, 1), (301, None), (999, 1)]
-    with mock.patch.object(block_max, "BLOCK_VECTORS", 70):
+    with mock.patch.multiple(block_max, BLOCK_VECTORS=70, DENSE_FROM=9):
         return fit_toxicity_model(documents(spark, CORPUS), labels(spark, KNOWN + odd))
 
 
@@ -51,16 +51,21 @@ def sparse(dense: np.ndarray) -> Vectors:
     return Vectors(len(dense), owners, codes, terms, dense[owners, terms[codes]])
 
 
+def block_of(dense: np.ndarray) -> Block:
+    return Block(sparse(dense), np.ones(dense.any(axis=0).sum()), np.ones(len(dense)))
+
+
 def terms_of(text: str) -> Counter:
     words = re.findall(r"[^\x00-/:-`{-\x7f]+", text.lower())
     return Counter(words + [f"{word[:5]}*" for word in words if len(word) > 5])
 
 
-def emphasis(hits: int, misses: int, toxic: int = 60, clean: int = 240) -> float:
+def emphasis(term: str, hits: int, misses: int, toxic: int = 60, clean: int = 240) -> float:
     table = np.array([[hits, misses], [toxic - hits, clean - misses]])
     expected = np.outer(table.sum(axis=1), table.sum(axis=0)) / table.sum()
     g = 2 * sum(seen * math.log(seen / due) for seen, due in zip(table.flat, expected.flat) if seen)
-    return 1 + (hits / toxic > misses / clean) * max(g - 10, 0) * (hits / (hits + misses + 1)) ** 6
+    gain = (hits / toxic > misses / clean) * max(g - 10, 0) * (hits / (hits + misses + 1)) ** 6
+    return term.isalpha() * 10 / (10 + hits + misses) + gain
 
 
 @pytest.mark.parametrize("k", [1, 10, 2000])
@@ -69,7 +74,7 @@ def test_the_index_finds_the_exact_nearest_with_ties_in_order(k):
     is_held = draw.random((1100, 40)) < 0.8 ** np.arange(3, 43)
     dense = draw.integers(1, 4, is_held.shape) * is_held / 4
     numbers = np.array_split(draw.permutation(1000), 7)
-    index = BlockMaxIndex([Block(sparse(dense[own])) for own in numbers], numbers)
+    index = BlockMaxIndex([block_of(dense[own]) for own in numbers], numbers)
     queries = dense[1000:]
     results = index.nearest(sparse(queries), index.rows_of(sparse(queries).terms), k)
     for query, found, scores in zip(queries, *results, strict=True):
@@ -79,10 +84,10 @@ def test_the_index_finds_the_exact_nearest_with_ties_in_order(k):
 
 
 def test_a_block_whose_maxima_are_too_low_is_not_read():
-    near, far = (Block(sparse(np.full((5, 2), weight))) for weight in (0.9, 0.1))
+    near, far = (block_of(np.full((5, 2), weight)) for weight in (0.9, 0.1))
     index = BlockMaxIndex([far, near], [np.arange(5), np.arange(5, 10)])
     query = sparse(np.ones((1, 2)))
-    with mock.patch.object(far, "products") as read:
+    with mock.patch.object(far, "contenders") as read:
         assert index.nearest(query, index.rows_of(query.terms), 3)[0].tolist() == [[5, 6, 7]]
     read.assert_not_called()
 
@@ -101,7 +106,8 @@ def test_neighbours_and_scores_equal_plain_python(spark, model):
     holders = Counter(term for bag in bags for term in bag)
     marked = Counter((term, toxic) for n, toxic in KNOWN for term in bags[n])
     factors = {
-        term: (1 + math.log(401 / (1 + holders[term]))) * emphasis(marked[term, 1], marked[term, 0])
+        term: (1 + math.log(401 / (1 + holders[term])))
+        * emphasis(term, marked[term, 1], marked[term, 0])
         for term, _ in marked
     }
 

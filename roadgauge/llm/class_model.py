@@ -43,6 +43,7 @@ from roadgauge.llm.frames import (
 )
 from roadgauge.llm.word_classes import (
     BORDER,
+    CELL,
     context_cells,
     exchange_classes,
     likelihood,
@@ -220,7 +221,7 @@ class _Classifier(NamedTuple):
 
     def classify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         """Small batches, each with its tokens and their classes. Joined classes take precedence."""
-        for batch in small_batches(batches, column="codes"):
+        for batch in small_batches(batches, COUNTED_AT_ONCE, "codes"):
             tokens = _Tokens.of(batch)
             classes, rare = tokens.translated(*self), np.flatnonzero(tokens.codes < 0)
             firsts = np.searchsorted(tokens.owners[rare], pc.list_parent_indices(batch["joined"]))
@@ -253,7 +254,7 @@ def _swept(encoded: DataFrame, model: ClassModel) -> ClassModel:
     settings, shape = model.lexicon.settings, model.class_bigrams.shape
     contexts = _with_rare_words(encoded, model.vocabulary.where("moved")).mapInArrow(
         partial(_list_contexts, _Classifier.of(model), model.lexicon),
-        "word string, class long, cells array<int>, times array<int>",
+        "word string, class long, cells binary",
     )
     moves = materialize(propose_moves(contexts, model.class_bigrams, settings.min_count))
     for thinning in () if moves.isEmpty() else THINNINGS:
@@ -281,10 +282,10 @@ def _encoded(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
             ranks = pc.index_in(words.distinct, lexicon.words).fill_null(-1).to_numpy()
             codes = np.where(ranks < 0, -lexicon.units_of(words.distinct), ranks).astype("<i4")
             codes = codes[words.codes]
-            offsets, rare = 4 * offsets_of(np.bincount(words.owners, minlength=size)), codes < 0
+            offsets, rare = offsets_of(np.bincount(words.owners, minlength=size)), codes < 0
             spelled = words.distinct.take(words.codes[rare])
             columns = {name: batch[name] for name in batch.column_names if name != "text"}
-            columns["codes"] = strings_at(codes.view(np.uint8), offsets).cast(pa.binary())
+            columns["codes"] = _packed(codes, offsets)
             columns["rare"] = lists_of(spelled, np.bincount(words.owners[rare], minlength=size))
             yield pa.record_batch(columns)
 
@@ -293,6 +294,11 @@ def _encoded(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     return materialize(rows.withColumn("row", F.monotonically_increasing_id()))
 
 
+def _packed(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The numbers between consecutive offsets as binary values, which Spark moves most cheaply."""
+    return strings_at(numbers.view(np.uint8), numbers.itemsize * offsets).cast(pa.binary())
+
+
 def _with_rare_words(encoded: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Add as ``joined`` the place, class and count of each rare word that the vocabulary has."""
     if vocabulary.isEmpty():
@@ -301,7 +307,7 @@ def _with_rare_words(encoded: DataFrame, vocabulary: DataFrame) -> DataFrame:
     rare = encoded.select("row", F.posexplode("rare").alias("place", "word"))
     known = lookup(rare, vocabulary, ["word"], ["row"], "inner").repartition("row")
     listed = F.collect_list(F.struct("place", "class", "count")).alias("joined")
-    return encoded.join(known.groupBy("row").agg(listed), "row", "left")
+    return encoded.join(materialize(known.groupBy("row").agg(listed)), "row", "left")
 
 
 def _lexicon(vocabulary: DataFrame, settings: ClassSettings) -> Lexicon:
@@ -376,19 +382,17 @@ def _list_contexts(
         moving = words > min(lexicon.settings.single_words, carried - 1)
         at, words, classes = tokens.places()[moving], tokens.stream(words), tokens.stream(classes)
         sides = [np.where(words[by] == words[at], size, classes[by]) for by in (at - 1, at + 1)]
-        entries = np.tile(words[at], 2) << 32 | context_cells(*sides, size)
-        entries, times = np.unique(entries, return_counts=True)
+        entries = np.sort(np.tile(words[at], 2) << 32 | context_cells(*sides, size))
 
         own = np.zeros(carried + len(rare.dictionary), np.int64)
         own[words] = classes
         starts = np.flatnonzero(run_starts(entries >> 32))
-        listed, lengths = entries[starts] >> 32, np.diff(starts, append=len(entries))
+        listed, offsets = entries[starts] >> 32, np.append(starts, len(entries))
         yield pa.record_batch(
             {
                 "word": pa.concat_arrays([lexicon.words, rare.dictionary]).take(listed),
                 "class": own[listed],
-                "cells": lists_of(entries.astype(np.int32), lengths),
-                "times": lists_of(times.astype(np.int32), lengths),
+                "cells": _packed(entries.astype(CELL), offsets),
             }
         )
 

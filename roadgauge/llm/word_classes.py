@@ -18,11 +18,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadgauge.llm.arrays import run_starts
+from roadgauge.llm.arrays import run_starts, text_bytes
 from roadgauge.sources.scratch import materialize
 
 # The unit that stands for the border between two texts. It has class 0 to itself.
 BORDER = 0
+CELL = np.dtype("<u2")
 CHOSEN_AT_ONCE = 256
 # A smaller gain may be nothing but rounding.
 _LEAST_GAIN = 1e-6
@@ -71,8 +72,8 @@ def context_cells(before: np.ndarray, after: np.ndarray, size: int) -> np.ndarra
 def propose_moves(contexts: DataFrame, counts: np.ndarray, min_count: int) -> DataFrame:
     """Each ``word`` of at least ``min_count`` tokens that fits another class, with that ``move``.
 
-    ``contexts`` has any number of rows for a ``word``, with its ``class`` and how many ``times`` it
-    was seen in some :func:`context_cells`. They are added up as they stream past.
+    ``contexts`` has any number of rows for a ``word``, with its ``class`` and, packed in ``cells``,
+    the :func:`context_cells` of some of its tokens. They are added up as they stream past.
     """
     width = 2 * (len(counts) + 1)
 
@@ -86,13 +87,13 @@ def propose_moves(contexts: DataFrame, counts: np.ndarray, min_count: int) -> Da
         return pa.record_batch({"word": words["word"], "move": moves}).filter(moves != own)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, held_sums = [], np.zeros(width)
+        held, held_sums = [], 0
         for batch in batches:
             words = pa.concat_batches([*held, batch.select(["word", "class"])])
             groups = words["word"].dictionary_encode().indices.to_numpy()
-            rows = groups[len(held) :][pc.list_parent_indices(batch["cells"]).to_numpy()]
-            cells, times = (batch[name].flatten().to_numpy() for name in ("cells", "times"))
-            sums = np.bincount(rows * width + cells, times, (groups[-1] + 1) * width)
+            cells, offsets = text_bytes(batch["cells"])
+            rows = groups[len(held) :].repeat(np.diff(offsets) // CELL.itemsize)
+            sums = np.bincount(rows * width + cells.view(CELL), minlength=(groups[-1] + 1) * width)
             words, sums = words.filter(run_starts(groups)), sums.reshape(-1, width)
             sums[0] += held_sums
             held, held_sums = [words[-1:]], sums[-1]

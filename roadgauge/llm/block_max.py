@@ -12,11 +12,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-from roadgauge.llm.arrays import offsets_of, ranges
+from roadgauge.llm.arrays import offsets_of
 
 BLOCK_VECTORS = 4096
-# The postings of a term that so many of a block's vectors have are stored as a full row, in which
-# single vectors can be looked up.
+# A term is common if so many of a block's vectors have it, unless it is among the heavier ones.
+# Common terms are stored vector by vector, so that single vectors can be looked up.
 DENSE_FROM = 64
 # Similarities are compared at this many decimals, so that the order of a sum cannot break a tie.
 DECIMALS = 12
@@ -65,12 +65,12 @@ class Block:
 
         self.values, numbers = np.unique(np.append(0, weights), return_inverse=True)
         numbers = numbers[1:].astype(np.min_scalar_type(len(self.values)))
-        is_dense = counts >= DENSE_FROM
-        self.dense_rows, in_rows = (is_dense.cumsum() * is_dense).astype(np.int32), is_dense[codes]
-        self.dense = np.zeros((1 + is_dense.sum(), self.size), numbers.dtype)
-        self.dense[self.dense_rows[codes[in_rows]], owners[in_rows]] = numbers[in_rows]
-        self.dense_lengths = np.sqrt(np.bincount(owners, in_rows * weighed**2, self.size))
-        listed = np.flatnonzero(~in_rows)[np.argsort(codes[~in_rows], kind="stable")]
+        is_dense = (counts >= DENSE_FROM) & (self.factors <= np.median(self.factors))
+        self.columns, common = (is_dense.cumsum() * is_dense).astype(np.int32), is_dense[codes]
+        self.dense = np.zeros((self.size, 1 + is_dense.sum()), numbers.dtype)
+        self.dense[owners[common], self.columns[codes[common]]] = numbers[common]
+        self.dense_lengths = np.sqrt(np.bincount(owners, common * weighed**2, self.size))
+        listed = np.flatnonzero(~common)[np.argsort(codes[~common], kind="stable")]
         self.places, self.listed = owners[listed].astype(np.uint16), numbers[listed]
         self.offsets = offsets_of(counts * ~is_dense).astype(np.int32)
 
@@ -83,21 +83,24 @@ class Block:
         self, rows: np.ndarray, weights: np.ndarray, mark: float, k: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """Vectors with their products, among them the block's k best that reach the ``mark``."""
-        starts, weighed = self.offsets[rows], weights * self.factors[rows]
-        counts = self.offsets[rows + 1] - starts
-        postings = ranges(starts, counts)
+        starts, weighed = self.offsets.take(rows), weights * self.factors.take(rows)
+        counts = self.offsets.take(rows + 1) - starts
+        ends = counts.cumsum()
+        postings = (starts + counts - ends).repeat(counts) + np.arange(ends[-1])
         shares = weighed.repeat(counts) * self.values.take(self.listed.take(postings))
         products = np.bincount(self.places.take(postings), shares, self.size) / self.lengths
-        if not mark and self.size >= k:
-            mark = np.partition(products, -k)[-k]
+        if len(better := products[products > mark]) >= k:
+            mark = np.partition(better, -k)[-k]
 
-        common = self.dense_rows[rows].nonzero()[0]
-        rows, weights = rows[common], weights[common]
-        by_lengths = (weights @ weights) ** 0.5 * self.dense_lengths
-        unread = np.minimum(weights @ self.maxima[rows], by_lengths)
-        places = (products + unread > _just_below(mark)).nonzero()[0]
-        held = self.values.take(self.dense.take(self.dense_rows[rows, None] * self.size + places))
-        return places, products[places] + weighed[common] @ held / self.lengths[places]
+        columns = self.columns.take(rows)
+        common = columns.nonzero()[0]
+        weights, mark = weights[common], _just_below(mark)
+        places = (products > mark - weights @ self.maxima.take(rows[common])).nonzero()[0]
+        unread = (weights @ weights) ** 0.5 * self.dense_lengths[places]
+        places = places[products[places] + unread > mark]
+        held = self.dense.take(places[:, None] * self.dense.shape[1] + columns[common])
+        rest = self.values.take(held) @ weighed[common] / self.lengths[places]
+        return places, products[places] + rest
 
 
 class BlockMaxIndex:
@@ -131,8 +134,11 @@ class BlockMaxIndex:
                     break
                 asked = rows[at][codes[own]], weights[own]
                 places, products = self.blocks[at].contenders(*asked, top[-1], k)
-                numbers = np.concatenate([best, self.numbers[at][places]])
-                products = np.concatenate([top, products.round(DECIMALS)])
+                good = (products > _just_below(top[-1])).nonzero()[0]
+                if not len(good):
+                    continue
+                numbers = np.concatenate([best, self.numbers[at][places[good]]])
+                products = np.concatenate([top, products[good].round(DECIMALS)])
                 order = np.lexsort((numbers, -products))[:k]
                 best[:], top[:] = numbers[order], products[order]
         return found, scores

@@ -32,6 +32,9 @@ from roadgauge.llm.stars import smallest_reachable
 from roadgauge.operators.joins import lookup
 from roadgauge.sources.scratch import materialize
 
+# Regrouping shuffles every shingle, which costs about as much as seating each text this often.
+MAX_OPEN_BLOCKS = 4
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -180,13 +183,14 @@ def _forests(
     )
     blocks = materialize(blocks.where("open_blocks > 0"))
     unsettled = lookup(outcome, blocks, ["leader"], ROW_KEY, "inner")
-    if regroup and not blocks.where("open_blocks > 1").isEmpty():
-        crowds = unsettled.where("open_blocks > 1").groupBy(*ROW_KEY, "bytes")
+    is_crowd = F.col("open_blocks") > MAX_OPEN_BLOCKS
+    if regroup and not blocks.where(is_crowd).isEmpty():
+        crowds = unsettled.where(is_crowd).groupBy(*ROW_KEY, "bytes")
         crowds = crowds.agg(F.expr("coalesce(min(if(led, leader, null)), doc) as party"))
         texts = crowds.join(contents.drop("signature"), list(ROW_KEY))
         entries = meeting_shingles(texts, likeness.shingle_words, likeness.exact_threshold())
         yield from _forests(_neighbourhoods(entries), contents, likeness, regroup=False)
-        unsettled = unsettled.where("open_blocks = 1")
+        unsettled = unsettled.where(~is_crowd)
     yield link(materialize(_seats_of_rest(unsettled)))
 
 

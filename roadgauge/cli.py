@@ -166,7 +166,11 @@ def _training_settings(arguments: Namespace) -> TrainingSettings:
         seed=arguments.seed,
         split_first=arguments.split_first,
         forest=ForestSettings(
-            arguments.trees, arguments.max_depth, seed=arguments.seed, max_bins=arguments.max_bins
+            arguments.trees,
+            arguments.max_depth,
+            seed=arguments.seed,
+            max_bins=arguments.max_bins,
+            region_codes=arguments.region_codes,
         ),
     )
 
@@ -234,6 +238,9 @@ def _add_training_options(command: ArgumentParser) -> None:
         command.add_argument(
             f"--{name}", type=type(default), default=default, help=f"{text} (default {default})"
         )
+    command.add_argument(
+        "--region-codes", type=int, help="fit a large network in regions of so many locations"
+    )
     command.add_argument(
         "--max-bins", type=int, help="let the trees tell only so many locations apart (default all)"
     )

@@ -6,19 +6,17 @@ feature contribution method", 2013). The roots' mean plus all contributions is t
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadgauge.models.forest import Forest, assemble, for_each_grove
+from roadgauge.models.forest import Forest
 from roadgauge.operators.joins import lookup
 from roadgauge.sources.scratch import materialize
 
-_LEAF = ["grove", "tree", "leaf"]
+_LEAF = ["grove", "tree", "node"]
 
 
 def effect_columns(features: Sequence[str]) -> list[str]:
@@ -28,18 +26,8 @@ def effect_columns(features: Sequence[str]) -> list[str]:
 
 def explain(forest: Forest, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the :func:`effect_columns` to encoded rows."""
-    spark = rows.sparkSession
-    features, groves = forest.features, forest.load_groves()
-    vectors = assemble(materialize(rows.select(features).dropna().distinct()), features)
-
-    def leaves_reached(number: int) -> DataFrame:
-        grove = groves[number]
-        routed = grove.transform(vectors, {grove.leafCol: "leaves"})
-        leaves = F.posexplode(vector_to_array(routed["leaves"]).cast("array<int>"))
-        return routed.select(*features, F.lit(number).alias("grove"), leaves.alias("tree", "leaf"))
-
-    per_grove = for_each_grove(spark, leaves_reached, len(groves))
-    reached = materialize(reduce(DataFrame.union, per_grove))
+    features = forest.features
+    reached = materialize(forest.leaves_reached(materialize(rows.select(features).distinct())))
     parts = lookup(reached, _leaf_effects(forest.nodes(), features), _LEAF, features)
     means = [F.avg(name).alias(name) for name in effect_columns(features)]
     return lookup(rows, materialize(parts.groupBy(features).agg(*means)), features, keys)
@@ -68,5 +56,5 @@ def _walk_tree(nodes: pd.DataFrame, names: Sequence[str]) -> pd.DataFrame:
             effects[children, 1 + feature[parents]] += estimate[children] - estimate[parents]
         level = np.concatenate([left[parents], right[parents]])
 
-    leaves = pd.DataFrame(effects[left < 0], columns=names)
-    return leaves.assign(grove=nodes["grove"][0], tree=nodes["tree"][0], leaf=leaves.index)
+    leaves = nodes.loc[left < 0, _LEAF]
+    return leaves.join(pd.DataFrame(effects, columns=names))

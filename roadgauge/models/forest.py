@@ -5,12 +5,14 @@ therefore fitted as several smaller MLlib forests, called *groves*, whose jobs r
 keep the cluster busy. A large one fills the cluster by itself, and is fitted in one go. That layout
 follows from the rows and the settings alone, so every cluster grows the same forest.
 
+A large network can be fitted in ``regions`` instead, which keeps MLlib's histograms narrow.
+
 The model's size is bounded by ``trees * 2 ** (max_depth + 1)`` nodes, whatever the data.
 """
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import cache
 from typing import Self
 
@@ -20,13 +22,19 @@ from pyspark import Broadcast
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.param.shared import HasPredictionCol
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadgauge.errors import ModelTooLargeError, NoObservationsError
-from roadgauge.models.cells import bootstrap_units, cover_thresholds, feature_cells
+from roadgauge.models.cells import (
+    UNITS_PER_LOCATION,
+    bootstrap_units,
+    cover_thresholds,
+    feature_cells,
+)
+from roadgauge.models.regions import Region, cut_into_regions, graft
 from roadgauge.models.stages import StoredStage
-from roadgauge.models.trees import MAX_NODES, Trees, read_nodes
+from roadgauge.models.trees import MAX_NODES, Trees, importance_shares, read_nodes
 from roadgauge.operators.encoding import FEATURES, all_present
 from roadgauge.session import Result, heap_mb, run_concurrently, task_heap_mb
 from roadgauge.sources import filesystem
@@ -47,8 +55,10 @@ _SEED_STRIDE = 1 << 32
 class ForestSettings:
     """How a forest is grown.
 
-    Trees can split between any two values of a feature. On a very large network, ``max_bins`` saves
-    time and memory by letting neighbouring location codes share a bin.
+    Trees can split between any two values of a feature. Two settings save time and memory on a
+    large network. With ``region_codes``, the first levels of every tree halve the network until a
+    part has so many location codes, within half of the depth. With ``max_bins``, neighbouring codes
+    share a bin and cannot be told apart.
     """
 
     trees: int = 100
@@ -56,6 +66,11 @@ class ForestSettings:
     min_leaf_rows: int = 2
     seed: int = 42
     max_bins: int | None = None
+    region_codes: int | None = None
+
+    def __post_init__(self) -> None:
+        if self.region_codes is not None and self.region_codes < 1:
+            raise ValueError("a region needs at least one location code")
 
 
 @dataclass(frozen=True)
@@ -70,8 +85,9 @@ class ForestFacts:
     groves: int
     trees: int
     nodes: int
-    # How many values of a feature the trees can tell apart.
+    # How many values of a feature the trees can tell apart within a region.
     bins: int
+    regions: int = 1
 
 
 class Forest(StoredStage, HasPredictionCol):
@@ -79,6 +95,7 @@ class Forest(StoredStage, HasPredictionCol):
 
     ``transform`` adds the mean of the trees' estimates to a table or a stream, without a shuffle or
     a sort. It is null where a feature is null. The trees are sent to the executors only once.
+    A forest of several regions has one grove, which is stored as a plain table of nodes.
     """
 
     def __init__(self, spark: SparkSession, path: str, facts: ForestFacts) -> None:
@@ -99,10 +116,29 @@ class Forest(StoredStage, HasPredictionCol):
 
     def nodes(self) -> DataFrame:
         """The trees as a table."""
+        if self.facts.regions > 1:
+            return self._spark.read.parquet(*self._paths)
         return read_nodes(self._spark, self._paths)
 
+    def leaves_reached(self, rows: DataFrame) -> DataFrame:
+        """Repeat rows that have all features for each ``grove`` and ``tree``, with the ``node``."""
+
+        def leaf_ids(trees: Trees, inputs: np.ndarray) -> pa.Array:
+            ids = np.column_stack(list(trees.leaves(inputs))) - trees.roots
+            bounds = np.arange(0, ids.size + 1, len(trees.roots), np.int32)
+            return pa.ListArray.from_arrays(bounds, ids.ravel().astype(np.int32))
+
+        count = self.facts.groves
+        places = sorted((number % count, number // count) for number in range(self.facts.trees))
+        groves, trees = (F.lit(list(numbers)) for numbers in zip(*places))
+        reached = F.posexplode(self._ask(leaf_ids, "array<int>")).alias("tree", "node")
+        named = {"grove": groves[F.col("tree")], "tree": trees[F.col("tree")]}
+        return rows.select("*", reached).withColumns(named)
+
     def load_groves(self) -> list[RandomForestRegressionModel]:
         """The trees as MLlib's own models."""
+        if self.facts.regions > 1:
+            raise ValueError("a forest of several regions exists only as a node table")
         load, paths = RandomForestRegressionModel.load, self._paths
         return for_each_grove(self._spark, lambda number: load(paths[number]), len(paths))
 
@@ -116,16 +152,24 @@ class Forest(StoredStage, HasPredictionCol):
         return cls(spark, path, ForestFacts(**details))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        trees, label_range = self._sent_trees(), self.facts.label_range
+        label_range = self.facts.label_range
+
+        def estimate(trees: Trees, inputs: np.ndarray) -> pa.Array:
+            return pa.array(trees.mean_estimates(inputs).clip(*label_range))
 
-        @F.arrow_udf("double")
-        def estimate(*features: pa.Array) -> pa.Array:
+        return dataset.withColumn(self.getPredictionCol(), self._ask(estimate, "double"))
+
+    def _ask(self, question: Callable[[Trees, np.ndarray], pa.Array], kind: str) -> Column:
+        """The trees' answer about each row's features, or null where one of them is null."""
+        trees = self._sent_trees()
+
+        @F.arrow_udf(kind)
+        def answer(*features: pa.Array) -> pa.Array:
             inputs = np.column_stack([feature.fill_null(0).to_numpy() for feature in features])
-            return pa.array(Trees(*trees.value).mean_estimates(inputs).clip(*label_range))
+            return question(Trees(*trees.value), inputs)
 
         inputs = [F.col(name).cast("double") for name in self.features]
-        known = F.when(all_present(self.features), estimate(*inputs))
-        return dataset.withColumn(self.getPredictionCol(), known)
+        return F.when(all_present(self.features), answer(*inputs))
 
     def _send_trees(self) -> Broadcast:
         if self.facts.nodes > MAX_NODES:
@@ -159,15 +203,19 @@ def fit_forest(
         values, widest = max(zip(widths, features))
         axis = "location_code" if "location_code" in features else widest
         units = materialize(bootstrap_units(cells.drop("lowest", "highest"), axis))
-        count = units.count()
-        if settings.max_bins and settings.max_bins < values:
-            bins = settings.max_bins
+        regions = []
+        if settings.region_codes:
+            limits = settings.region_codes, settings.max_depth
+            units, regions = cut_into_regions(units, axis, features, *limits)
+        if len(regions) > 1:
+            sizes, shares, bins = _fit_regions(units, regions, axis, features, settings, path)
         else:
-            units, bins = cover_thresholds(units, axis, count, values)
-        regressor = _regressor(spark, settings, bins, weight)
-        sizes, shares = zip(*_fit_groves(regressor, units, count, features, settings, path))
+            count = units.count()
+            units, bins = _binned(units, axis, count, values, settings)
+            regressor = _regressor(spark, settings, bins, weight)
+            sizes, shares = zip(*_fit_groves(regressor, units, count, features, settings, path))
     importances = dict(zip(features, (sum(shares) / (np.sum(shares) or 1)).tolist()))
-    size = len(sizes), settings.trees, sum(sizes), bins
+    size = len(sizes), settings.trees, sum(sizes), bins, len(regions) or 1
     return Forest(spark, path, ForestFacts(list(features), label_range, importances, *size))
 
 
@@ -195,6 +243,22 @@ def _grove_path(path: str, number: int) -> str:
     return f"{path}/grove-{number:02d}"
 
 
+def _binned(
+    units: DataFrame, axis: str, count: int, values: int, settings: ForestSettings
+) -> tuple[DataFrame, int]:
+    """MLlib's input and its number of bins: one for every value, unless the settings bound them."""
+    if settings.max_bins and settings.max_bins < values:
+        return units, settings.max_bins
+    return cover_thresholds(units, axis, count, values)
+
+
+def _training_rows(units: DataFrame, tasks: int, features: Sequence[str]) -> DataFrame:
+    # Sorted by location first, neighbouring units update the same few histograms.
+    order = sorted(features, key=lambda name: name != "location_code")
+    ordered = units.repartition(tasks, *features).sortWithinPartitions(*order, "weight")
+    return assemble(ordered, features).select("features", "label", "weight")
+
+
 def _regressor(
     spark: SparkSession, settings: ForestSettings, bins: int, weight: int
 ) -> RandomForestRegressor:
@@ -221,10 +285,7 @@ def _fit_groves(
 ) -> list[tuple[int, np.ndarray]]:
     """Fit and save the groves; returns each one's number of nodes and its trees' importances."""
     tasks, groves = fit_layout(count, settings)
-    # Sorted by location first, neighbouring units update the same few histograms.
-    order = sorted(features, key=lambda name: name != "location_code")
-    ordered = units.repartition(tasks, *features).sortWithinPartitions(*order, "weight")
-    training = assemble(ordered, features).select("features", "label", "weight").persist()
+    training = _training_rows(units, tasks, features).persist()
 
     def fit_grove(number: int) -> tuple[int, np.ndarray]:
         trees = len(range(number, settings.trees, groves))
@@ -237,3 +298,36 @@ def _fit_groves(
         return for_each_grove(units.sparkSession, fit_grove, groves)
     finally:
         training.unpersist()
+
+
+def _fit_regions(
+    units: DataFrame,
+    regions: Sequence[Region],
+    axis: str,
+    features: Sequence[str],
+    settings: ForestSettings,
+    path: str,
+) -> tuple[list[int], list[np.ndarray], int]:
+    """Fit the regions and save them as one grove; returns its nodes, importances and most bins."""
+    spark = units.sparkSession
+    below_trunk = replace(settings, max_depth=settings.max_depth - int(math.log2(len(regions))))
+    branches = [f"{path}/region-{number}" for number in range(len(regions))]
+
+    def fit_region(number: int) -> int:
+        _, count, weight, values = regions[number]
+        own, bins = _binned(units.where(F.col("region") == number), axis, count, values, settings)
+        regressor = _regressor(spark, below_trunk, bins, weight).setParams(
+            numTrees=settings.trees,
+            seed=settings.seed + number * _SEED_STRIDE,
+            # A draw from fewer units could come out empty, and leave the region without estimate.
+            bootstrap=count >= UNITS_PER_LOCATION,
+        )
+        tasks, _ = fit_layout(count, settings)
+        regressor.fit(_training_rows(own, tasks, features)).save(branches[number])
+        return bins
+
+    bins = max(for_each_grove(spark, fit_region, len(regions)))
+    grafted = graft(read_nodes(spark, branches), regions, list(features).index(axis))
+    grafted.write.parquet(_grove_path(path, 0))
+    nodes = spark.read.parquet(_grove_path(path, 0))
+    return [nodes.count()], [importance_shares(nodes, len(features))], bins

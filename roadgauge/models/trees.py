@@ -4,12 +4,12 @@ MLlib's own ``transform`` broadcasts several objects per node on every call, and
 row by row. The node table that it saves holds the same trees in 14 bytes per node.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # The trees go to every task, and may have this many nodes (700 MB).
@@ -17,7 +17,10 @@ MAX_NODES = 50_000_000
 
 
 def read_nodes(spark: SparkSession, grove_paths: Sequence[str]) -> DataFrame:
-    """The nodes of saved MLlib forests. Ids are in pre-order, and a leaf's children are -1."""
+    """The nodes of saved MLlib forests. Ids are in pre-order, and a leaf's children are -1.
+
+    A split's ``gain`` is the squared error that it removes for each unit of its ``weight``.
+    """
     schema = spark.read.parquet(f"{grove_paths[0]}/data").schema
     tables = [
         spark.read.schema(schema).parquet(f"{path}/data").withColumn("grove", F.lit(number))
@@ -32,9 +35,20 @@ def read_nodes(spark: SparkSession, grove_paths: Sequence[str]) -> DataFrame:
         F.get("nodeData.split.leftCategoriesOrThreshold", 0).alias("threshold"),
         F.col("nodeData.leftChild").alias("left"),
         F.col("nodeData.rightChild").alias("right"),
+        F.get("nodeData.impurityStats", 0).alias("weight"),
+        F.col("nodeData.gain").alias("gain"),
     )
 
 
+def importance_shares(nodes: DataFrame, features: int) -> np.ndarray:
+    """Each feature's share of the squared error that a tree's splits remove, summed over trees."""
+    splits = nodes.where("left >= 0 and gain > 0").groupBy("grove", "tree", "feature")
+    removed = splits.agg(F.sum(F.col("gain") * F.col("weight")).alias("error"))
+    share = F.col("error") / F.sum("error").over(Window.partitionBy("grove", "tree"))
+    shares = dict(removed.withColumn("share", share).groupBy("feature").sum("share").collect())
+    return np.array([shares.get(feature, 0.0) for feature in range(features)])
+
+
 class Trees(NamedTuple):
     """All nodes in a row, tree after tree.
 
@@ -63,15 +77,18 @@ class Trees(NamedTuple):
         order = np.lexsort((node, tree, grove))
         return cls(np.flatnonzero(node[order] == 0), *(column[order] for column in columns))
 
-    def mean_estimates(self, inputs: np.ndarray) -> np.ndarray:
-        """The mean over the trees for each row of features."""
+    def leaves(self, inputs: np.ndarray) -> Iterator[np.ndarray]:
+        """For each tree, the place of the leaf that each row of features reaches."""
         # A leaf asks for feature -1. That is NaN and under no value, so the row jumps by 0.
         padded = np.column_stack([np.full(len(inputs), np.nan), inputs])
-        starts, total = 1 + padded.shape[1] * np.arange(len(inputs)), np.zeros(len(inputs))
+        starts = 1 + padded.shape[1] * np.arange(len(inputs))
         for root in self.roots:
             at = np.full(len(inputs), root)
             while (jumps := self.jumps[at]).any():
                 goes_left = padded.take(starts + self.features[at]) <= self.values[at]
                 at += np.where(goes_left, 1, jumps)
-            total += self.values[at]
-        return total / len(self.roots)
+            yield at
+
+    def mean_estimates(self, inputs: np.ndarray) -> np.ndarray:
+        """The mean over the trees for each row of features."""
+        return sum(self.values[at] for at in self.leaves(inputs)) / len(self.roots)

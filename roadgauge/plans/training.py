@@ -33,6 +33,7 @@ from roadgauge.sources.tables import load, read_table, table_path, write_report
 
 # A retrained model is judged on this many of the newest days.
 TRIAL_DAYS = 7
+REGIONAL_FOREST = ForestSettings(region_codes=64)
 
 
 def train_and_save(
@@ -101,6 +102,13 @@ def fit_forest(
     return rows.select("reading_id", "traffic_volume", "split", "prediction")
 
 
+def fit_forest_by_region(
+    spark: SparkSession, data_dir: str, settings: ForestSettings = REGIONAL_FOREST
+) -> DataFrame:
+    """Fit one forest to a large network, region by region, and predict a held-out fifth."""
+    return fit_forest(spark, data_dir, settings)
+
+
 def fit_forest_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a forest for each location, for networks too large for one forest to tell apart."""
     encoded, _ = encode_readings(load(spark, data_dir, "readings"))

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadgauge.llm.arrays import run_starts, text_bytes, text_slices
+from roadgauge.llm.arrays import MIXER, lists_of, run_starts, text_bytes, text_slices
 from roadgauge.llm.frames import whole_text, with_fields, workspace
 from roadgauge.operators.joins import lookup
 from roadgauge.sources.scratch import materialize
@@ -28,6 +28,7 @@ LONGEST_GRAM = 4
 FILLER = 0xFF
 TEXTS_PER_PRODUCT = 64
 BYTES_PER_PRODUCT = 1 << 18
+GRAMS_PER_PRODUCT = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -37,7 +38,8 @@ class KernelSettings:
     examples_per_language: int = 1000
     max_examples: int = 50_000
     landmarks: int = 256
-    # Longer texts serve as landmarks only where a language has too few others.
+    # Longer texts serve as landmarks only where a language has too few others. Such a landmark
+    # keeps as many strings as a text of this size can have, drawn from all over the text.
     landmark_bytes: int = 8192
     ridge: float = 0.01
     # Regression outputs near 0 and 1 are multiplied by this before the softmax that gives scores.
@@ -57,6 +59,31 @@ class LanguageModel:
     least_output: float = 0.0
 
 
+@dataclass(frozen=True)
+class _Presence:
+    """A sparse matrix of grams by landmarks, with ones at ``rows`` and ``columns``."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    shape: tuple[int, int]
+
+    def __getitem__(self, wanted: np.ndarray) -> np.ndarray:
+        """The rows that a boolean mask selects, as a dense matrix."""
+        dense, ones = np.zeros((wanted.sum(), self.shape[1]), np.float32), wanted[self.rows]
+        dense[wanted.cumsum()[self.rows[ones]] - 1, self.columns[ones]] = 1
+        return dense
+
+    def scale(self) -> np.ndarray:
+        """The factors that give each landmark length 1."""
+        return np.bincount(self.columns) ** -0.5
+
+    def kernels(self) -> np.ndarray:
+        """The kernel of each landmark with each other one."""
+        blocks = np.arange(self.shape[0]) // GRAMS_PER_PRODUCT
+        parts = (self[blocks == block] for block in range(blocks[-1] + 1))
+        return sum(part.T @ part for part in parts) * np.outer(self.scale(), self.scale())
+
+
 def fit_language_model(
     docs: DataFrame, settings: KernelSettings = KernelSettings()
 ) -> LanguageModel:
@@ -71,27 +98,18 @@ def fit_language_model(
         if not languages:
             return LanguageModel((), np.zeros(0, np.uint32), np.zeros((0, 0), np.float32))
 
-        excess = F.greatest(F.octet_length("text"), F.lit(settings.landmark_bytes))
-        turn = F.row_number().over(Window.partitionBy("lang").orderBy(excess, "draw"))
-        chosen = sample.withColumn("turn", turn).orderBy("turn", "lang")
-        landmarks = chosen.limit(max(settings.landmarks, len(languages))).toArrow()["text"]
-        landmarks = landmarks.combine_chunks()
-        owners, grams = spectrum(landmarks)
-        grams, rows = np.unique(grams, return_inverse=True)
-        presence = np.zeros((len(grams), len(landmarks)), bool)
-        presence[rows, owners] = True
-
+        grams, presence = _landmarks(sample, max(settings.landmarks, len(languages)), settings)
         parts = sample.mapInArrow(
             partial(_normal_equations, grams, presence, languages), "cell long, value double"
         )
         sums = parts.groupBy("cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")
 
-    scale = presence.sum(axis=0) ** -0.5
+    scale = presence.scale()
     gram, targets = np.hsplit(sums["value"].to_numpy().reshape(len(scale), -1), [len(scale)])
-    among_landmarks = presence_product(landmarks, grams, presence) * scale
-    alphas = np.linalg.lstsq(gram + settings.ridge * among_landmarks, targets, rcond=1e-12)[0]
+    alphas = np.linalg.lstsq(gram + settings.ridge * presence.kernels(), targets, rcond=1e-12)[0]
     weights = np.zeros((len(grams), len(languages)))
-    np.add.at(weights, rows, (settings.sharpness * scale[:, None] * alphas)[owners])
+    by_landmark = settings.sharpness * scale[:, None] * alphas
+    np.add.at(weights, presence.rows, by_landmark[presence.columns])
     least_output = settings.sharpness * settings.least_output
     return LanguageModel(tuple(languages), grams, weights.astype(np.float32), least_output)
 
@@ -139,7 +157,9 @@ def spectrum(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return found >> 32, found.astype(np.uint32)
 
 
-def presence_product(texts: pa.Array, grams: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+def presence_product(
+    texts: pa.Array, grams: np.ndarray, matrix: np.ndarray | _Presence
+) -> np.ndarray:
     """The texts' presence vectors, at length 1, times a matrix that has a row for each gram."""
     product = np.zeros((len(texts), matrix.shape[1]))
     for batch in text_slices(texts, BYTES_PER_PRODUCT, TEXTS_PER_PRODUCT):
@@ -188,11 +208,37 @@ def _sample(docs: DataFrame, settings: KernelSettings) -> DataFrame:
     return materialize(labelled.join(F.broadcast(chosen), ["lang", "draw"], "semi").distinct())
 
 
+def _landmarks(
+    sample: DataFrame, count: int, settings: KernelSettings
+) -> tuple[np.ndarray, _Presence]:
+    """The sorted grams of ``count`` texts, taking the languages in turn, and which text has which.
+
+    No text leaves the executors, only ``LONGEST_GRAM * landmark_bytes`` codes at most for each.
+    """
+    most = LONGEST_GRAM * settings.landmark_bytes
+
+    @F.arrow_udf("array<int>")
+    def grams_of(texts: pa.Array) -> pa.Array:
+        spectra = (spectrum(texts[number : number + 1])[1] for number in range(len(texts)))
+        kept = [codes[np.argsort(codes.astype(np.uint64) * MIXER)[:most]] for codes in spectra]
+        return lists_of(np.concatenate(kept).view(np.int32), np.array(list(map(len, kept))))
+
+    excess = F.greatest(F.octet_length("text"), F.lit(settings.landmark_bytes))
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy(excess, "draw")).alias("turn")
+    chosen = sample.select("lang", "draw", turn).orderBy("turn", "lang").limit(count)
+    texts = sample.join(F.broadcast(chosen), ["lang", "draw"])
+    found = texts.select("turn", "lang", grams_of("text").alias("grams")).toArrow()
+    lists = found.sort_by([("turn", "ascending"), ("lang", "ascending")])["grams"].combine_chunks()
+    grams, rows = np.unique(lists.flatten().to_numpy().view(np.uint32), return_inverse=True)
+    columns = lists.value_parent_indices().to_numpy().astype(np.int32)
+    return grams, _Presence(rows.astype(np.int32), columns, (len(grams), len(lists)))
+
+
 def _normal_equations(
-    grams: np.ndarray, presence: np.ndarray, languages: list[str], batches: Iterator[pa.RecordBatch]
+    grams: np.ndarray, presence: _Presence, languages: list[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """A partition's share of K'K beside K'Y, where K holds the kernels with the landmarks."""
-    scale = presence.sum(axis=0) ** -0.5
+    scale = presence.scale()
     sums = np.zeros((len(scale), len(scale) + len(languages)))
     for batch in batches:
         kernels = presence_product(batch["text"], grams, presence) * scale

@@ -74,6 +74,16 @@ def test_few_landmarks_tell_held_out_texts_apart_and_odd_rows_are_undetermined(s
     assert identify_languages(documents(spark, []), model).collect() == []
 
 
+def test_landmarks_stay_small_when_every_example_is_very_long(spark):
+    training = [(prose(n, 30_000, lang), lang) for lang in SYLLABLES for n in range(3)]
+    bounds = KernelSettings(landmarks=len(SYLLABLES), landmark_bytes=16)
+    model = fit_language_model(labelled(spark, training), bounds)
+    assert len(model.grams) <= len(SYLLABLES) * 4 * 16
+    docs = documents(spark, [prose("new", 500, lang) for lang in SYLLABLES])
+    rows = identify_languages(docs, model).orderBy("doc_id").collect()
+    assert [row.lang_pred for row in rows] == list(SYLLABLES)
+
+
 def test_without_labels_every_text_is_undetermined(spark):
     model = fit_language_model(labelled(spark, []))
     row = identify_languages(documents(spark, ["words"]), model).first()

@@ -5,6 +5,7 @@ thresholds add up to ``max_distance - m + 1``, two fingerprints within ``max_dis
 within the threshold in at least one partition (Qin et al., ICDE 2018). Every such allocation finds
 every neighbour, so each fingerprint may take the one that is cheapest for it. Correlated bits are
 kept together. A common pattern then crowds only its own partition, which a threshold of -1 skips.
+Pages of one template crowd all narrow partitions at once, and get fewer and wider ones instead.
 """
 
 from collections.abc import Iterator, Sequence
@@ -46,6 +47,42 @@ def partition_count(size: int, max_distance: int) -> int:
     return min(range(1, max_distance + 2), key=cost)
 
 
+def cheapest_partitions(
+    together: np.ndarray, sample: np.ndarray, size: int, max_distance: int
+) -> list[list[int]]:
+    """The partitions in which a ``sample`` of the ``size`` distinct fingerprints searches cheapest.
+
+    This starts from :func:`partition_count`, and tries fewer for as long as their probes alone cost
+    less than the best so far. A single partition meets only true neighbours, so however large a
+    crowd grows, the mean cost of the false candidates stays under the price of those probes.
+    """
+    best, least = [], np.inf
+    for count in range(partition_count(size, max_distance), 0, -1):
+        partitions = group_bits(together, size, count)
+        if search_cost(partitions, sample[:1], size, max_distance) >= least:
+            break
+        if (cost := search_cost(partitions, sample, size, max_distance)) < least:
+            best, least = partitions, cost
+    return best
+
+
+def search_cost(
+    partitions: Sequence[Sequence[int]], sample: np.ndarray, size: int, max_distance: int
+) -> float:
+    """What a fingerprint pays for probes and candidates on average, at its cheapest thresholds."""
+    rows, radii = np.arange(len(sample))[:, None], range(max_distance + 1)
+    costs = np.zeros((len(sample), len(partitions), max_distance + 2))
+    for number, bits in enumerate(partitions):
+        own = sample & _flips(bits, len(bits))[0]
+        apart = distances(own[:, None], own)
+        others = np.column_stack([(apart <= radius).sum(axis=1) - 1 for radius in radii])
+        probes = np.array([_ball_size(len(bits), radius) for radius in radii], float)
+        shares = np.maximum(others / max(len(sample) - 1, 1), probes / 2.0 ** len(bits))
+        costs[:, number, 1:] = PROBE_COST * probes + size * shares
+    paid = costs[rows, np.arange(len(partitions)), allocate(costs) + 1]
+    return paid.sum() / max(len(sample), 1)
+
+
 def group_bits(together: np.ndarray, size: int, count: int) -> list[list[int]]:
     """Split the bits into ``count`` partitions, each as strongly correlated within as possible.
 

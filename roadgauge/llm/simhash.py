@@ -2,6 +2,7 @@
 
 1. Each text becomes a 64-bit fingerprint, and equal fingerprints are folded into one.
 2. Two sums of fixed size, bit correlations and segment histograms, plan the search (``hamming``).
+   A small sample shows how crowded the corpus is, and so how wide the partitions should be.
 3. Every fingerprint is filed in one bucket per partition, and probes the buckets that its own
    thresholds reach. A crowded bucket is cut into tiles of bounded size.
 4. A task verifies the distance of each probe to what is filed in its tile, and returns a spanning
@@ -31,6 +32,8 @@ from roadgauge.sources.scratch import materialize
 
 SHINGLES_AT_ONCE = 1 << 15
 PAIRS_AT_ONCE = 1 << 20
+# So many fingerprints choose the number of partitions. Every choice finds every link.
+PLANNING_SAMPLE = 1024
 
 
 @dataclass(frozen=True)
@@ -40,7 +43,7 @@ class SimHashSettings:
     shingle_words: int = 5
     max_distance: int = 3
     seed: int = 42
-    # Neither of these changes the result. By default the partitions suit the size of the corpus.
+    # Neither of these changes the result. By default the partitions suit the corpus.
     partitions: int | None = None
     tile_rows: int = 1024
 
@@ -134,9 +137,14 @@ def _plan_search(fingerprints: DataFrame, settings: SimHashSettings) -> ProbePla
         return (bits.T @ bits).astype(np.int64)
 
     size = fingerprints.count()
-    count = settings.partitions or hamming.partition_count(size, settings.max_distance)
     together = sum_counts(fingerprints, set_together, (BITS, BITS))
-    layout = Partitioning(hamming.group_bits(together, size, count))
+    if settings.partitions:
+        partitions = hamming.group_bits(together, size, settings.partitions)
+    else:
+        drawn = fingerprints.orderBy(F.xxhash64("fingerprint")).limit(PLANNING_SAMPLE)
+        sample = drawn.toArrow()["fingerprint"].to_numpy()
+        partitions = hamming.cheapest_partitions(together, sample, size, settings.max_distance)
+    layout = Partitioning(partitions)
     histograms = sum_counts(
         fingerprints,
         lambda batch: layout.histograms(batch["fingerprint"].to_numpy()),

@@ -152,3 +152,41 @@ def test_null_ids_repeated_rows_and_extra_columns(spark):
 
 def test_an_empty_table_has_no_groups(spark):
     assert group_by_simhash(documents(spark, [])).collect() == []
+
+
+def templated(count: int, crowd_share: float) -> np.ndarray:
+    """Distinct fingerprints, of which a share differ from one template in a tenth of their bits."""
+    random = np.random.default_rng(3)
+    flip_rates = np.where(random.random(count) < crowd_share, 0.1, 0.5)
+    bits = random.random((count, 64)) < flip_rates[:, None]
+    return np.unique(np.packbits(bits, axis=1).view("<i8"))
+
+
+def planned(sample: np.ndarray, size: int) -> list[list[int]]:
+    bits = hamming.bit_matrix(sample).astype(float)
+    return hamming.cheapest_partitions(bits.T @ bits * size / len(sample), sample, size, 3)
+
+
+def test_a_crowd_of_templated_pages_gets_wider_partitions_as_it_grows():
+    even, crowded = templated(1024, 0), templated(1024, 1 / 3)
+    assert len(planned(even, 10**7)) == 4
+    assert [len(planned(crowded, size)) for size in (10**4, 10**7, 10**11)] == [4, 2, 1]
+    for size in (10**7, 10**11):
+        wide, narrow = (planned(crowded, planned_for) for planned_for in (size, 10**4))
+        costs = [hamming.search_cost(layout, crowded, size, 3) for layout in (wide, narrow)]
+        assert costs[0] < costs[1]
+
+
+def test_the_partitions_that_a_crowd_chooses_find_the_same_groups(spark, monkeypatch):
+    values = templated(1500, 0.9)
+    table = small_table(spark, zip(values.tolist()), "fingerprint long")
+    monkeypatch.setattr(hamming, "PROBE_COST", 0.5)
+    assert len(planned(values, len(values))) < 4
+
+    expected = np.arange(len(values))
+    close = hamming.distances(values[:, None], values) <= 3
+    while (lowered := np.where(close, expected, len(values)).min(axis=1)).sum() < expected.sum():
+        expected = lowered
+    roots = dict(smallest_reachable(hamming_links(table, SimHashSettings())).collect())
+    assert [roots.get(value, value) for value in values.tolist()] == values[expected].tolist()
+    assert len(set(expected)) < len(values)

@@ -35,8 +35,9 @@ def test_every_shard_and_its_first_rows_have_the_mixture_of_the_whole(spark):
             assert all(abs(held[shard, source] - size * slots / 3003) < 3 for shard in range(7))
 
 
-def test_places_equal_a_plain_sort_by_fractional_rank(spark):
-    docs = mixture(spark).union(mixture(spark).where("doc_id % 9 = 0"))
+@pytest.mark.parametrize("copies", ["1", "if(doc_id % 9 = 0, 2, 1)", "if(doc_id = 7, 1500, 1)"])
+def test_places_equal_a_plain_sort_by_fractional_rank(spark, copies):
+    docs = mixture(spark).withColumn("copy", F.explode(F.expr(f"sequence(1, {copies})")))
     name = "to_json(array(source))"
     drawn = docs.selectExpr(name, f"xxhash64(42, {name})", "xxhash64(42, doc_id, text)", "doc_id")
     drawn, ranks, order = sorted(drawn.collect()), Counter(), []

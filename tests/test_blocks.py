@@ -4,6 +4,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,3 +95,22 @@ def test_without_a_donor_gaps_stay_and_are_reported(spark, tmp_path):
     assert sorted(result.collect()) == [(1, [], 70), (2, [], None)]
     report = spark.read.json(f"{tmp_path}/out/imputation").first().asDict()
     assert report == {"missing_before": 1, "missing_after": 1, "recovered": 0}
+
+
+def test_a_task_measures_few_exact_distances_for_each_gap(monkeypatch):
+    measured, distances_sq = [], blocks._distances_sq
+
+    def counted(points, donors):
+        result = distances_sq(points, donors)
+        measured.append(result.size)
+        return result
+
+    monkeypatch.setattr(blocks, "_distances_sq", counted)
+    axes, points = list("abcdefgh"), np.random.default_rng(1).random((8, 4_400))
+    numbers = dict.fromkeys(["rank", "donor", "value"], np.arange(4_400))
+    table = pa.table({**dict(zip(axes, points)), **numbers, "radius": np.full(4_400, np.inf)})
+    found = blocks._search_block(axes, 5, table[4_000:], table[:4_000])
+    apart = np.square(points[:, 4_000:, None] - points[:, None, :4_000]).sum(axis=0)
+    chosen = [[one["donor"] for one in row] for row in found["neighbours"].to_pylist()]
+    assert chosen == apart.argsort(axis=1)[:, :5].tolist()
+    assert sum(measured) < 50 * 400

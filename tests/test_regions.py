@@ -101,3 +101,13 @@ def test_held_out_accuracy_by_region(spark, medium_dir):
     settings = ForestSettings(trees=10, region_codes=8)
     rows = training.fit_forest_by_region(spark, medium_dir, settings)
     assert rows.agg(*error_measures("traffic_volume", "prediction")).first().r2 > 0.85
+
+
+def test_the_regions_of_a_large_network_are_not_fitted_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr("pyspark.ml.regression.RandomForestRegressor.fit", None)
+    rows = spark.range(12_000).selectExpr("id % 200 as location_code", "id div 6000 as hour_of_day")
+    rows = rows.selectExpr("*", "location_code div 25 * 37 % 11 + 50 * hour_of_day as y")
+    forest = fit_forest(rows, "y", ForestSettings(trees=3, max_depth=4, region_codes=50), INPUTS)
+    predicted = forest.predict(rows).collect()
+    assert [row.prediction for row in predicted] == pytest.approx([row.y for row in predicted])
+    assert (forest.facts.regions, forest.facts.nodes) == (4, 3 * 31)

@@ -7,17 +7,14 @@ feature contribution method", 2013). The roots' mean plus all contributions is t
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadgauge.models.forest import Forest
 from roadgauge.operators.joins import lookup
+from roadgauge.session import shuffle_partitions
 from roadgauge.sources.scratch import materialize
 
-_LEAF = ["grove", "tree", "node"]
-
 
 def effect_columns(features: Sequence[str]) -> list[str]:
     """The names of the parts that add up to an estimate."""
@@ -27,34 +24,9 @@ def effect_columns(features: Sequence[str]) -> list[str]:
 def explain(forest: Forest, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the :func:`effect_columns` to encoded rows."""
     features = forest.features
-    reached = materialize(forest.leaves_reached(materialize(rows.select(features).distinct())))
-    parts = lookup(reached, _leaf_effects(forest.nodes(), features), _LEAF, features)
-    means = [F.avg(name).alias(name) for name in effect_columns(features)]
-    return lookup(rows, materialize(parts.groupBy(features).agg(*means)), features, keys)
-
-
-def _leaf_effects(nodes: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The parts of every leaf's estimate."""
-    names = effect_columns(features)
-    layout = ", ".join([*[f"{key} int" for key in _LEAF], *[f"{name} double" for name in names]])
-    trees = nodes.groupBy("grove", "tree")
-    return materialize(trees.applyInPandas(lambda tree: _walk_tree(tree, names), layout))
-
-
-def _walk_tree(nodes: pd.DataFrame, names: Sequence[str]) -> pd.DataFrame:
-    """Add up the moves from the root of one tree, a level at a time. Node ids are in pre-order."""
-    nodes = nodes.sort_values("node", ignore_index=True)
-    estimate, feature, left, right = (
-        nodes[name].to_numpy() for name in ("estimate", "feature", "left", "right")
-    )
-    effects = np.zeros((len(nodes), len(names)))
-    effects[0, 0] = estimate[0]
-    level = np.array([0])
-    while len(parents := level[left[level] >= 0]):
-        for children in (left[parents], right[parents]):
-            effects[children] = effects[parents]
-            effects[children, 1 + feature[parents]] += estimate[children] - estimate[parents]
-        level = np.concatenate([left[parents], right[parents]])
-
-    leaves = nodes.loc[left < 0, _LEAF]
-    return leaves.join(pd.DataFrame(effects, columns=names))
+    # Asking the trees costs far more than these narrow rows suggest, so all cores get some.
+    cells = rows.select(features).distinct()
+    cells = cells.repartition(shuffle_partitions(rows.sparkSession), *features)
+    explained = materialize(cells.withColumn("effects", forest.effects()))
+    parts = [F.col("effects")[n].alias(name) for n, name in enumerate(effect_columns(features))]
+    return lookup(rows, explained.select(*features, *parts), features, keys)

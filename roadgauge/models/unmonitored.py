@@ -8,9 +8,9 @@ The model is a set of sums, so leaving one location out is a subtraction and all
 cross-validated in one pass. The sums are decimals, which makes that subtraction exact.
 """
 
-from collections.abc import Sequence
+import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadgauge.functions.baseline import WEATHER_FACTORS
@@ -18,7 +18,7 @@ from roadgauge.functions.clock import HOURS_PER_DAY
 from roadgauge.functions.columns import positive_ratio
 from roadgauge.operators.joins import lookup
 from roadgauge.operators.slots import observed
-from roadgauge.session import shuffle_partitions
+from roadgauge.session import partitions_for
 from roadgauge.sources.scratch import materialize
 
 SITUATIONS = {
@@ -44,11 +44,14 @@ def forecast_unmonitored(readings: DataFrame, locations: DataFrame) -> DataFrame
     evidence = evidence.agg(
         F.count("*").alias("observed_rows"), F.avg("traffic_volume").alias("mean_actual")
     )
-    grid = planned_sizes(locations).repartition(shuffle_partitions(readings.sparkSession), key[0])
+    grid_rows = locations.count() * math.prod(map(len, SITUATIONS.values()))
+    tasks = partitions_for(readings.sparkSession, grid_rows)
+    grid = planned_sizes(locations).repartition(tasks, "location_id")
     for name, values in SITUATIONS.items():
         grid = grid.withColumn(name, F.explode(F.lit(values)))
     terms = F.col("mean_actual"), F.col("planned"), F.lit(1)
-    grid = grid.join(evidence, key, "left").withColumns(
+    evidence = evidence.repartition(tasks, *key).hint("merge")
+    grid = grid.repartition(tasks, *key).join(evidence, key, "left").withColumns(
         {
             name: F.when(F.isnotnull("mean_actual"), term).otherwise(0).cast("decimal(26, 6)")
             for name, term in zip(_SUMS, terms)
@@ -57,20 +60,21 @@ def forecast_unmonitored(readings: DataFrame, locations: DataFrame) -> DataFrame
     grid = materialize(grid.fillna({"observed_rows": 0}))
 
     network = grid.groupBy(*SITUATIONS).agg(*[F.sum(name).alias(f"all_{name}") for name in _SUMS])
-    rows = lookup(grid, materialize(network), list(SITUATIONS), ["location_id"])
+    network = materialize(network)
+    # A key that is never null, so that the join below loses no row.
+    grid = grid.withColumn("site", F.concat_ws("/", "location_id", F.lit("")))
+    rows = lookup(grid.repartition(tasks, "site"), network, list(SITUATIONS), ["location_id"])
     rows = rows.withColumns({name: F.col(f"all_{name}") - F.col(name) for name in _SUMS})
+    rows = rows.join(materialize(_separate_rates(rows)).hint("merge"), "site")
 
-    overall = _rate_within([])
-    prior = overall
+    prior = overall = F.col("rates")["all"]
     for name in SITUATIONS:
-        prior *= F.coalesce(positive_ratio(_rate_within([name]), overall), F.lit(1.0))
+        prior *= F.coalesce(positive_ratio(F.col("rates")[_effect(name)], overall), F.lit(1.0))
     witnesses = F.col("witnesses").cast("double")
     seen = witnesses * F.zeroifnull(_rate(F.col("volume"), F.col("size")))
     rate = (seen + PRIOR_LOCATIONS * prior) / (witnesses + PRIOR_LOCATIONS)
     predicted = F.col("planned") * F.when(rate < 0, 0.0).otherwise(rate)
-    return rows.repartition("location_id").select(
-        *key, "observed_rows", "mean_actual", predicted.alias("predicted_volume")
-    )
+    return rows.select(*key, "observed_rows", "mean_actual", predicted.alias("predicted_volume"))
 
 
 def planned_sizes(locations: DataFrame) -> DataFrame:
@@ -90,10 +94,18 @@ def planned_sizes(locations: DataFrame) -> DataFrame:
     return classed.select("location_id", F.coalesce("base", "usual", fallback).alias("planned"))
 
 
-def _rate_within(alike: Sequence[str]) -> Column:
-    """The other locations' volume per unit of size, over the situations that agree in ``alike``."""
-    situations = Window.partitionBy("location_id", *alike)
-    return _rate(F.sum("volume").over(situations), F.sum("size").over(situations))
+def _separate_rates(rows: DataFrame) -> DataFrame:
+    """For each site, a map of the others' volume per unit of size, by effect and over ``all``."""
+    sets = [["site"], *[["site", name] for name in SITUATIONS]]
+    rate = _rate(F.sum("volume"), F.sum("size")).alias("rate")
+    rates = rows.groupingSets(sets, "site", *SITUATIONS).agg(rate)
+    entry = F.struct(F.coalesce(*map(_effect, SITUATIONS), F.lit("all")), "rate")
+    return rates.groupBy("site").agg(F.map_from_entries(F.collect_list(entry)).alias("rates"))
+
+
+def _effect(name: str) -> Column:
+    """A short name for the row's value of one part of the situation."""
+    return F.concat(F.lit(f"{list(SITUATIONS).index(name)}="), F.col(name).cast("string"))
 
 
 def _rate(volume: Column, size: Column) -> Column:

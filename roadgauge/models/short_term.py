@@ -45,26 +45,31 @@ def forecast_hours(
     memories = [in_time.rangeBetween(1 - hours, 0) for hours in MEMORY_HOURS]
     volume = F.col("traffic_volume").cast("double")
     levels = [F.sum(volume).over(memory) / F.sum("shape").over(memory) for memory in memories]
+    outcome = F.struct("traffic_volume", "shape")
+    later = [F.first(outcome).over(in_time.rangeBetween(hours, hours)) for hours in horizons]
     origins = shapes.attach(rows).select(
         "location_id",
         F.col("reading_ts").alias("origin_ts"),
         F.col("traffic_volume").alias("last_volume"),
         *[_drawn_in(level, levels[-1]).alias(name) for level, name in zip(levels, _LEVELS)],
+        F.array(later).alias("later"),
     )
-    ahead = materialize(origins).withColumn("horizon_hours", F.explode(F.lit(list(horizons))))
+    ahead = materialize(origins).select("*", F.posexplode("later").alias("step", "outcome"))
+    hours_ahead = F.lit(list(horizons))[F.col("step")]
+    ahead = ahead.select("*", "outcome.*", hours_ahead.alias("horizon_hours"))
     ahead = ahead.withColumn("reading_ts", plus_hours("origin_ts", F.col("horizon_hours")))
-    ahead = materialize(shapes.attach(calendars.attach(ahead, SLOT)).join(slots, SLOT, "left"))
 
     blend = first_match(
         (F.col("horizon_hours") == horizon, sum(F.col(n) * w for n, w in zip(_LEVELS, weights)))
         for horizon, weights in _blends(ahead.where(is_past), horizons).items()
     )
-    return ahead.where(hour_number("origin_ts") >= first_hour).select(
+    tested = ahead.where(hour_number("origin_ts") >= first_hour).withColumn("blend", blend)
+    return shapes.attach(calendars.attach(tested, SLOT)).select(
         "location_id",
         "origin_ts",
         "horizon_hours",
         "last_volume",
-        F.greatest(blend * F.col("shape"), F.lit(0.0)).alias("predicted_volume"),
+        F.greatest(F.col("blend") * F.col("shape"), F.lit(0.0)).alias("predicted_volume"),
         F.col("traffic_volume").alias("actual_volume"),
     )
 
@@ -92,8 +97,8 @@ class _Shapes:
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``shape``, which is positive also where nothing was learned."""
-        rows = lookup(rows, self._network, _KIND_OF_HOUR, SLOT)
         rows = lookup(rows, self._own, ["location_id", *_KIND_OF_HOUR], ["reading_ts"])
+        rows = lookup(rows, self._network, _KIND_OF_HOUR, SLOT)
         seen = F.zeroifnull("seen")
         total = seen * F.zeroifnull("own") + NETWORK_WEIGHT * F.coalesce("network", F.lit(1.0))
         event = F.when(F.col("is_major_event") == 1, self._event_factor).otherwise(1.0)

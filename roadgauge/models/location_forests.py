@@ -59,7 +59,7 @@ def _fit_location(
     weight = drawn.ravel().astype(float)
     total = (drawn * cells["prediction"].fillna(0).to_numpy()).ravel()
     ranks = [np.unique(cells[name], return_inverse=True)[1] for name in features]
-    columns = [np.tile(rank, settings.trees) for rank in ranks]
+    columns = np.tile(ranks, settings.trees)
 
     node = np.repeat(np.arange(settings.trees), len(cells))
     for _ in range(settings.max_depth):
@@ -74,30 +74,40 @@ def _fit_location(
 
 def _best_splits(
     node: np.ndarray,
-    columns: Sequence[np.ndarray],
+    columns: np.ndarray,
     weight: np.ndarray,
     total: np.ndarray,
     min_leaf_rows: int,
 ) -> np.ndarray:
     """Whether each cell goes right under its node's best split; false where no split helps."""
-    nodes = node.max() + 1
-    best_gain = np.zeros(nodes)
-    goes_right = np.zeros(len(node), dtype=bool)
-    for column in columns:
-        width = column.max() + 1
-        left_weight, left_total = (
-            np.bincount(node * width + column, amount, nodes * width).reshape(nodes, -1).cumsum(1)
-            for amount in (weight, total)
+    # Most deep nodes hold a single drawn cell or too few rows, and need no histogram.
+    drawn = np.flatnonzero(weight)
+    is_open = (np.bincount(node[drawn]) > 1) & (np.bincount(node, weight) >= 2 * min_leaf_rows)
+    drawn, nodes, number = drawn[is_open[node[drawn]]], is_open.sum(), np.cumsum(is_open) - 1
+    if not nodes:
+        return np.zeros(len(node), dtype=bool)
+    owner, amounts = number[node[drawn]], (weight[drawn], total[drawn])
+    best_gain, feature, limit = np.zeros(nodes), np.zeros(nodes, int), np.full(nodes, len(node))
+    for index, column in enumerate(columns.take(drawn, axis=1)):
+        bins, width = column * nodes + owner, column.max() + 1
+        weights, totals = (
+            np.bincount(bins, amount, width * nodes).reshape(width, -1) for amount in amounts
         )
-        right_weight = left_weight[:, -1:] - left_weight
-        right_total = left_total[:, -1:] - left_total
-        gain = np.divide(
-            (left_total * right_weight - right_total * left_weight) ** 2,
-            left_weight * right_weight,
-            out=np.zeros_like(left_weight),
-            where=np.minimum(left_weight, right_weight) >= min_leaf_rows,
-        )
-        better = gain.max(axis=1) > best_gain
-        goes_right = np.where(better[node], column > gain.argmax(axis=1)[node], goes_right)
-        best_gain = np.maximum(best_gain, gain.max(axis=1))
-    return goes_right
+        is_cut = weights > 0
+        for value in range(1, width):
+            weights[value] += weights[value - 1]
+            totals[value] += totals[value - 1]
+        is_cut &= (weights >= min_leaf_rows) & (weights <= weights[-1] - max(min_leaf_rows, 1))
+        cuts = np.flatnonzero(is_cut)
+        value, cut_node = np.divmod(cuts, nodes)
+        left_weight, left_total = weights.take(cuts), totals.take(cuts)
+        right_weight = weights[-1].take(cut_node) - left_weight
+        right_total = totals[-1].take(cut_node) - left_total
+        spread = (left_total * right_weight - right_total * left_weight) ** 2
+        gain, earlier = spread / (left_weight * right_weight), best_gain.take(cut_node)
+        np.maximum.at(best_gain, cut_node, gain)
+        wins = np.flatnonzero((gain > earlier) & (gain == best_gain.take(cut_node)))
+        feature[cut_node[wins]], limit[cut_node[wins]] = index, width
+        np.minimum.at(limit, cut_node[wins], value[wins])
+    own = number[node]
+    return is_open[node] & (columns[feature[own], np.arange(len(node))] > limit[own])

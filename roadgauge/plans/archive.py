@@ -1,12 +1,12 @@
 """One clean hourly table for training, from the noisy archive and the older CSV exports."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadgauge.functions.clock import hour_start
 from roadgauge.functions.columns import first_match
 from roadgauge.operators.context import Calendars, attach_baseline, enrich_locations
-from roadgauge.operators.ordering import exact_medians, number_rows
+from roadgauge.operators.ordering import number_rows
 from roadgauge.operators.slots import SLOT
 from roadgauge.session import run_together
 from roadgauge.sources import csv_exchange
@@ -34,14 +34,15 @@ def rebuild_clean_archive(
     with scratch_scope(spark):
         rows = materialize(_with_reasons(_pooled(spark, data_dir), locations, calendars))
         is_usable = F.isnull("reason") | (F.col("reason") == "implausible_volume")
-        hours = calendars.attach(_hourly(rows.where(is_usable)), SLOT)
-        named = enrich_locations(hours, locations.select("location_id", *DISPLAY_COLUMNS), SLOT)
-        clean = materialize(named.select(*READING_COLUMNS, "source_rows", "implausible_rows"))
-        numbered = number_rows(clean, ["reading_ts", "location_id"], "reading_id")
+        # The hours are numbered while they are narrow, so that no context is sorted or shuffled.
+        hours = number_rows(_hourly(rows.where(is_usable)), SLOT[::-1], "reading_id")
+        register = locations.select("location_id", *DISPLAY_COLUMNS)
+        named = enrich_locations(calendars.attach(hours, SLOT), register, SLOT)
+        numbered = named.select(*READING_COLUMNS, "source_rows", "implausible_rows", "reading_id")
         summary = rows.agg(
             F.count("*").alias("rows_read"),
             F.count_if(~is_usable).alias("rows_set_aside"),
-            F.lit(clean.count()).alias("rows_written"),
+            F.lit(named.count()).alias("rows_written"),
         )
         stored, *_ = run_together(
             spark,
@@ -83,10 +84,23 @@ def _with_reasons(rows: DataFrame, locations: DataFrame, calendars: Calendars) -
 
 
 def _hourly(rows: DataFrame) -> DataFrame:
-    plausible = rows.where(F.isnull("reason")).select(*SLOT, "traffic_volume").distinct()
-    medians = exact_medians(plausible, SLOT, "traffic_volume")
-    counts = rows.groupBy(SLOT).agg(
-        F.count("*").alias("source_rows"), F.count("reason").alias("implausible_rows")
+    """Each slot's counts and the median of its distinct plausible volumes, from one histogram."""
+    plausible = F.when(F.isnull("reason"), F.col("traffic_volume")).alias("volume")
+    histogram = rows.groupBy(*SLOT, plausible).agg(
+        F.count("*").alias("rows"), F.count("reason").alias("implausible")
     )
-    hours = counts.join(medians.select(*SLOT, "median"), SLOT, "left")
-    return materialize(hours.withColumn("traffic_volume", F.col("median").try_cast("long")))
+    by_volume = Window.partitionBy(SLOT).orderBy(F.asc_nulls_last("volume"))
+    whole = by_volume.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = histogram.withColumns(
+        {"below": F.row_number().over(by_volume) - 1, "size": F.count("volume").over(whole)}
+    )
+    lower, upper = (
+        F.max(F.when(F.expr(f"below = {place}"), F.col("volume").cast("double")))
+        for place in ("(size - 1) div 2", "size div 2")
+    )
+    hours = ranked.groupBy(SLOT).agg(
+        F.sum("rows").alias("source_rows"),
+        F.sum("implausible").alias("implausible_rows"),
+        ((lower + upper) / 2).try_cast("long").alias("traffic_volume"),
+    )
+    return materialize(hours)

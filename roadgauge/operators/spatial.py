@@ -49,17 +49,11 @@ def nearest_slots(
     """
     places = positions(locations)
     radii = _search_radii(places, radius_m)
-    seekers = seekers.select(SLOT).join(places, "location_id")
+    seekers = _with_positions(seekers.select(SLOT), places)
     # Of the locations on one spot only the first few can be chosen; one more may be the seeker.
-    on_spot = Window.partitionBy("reading_ts", "latitude", "longitude").orderBy("location_id")
-    offers = materialize(
-        offers.select(*SLOT, "volume")
-        .join(places, "location_id")
-        .withColumn("place", F.row_number().over(on_spot))
-        .where(F.col("place") <= k + 1)
-        .withColumnRenamed("location_id", "other_id")
-        .select("reading_ts", "other_id", *_as_other("volume", *POSITION))
-    )
+    offers = _first_on_each_spot(offers.select(*SLOT, "volume"), places, k + 1)
+    offers = offers.withColumnRenamed("location_id", "other_id")
+    offers = offers.select("reading_ts", "other_id", *_as_other("volume", *POSITION))
 
     complete = []
     for radius in radii[:-1]:
@@ -104,6 +98,21 @@ def linked_zones(slots: DataFrame, locations: DataFrame, link_m: float) -> DataF
     return lookup(members, zones, ["reading_ts", "zone"], ["location_id"]).drop("zone")
 
 
+def _with_positions(slots: DataFrame, places: DataFrame) -> DataFrame:
+    """Add positions in order of location, in which a shuffle compresses their repeats away."""
+    return slots.join(places.hint("merge"), "location_id")
+
+
+def _first_on_each_spot(slots: DataFrame, places: DataFrame, count: int) -> DataFrame:
+    """The slots with their positions, but of those in one hour and spot only the first few."""
+    spot = ["latitude", "longitude"]
+    places = places.withColumn("is_crowded", F.count("*").over(Window.partitionBy(spot)) > count)
+    placed = materialize(_with_positions(slots, places))
+    turn = F.row_number().over(Window.partitionBy("reading_ts", *spot).orderBy("location_id"))
+    first = placed.where("is_crowded").withColumn("turn", turn).where(F.col("turn") <= count)
+    return placed.where("not is_crowded").union(first.drop("turn")).drop("is_crowded")
+
+
 def _search_radii(places: DataFrame, radius_m: float) -> list[float]:
     """Ascending radii up to ``radius_m``, from the largest at which no cube is crowded."""
     spots = places.select(*AXES).distinct()

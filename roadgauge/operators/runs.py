@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from roadgauge.functions.clock import hour_from_number, hour_number
 from roadgauge.functions.volume import HIGH_FROM
+from roadgauge.session import partitions_for
+from roadgauge.sources.scratch import materialize
 
 
 def high_traffic_runs(slots: DataFrame, threshold: float = HIGH_FROM) -> DataFrame:
@@ -21,7 +23,15 @@ def high_traffic_runs(slots: DataFrame, threshold: float = HIGH_FROM) -> DataFra
 
 def constant_runs(slots: DataFrame, min_hours: int) -> DataFrame:
     """Each run of at least so many consecutive slots that all have the same ``volume``."""
-    return _runs(slots, ["location_id", "volume"]).where(F.col("duration_hours") >= min_hours)
+    slots, alike = materialize(slots), ["location_id", "volume"]
+    slots = slots.repartition(partitions_for(slots.sparkSession, slots.count()), "location_id")
+    if min_hours > 1:
+        # Nearly every slot is a run of its own, and is dropped before it takes up a group.
+        in_time = Window.partitionBy(*alike).orderBy("reading_ts")
+        hour = hour_number("reading_ts")
+        nearest = F.least(hour - F.lag(hour).over(in_time), F.lead(hour).over(in_time) - hour)
+        slots = slots.withColumn("nearest", nearest).where("nearest <= 1 or reading_ts is null")
+    return _runs(slots, alike).where(F.col("duration_hours") >= min_hours)
 
 
 def lost_runs(slots: DataFrame, locations: DataFrame, hours: range) -> DataFrame:

@@ -5,9 +5,10 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import RandomForestRegressor
 
-from roadgauge.models import slabs
+from roadgauge.models import slabs, splits
 from roadgauge.models.forest import ForestSettings, fit_forest
 from roadgauge.session import small_table
+from tests.work import stored_steps
 
 INPUTS = ["hour", "location_code", "flag"]
 
@@ -56,3 +57,44 @@ def test_a_large_network_needs_no_histograms_of_all_codes(spark, monkeypatch, tm
     assert [row.prediction for row in predicted] == [row.y for row in predicted]
     drawn = {row.weight for row in forest.nodes().where("node = 0").collect()}
     assert len(drawn) == 3 and all(8_500 < weight < 9_500 for weight in drawn)
+
+
+def test_levels_pass_on_their_orders_and_nodes_without_storing_each(spark, monkeypatch):
+    monkeypatch.setattr(slabs, "UNITS_PER_SLAB", 500)
+    monkeypatch.setattr(slabs, "BATCHES_PER_CORE", 1)
+    inputs = ["id % 5 as hour", "id div 10 as location_code", "id % 2 as flag"]
+    units = spark.range(1_000).selectExpr("0 as region", *inputs, "1L weight", "sin(id) label")
+    steps = stored_steps(monkeypatch)
+
+    def grow() -> tuple[list, int]:
+        steps.clear()
+        nodes = slabs.grow_trees(units, [1_000], "location_code", INPUTS, 2, 3, 2, seed=0).collect()
+        return sorted(nodes), sum("arrays" in columns for columns, *_ in steps)
+
+    nodes, stored = grow()
+    assert stored == 0
+    monkeypatch.setattr(slabs, "LEVELS_PER_PLAN", 1)
+    assert grow() == (nodes, 3)
+
+
+def test_arrays_travel_narrow_and_come_back_exactly():
+    values = [[-128, 127], [128], [2**31 - 1], [2**31, -1], [0.5], [3.0], [np.inf], [np.nan], []]
+    arrays = [*map(np.array, values), np.arange(10_000.0).reshape(2, -1)]
+    packed = slabs._to_bytes(arrays)
+    assert len(packed) < 25_000
+    for returned, sent in zip(slabs._from_bytes(packed), arrays, strict=True):
+        np.testing.assert_array_equal(returned, sent, strict=True)
+
+
+@pytest.mark.parametrize("spacing", [50, 100_000], ids=["dense", "sparse"])
+def test_blocks_add_up_to_the_sums_of_all_units(monkeypatch, spacing):
+    monkeypatch.setattr(splits, "UNITS_PER_BLOCK", 64)
+    draw = np.random.default_rng(2)
+    slab = splits.arrange(draw.integers(0, 40, (2, 900)), np.ones(900), draw.random(900), axis=0)
+    starts, lots = splits.first_order(slab, 1).starts, splits.bootstrap(900, 1, 0)
+    shifts, weight = spacing * draw.integers(0, 4, len(starts)), splits._DRAWS[lots].astype(float)
+    drawn = np.array([weight, weight * slab.label])
+    keys, *sums = splits._sum_by(shifts.repeat(np.diff(starts, append=900)) + slab.rank, *drawn)
+    expected = np.add.reduceat(drawn, starts, axis=1), keys, sums
+    for found, wanted in zip(splits._sum_units(slab, lots, starts, shifts), expected, strict=True):
+        np.testing.assert_array_equal(found, wanted)

@@ -1,5 +1,8 @@
 """Lists of neighbours are the widest rows of a search, and are not shuffled without need."""
 
+import pytest
+
+from roadgauge.operators.imputation import cell_fills
 from roadgauge.operators.neighbours import DonorIndex
 from tests.work import stored_steps
 
@@ -11,3 +14,11 @@ def test_gaps_at_the_ends_of_tiles_are_answered_without_merging_lists(spark, mon
     found = dict(nearest.select("location_code", "neighbours.id").collect())
     assert found == {site: [site - 1, site + 1] for site in range(1, 60, 2)}
     assert not any("collect_list" in plan for *_, plan in steps)
+
+
+def test_filling_stores_no_lists(spark, monkeypatch):
+    rows = spark.range(11).selectExpr("id", "id as location_code", "if(id < 3, id * 10, null) as y")
+    steps = stored_steps(monkeypatch)
+    fills = cell_fills(DonorIndex(rows, ["location_code"], "y", ["id"], k=1)).collect()
+    assert sorted(fills) == [(site, pytest.approx(20), site - 2) for site in range(3, 11)]
+    assert not any("neighbours" in columns for columns, *_ in steps)

@@ -32,3 +32,9 @@ def test_all_loss_rates_are_tried_at_once(spark, quarter_dir, monkeypatch):
     monkeypatch.setattr(evaluation, "train_encoded", meeting_of(3))
     with pytest.raises(AllBegun):
         evaluation.forest_sparsity_robustness(spark, quarter_dir)
+
+
+def test_months_are_backtested_at_once(spark, quarter_dir, monkeypatch):
+    monkeypatch.setattr(evaluation, "_backtest_month", meeting_of(2))
+    with pytest.raises(AllBegun):
+        evaluation.forest_time_backtest(spark, quarter_dir)

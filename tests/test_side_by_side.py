@@ -4,7 +4,7 @@ import threading
 
 import pytest
 
-from roadgauge.plans import evaluation
+from roadgauge.plans import evaluation, training
 from tests.tables import at, reading, write_folder
 
 
@@ -38,3 +38,9 @@ def test_months_are_backtested_at_once(spark, quarter_dir, monkeypatch):
     monkeypatch.setattr(evaluation, "_backtest_month", meeting_of(2))
     with pytest.raises(AllBegun):
         evaluation.forest_time_backtest(spark, quarter_dir)
+
+
+def test_the_candidate_is_fitted_beside_the_current_model(spark, quarter_dir, monkeypatch):
+    monkeypatch.setattr(training, "fit_bundle", meeting_of(2))
+    with pytest.raises(AllBegun):
+        training.retrain_and_promote(spark, quarter_dir)

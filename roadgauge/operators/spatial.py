@@ -49,7 +49,7 @@ def nearest_slots(
     """
     places = positions(locations)
     radii = _search_radii(places, radius_m)
-    seekers = _with_positions(seekers.select(SLOT), places)
+    seekers = seekers.select(SLOT)
     # Of the locations on one spot only the first few can be chosen; one more may be the seeker.
     offers = _first_on_each_spot(offers.select(*SLOT, "volume"), places, k + 1)
     offers = offers.withColumnRenamed("location_id", "other_id")
@@ -57,11 +57,11 @@ def nearest_slots(
 
     complete = []
     for radius in radii[:-1]:
-        found = _nearest_within(seekers, offers, radius, k)
+        found = _nearest_within(seekers, offers, places, radius, k)
         found = found.withColumn("found", F.count("*").over(Window.partitionBy(SLOT)))
         complete.append(materialize(found.where(F.col("found") == k).drop("found")))
         seekers = materialize(seekers.join(complete[-1], SLOT, "left_anti"))
-    result = _nearest_within(seekers, offers, radius_m, k)
+    result = _nearest_within(seekers, offers, places, radius_m, k)
     for part in complete:
         result = result.unionByName(part)
     return result
@@ -125,14 +125,23 @@ def _search_radii(places: DataFrame, radius_m: float) -> list[float]:
     return radii
 
 
-def _nearest_within(seekers: DataFrame, offers: DataFrame, radius_m: float, k: int) -> DataFrame:
+def _cubes_to_visit(places: DataFrame, reach: float) -> DataFrame:
+    """Repeat each place for those of the eight cubes around it whose locations can be in reach."""
+    extents = places.groupBy(_cube(2 * reach).alias("cube")).agg(*_extent())
+    around = places.withColumn("cube", F.explode(_cubes_around(2 * reach))).join(extents, "cube")
+    return around.where(_gap_sq() <= reach**2).select(*places.columns, "cube")
+
+
+def _nearest_within(
+    seekers: DataFrame, offers: DataFrame, places: DataFrame, radius_m: float, k: int
+) -> DataFrame:
     reach = radius_m + _MARGIN_M
     straight_sq = sum((F.col(a) - F.col(f"other_{a}")) ** 2 for a in AXES)
     by_distance = Window.partitionBy(SLOT).orderBy("distance_m", "other_id")
     # A hash makes a lighter join key than the cube, and distance weeds out any collision.
     offers = offers.withColumn("cube", F.xxhash64(_cube(2 * reach, "other_")))
     return (
-        seekers.withColumn("cube", F.explode(_cubes_around(2 * reach)))
+        _with_positions(seekers, _cubes_to_visit(places, reach))
         .withColumn("cube", F.xxhash64("cube"))
         .join(offers, ["cube", "reading_ts"])
         .where((straight_sq <= reach**2) & (F.col("location_id") != F.col("other_id")))
@@ -148,21 +157,28 @@ def _cubes_in_reach(places: DataFrame, side: float, reach: float) -> DataFrame:
     """For each location, the later cubes (``near_cube``) whose locations' extent is in reach."""
     block_side = _CUBES_PER_BLOCK * side
     cubes = places.groupBy(F.col("cube").alias("near_cube"), _cube(block_side).alias("block"))
-    extents = cubes.agg(
-        *[F.min(a).alias(f"min_{a}") for a in AXES], *[F.max(a).alias(f"max_{a}") for a in AXES]
-    )
-    gap_sq = sum(
-        F.greatest(F.col(f"min_{a}") - F.col(a), F.col(a) - F.col(f"max_{a}"), F.lit(0.0)) ** 2
-        for a in AXES
-    )
+    extents = cubes.agg(*_extent())
     return materialize(
         places.withColumn("block", F.explode(_cubes_around(block_side)))
         .join(extents, "block")
-        .where((F.col("cube") < F.col("near_cube")) & (gap_sq <= (reach + _MARGIN_M) ** 2))
+        .where((F.col("cube") < F.col("near_cube")) & (_gap_sq() <= (reach + _MARGIN_M) ** 2))
         .select("location_id", "near_cube")
     )
 
 
+def _extent() -> list[Column]:
+    """The corners of the box around a group's positions."""
+    return [F.min(a).alias(f"min_{a}") for a in AXES] + [F.max(a).alias(f"max_{a}") for a in AXES]
+
+
+def _gap_sq() -> Column:
+    """The squared distance from a position to such a box."""
+    return sum(
+        F.greatest(F.col(f"min_{a}") - F.col(a), F.col(a) - F.col(f"max_{a}"), F.lit(0.0)) ** 2
+        for a in AXES
+    )
+
+
 def _cube(side: float, prefix: str = "") -> Column:
     """The cube that holds a position."""
     return F.struct([F.floor(F.col(prefix + a) / side).alias(a) for a in AXES])

@@ -1,5 +1,6 @@
 """Map neighbours where several locations have the same coordinates."""
 
+from roadgauge.operators import spatial
 from roadgauge.operators.spatial import nearest_slots
 from roadgauge.session import small_table
 from tests.tables import at
@@ -15,3 +16,10 @@ def test_not_all_offers_are_ranked_because_one_spot_is_shared(spark, monkeypatch
     nearest = nearest_slots(slots, slots, locations, 500, k=1).select("location_id", "other_id")
     assert dict(nearest.collect()) == dict(zip("BCDEF", "CBBBB"))
     assert not any("row_number" in plan for *_, plan in steps)
+
+
+def test_seekers_are_not_sent_to_cubes_without_locations(spark):
+    places = [("A", 33.0, -42.0), ("B", 33.0, -42.0), ("C", 34.0, -42.0)]
+    locations = small_table(spark, places, "location_id string, latitude double, longitude double")
+    visits = spatial._cubes_to_visit(spatial.positions(locations), 500).collect()
+    assert sorted(row.location_id for row in visits) == ["A", "B", "C"]

@@ -98,3 +98,34 @@ def test_blocks_add_up_to_the_sums_of_all_units(monkeypatch, spacing):
     expected = np.add.reduceat(drawn, starts, axis=1), keys, sums
     for found, wanted in zip(splits._sum_units(slab, lots, starts, shifts), expected, strict=True):
         np.testing.assert_array_equal(found, wanted)
+
+
+def test_weighing_the_root_gives_the_orders_of_a_full_report():
+    draw, rule = np.random.default_rng(4), splits.Rule(features=3, axis=1, min_leaf_rows=2)
+    slab = splits.arrange(draw.integers(0, 20, (3, 900)), np.ones(900), draw.random(900), rule.axis)
+    task = slab, splits.bootstrap(900, 1, 0), splits.first_order(slab, 1), rule
+    *_, (weighed,) = splits.decide([splits.weigh(*task)], rule, only_weigh=True)
+    *_, (reported,) = splits.decide([splits.report(*task)], rule, only_weigh=True)
+    for found, wanted in zip(weighed, reported, strict=True):
+        np.testing.assert_allclose(found, wanted, rtol=1e-12)
+
+
+def test_the_small_batches_of_a_level_share_one_task_for_each_core(spark, monkeypatch):
+    inputs = ["id % 5 as hour", "id div 10 as location_code", "id % 2 as flag"]
+    units = spark.range(1_000).selectExpr("0 as region", *inputs, "1L weight", "sin(id) label")
+    counts, deal = [], type(units).repartitionById
+
+    def dealing(rows, tasks: int, column: str):
+        counts.append(tasks)
+        return deal(rows, tasks, column)
+
+    def grow() -> list:
+        counts.clear()
+        nodes = slabs.grow_trees(units, [1_000], "location_code", INPUTS, 100, 1, 2, seed=0)
+        return sorted(nodes.collect())
+
+    monkeypatch.setattr(type(units), "repartitionById", dealing)
+    nodes = grow()
+    assert max(counts) <= spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(slabs, "BATCHES_PER_TASK", 1)
+    assert grow() == nodes

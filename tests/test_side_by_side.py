@@ -1,6 +1,7 @@
 """Jobs with several forests do not wait for one fit before they begin the next."""
 
 import threading
+from types import SimpleNamespace
 
 import pytest
 
@@ -44,3 +45,10 @@ def test_the_candidate_is_fitted_beside_the_current_model(spark, quarter_dir, mo
     monkeypatch.setattr(training, "fit_bundle", meeting_of(2))
     with pytest.raises(AllBegun):
         training.retrain_and_promote(spark, quarter_dir)
+
+
+def test_a_model_is_saved_while_it_is_evaluated(spark):
+    meet = meeting_of(2)
+    run = SimpleNamespace(rows=spark.range(0), bundle=None, summary=meet)
+    with pytest.raises(AllBegun):
+        training._save_run(run, SimpleNamespace(path="model", save=meet))

@@ -70,8 +70,9 @@ def prediction_intervals(
     training = rows.where(sampling.is_train())
     calibrates = sampling.masked_rows(training, READING, CALIBRATION_SHARE)
     forest = fit_forest(training.where(~calibrates), "traffic_volume", settings)
-    margins = error_margins(forest.predict(training.where(calibrates)), "traffic_volume", COVERAGE)
-    tested = forest.predict(rows.where(~sampling.is_train()))
+    calibration = forest.predict_in_bulk(training.where(calibrates), READING)
+    margins = error_margins(calibration, "traffic_volume", COVERAGE)
+    tested = forest.predict_in_bulk(rows.where(~sampling.is_train()), READING)
     return tested[["reading_id", "traffic_volume", "prediction"]].withColumns(
         interval_columns(margins)
     )

@@ -51,6 +51,7 @@ class Workflow:
         self._dataset = f"{work_dir}/dataset"
         self._model = f"{work_dir}/model"
         self._progress = Journal(spark, f"{work_dir}/progress")
+        self._counts = Journal(spark, f"{work_dir}/counts")
 
     def finished(self) -> list[str]:
         """The stages whose output is complete and comes from the present inputs and settings."""
@@ -86,9 +87,7 @@ class Workflow:
     def log_run(self, redone: Sequence[str]) -> None:
         """Add a run to the log: which stages it redid, and what each has stored after it."""
         spark, folder = self._spark, f"{self._work_dir}/runs"
-        volume, weather = F.isnotnull("traffic_volume"), F.isnotnull("weather_condition")
-        counts = map(F.count_if, [F.lit(True), volume, weather, weather & volume])
-        built = read_export(spark, f"{self._dataset}/readings").agg(*counts).first()
+        built = self._dataset_counts()
         summary = spark.read.schema("r2 double").json(f"{self._model}/reports/summary").first()
         scored = self.scored_requests().agg(F.count("*"), F.expr("count_if(status = 'ok')")).first()
         figures = [(*built[:2], None), (*built[2:], summary.r2), (*scored, None)]
@@ -102,6 +101,21 @@ class Workflow:
         filesystem.make_folder(self._spark, f"{self._work_dir}/runs")
         return self._spark.read.schema(LOG_SCHEMA).parquet(f"{self._work_dir}/runs")
 
+    def _dataset_counts(self) -> list[int]:
+        """The stored rows: all, with a volume, with weather and with both.
+
+        Parsing the files is costly, so they are counted again only if they have changed.
+        """
+        path, journal = f"{self._dataset}/readings", self._counts
+        files, recorded = filesystem.fingerprint(self._spark, path), journal.latest()
+        if recorded.get("files") == files:
+            return recorded["rows"]
+        volume, weather = F.isnotnull("traffic_volume"), F.isnotnull("weather_condition")
+        counts = map(F.count_if, [F.lit(True), volume, weather, weather & volume])
+        rows = list(read_export(self._spark, path).agg(*counts).first())
+        journal.append({"files": files, "rows": rows})
+        return rows
+
     def _condition(self, stage: str) -> dict[str, str | None]:
         paths = [table_path(self._data_dir, table) for table in STAGE_INPUTS[stage]]
         settings = repr(self._settings) if stage == "train" else None

@@ -3,6 +3,8 @@
 from pyspark.sql import functions as F
 
 from roadgauge.models.forest import ForestSettings, fit_forest
+from roadgauge.plans import scoring
+from tests.compare import executed_plan
 
 
 def test_rows_of_one_hour_meet_in_a_task_and_keep_their_estimates(spark):
@@ -15,3 +17,8 @@ def test_rows_of_one_hour_meet_in_a_task_and_keep_their_estimates(spark):
     assert sorted(predicted.collect()) == sorted(forest.predict(rows).collect())
     visits = predicted.select("hour", F.spark_partition_id().alias("task")).distinct().collect()
     assert len({row.task for row in visits}) == 8 and len(visits) < 25 + 8
+
+
+def test_variants_of_alike_requests_are_predicted_together(spark, awkward_dir, awkward_model):
+    compared = scoring.event_what_if(spark, awkward_dir, awkward_model)
+    assert "rangepartitioning(hour_of_day" in executed_plan(compared)

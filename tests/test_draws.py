@@ -5,9 +5,12 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
-from roadgauge.models.training import prepare_training_set
+from roadgauge.models import training
+from roadgauge.models.training import TrainingSettings, prepare_training_set
 from roadgauge.operators import sampling
-from roadgauge.operators.encoding import FEATURES
+from roadgauge.operators.encoding import FEATURES, encode_readings
+from roadgauge.sources.tables import load
+from tests.tables import at, reading, write_folder
 from tests.work import stored_steps
 
 
@@ -33,3 +36,28 @@ def test_refilling_a_training_set_draws_no_tickets_again(spark, monkeypatch):
     steps = stored_steps(monkeypatch)
     assert prepare_training_set(encoded).rows.where("masked and label >= 0").count() == 120
     assert sum("md5" in plan for *_, plan in steps) == 1
+
+
+@pytest.fixture(scope="module")
+def gappy_dir(tmp_path_factory) -> str:
+    """Three locations with 100 readings each, of which every tenth has no volume."""
+    rows = [reading(n, "ABC"[n % 3], at(n // 3), n if n % 10 else None) for n in range(300)]
+    return write_folder(tmp_path_factory.mktemp("gappy"), readings=rows)
+
+
+@pytest.mark.parametrize("split_first", [False, True])
+def test_training_stores_mask_and_split_with_the_codes(spark, gappy_dir, monkeypatch, split_first):
+    readings, taught = load(spark, gappy_dir, "readings"), []
+    settings = TrainingSettings(split_first=split_first)
+    expected = prepare_training_set(encode_readings(readings)[0], settings).rows
+
+    def fit(rows, *_):
+        taught.extend(rows.collect())
+        raise InterruptedError
+
+    monkeypatch.setattr(training, "fit_forest", fit)
+    steps = stored_steps(monkeypatch)
+    with pytest.raises(InterruptedError):
+        training.train(readings, settings)
+    assert sorted(taught) == sorted(expected.where("split = 'train'").collect())
+    assert all("masked" in columns for columns, *_ in steps if "traffic_volume" in columns)

@@ -2,8 +2,11 @@
 
 from pyspark.sql import functions as F
 
+from roadgauge.models.bundle import ModelStore
 from roadgauge.models.forest import ForestSettings, fit_forest
+from roadgauge.models.scoring import score_requests
 from roadgauge.plans import scoring
+from roadgauge.sources.tables import load
 from tests.compare import executed_plan
 
 
@@ -22,3 +25,12 @@ def test_rows_of_one_hour_meet_in_a_task_and_keep_their_estimates(spark):
 def test_variants_of_alike_requests_are_predicted_together(spark, awkward_dir, awkward_model):
     compared = scoring.event_what_if(spark, awkward_dir, awkward_model)
     assert "rangepartitioning(hour_of_day" in executed_plan(compared)
+
+
+def test_markers_are_predicted_together_and_keep_their_volumes(spark, awkward_dir, awkward_model):
+    markers = scoring.scenario_map_markers(spark, awkward_dir, model=awkward_model)
+    assert "rangepartitioning(hour_of_day" in executed_plan(markers)
+    tables = (load(spark, awkward_dir, name).distinct() for name in ("scenarios", "locations"))
+    plain = score_requests(ModelStore(spark, awkward_model).load(), *tables).where("status = 'ok'")
+    volumes = ["request_id", "predicted_volume"]
+    assert sorted(markers[volumes].collect()) == sorted(plain[volumes].collect())

@@ -1,6 +1,7 @@
 """Rows that are filled on their way through the tiles get exactly the fills of their cells."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -62,3 +63,14 @@ def test_columns_that_cannot_travel_through_a_tile_are_kept(spark):
     rows = spark.range(2).selectExpr("id", "id as site", "nullif(id, 0) as y", *extras)
     filled = knn_impute(rows, "y", ["id"], ["site"], k=1, axis="site").where("id = 0").first()
     assert (filled.notes, filled.tile, filled.filled_volume) == ({0: "a"}, 0, 1)
+
+
+def test_tiles_are_sorted_by_one_number_which_parties_may_share(spark, monkeypatch):
+    volume = "if(id between 60 and 500 or id % 2 = 0, null, id) y"
+    rows = spark.range(600).selectExpr("id", "id div 3 - 50 site", "id % 3 hour", volume)
+    steps = stored_steps(monkeypatch)
+    filled = sorted(knn_impute(rows, "y", ["id"], INPUTS, axis="site").collect())
+    first_pass = next(plan for *_, plan in steps if "fill_tile" in plan)
+    assert re.findall(r"Sort \[(\w+)#\w+ ASC NULLS FIRST\]", first_pass) == ["party"] * 2
+    monkeypatch.setattr(neighbours, "_PARTIES_PER_TILE", 2)
+    assert sorted(knn_impute(rows, "y", ["id"], INPUTS, axis="site").collect()) == filled

@@ -61,3 +61,13 @@ def test_training_stores_mask_and_split_with_the_codes(spark, gappy_dir, monkeyp
         training.train(readings, settings)
     assert sorted(taught) == sorted(expected.where("split = 'train'").collect())
     assert all("masked" in columns for columns, *_ in steps if "traffic_volume" in columns)
+
+
+def test_drawn_readings_are_not_copied_and_give_the_same_reports(spark, gappy_dir, monkeypatch):
+    expected = prepare_training_set(encode_readings(load(spark, gappy_dir, "readings"))[0])
+    steps = stored_steps(monkeypatch)
+    prepared = prepare_training_set(expected.rows.drop("label"), is_drawn=True)
+    assert max(count for _, count, _ in steps) < 300
+    assert sorted(prepared.rows.collect()) == sorted(expected.rows.collect())
+    for name, report in expected.reports.items():
+        assert prepared.reports[name].first().asDict() == report.first().asDict()

@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadgauge.models import training
+from roadgauge.models.forest import ForestSettings
 from roadgauge.models.training import TrainingSettings, prepare_training_set
 from roadgauge.operators import sampling
 from roadgauge.operators.encoding import FEATURES, encode_readings
+from roadgauge.plans import evaluation
 from roadgauge.sources.tables import load
 from tests.tables import at, reading, write_folder
 from tests.work import stored_steps
@@ -71,3 +73,10 @@ def test_drawn_readings_are_not_copied_and_give_the_same_reports(spark, gappy_di
     assert sorted(prepared.rows.collect()) == sorted(expected.rows.collect())
     for name, report in expected.reports.items():
         assert prepared.reports[name].first().asDict() == report.first().asDict()
+
+
+def test_a_hold_out_stores_the_observed_readings_once(spark, gappy_dir, monkeypatch):
+    steps, stump = stored_steps(monkeypatch), ForestSettings(trees=1, max_depth=1)
+    pairs = evaluation.congestion_level_confusion(spark, gappy_dir, stump).collect()
+    assert sum(row.row_count for row in pairs) == 54
+    assert [count for columns, count, _ in steps if "reading_id" in columns] == [270]

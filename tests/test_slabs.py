@@ -129,3 +129,25 @@ def test_the_small_batches_of_a_level_share_one_task_for_each_core(spark, monkey
     assert max(counts) <= spark.sparkContext.defaultParallelism
     monkeypatch.setattr(slabs, "BATCHES_PER_TASK", 1)
     assert grow() == nodes
+
+
+def test_notes_are_passed_on_without_being_opened(monkeypatch):
+    notes = [(7, slabs._FINISHED, slabs._to_bytes([np.arange(900)]))]
+    monkeypatch.setattr(slabs, "_to_bytes", None)
+    monkeypatch.setattr(slabs, "_from_bytes", None)
+    assert list(slabs._read_notes(slabs._write_notes(notes, [0]))) == notes
+
+
+def test_long_arrays_at_the_edges_of_a_type_come_back_exactly():
+    values = [[-128, 127], [128], [2**31 - 1], [2**31, -1], [0.5], [3.0], [np.inf], [np.nan]]
+    arrays = [np.tile(numbers, slabs._SHORT_ARRAY + 1) for numbers in values]
+    for returned, sent in zip(slabs._from_bytes(slabs._to_bytes(arrays)), arrays, strict=True):
+        np.testing.assert_array_equal(returned, sent, strict=True)
+
+
+@pytest.mark.parametrize(("rows", "size"), [(1, 1), (31, 1), (32, 2), (8_192, 4), (2**40, 8)])
+def test_weights_are_narrow_and_survive_the_highest_draw(rows, size):
+    slab = splits.arrange(np.arange(4)[None], np.full(4, rows), np.ones(4), axis=0)
+    lots, zero = np.full(4, 2**16 - 1, np.uint16), np.array([0])
+    of_runs, *_ = splits._sum_units(slab, lots, zero, zero)
+    assert (slab.weight.itemsize, of_runs[0, 0]) == (size, 4 * 8 * rows)
